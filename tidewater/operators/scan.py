@@ -260,7 +260,7 @@ def keyed_lookback(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     keys = list(keys)
     order = [_col(o) for o in order]
     d = assign_buckets(df, keys, split_on, rows_per_bucket, max_hot_keys).withColumn("__halo", F.lit(False))
-    payload = [c for c in d.columns if c not in (_B, "__halo")]
+    payload = list(df.columns)
     row = F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order)],
                    F.struct(*payload).alias("__row"))
 
