@@ -23,6 +23,7 @@ import pickle
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,13 +56,77 @@ def table_function(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
     return df.mapInPandas(run, schema)
 
 
+def map_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+               batch_fn: Callable[[pd.DataFrame], pd.DataFrame], schema: T.StructType | str) -> DataFrame:
+    """Call ``batch_fn`` on pandas frames holding one or more *whole* groups of ``keys``.
+
+    Rows are hash-partitioned by ``keys`` and sorted by ``keys`` then
+    ``order`` within each partition, then streamed as Arrow batches; a group
+    cut by a batch boundary is carried into the next call, so every call sees
+    complete groups, in order. Unlike a per-group ``applyInPandas`` this pays
+    the Python round trip per batch, not per group, which matters when groups
+    are many and small.
+
+    The partition count is fixed to ``spark.sql.shuffle.partitions`` so that
+    adaptive execution cannot merge the Python work into a few tasks when the
+    shuffled bytes happen to be small.
+    """
+    keys = list(keys)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartition(parts, *keys).sortWithinPartitions(*keys, *order)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry: pd.DataFrame | None = None
+        for batch in batches:
+            if carry is not None:
+                batch = pd.concat([carry, batch], ignore_index=True)
+            if not len(batch):
+                carry = None
+                continue
+            # The last group may continue in the next batch: hold it back.
+            cut = _start_of_last_group(_same_group_as_last(batch, keys))
+            carry = batch.iloc[cut:].reset_index(drop=True)
+            if cut:
+                out = batch_fn(batch.iloc[:cut].reset_index(drop=True))
+                if len(out):
+                    yield out
+        if carry is not None and len(carry):
+            out = batch_fn(carry)
+            if len(out):
+                yield out
+
+    return ordered.mapInPandas(run, schema)
+
+
+def _same_group_as_last(batch: pd.DataFrame, keys: list[str]):
+    """Per row, whether its keys equal the last row's (nulls equal to nulls)."""
+    same = None
+    for k in keys:
+        col, last = batch[k], batch[k].iloc[-1]
+        eq = col.isna().to_numpy() if pd.isna(last) else (col == last).fillna(False).to_numpy(dtype=bool)
+        same = eq if same is None else same & eq
+    return same
+
+
+def _start_of_last_group(same) -> int:
+    """Index where the trailing run of True values starts."""
+    differs = (~same).nonzero()[0]
+    return int(differs[-1]) + 1 if len(differs) else 0
+
+
 class Accumulator:
-    """The four steps of a user aggregate. ``add`` gets a pandas DataFrame of a key's rows."""
+    """The four steps of a user aggregate.
+
+    ``add`` gets the accumulator and one group's rows of a batch as a mapping
+    from input column name to a numpy array; it may be called several times
+    per group and task. ``merge`` combines two accumulators, ``result`` turns
+    one into a dict of output fields.
+    """
 
     def create(self) -> Any:
         raise NotImplementedError
 
-    def add(self, acc: Any, rows: pd.DataFrame) -> Any:
+    def add(self, acc: Any, rows: dict[str, np.ndarray]) -> Any:
         raise NotImplementedError
 
     def merge(self, a: Any, b: Any) -> Any:
@@ -71,38 +136,64 @@ class Accumulator:
         raise NotImplementedError
 
 
+def _groups(pdf: pd.DataFrame, keys: list[str]) -> tuple[np.ndarray, np.ndarray, list[tuple]]:
+    """Row order that puts each group together, group bounds in that order, and each group's key."""
+    codes = pdf.groupby(keys, dropna=False, sort=False).ngroup().to_numpy()
+    order = np.argsort(codes, kind="stable")
+    bounds = np.r_[0, np.flatnonzero(np.diff(codes[order])) + 1, len(codes)]
+    firsts = order[bounds[:-1]]
+    cols = [pdf[k].to_numpy(dtype=object)[firsts] for k in keys]
+    return order, bounds, list(zip(*cols))
+
+
 def aggregate_with(df: DataFrame, keys: Sequence[str], acc: Accumulator, inputs: Sequence[str],
                    result_schema: str) -> DataFrame:
     """Aggregate ``inputs`` per ``keys`` with a user accumulator, partially per task, then merged.
 
-    ``result_schema`` lists the key columns followed by the fields ``result``
-    returns.
+    The partial phase keeps one accumulator per key seen by a task, so a hot
+    key sends one row per task to the shuffle, not its rows. Within a batch,
+    groups are found with one vectorized coding and handed to ``add`` as
+    numpy slices. ``result_schema`` lists the key columns followed by the
+    fields ``result`` returns.
     """
     keys = list(keys)
+    inputs = list(inputs)
     key_types = ", ".join(f"{k} {df.schema[k].dataType.simpleString()}" for k in keys)
     partial_schema = f"{key_types}, __acc binary"
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         state: dict[tuple, Any] = {}
         for batch in batches:
-            for k, rows in batch.groupby(keys, dropna=False, sort=False):
-                k = k if isinstance(k, tuple) else (k,)
-                state[k] = acc.add(state.get(k, acc.create()), rows[list(inputs)])
+            if not len(batch):
+                continue
+            order, bounds, group_keys = _groups(batch, keys)
+            values = {c: batch[c].to_numpy()[order] for c in inputs}
+            for g, k in enumerate(group_keys):
+                lo, hi = bounds[g], bounds[g + 1]
+                state[k] = acc.add(state[k] if k in state else acc.create(),
+                                   {c: v[lo:hi] for c, v in values.items()})
         if state:
             out = pd.DataFrame([list(k) for k in state], columns=keys)
             out["__acc"] = [pickle.dumps(v) for v in state.values()]
             yield out
 
+    out_names = [f.name for f in T._parse_datatype_string(result_schema).fields]
+
     def final(pdf: pd.DataFrame) -> pd.DataFrame:
-        total = acc.create()
-        for blob in pdf["__acc"]:
-            total = acc.merge(total, pickle.loads(blob))
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row.update(acc.result(total))
-        return pd.DataFrame([row])
+        order, bounds, group_keys = _groups(pdf, keys)
+        blobs = pdf["__acc"].to_numpy()[order]
+        rows = []
+        for g, k in enumerate(group_keys):
+            total = acc.create()
+            for blob in blobs[bounds[g]:bounds[g + 1]]:
+                total = acc.merge(total, pickle.loads(blob))
+            row = dict(zip(keys, k))
+            row.update(acc.result(total))
+            rows.append(row)
+        return pd.DataFrame(rows, columns=out_names)
 
     partials = df.select(*keys, *inputs).mapInPandas(partial, partial_schema)
-    return partials.groupBy(*keys).applyInPandas(final, result_schema)
+    return map_groups(partials, keys, [], final, result_schema)
 
 
 class KeyedProcess:

@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators.custom import map_groups
 from tidewater.operators.scan import (DEFAULT_ROWS_PER_BUCKET, count_rows, keyed_scan, last_of,
                                       max_of, sum_of)
 
@@ -62,9 +63,9 @@ def periodic_counts(df: DataFrame, key: str, ts: str, tiebreak: str, period_ms:
 
     A row more than one period after the previous row always opens a period,
     so such gaps cut a key into independent bursts. Two scans find the bursts
-    and the rows before each; only the chaining inside one burst runs in
-    pandas, one burst per group, so even a hot key is spread over many small
-    groups.
+    and the rows before each; only the chaining inside a burst runs in pandas,
+    over many bursts per Arrow batch, and bursts are partitioned by
+    ``(key, burst)``, so even a hot key is spread over many tasks.
     """
     rows = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).select(key, ts, tiebreak)
     order = [ts, tiebreak]
@@ -81,18 +82,39 @@ def periodic_counts(df: DataFrame, key: str, ts: str, tiebreak: str, period_ms:
     key_type = df.schema[key].dataType.simpleString()
     schema = f"{key} {key_type}, fire_ts long, cnt long"
 
-    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
-        t = np.sort(pdf[ts].to_numpy(dtype=np.int64))
-        fires, counts = [], []
-        i, n = 0, len(t)
-        while i < n:
-            fire = t[i] + period_ms
-            j = int(np.searchsorted(t, fire, side="right"))
-            fires.append(fire)
-            counts.append(j)
-            i = j
-        base = int(pdf["__offset"].iloc[0])
-        return pd.DataFrame({key: pdf[key].iloc[0], "fire_ts": np.array(fires, dtype=np.int64),
-                             "cnt": np.array(counts, dtype=np.int64) + base})
-
-    return grouped.groupBy(key, "__burst").applyInPandas(chain, schema)
+    def chains(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _period_chains(pdf, key, ts, period_ms)
+
+    return map_groups(grouped, [key, "__burst"], [ts], chains, schema)
+
+
+def _period_chains(pdf: pd.DataFrame, key: str, ts: str, period_ms: int) -> pd.DataFrame:
+    """Period ends and cumulative counts for every burst in ``pdf`` (sorted by key, burst, ts).
+
+    All bursts advance together: each step finds, per burst, the first row
+    after the open period's end with one ``searchsorted`` over the batch.
+    """
+    group = (pdf[[key, "__burst"]] != pdf[[key, "__burst"]].shift()).any(axis=1).cumsum().to_numpy() - 1
+    t = pdf[ts].to_numpy(dtype=np.int64)
+    starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
+    ends = np.r_[starts[1:], len(t)]
+    # Order rows across bursts: burst number in the high bits, time since the burst start below.
+    rel = t - np.repeat(t[starts], ends - starts)
+    comp = group.astype(np.int64) * (1 << 40) + rel
+    base = pdf["__offset"].to_numpy(dtype=np.int64)[starts]
+    keys = pdf[key].to_numpy()[starts]
+    out_g, out_fire, out_cnt = [], [], []
+    at = starts.copy()
+    live = np.arange(len(starts))
+    while len(live):
+        fire_rel = rel[at[live]] + period_ms
+        nxt = np.searchsorted(comp, live.astype(np.int64) * (1 << 40) + fire_rel, side="right")
+        nxt = np.minimum(nxt, ends[live])
+        out_g.append(live)
+        out_fire.append(t[starts[live]] + fire_rel)
+        out_cnt.append(base[live] + (nxt - starts[live]))
+        at[live] = nxt
+        live = live[nxt < ends[live]]
+    g = np.concatenate(out_g)
+    return pd.DataFrame({key: keys[g], "fire_ts": np.concatenate(out_fire).astype(np.int64),
+                         "cnt": np.concatenate(out_cnt).astype(np.int64)})

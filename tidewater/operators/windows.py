@@ -8,6 +8,7 @@ aggregation, so a hot key is combined map-side before the shuffle.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import Any
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.time import duration, epoch_to_timestamp, window_start_ms
+from tidewater.operators.custom import map_groups
 from tidewater.operators.scan import DEFAULT_ROWS_PER_BUCKET, keyed_scan, last_of, max_of
 
 
@@ -106,14 +108,33 @@ def processing_time_counts(df: DataFrame, key: str, clock: str, size_ms: int,
 
 
 def window_apply(df: DataFrame, key: str, ts_ms: str, size_ms: int,
-                 fn: Callable[[pd.DataFrame], pd.DataFrame], schema: T.StructType | str) -> DataFrame:
+                 fn: Callable[[pd.DataFrame], Any], schema: T.StructType | str) -> DataFrame:
     """Run ``fn`` on all rows of each key and tumbling window at once.
 
     ``fn`` gets a pandas DataFrame of the group's rows plus ``window_start``
-    and ``window_end`` (epoch ms) and returns rows of ``schema``. A group is
-    bounded by the window, so even a hot key's group stays small.
+    and ``window_end`` (epoch ms) and returns rows of ``schema``: a DataFrame,
+    or a dict for one row, or a list of dicts. A group is bounded by the
+    window, so even a hot key's group stays small; many small groups share
+    one Arrow batch (see ``map_groups``).
     """
     start = window_start_ms(ts_ms, size_ms)
     rows = (df.where(F.col(key).isNotNull() & F.col(ts_ms).isNotNull())
             .withColumn("window_start", start).withColumn("window_end", start + size_ms))
-    return rows.groupBy(key, "window_start").applyInPandas(fn, schema)
+    names = [f.name for f in (T._parse_datatype_string(schema) if isinstance(schema, str) else schema).fields]
+
+    def per_batch(pdf: pd.DataFrame) -> pd.DataFrame:
+        records: list[dict] = []
+        frames: list[pd.DataFrame] = []
+        for _, group in pdf.groupby([key, "window_start"], sort=False):
+            out = fn(group)
+            if isinstance(out, pd.DataFrame):
+                frames.append(out)
+            elif isinstance(out, dict):
+                records.append(out)
+            else:
+                records.extend(out)
+        if records:
+            frames.append(pd.DataFrame.from_records(records, columns=names))
+        return pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=names)
+
+    return map_groups(rows, [key, "window_start"], [ts_ms], per_batch, schema)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,9 +64,10 @@ class MeanTemperature(custom.Accumulator):
     def create(self) -> tuple[int, float, int]:
         return (0, 0.0, 0)
 
-    def add(self, acc, rows: pd.DataFrame):
-        temps = rows["temperature"].dropna()
-        return (acc[0] + len(rows), acc[1] + float(temps.sum()), acc[2] + len(temps))
+    def add(self, acc, rows):
+        temps = rows["temperature"].astype(float)
+        known = temps[~np.isnan(temps)]
+        return (acc[0] + len(temps), acc[1] + float(known.sum()), acc[2] + len(known))
 
     def merge(self, a, b):
         return (a[0] + b[0], a[1] + b[1], a[2] + b[2])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,15 +102,15 @@ WINDOW_SUMMARY_SCHEMA = ("sensor_id string, window_start long, window_end long,
                          "min_temperature double, max_temperature double, mean_temperature double")
 
 
-def summarize_window(pdf: pd.DataFrame) -> pd.DataFrame:
+def summarize_window(pdf: pd.DataFrame) -> dict:
     """An example window function: count and temperature range of one sensor window's readings."""
-    temps = pdf["temperature"].dropna()
-    return pd.DataFrame({
-        "sensor_id": [pdf["sensor_id"].iloc[0]], "window_start": [int(pdf["window_start"].iloc[0])],
-        "window_end": [int(pdf["window_end"].iloc[0])], "readings": [len(pdf)],
-        "min_temperature": [temps.min() if len(temps) else None],
-        "max_temperature": [temps.max() if len(temps) else None],
-        "mean_temperature": [temps.mean() if len(temps) else None]})
+    temps = pdf["temperature"].to_numpy(dtype=float)
+    temps = temps[~np.isnan(temps)]
+    return {"sensor_id": pdf["sensor_id"].iat[0], "window_start": int(pdf["window_start"].iat[0]),
+            "window_end": int(pdf["window_end"].iat[0]), "readings": len(pdf),
+            "min_temperature": float(temps.min()) if len(temps) else None,
+            "max_temperature": float(temps.max()) if len(temps) else None,
+            "mean_temperature": float(temps.mean()) if len(temps) else None}
 
 
 def sensor_window_apply(spark: SparkSession, tables: str, fn=summarize_window,
