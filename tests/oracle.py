@@ -80,3 +80,16 @@ def assert_matches(df, con, sql: str, nonempty: bool = True):
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
         f"missing e.g. {list(missing)[:3]}, extra e.g. {list(extra)[:3]}")
+
+
+def assert_same(df, expected, nonempty: bool = True):
+    """Two Spark results hold the same rows, as multisets, in ``expected``'s column order."""
+    columns, want = spark_rows(expected)
+    _, got = spark_rows(df.select(*columns))
+    if nonempty:
+        assert sum(want.values()) > 0, "expected result is empty"
+    missing = want - got
+    extra = got - want
+    assert not missing and not extra, (
+        f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
+        f"missing e.g. {list(missing)[:3]}, extra e.g. {list(extra)[:3]}")
