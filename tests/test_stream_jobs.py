@@ -4,12 +4,19 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
+from tidewater.operators import lateness, timers, transforms
 from tidewater.plans import clicks as C
+from tidewater.plans import landing as LD
+from tidewater.plans import logins as L
+from tidewater.plans import payments as P
 from tidewater.plans import sensors as S
+from tidewater.sources import landing
+from tidewater.sources.tables import read_table
 from tidewater.streaming import jobs as J
 
-from oracle import assert_same
+from oracle import assert_matches, assert_same, duck
 from streams import split_table
 
 FOLDERS = ["sf0.001", "odd"]
@@ -57,3 +64,104 @@ def test_rolling_max_temperature_stream(spark, data_dir, scratch, folder):
 def test_user_counts_upsert(spark, data_dir, scratch, folder):
     out = _run_in_pieces(spark, data_dir, folder, scratch, J.user_counts_upsert, [("page_clicks", ["seq"])])
     assert_same(out, C.user_click_counts(spark, os.path.join(data_dir, folder)))
+
+
+def _kept_view(folder, table, filter_sql, key_filter="TRUE"):
+    """Tables of ``folder``, with ``table`` cut to the rows a stream keeps: ``filter_sql`` over ``hwm``."""
+    con = duck(folder)
+    con.execute(f"CREATE VIEW raw_{table} AS SELECT * FROM read_parquet('{os.path.join(folder, table)}.parquet')")
+    con.execute(f"""CREATE OR REPLACE VIEW {table} AS SELECT * EXCLUDE (hwm) FROM (
+        SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS hwm
+        FROM raw_{table} WHERE {key_filter}) WHERE hwm IS NULL OR {filter_sql}""")
+    return con
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_window_top_users_stream(spark, data_dir, scratch, folder):
+    out = _run_in_pieces(spark, data_dir, folder, scratch, J.window_top_users_stream, [("page_clicks", ["seq"])])
+    con = _kept_view(os.path.join(data_dir, folder), "page_clicks", "hwm - 1000 < ts - ts % 10000 + 10000",
+                     "ts IS NOT NULL AND user_name IS NOT NULL")
+    assert_matches(out, con, C.WINDOW_TOP_USERS_SQL)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_hot_urls_stream(spark, data_dir, scratch, folder):
+    out = _run_in_pieces(spark, data_dir, folder, scratch, J.hot_urls_stream, [("page_clicks", ["seq"])])
+    start = "(ts - (((ts - 5000) % 10000) + 10000) % 10000)"
+    con = _kept_view(os.path.join(data_dir, folder), "page_clicks", f"hwm < {start} + 10000",
+                     "ts IS NOT NULL AND url IS NOT NULL")
+    assert_matches(out.select("window_start", "window_end", "url", "cnt", "rank"), con, C.HOT_URLS_SQL)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_login_alerts_stream(spark, data_dir, scratch, folder):
+    out = _run_in_pieces(spark, data_dir, folder, scratch, J.login_alerts_stream, [("login_events", ["seq"])])
+    con = _kept_view(os.path.join(data_dir, folder), "login_events", "ts >= hwm")
+    assert_matches(out, con, L.THREE_CONSECUTIVE_FAILURES_SQL)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_periodic_page_views_stream(spark, data_dir, scratch, folder):
+    out = _run_in_pieces(spark, data_dir, folder, scratch, J.periodic_page_views_stream, [("page_clicks", ["seq"])])
+    clicks = read_table(spark, os.path.join(data_dir, folder), "page_clicks").where(
+        F.col("ts").isNotNull() & F.col("user_name").isNotNull())
+    marked = lateness.high_water_mark(clicks, "seq", "ts", "hwm")
+    kept = marked.where(F.col("hwm").isNull() | (F.col("ts") >= F.col("hwm")))
+    assert_same(out, timers.periodic_counts(kept, "user_name", "ts", "seq", 10_000))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_action_rule_match_stream(spark, data_dir, scratch, folder):
+    out = _run_in_pieces(spark, data_dir, folder, scratch,
+                         lambda s, t, **kw: J.action_rule_match_stream(
+                             s, t, rules_folder=os.path.join(data_dir, folder), **kw),
+                         [("user_actions", ["seq"])])
+    assert_matches(out, duck(os.path.join(data_dir, folder)), L.ACTION_RULE_MATCH_SQL)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_order_click_join_stream(spark, data_dir, scratch, folder):
+    out = _run_in_pieces(spark, data_dir, folder, scratch, J.order_click_join_stream,
+                         [("shop_orders", ["ts"]), ("page_clicks", ["seq"])])
+    con = _kept_view(os.path.join(data_dir, folder), "page_clicks", "ts >= hwm")
+    assert_matches(out, con, P.ORDER_CLICK_INTERVAL_JOIN_SQL)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_payment_reconciliation_stream(spark, data_dir, scratch, folder):
+    out = _run_in_pieces(spark, data_dir, folder, scratch, J.payment_reconciliation_stream,
+                         [("app_payments", ["ts"]), ("provider_payments", ["ts"])])
+    assert_matches(out, duck(os.path.join(data_dir, folder)), P.PAYMENT_RECONCILIATION_SQL)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_streaming_word_count(spark, data_dir, scratch, folder):
+    out = _run_in_pieces(spark, data_dir, folder, scratch, J.streaming_word_count,
+                         [("landing_lines", ["file_name", "line_no"])])
+    lines = landing.lines_under(read_table(spark, os.path.join(data_dir, folder), "landing_lines"),
+                                landing.WORDS_PREFIX)
+    assert_same(out, transforms.running_word_counts(lines).select(
+        "file_name", "line_no", "pos", "word", "running_count"))
+    top = out.groupBy("word").agg(F.max("running_count").alias("cnt"), F.count(F.lit(1)).alias("n"))
+    assert top.where(F.col("cnt") != F.col("n")).count() == 0
+    assert_matches(top.select("word", "cnt"), duck(os.path.join(data_dir, folder)), LD.LANDING_WORD_COUNT_SQL)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_click_landing_stream_ingest(spark, data_dir, scratch, folder):
+    out = _run_in_pieces(spark, data_dir, folder, scratch, J.click_landing_stream_ingest,
+                         [("landing_lines", ["file_name", "line_no"])])
+    assert_matches(out, duck(os.path.join(data_dir, folder)), LD.CLICK_CSV_INGEST_SQL)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_sensor_topic_ingest(spark, data_dir, scratch, folder):
+    out = _run_in_pieces(spark, data_dir, folder, scratch, J.sensor_topic_ingest,
+                         [("sensor_messages", ["topic_partition", "msg_offset"])])
+    assert_same(out, read_table(spark, os.path.join(data_dir, folder), "sensor_messages"))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_buffered_click_sink(spark, data_dir, scratch, folder):
+    out = _run_in_pieces(spark, data_dir, folder, scratch, J.buffered_click_sink, [("page_clicks", ["seq"])])
+    assert_same(out, read_table(spark, os.path.join(data_dir, folder), "page_clicks"))

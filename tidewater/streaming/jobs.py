@@ -15,6 +15,8 @@ dropped.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,3 +113,424 @@ def user_counts_upsert(spark: SparkSession, tables: str, root: str | None = None
     job.run(stream_table(spark, tables, "page_clicks", files_per_batch))
     table = job.load_state()["counts"]
     return table if table is not None else spark.createDataFrame([], "user_name string, cnt bigint")
+
+
+def streaming_word_count(spark: SparkSession, tables: str, root: str | None = None,
+                         files_per_batch: int | None = None, lines: DataFrame | None = None) -> DataFrame:
+    """Per token occurrence in the word files, the word's running count across micro-batches.
+
+    ``lines`` may give another stream of ``(file_name, line_no, line)`` rows,
+    such as ``landing.read_landing_files(..., stream=True)`` over a folder.
+    """
+    spark = prepare(spark)
+
+    def step(batch, state, batch_id):
+        words = landing.lines_under(batch, landing.WORDS_PREFIX)
+        counted = transforms.running_word_counts(words, initial=state["words"])
+        tokens = landing.tokens_with_position(words)
+        totals = scan_totals(tokens, ["word"], ["line_no"], {"running_count": count_rows()}, initial=state["words"])
+        return ({"tokens": counted.select("file_name", "line_no", "pos", "word", "running_count")},
+                {"words": totals})
+
+    job = MicroBatchJob(spark, _root(spark, "streaming_word_count", root), step, ["words"], ["tokens"])
+    job.run(lines if lines is not None else stream_table(spark, tables, "landing_lines", files_per_batch))
+    return job.output("tokens", "file_name string, line_no bigint, pos int, word string, running_count bigint")
+
+
+# --- landing records exactly once -------------------------------------------------------------
+
+TOPIC_COLUMNS = ["topic_partition", "msg_offset", "msg_key", "msg_value", "publish_ts"]
+
+
+def land_topic(records: DataFrame, table: str, checkpoint: str) -> None:
+    """Append every topic record, as text, to the parquet table at ``table``, exactly once.
+
+    Spark's file sink logs each committed batch next to the data and the
+    checkpoint logs consumed offsets, so a restart resumes after the last
+    committed offsets and readers never see a half-written batch.
+    """
+    out = records.select(F.col("topic_partition").cast("int"), F.col("msg_offset").cast("long"),
+                         F.col("msg_key").cast("string"), F.col("msg_value").cast("string"), "publish_ts")
+    query = (out.writeStream.format("parquet").option("path", table)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def sensor_topic_ingest(spark: SparkSession, tables: str, root: str | None = None,
+                        files_per_batch: int | None = None, records: DataFrame | None = None) -> DataFrame:
+    """Land the sensor topic in an append-only table, every record exactly once; returns the table.
+
+    ``records`` may be a live topic (``kafka.kafka_stream``); by default the
+    recorded topic table is replayed as a stream.
+    """
+    spark = prepare(spark)
+    root = _root(spark, "sensor_topic_ingest", root)
+    land_topic(records if records is not None else stream_table(spark, tables, "sensor_messages", files_per_batch),
+               f"{root}/records", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/records").select(*TOPIC_COLUMNS)
+
+
+def click_landing_stream_ingest(spark: SparkSession, tables: str, root: str | None = None,
+                                files_per_batch: int | None = None, lines: DataFrame | None = None) -> DataFrame:
+    """Parse click files as they land: valid rows to the click table, bad lines to a quarantine.
+
+    ``lines`` may be ``landing.read_landing_files(spark, folder, 'clicks/',
+    stream=True)`` to watch a folder; by default the landing-lines table is
+    replayed as a stream. The query checkpoint records which files were
+    read, so each file is parsed once across restarts.
+    """
+    spark = prepare(spark)
+
+    def step(batch, state, batch_id):
+        parsed = landing.parse_click_lines(landing.lines_under(batch, landing.CLICKS_PREFIX))
+        return {"clicks": parsed.valid, "quarantine": parsed.rejected}, {}
+
+    job = MicroBatchJob(spark, _root(spark, "click_landing_stream_ingest", root), step, [],
+                        ["clicks", "quarantine"])
+    job.run(lines if lines is not None else stream_table(spark, tables, "landing_lines", files_per_batch))
+    return job.output("clicks", "file_name string, line_no bigint, user_name string, url string, ts bigint")
+
+
+# --- event-time windows emitted once ----------------------------------------------------------
+
+def _window_ranking_job(spark: SparkSession, root: str, key: str, size_ms: int, offset_ms: int, delay_ms: int,
+                        n: int, group: str, rank: str, counted: F.Column | None) -> MicroBatchJob:
+    """Top ``n`` keys per tumbling window, each window ranked once, when the watermark passes its end."""
+
+    def ranked(counts: DataFrame) -> DataFrame:
+        return ranking.top_n_per_group(counts, [group], key, n, rank=rank)
+
+    def step(batch, state, batch_id):
+        rows = batch.where(F.col("ts").isNotNull() & F.col(key).isNotNull())
+        marked, hwm = mark_and_advance(rows, "seq", "ts", state["hwm"])
+        kept = not_late(marked, window_end_ms("ts", size_ms, offset_ms), delay_ms)
+        counts = windows.window_counts(kept, key, "ts", size_ms, offset_ms=offset_ms, counted=counted)
+        if state["windows"] is not None:
+            counts = (state["windows"].unionByName(counts).groupBy(key, "window_start", "window_end")
+                      .agg(F.sum("cnt").alias("cnt")))
+        mark = watermark_value(hwm, delay_ms)
+        if mark is None:
+            return {}, {"hwm": hwm, "windows": counts}
+        closed = F.col("window_end") <= epoch_to_timestamp(F.lit(mark))
+        return {"ranking": ranked(counts.where(closed))}, {"hwm": hwm, "windows": counts.where(~closed)}
+
+    def finish(state):
+        return {"ranking": ranked(state["windows"])} if state["windows"] is not None else {}
+
+    return MicroBatchJob(spark, root, step, ["hwm", "windows"], ["ranking"], finish=finish)
+
+
+def window_top_users_stream(spark: SparkSession, tables: str, root: str | None = None,
+                            files_per_batch: int | None = None) -> DataFrame:
+    """The two most active users of every 10-second window, emitted once per window (1 s watermark)."""
+    spark = prepare(spark)
+    job = _window_ranking_job(spark, _root(spark, "window_top_users_stream", root), "user_name", 10_000, 0,
+                              1_000, 2, "window_end", "row_num", F.col("url"))
+    job.run(stream_table(spark, tables, "page_clicks", files_per_batch))
+    return job.output("ranking", "user_name string, cnt bigint, row_num bigint, window_end timestamp")
+
+
+def hot_urls_stream(spark: SparkSession, tables: str, root: str | None = None,
+                    files_per_batch: int | None = None) -> DataFrame:
+    """The two most viewed URLs per 10-second window offset by 5 s, emitted once per window."""
+    spark = prepare(spark)
+    job = _window_ranking_job(spark, _root(spark, "hot_urls_stream", root), "url", 10_000, 5_000, 0, 2,
+                              "window_start", "rank", None)
+    job.run(stream_table(spark, tables, "page_clicks", files_per_batch))
+    return job.output("ranking", "window_start timestamp, window_end timestamp, url string, cnt bigint, rank bigint")
+
+
+# --- per-key timers and sequences -------------------------------------------------------------
+
+def _kept_in_order(batch: DataFrame, hwm: DataFrame | None, delay_ms: int) -> tuple[DataFrame, DataFrame]:
+    """Rows not below the watermark they arrived under, and the advanced high-water mark."""
+    marked, advanced = mark_and_advance(batch, "seq", "ts", hwm)
+    return not_late(marked, F.col("ts") + 1, delay_ms).drop(HWM), advanced
+
+
+def periodic_page_views_stream(spark: SparkSession, tables: str, root: str | None = None,
+                               files_per_batch: int | None = None) -> DataFrame:
+    """Each user's cumulative click count when their 10-second event-time timer fires.
+
+    State per user: the clicks kept so far and the pending timer, if any. A
+    pending period enters the next batch as one seed row at its opening time,
+    so the batch's period chaining (``timers.periodic_counts``) continues it.
+    A timer fires once the high-water mark is past it: no later click can
+    then fall into its period.
+    """
+    from tidewater.operators import timers
+
+    spark = prepare(spark)
+    period = 10_000
+
+    def step(batch, state, batch_id):
+        rows = batch.where(F.col("ts").isNotNull() & F.col("user_name").isNotNull())
+        kept, hwm = _kept_in_order(rows, state["hwm"], 0)
+        kept = kept.select("user_name", "ts", "seq")
+        users = state["users"]
+        if users is None:
+            users = spark.createDataFrame([], "user_name string, n bigint, pending bigint")
+        seeds = users.where(F.col("pending").isNotNull()).select(
+            "user_name", (F.col("pending") - period).alias("ts"), F.lit(-1).cast("long").alias("seq"))
+        periods = timers.periodic_counts(kept.unionByName(seeds), "user_name", "ts", "seq", period)
+        before = users.select("user_name", "n", F.col("pending").isNotNull().cast("long").alias("__seeded"))
+        periods = (periods.join(before, "user_name", "left")
+                   .select("user_name", "fire_ts",
+                           (F.col("cnt") + F.coalesce("n", F.lit(0)) - F.coalesce("__seeded", F.lit(0)))
+                           .alias("cnt")))
+        mark = watermark_value(hwm, 0)
+        fired = periods.where(F.col("fire_ts") < F.lit(mark)) if mark is not None else periods.limit(0)
+        waiting = periods.where(F.col("fire_ts") >= F.lit(mark)) if mark is not None else periods
+        added = kept.groupBy("user_name").agg(F.count(F.lit(1)).alias("__added"))
+        new_users = (users.select("user_name", "n").join(added, "user_name", "full")
+                     .select("user_name", (F.coalesce("n", F.lit(0)) + F.coalesce("__added", F.lit(0))).alias("n"))
+                     .join(waiting.select("user_name", F.col("fire_ts").alias("pending")), "user_name", "left"))
+        return {"firings": fired}, {"hwm": hwm, "users": new_users}
+
+    def finish(state):
+        users = state["users"]
+        if users is None:
+            return {}
+        return {"firings": users.where(F.col("pending").isNotNull())
+                .select("user_name", F.col("pending").alias("fire_ts"), F.col("n").alias("cnt"))}
+
+    job = MicroBatchJob(spark, _root(spark, "periodic_page_views_stream", root), step, ["hwm", "users"],
+                        ["firings"], finish=finish)
+    job.run(stream_table(spark, tables, "page_clicks", files_per_batch))
+    return job.output("firings", "user_name string, fire_ts bigint, cnt bigint")
+
+
+def last_rows(rows: DataFrame, key: str, order: list[str], columns: list[str], k: int) -> DataFrame:
+    """The last ``k`` rows of every key in ``order``, found by ``k`` partial aggregations.
+
+    Each round takes the greatest ``(order, columns)`` struct per key and
+    removes it, so a hot key is reduced map-side instead of sorted in one task.
+    """
+    rec = F.struct(*[F.col(c) for c in dict.fromkeys([*order, *columns])])
+    rest = rows.select(key, rec.alias("__r"))
+    picked = []
+    for _ in range(k):
+        top = rest.groupBy(key).agg(F.max("__r").alias("__r"))
+        picked.append(top)
+        rest = rest.join(top.select(key, F.col("__r").alias("__top")), key, "left").where(
+            F.col("__top").isNull() | (F.col("__r") != F.col("__top"))).drop("__top")
+    out = picked[0]
+    for p in picked[1:]:
+        out = out.unionByName(p)
+    return out.select(key, "__r.*")
+
+
+def login_alerts_stream(spark: SparkSession, tables: str, root: str | None = None,
+                        files_per_batch: int | None = None) -> DataFrame:
+    """Three failures in a row per user, on the login stream, late events dropped.
+
+    With no allowed disorder the kept events of a user arrive in time order,
+    so a user's last two kept events are all the context a new event needs;
+    they are carried as state and put in front of the next batch's events.
+    """
+    from tidewater.plans import logins
+
+    spark = prepare(spark)
+    cols = ["user_id", "seq", "ts", "event_type"]
+
+    def step(batch, state, batch_id):
+        kept, hwm = _kept_in_order(batch, state["hwm"], 0)
+        events = kept.select(*cols)
+        if state["tail"] is not None:
+            events = events.unionByName(state["tail"].select(*cols))
+        alerts = logins.consecutive_failures(events)
+        tail = last_rows(events, "user_id", ["ts", "seq"], ["event_type"], 2)
+        return {"alerts": alerts}, {"hwm": hwm, "tail": tail}
+
+    job = MicroBatchJob(spark, _root(spark, "login_alerts_stream", root), step, ["hwm", "tail"], ["alerts"])
+    job.run(stream_table(spark, tables, "login_events", files_per_batch))
+    return job.output("alerts", "user_id string, first_seq bigint, first_ts bigint, second_ts bigint, third_ts bigint")
+
+
+def action_rule_match_stream(spark: SparkSession, tables: str, root: str | None = None,
+                             files_per_batch: int | None = None, rules_folder: str | None = None) -> DataFrame:
+    """Actions matched against the rule in force at their time, with rules re-read every micro-batch.
+
+    State: each user's last action. ``rules_folder`` holds the rule table
+    (default: ``tables``); rows added to it are seen by the next batch.
+    """
+    from tidewater.plans import logins
+    from tidewater.sources.tables import read_table
+
+    spark = prepare(spark)
+    cols = ["seq", "user_id", "action", "ts"]
+
+    def step(batch, state, batch_id):
+        rules = read_table(spark, rules_folder or tables, "action_rules")
+        actions = batch.select(*cols)
+        if state["last"] is not None:
+            actions = actions.unionByName(state["last"].select(*cols))
+        matches = logins.matched_rules(actions, rules)
+        last = last_rows(actions, "user_id", ["seq"], ["action", "ts"], 1)
+        return {"matches": matches}, {"last": last}
+
+    job = MicroBatchJob(spark, _root(spark, "action_rule_match_stream", root), step, ["last"], ["matches"])
+    job.run(stream_table(spark, tables, "user_actions", files_per_batch))
+    return job.output("matches", "seq bigint, user_id string, rule_id bigint, action1 string, action2 string")
+
+
+# --- two streams ------------------------------------------------------------------------------
+
+def _tagged(df: DataFrame, side: str, columns: dict[str, str]) -> DataFrame:
+    """One stream's rows in the shared shape of a two-stream union (``side`` plus all columns)."""
+    return df.select(F.lit(side).alias("side"),
+                     *[(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in columns.items()])
+
+
+def _max_so_far(rows: DataFrame, ts: str, previous: DataFrame | None) -> DataFrame:
+    top = rows.agg(F.max(ts).alias(HWM))
+    return top if previous is None else top.unionByName(previous).agg(F.max(HWM).alias(HWM))
+
+
+def order_click_join_stream(spark: SparkSession, tables: str, root: str | None = None,
+                            files_per_batch: int | None = None) -> DataFrame:
+    """Orders paired with the same user's clicks 5 s before to 10 s after, on the two streams.
+
+    Late clicks (below the clicks' high-water mark) are dropped. Each batch
+    joins new orders with all held clicks and new clicks with held orders,
+    so every pair is emitted once. Held rows are evicted once no future row
+    can pair with them: orders when the clicks' mark passes ``ts + 10 s``,
+    clicks when the orders' mark (orders arrive in time order) passes
+    ``ts + 5 s``.
+    """
+    from tidewater.plans.payments import order_click_pairs
+
+    spark = prepare(spark)
+    shape = {"order_id": "string", "user_name": "string", "ts": "bigint", "seq": "bigint", "url": "string"}
+    order_cols, click_cols = ["order_id", "user_name", "ts"], ["seq", "user_name", "url", "ts"]
+
+    def step(batch, state, batch_id):
+        new_orders = batch.where(F.col("side") == "order").select(*order_cols)
+        clicks = batch.where(F.col("side") == "click").select(*click_cols)
+        new_clicks, click_mark = _kept_in_order(clicks, state["click_mark"], 0)
+        order_mark = _max_so_far(new_orders, "ts", state["order_mark"])
+        held_orders, held_clicks = state["orders"], state["clicks"]
+        pairs = order_click_pairs(new_orders, new_clicks)
+        if held_clicks is not None:
+            pairs = pairs.unionByName(order_click_pairs(new_orders, held_clicks))
+        if held_orders is not None:
+            pairs = pairs.unionByName(order_click_pairs(held_orders, new_clicks))
+        orders = new_orders if held_orders is None else held_orders.unionByName(new_orders)
+        clicks_all = new_clicks if held_clicks is None else held_clicks.unionByName(new_clicks)
+        cm, om = watermark_value(click_mark, 0), watermark_value(order_mark, 0)
+        if cm is not None:
+            orders = orders.where(F.col("ts") + 10_000 >= cm)
+        if om is not None:
+            clicks_all = clicks_all.where(F.col("ts") + 5_000 >= om)
+        return ({"pairs": pairs},
+                {"click_mark": click_mark, "order_mark": order_mark, "orders": orders, "clicks": clicks_all})
+
+    stream = _tagged(stream_table(spark, tables, "shop_orders", files_per_batch), "order", shape).unionByName(
+        _tagged(stream_table(spark, tables, "page_clicks", files_per_batch), "click", shape))
+    job = MicroBatchJob(spark, _root(spark, "order_click_join_stream", root), step,
+                        ["click_mark", "order_mark", "orders", "clicks"], ["pairs"])
+    job.run(stream)
+    return job.output("pairs", "order_id string, user_name string, order_ts bigint, click_seq bigint, url string, "
+                               "click_ts bigint")
+
+
+RECONCILED = "order_id string, app_ts bigint, provider_ts bigint, provider_status string, status string"
+
+
+def payment_reconciliation_stream(spark: SparkSession, tables: str, root: str | None = None,
+                                  files_per_batch: int | None = None, wait_ms: int = 5_000) -> DataFrame:
+    """Reconcile the app and provider payment streams: matches at once, missing partners at deadline.
+
+    A pair (provider time in ``[app ts, app ts + wait]``) is emitted in the
+    batch where its second record arrives. Held records carry a ``matched``
+    flag; an app record is final once the providers' mark passes
+    ``ts + wait``, a provider record once the apps' mark passes its ts (each
+    side arrives in time order). Final unmatched records are emitted as
+    ``provider_missing`` / ``app_missing`` and dropped from state; at the end
+    of input every remaining unmatched record is.
+    """
+    from tidewater.operators import joins
+
+    spark = prepare(spark)
+    shape = {"order_id": "string", "ts": "bigint", "status": "string"}
+
+    def pairs_of(apps: DataFrame, provs: DataFrame) -> DataFrame:
+        return joins.interval_join(apps.select("order_id", "app_ts"),
+                                   provs.select("order_id", "provider_ts", "provider_status"),
+                                   "order_id", "app_ts", "provider_ts", 0, wait_ms)
+
+    def flag(held: DataFrame, pairs: DataFrame, ts: str) -> DataFrame:
+        hit = pairs.select("order_id", F.col(ts).alias("__t")).distinct().withColumn("__hit", F.lit(True))
+        return (held.join(hit, (held["order_id"] == hit["order_id"]) & (held[ts] == hit["__t"]), "left")
+                .select(held["*"], F.coalesce("__hit", F.lit(False)).alias("__now"))
+                .withColumn("matched", F.col("matched") | F.col("__now")).drop("__now"))
+
+    def missing_app(apps: DataFrame) -> DataFrame:
+        return apps.select("order_id", "app_ts", F.lit(None).cast("bigint").alias("provider_ts"),
+                           F.lit(None).cast("string").alias("provider_status"), F.lit("provider_missing").alias("status"))
+
+    def missing_provider(provs: DataFrame) -> DataFrame:
+        return provs.select("order_id", F.lit(None).cast("bigint").alias("app_ts"), "provider_ts",
+                            "provider_status", F.lit("app_missing").alias("status"))
+
+    def step(batch, state, batch_id):
+        new_apps = batch.where(F.col("side") == "app").select(
+            "order_id", F.col("ts").alias("app_ts"), F.lit(False).alias("matched"))
+        new_provs = batch.where(F.col("side") == "provider").select(
+            "order_id", F.col("ts").alias("provider_ts"), F.col("status").alias("provider_status"),
+            F.lit(False).alias("matched"))
+        held_apps, held_provs = state["apps"], state["providers"]
+        pairs = pairs_of(new_apps, new_provs)
+        if held_provs is not None:
+            pairs = pairs.unionByName(pairs_of(new_apps, held_provs))
+        if held_apps is not None:
+            pairs = pairs.unionByName(pairs_of(held_apps, new_provs))
+        apps = new_apps if held_apps is None else held_apps.unionByName(new_apps)
+        provs = new_provs if held_provs is None else held_provs.unionByName(new_provs)
+        apps, provs = flag(apps, pairs, "app_ts"), flag(provs, pairs, "provider_ts")
+        app_mark = _max_so_far(new_apps, "app_ts", state["app_mark"])
+        prov_mark = _max_so_far(new_provs, "provider_ts", state["provider_mark"])
+        am, pm = watermark_value(app_mark, 0), watermark_value(prov_mark, 0)
+        app_final = F.lit(False) if pm is None else F.col("app_ts") + wait_ms < F.lit(pm)
+        prov_final = F.lit(False) if am is None else F.col("provider_ts") < F.lit(am)
+        matched = pairs.select("order_id", "app_ts", "provider_ts", "provider_status",
+                               F.lit("matched").alias("status"))
+        out = (matched.unionByName(missing_app(apps.where(app_final & ~F.col("matched"))))
+               .unionByName(missing_provider(provs.where(prov_final & ~F.col("matched")))))
+        return ({"reconciled": out},
+                {"apps": apps.where(~app_final), "providers": provs.where(~prov_final),
+                 "app_mark": app_mark, "provider_mark": prov_mark})
+
+    def finish(state):
+        out = []
+        if state["apps"] is not None:
+            out.append(missing_app(state["apps"].where(~F.col("matched"))))
+        if state["providers"] is not None:
+            out.append(missing_provider(state["providers"].where(~F.col("matched"))))
+        if not out:
+            return {}
+        return {"reconciled": out[0] if len(out) == 1 else out[0].unionByName(out[1])}
+
+    stream = _tagged(stream_table(spark, tables, "app_payments", files_per_batch), "app", shape).unionByName(
+        _tagged(stream_table(spark, tables, "provider_payments", files_per_batch), "provider", shape))
+    job = MicroBatchJob(spark, _root(spark, "payment_reconciliation_stream", root), step,
+                        ["apps", "providers", "app_mark", "provider_mark"], ["reconciled"], finish=finish)
+    job.run(stream)
+    return job.output("reconciled", RECONCILED)
+
+
+# --- buffered external sink -------------------------------------------------------------------
+
+def buffered_click_sink(spark: SparkSession, tables: str, root: str | None = None,
+                        files_per_batch: int | None = None, group_size: int = 10) -> DataFrame:
+    """Write the click stream to a folder sink in groups of ten rows per task; returns the sink's rows."""
+    from tidewater.sinks.buffered import JsonFolderWriter, write_buffered
+
+    spark = prepare(spark)
+    root = _root(spark, "buffered_click_sink", root)
+    clicks = stream_table(spark, tables, "page_clicks", files_per_batch).select("seq", "user_name", "url", "ts")
+    write_buffered(clicks, JsonFolderWriter(f"{root}/sink", group_size), f"{root}/checkpoint")
+    schema = "seq bigint, user_name string, url string, ts bigint"
+    if not os.path.isdir(f"{root}/sink"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).json(f"{root}/sink")
