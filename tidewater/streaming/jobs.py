@@ -19,14 +19,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidewater.functions.time import epoch_to_timestamp, window_end_ms
-from tidewater.operators import lateness, ranking, transforms, windows
+from tidewater.operators import joins, lateness, ranking, timers, transforms, windows
 from tidewater.operators.scan import count_rows, first_of, keyed_scan, max_of, scan_totals
+from tidewater.plans import clicks as click_jobs
+from tidewater.plans import landing as landing_jobs
+from tidewater.plans import logins as login_jobs
+from tidewater.plans import payments as payment_jobs
+from tidewater.plans import sensors as sensor_jobs
 from tidewater.session import prepare, run_folder
+from tidewater.sinks.buffered import JsonFolderWriter, write_buffered
 from tidewater.sources import landing
-from tidewater.sources.tables import SCHEMAS, stream_table
+from tidewater.sources.tables import read_table, stream_table
 from tidewater.streaming.microbatch import MicroBatchJob
 
 HWM = "__hwm"
@@ -258,8 +263,6 @@ def periodic_page_views_stream(spark: SparkSession, tables: str, root: str | Non
     A timer fires once the high-water mark is past it: no later click can
     then fall into its period.
     """
-    from tidewater.operators import timers
-
     spark = prepare(spark)
     period = 10_000
 
@@ -328,8 +331,6 @@ def login_alerts_stream(spark: SparkSession, tables: str, root: str | None = Non
     so a user's last two kept events are all the context a new event needs;
     they are carried as state and put in front of the next batch's events.
     """
-    from tidewater.plans import logins
-
     spark = prepare(spark)
     cols = ["user_id", "seq", "ts", "event_type"]
 
@@ -338,7 +339,7 @@ def login_alerts_stream(spark: SparkSession, tables: str, root: str | None = Non
         events = kept.select(*cols)
         if state["tail"] is not None:
             events = events.unionByName(state["tail"].select(*cols))
-        alerts = logins.consecutive_failures(events)
+        alerts = login_jobs.consecutive_failures(events)
         tail = last_rows(events, "user_id", ["ts", "seq"], ["event_type"], 2)
         return {"alerts": alerts}, {"hwm": hwm, "tail": tail}
 
@@ -354,9 +355,6 @@ def action_rule_match_stream(spark: SparkSession, tables: str, root: str | None
     State: each user's last action. ``rules_folder`` holds the rule table
     (default: ``tables``); rows added to it are seen by the next batch.
     """
-    from tidewater.plans import logins
-    from tidewater.sources.tables import read_table
-
     spark = prepare(spark)
     cols = ["seq", "user_id", "action", "ts"]
 
@@ -365,7 +363,7 @@ def action_rule_match_stream(spark: SparkSession, tables: str, root: str | None
         actions = batch.select(*cols)
         if state["last"] is not None:
             actions = actions.unionByName(state["last"].select(*cols))
-        matches = logins.matched_rules(actions, rules)
+        matches = login_jobs.matched_rules(actions, rules)
         last = last_rows(actions, "user_id", ["seq"], ["action", "ts"], 1)
         return {"matches": matches}, {"last": last}
 
@@ -398,8 +396,6 @@ def order_click_join_stream(spark: SparkSession, tables: str, root: str | None =
     clicks when the orders' mark (orders arrive in time order) passes
     ``ts + 5 s``.
     """
-    from tidewater.plans.payments import order_click_pairs
-
     spark = prepare(spark)
     shape = {"order_id": "string", "user_name": "string", "ts": "bigint", "seq": "bigint", "url": "string"}
     order_cols, click_cols = ["order_id", "user_name", "ts"], ["seq", "user_name", "url", "ts"]
@@ -410,11 +406,11 @@ def order_click_join_stream(spark: SparkSession, tables: str, root: str | None =
         new_clicks, click_mark = _kept_in_order(clicks, state["click_mark"], 0)
         order_mark = _max_so_far(new_orders, "ts", state["order_mark"])
         held_orders, held_clicks = state["orders"], state["clicks"]
-        pairs = order_click_pairs(new_orders, new_clicks)
+        pairs = payment_jobs.order_click_pairs(new_orders, new_clicks)
         if held_clicks is not None:
-            pairs = pairs.unionByName(order_click_pairs(new_orders, held_clicks))
+            pairs = pairs.unionByName(payment_jobs.order_click_pairs(new_orders, held_clicks))
         if held_orders is not None:
-            pairs = pairs.unionByName(order_click_pairs(held_orders, new_clicks))
+            pairs = pairs.unionByName(payment_jobs.order_click_pairs(held_orders, new_clicks))
         orders = new_orders if held_orders is None else held_orders.unionByName(new_orders)
         clicks_all = new_clicks if held_clicks is None else held_clicks.unionByName(new_clicks)
         cm, om = watermark_value(click_mark, 0), watermark_value(order_mark, 0)
@@ -449,8 +445,6 @@ def payment_reconciliation_stream(spark: SparkSession, tables: str, root: str |
     ``provider_missing`` / ``app_missing`` and dropped from state; at the end
     of input every remaining unmatched record is.
     """
-    from tidewater.operators import joins
-
     spark = prepare(spark)
     shape = {"order_id": "string", "ts": "bigint", "status": "string"}
 
@@ -524,8 +518,6 @@ def payment_reconciliation_stream(spark: SparkSession, tables: str, root: str |
 def buffered_click_sink(spark: SparkSession, tables: str, root: str | None = None,
                         files_per_batch: int | None = None, group_size: int = 10) -> DataFrame:
     """Write the click stream to a folder sink in groups of ten rows per task; returns the sink's rows."""
-    from tidewater.sinks.buffered import JsonFolderWriter, write_buffered
-
     spark = prepare(spark)
     root = _root(spark, "buffered_click_sink", root)
     clicks = stream_table(spark, tables, "page_clicks", files_per_batch).select("seq", "user_name", "url", "ts")
@@ -534,3 +526,41 @@ def buffered_click_sink(spark: SparkSession, tables: str, root: str | None = Non
     if not os.path.isdir(f"{root}/sink"):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).json(f"{root}/sink")
+
+
+# --- reference SQL --------------------------------------------------------------------------
+# Each stream job's final output stated over the whole tables: the batch job's SQL over the
+# rows the stream keeps. ``hwm`` is the highest event time among rows that arrived earlier.
+
+
+def _over_kept(table: str, where: str, keep: str, batch_sql: str) -> str:
+    return f"""
+WITH {table} AS (
+  SELECT * EXCLUDE (hwm) FROM (
+    SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS hwm
+    FROM {table} WHERE {where})
+  WHERE hwm IS NULL OR {keep})
+SELECT * FROM ({batch_sql})
+"""
+
+LATE_CLICK_ROUTING_STREAM_SQL = click_jobs.LATE_CLICK_ROUTING_SQL
+ROLLING_MAX_TEMPERATURE_STREAM_SQL = sensor_jobs.ROLLING_MAX_TEMPERATURE_SQL
+USER_COUNTS_UPSERT_SQL = click_jobs.USER_CLICK_COUNTS_SQL
+CLICK_LANDING_STREAM_INGEST_SQL = landing_jobs.CLICK_CSV_INGEST_SQL
+ACTION_RULE_MATCH_STREAM_SQL = login_jobs.ACTION_RULE_MATCH_SQL
+PAYMENT_RECONCILIATION_STREAM_SQL = payment_jobs.PAYMENT_RECONCILIATION_SQL
+SENSOR_TOPIC_INGEST_SQL = "SELECT topic_partition, msg_offset, msg_key, msg_value, publish_ts FROM sensor_messages"
+BUFFERED_CLICK_SINK_SQL = "SELECT seq, user_name, url, ts FROM page_clicks"
+
+WINDOW_TOP_USERS_STREAM_SQL = _over_kept(
+    "page_clicks", "ts IS NOT NULL AND user_name IS NOT NULL", "hwm - 1000 < ts - ts % 10000 + 10000",
+    click_jobs.WINDOW_TOP_USERS_SQL)
+HOT_URLS_STREAM_SQL = _over_kept(
+    "page_clicks", "ts IS NOT NULL AND url IS NOT NULL",
+    "hwm < (ts - (((ts - 5000) % 10000) + 10000) % 10000) + 10000", click_jobs.HOT_URLS_SQL)
+LOGIN_ALERTS_STREAM_SQL = _over_kept("login_events", "TRUE", "ts >= hwm",
+                                     login_jobs.THREE_CONSECUTIVE_FAILURES_SQL)
+ORDER_CLICK_JOIN_STREAM_SQL = _over_kept("page_clicks", "TRUE", "ts >= hwm",
+                                         payment_jobs.ORDER_CLICK_INTERVAL_JOIN_SQL)
+PERIODIC_PAGE_VIEWS_STREAM_SQL = _over_kept("page_clicks", "ts IS NOT NULL AND user_name IS NOT NULL", "ts >= hwm",
+                                            click_jobs.PERIODIC_PAGE_VIEWS_SQL)
