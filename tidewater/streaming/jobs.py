@@ -208,11 +208,13 @@ def _window_ranking_job(spark: SparkSession, root: str, key: str, size_ms: int,
     def step(batch, state, batch_id):
         rows = batch.where(F.col("ts").isNotNull() & F.col(key).isNotNull())
         marked, hwm = mark_and_advance(rows, "seq", "ts", state["hwm"])
+        hwm = job.hold(hwm)
         kept = not_late(marked, window_end_ms("ts", size_ms, offset_ms), delay_ms)
         counts = windows.window_counts(kept, key, "ts", size_ms, offset_ms=offset_ms, counted=counted)
         if state["windows"] is not None:
             counts = (state["windows"].unionByName(counts).groupBy(key, "window_start", "window_end")
                       .agg(F.sum("cnt").alias("cnt")))
+        counts = job.hold(counts)
         mark = watermark_value(hwm, delay_ms)
         if mark is None:
             return {}, {"hwm": hwm, "windows": counts}
@@ -222,7 +224,8 @@ def _window_ranking_job(spark: SparkSession, root: str, key: str, size_ms: int,
     def finish(state):
         return {"ranking": ranked(state["windows"])} if state["windows"] is not None else {}
 
-    return MicroBatchJob(spark, root, step, ["hwm", "windows"], ["ranking"], finish=finish)
+    job = MicroBatchJob(spark, root, step, ["hwm", "windows"], ["ranking"], finish=finish)
+    return job
 
 
 def window_top_users_stream(spark: SparkSession, tables: str, root: str | None = None,
@@ -269,7 +272,7 @@ def periodic_page_views_stream(spark: SparkSession, tables: str, root: str | Non
     def step(batch, state, batch_id):
         rows = batch.where(F.col("ts").isNotNull() & F.col("user_name").isNotNull())
         kept, hwm = _kept_in_order(rows, state["hwm"], 0)
-        kept = kept.select("user_name", "ts", "seq")
+        kept, hwm = job.hold(kept.select("user_name", "ts", "seq")), job.hold(hwm)
         users = state["users"]
         if users is None:
             users = spark.createDataFrame([], "user_name string, n bigint, pending bigint")
@@ -277,10 +280,10 @@ def periodic_page_views_stream(spark: SparkSession, tables: str, root: str | Non
             "user_name", (F.col("pending") - period).alias("ts"), F.lit(-1).cast("long").alias("seq"))
         periods = timers.periodic_counts(kept.unionByName(seeds), "user_name", "ts", "seq", period)
         before = users.select("user_name", "n", F.col("pending").isNotNull().cast("long").alias("__seeded"))
-        periods = (periods.join(before, "user_name", "left")
-                   .select("user_name", "fire_ts",
-                           (F.col("cnt") + F.coalesce("n", F.lit(0)) - F.coalesce("__seeded", F.lit(0)))
-                           .alias("cnt")))
+        periods = job.hold(periods.join(before, "user_name", "left")
+                           .select("user_name", "fire_ts",
+                                   (F.col("cnt") + F.coalesce("n", F.lit(0)) - F.coalesce("__seeded", F.lit(0)))
+                                   .alias("cnt")))
         mark = watermark_value(hwm, 0)
         fired = periods.where(F.col("fire_ts") < F.lit(mark)) if mark is not None else periods.limit(0)
         waiting = periods.where(F.col("fire_ts") >= F.lit(mark)) if mark is not None else periods
@@ -339,6 +342,7 @@ def login_alerts_stream(spark: SparkSession, tables: str, root: str | None = Non
         events = kept.select(*cols)
         if state["tail"] is not None:
             events = events.unionByName(state["tail"].select(*cols))
+        events = job.hold(events)
         alerts = login_jobs.consecutive_failures(events)
         tail = last_rows(events, "user_id", ["ts", "seq"], ["event_type"], 2)
         return {"alerts": alerts}, {"hwm": hwm, "tail": tail}
@@ -404,6 +408,7 @@ def order_click_join_stream(spark: SparkSession, tables: str, root: str | None =
         new_orders = batch.where(F.col("side") == "order").select(*order_cols)
         clicks = batch.where(F.col("side") == "click").select(*click_cols)
         new_clicks, click_mark = _kept_in_order(clicks, state["click_mark"], 0)
+        new_clicks, click_mark = job.hold(new_clicks), job.hold(click_mark)
         order_mark = _max_so_far(new_orders, "ts", state["order_mark"])
         held_orders, held_clicks = state["orders"], state["clicks"]
         pairs = payment_jobs.order_click_pairs(new_orders, new_clicks)
@@ -481,7 +486,8 @@ def payment_reconciliation_stream(spark: SparkSession, tables: str, root: str |
             pairs = pairs.unionByName(pairs_of(held_apps, new_provs))
         apps = new_apps if held_apps is None else held_apps.unionByName(new_apps)
         provs = new_provs if held_provs is None else held_provs.unionByName(new_provs)
-        apps, provs = flag(apps, pairs, "app_ts"), flag(provs, pairs, "provider_ts")
+        pairs = job.hold(pairs)
+        apps, provs = job.hold(flag(apps, pairs, "app_ts")), job.hold(flag(provs, pairs, "provider_ts"))
         app_mark = _max_so_far(new_apps, "app_ts", state["app_mark"])
         prov_mark = _max_so_far(new_provs, "provider_ts", state["provider_mark"])
         am, pm = watermark_value(app_mark, 0), watermark_value(prov_mark, 0)

@@ -72,6 +72,7 @@ class MicroBatchJob:
     output_names: list[str]
     finish: Finish | None = None
     partition_by: dict[str, list[str]] = field(default_factory=dict)
+    _held: list[DataFrame] = field(default_factory=list, init=False, repr=False)
 
     def _state_dir(self, name: str) -> str:
         return f"{self.root}/state/{name}"
@@ -88,9 +89,16 @@ class MicroBatchJob:
                            if versions else None)
         return state
 
+    def hold(self, df: DataFrame) -> DataFrame:
+        """Persist ``df`` until the current batch ends; for results a step reads more than once."""
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._held.append(df)
+        return df
+
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Outputs and state both read the batch; keep it instead of reading the files twice.
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        self._held = []
+        batch = self.hold(batch)
         try:
             state = self.load_state(before=batch_id)
             outputs, new_state = self.step(batch, state, batch_id)
@@ -102,7 +110,9 @@ class MicroBatchJob:
                 if current is not None:
                     current.write.mode("overwrite").parquet(f"{self._state_dir(name)}/v={batch_id}")
         finally:
-            batch.unpersist()
+            for df in self._held:
+                df.unpersist()
+            self._held = []
 
     def run(self, stream: DataFrame, query_name: str | None = None) -> None:
         """Process everything available now, then run ``finish`` on the final state."""
