@@ -2,11 +2,12 @@
 
 import os
 
+import pandas as pd
 import pytest
 
 from tidewater.plans import clicks as C
 
-from oracle import assert_matches, duck
+from oracle import assert_matches, assert_same, duck
 
 CASES = [
     (C.user_click_counts, C.USER_CLICK_COUNTS_SQL),
@@ -46,5 +47,23 @@ CASES = [
 def test_click_job(spark, data_dir, folder, job, sql):
     path = os.path.join(data_dir, folder)
     if folder == "odd" and job is C.periodic_page_views:
-        pytest.skip("the recursive reference query is slow on the larger odd tables")
+        # The recursive SQL is too slow on these tables; a plain loop states the same rule.
+        expected = spark.createDataFrame(_periodic_by_loop(path), "user_name string, fire_ts long, cnt long")
+        assert_same(job(spark, path), expected)
+        return
     assert_matches(job(spark, path), duck(path), sql)
+
+
+def _periodic_by_loop(path, period=10_000):
+    """Per user in (ts, seq) order: a click with no open period opens one ending at ts + period."""
+    clicks = pd.read_parquet(os.path.join(path, "page_clicks.parquet"))
+    clicks = clicks[clicks["user_name"].notna() & clicks["ts"].notna()].sort_values(["user_name", "ts", "seq"])
+    out = []
+    for user, rows in clicks.groupby("user_name", sort=False):
+        times = [int(t) for t in rows["ts"]]
+        fire = None
+        for t in times:
+            if fire is None or t > fire:
+                fire = t + period
+                out.append((user, fire, sum(1 for x in times if x <= fire)))
+    return out
