@@ -73,11 +73,12 @@ def periodic_counts(df: DataFrame, key: str, ts: str, tiebreak: str, period_ms:
                       split_on=ts, exclusive=True, rows_per_bucket=rows_per_bucket)
     opens = prev.withColumn("__open", F.when(F.col("__prev").isNull()
                                              | (F.col(ts) - F.col("__prev") > period_ms), F.col(ts)))
-    bursts = keyed_scan(opens, [key], order, {"__burst": max_of("__open")}, split_on=ts,
-                        rows_per_bucket=rows_per_bucket)
-    offsets = (bursts.where(F.col("__open").isNotNull())
-               .select(key, F.col("__burst"), F.col("__before").alias("__offset")))
-    grouped = bursts.select(key, "__burst", ts).join(offsets, [key, "__burst"])
+    # A row's burst is the latest opener so far; since row counts only grow, the
+    # opener's count of earlier rows is the largest such count seen so far.
+    opener_before = F.when(F.col("__open").isNotNull(), F.col("__before"))
+    bursts = keyed_scan(opens, [key], order, {"__burst": max_of("__open"), "__offset": max_of(opener_before)},
+                        split_on=ts, rows_per_bucket=rows_per_bucket)
+    grouped = bursts.select(key, "__burst", ts, "__offset")
 
     key_type = df.schema[key].dataType.simpleString()
     schema = f"{key} {key_type}, fire_ts long, cnt long"
