@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators import lateness, timers, transforms
+from tidewater.operators.custom import keyed_process
 from tidewater.plans import clicks as C
+from tidewater.plans import custom as U
 from tidewater.plans import landing as LD
 from tidewater.plans import logins as L
 from tidewater.plans import payments as P
@@ -165,3 +167,16 @@ def test_sensor_topic_ingest(spark, data_dir, scratch, folder):
 def test_buffered_click_sink(spark, data_dir, scratch, folder):
     out = _run_in_pieces(spark, data_dir, folder, scratch, J.buffered_click_sink, [("page_clicks", ["seq"])])
     assert_same(out, read_table(spark, os.path.join(data_dir, folder), "page_clicks"))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_custom_keyed_process_stream(spark, data_dir, scratch, folder):
+    # Files land in time order, so no click is behind the watermark.
+    out = _run_in_pieces(spark, data_dir, folder, scratch, J.custom_keyed_process_stream,
+                         [("page_clicks", ["ts", "seq"])])
+    clicks = read_table(spark, os.path.join(data_dir, folder), "page_clicks").select("user_name", "ts", "seq")
+    batch = keyed_process(clicks, "user_name", "ts", ["seq"], U.ClickTimers, U.PROCESS_SCHEMA)
+    last = clicks.agg(F.max("ts")).first()[0]
+    # Timers the final watermark has passed have all fired, with the batch operator's values;
+    # later ones are still pending in the state store.
+    assert_same(out, batch.where(F.col("at_time") <= last))

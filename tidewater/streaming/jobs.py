@@ -24,6 +24,7 @@ from tidewater.functions.time import epoch_to_timestamp, window_end_ms
 from tidewater.operators import joins, lateness, ranking, timers, transforms, windows
 from tidewater.operators.scan import count_rows, first_of, keyed_scan, max_of, scan_totals
 from tidewater.plans import clicks as click_jobs
+from tidewater.plans import custom as custom_jobs
 from tidewater.plans import landing as landing_jobs
 from tidewater.plans import logins as login_jobs
 from tidewater.plans import payments as payment_jobs
@@ -32,6 +33,7 @@ from tidewater.session import prepare, run_folder
 from tidewater.sinks.buffered import JsonFolderWriter, write_buffered
 from tidewater.sources import landing
 from tidewater.sources.tables import read_table, stream_table
+from tidewater.streaming.keyed import keyed_process_stream, run_to_table
 from tidewater.streaming.microbatch import MicroBatchJob
 
 HWM = "__hwm"
@@ -570,3 +572,24 @@ ORDER_CLICK_JOIN_STREAM_SQL = _over_kept("page_clicks", "TRUE", "ts >= hwm",
                                          payment_jobs.ORDER_CLICK_INTERVAL_JOIN_SQL)
 PERIODIC_PAGE_VIEWS_STREAM_SQL = _over_kept("page_clicks", "ts IS NOT NULL AND user_name IS NOT NULL", "ts >= hwm",
                                             click_jobs.PERIODIC_PAGE_VIEWS_SQL)
+
+
+# --- user keyed process on a stream -----------------------------------------------------------
+
+def custom_keyed_process_stream(spark: SparkSession, tables: str, root: str | None = None,
+                                files_per_batch: int | None = None, delay_ms: int = 0) -> DataFrame:
+    """The click-timer keyed process on the click stream, state and timers in Spark's state store.
+
+    Each click sets a timer 10 s later; a firing reports the user's clicks so
+    far. Timers fire when the user's own event time passes them, or when the
+    stream's watermark does.
+    """
+    spark = prepare(spark)
+    root = _root(spark, "custom_keyed_process_stream", root)
+    clicks = stream_table(spark, tables, "page_clicks", files_per_batch).select("user_name", "ts", "seq")
+    out = keyed_process_stream(clicks, "user_name", "ts", ["seq"], custom_jobs.ClickTimers,
+                               custom_jobs.PROCESS_SCHEMA, delay_ms)
+    run_to_table(out, f"{root}/firings", f"{root}/checkpoint")
+    if not os.path.isdir(f"{root}/firings"):
+        return spark.createDataFrame([], custom_jobs.PROCESS_SCHEMA)
+    return spark.read.parquet(f"{root}/firings")
