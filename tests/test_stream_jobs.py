@@ -2,8 +2,10 @@
 
 import os
 import shutil
+import sys
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tidewater.operators import lateness, timers, transforms
@@ -14,6 +16,7 @@ from tidewater.plans import landing as LD
 from tidewater.plans import logins as L
 from tidewater.plans import payments as P
 from tidewater.plans import sensors as S
+from tidewater.sinks.buffered import JsonFolderWriter, write_buffered
 from tidewater.sources import landing
 from tidewater.sources.tables import read_table
 from tidewater.streaming import jobs as J
@@ -180,3 +183,37 @@ def test_custom_keyed_process_stream(spark, data_dir, scratch, folder):
     # Timers the final watermark has passed have all fired, with the batch operator's values;
     # later ones are still pending in the state store.
     assert_same(out, batch.where(F.col("at_time") <= last))
+
+
+class _GroupFiles(JsonFolderWriter):
+    """Also writes each group's size to its own file, so the test can see group boundaries."""
+
+    def write_group(self, rows):
+        with open(f"{self.final}.g{self.groups:06d}", "w") as f:
+            f.write(str(len(rows)))
+        super().write_group(rows)
+
+
+def test_buffered_writer_groups(spark, scratch):
+    # Python workers cannot import this test module: ship the writer class by value.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    clicks = spark.range(0, 95, numPartitions=3).selectExpr("id AS seq")  # three files, 95 rows
+    folder = os.path.join(scratch, "sink")
+    write_buffered(spark.readStream.schema("seq long").parquet(_staged(spark, clicks, scratch)),
+                   _GroupFiles(folder, 10), os.path.join(scratch, "ckpt"))
+    sizes = {}
+    for name in sorted(os.listdir(folder)):
+        if ".g" in name:
+            part, _ = name.rsplit(".g", 1)
+            sizes.setdefault(part, []).append(int(open(os.path.join(folder, name)).read()))
+    assert sum(sum(v) for v in sizes.values()) == 95
+    for groups in sizes.values():
+        assert all(g <= 10 for g in groups)
+        assert all(g == 10 for g in groups[:-1])
+    assert spark.read.json(os.path.join(folder, "part-*.json")).count() == 95
+
+
+def _staged(spark, df, scratch):
+    path = os.path.join(scratch, "staged-rows")
+    df.write.parquet(path)
+    return path

@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, Row
 
 
@@ -64,32 +65,40 @@ class BufferedWriter:
 class JsonFolderWriter(BufferedWriter):
     """Appends each group as JSON lines to one file per epoch and partition under ``folder``.
 
-    ``folder`` must be reachable from every executor (a shared mount).
+    ``folder`` is a path or URI that every executor can write to (a shared
+    mount, ``s3://``, ``hdfs://``, anything ``pyarrow.fs`` opens). A task's
+    file is written under a hidden name and moved into place when it ends.
     """
 
     def __init__(self, folder: str, group_size: int = 10):
         super().__init__(group_size)
         self.folder = folder
 
-    def _final(self) -> str:
-        return os.path.join(self.folder, f"part-{self.epoch_id:08d}-{self.partition_id:05d}.json")
+    def _fs(self):
+        if "://" in self.folder:
+            return pafs.FileSystem.from_uri(self.folder)
+        return pafs.LocalFileSystem(), os.path.abspath(self.folder)
 
     def start_task(self) -> None:
-        os.makedirs(self.folder, exist_ok=True)
-        self.tmp = os.path.join(self.folder, f".part-{self.epoch_id:08d}-{self.partition_id:05d}.json.tmp")
-        self.handle = open(self.tmp, "w", encoding="utf-8")
+        self.fs, base = self._fs()
+        self.fs.create_dir(base, recursive=True)
+        name = f"part-{self.epoch_id:08d}-{self.partition_id:05d}.json"
+        self.final = f"{base}/{name}"
+        self.tmp = f"{base}/.{name}.tmp"
+        self.handle = self.fs.open_output_stream(self.tmp)
 
     def write_group(self, rows: list[Row]) -> None:
-        self.handle.write("".join(json.dumps(r.asDict(), ensure_ascii=False) + "\n" for r in rows))
+        text = "".join(json.dumps(r.asDict(), ensure_ascii=False) + "\n" for r in rows)
+        self.handle.write(text.encode("utf-8"))
         self.handle.flush()
 
     def commit_task(self) -> None:
         self.handle.close()
-        os.replace(self.tmp, self._final())
+        self.fs.move(self.tmp, self.final)
 
     def abort_task(self) -> None:
         self.handle.close()
-        os.remove(self.tmp)
+        self.fs.delete_file(self.tmp)
 
 
 def write_buffered(stream: DataFrame, writer: BufferedWriter, checkpoint: str) -> None:

@@ -15,8 +15,6 @@ dropped.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +29,7 @@ from tidewater.plans import payments as payment_jobs
 from tidewater.plans import sensors as sensor_jobs
 from tidewater.session import prepare, run_folder
 from tidewater.sinks.buffered import JsonFolderWriter, write_buffered
+from tidewater.sinks.tables import path_exists
 from tidewater.sources import landing
 from tidewater.sources.tables import read_table, stream_table
 from tidewater.streaming.keyed import keyed_process_stream, run_to_table
@@ -531,7 +530,7 @@ def buffered_click_sink(spark: SparkSession, tables: str, root: str | None = Non
     clicks = stream_table(spark, tables, "page_clicks", files_per_batch).select("seq", "user_name", "url", "ts")
     write_buffered(clicks, JsonFolderWriter(f"{root}/sink", group_size), f"{root}/checkpoint")
     schema = "seq bigint, user_name string, url string, ts bigint"
-    if not os.path.isdir(f"{root}/sink"):
+    if not path_exists(spark, f"{root}/sink"):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).json(f"{root}/sink")
 
@@ -590,6 +589,6 @@ def custom_keyed_process_stream(spark: SparkSession, tables: str, root: str | No
     out = keyed_process_stream(clicks, "user_name", "ts", ["seq"], custom_jobs.ClickTimers,
                                custom_jobs.PROCESS_SCHEMA, delay_ms)
     run_to_table(out, f"{root}/firings", f"{root}/checkpoint")
-    if not os.path.isdir(f"{root}/firings"):
+    if not path_exists(spark, f"{root}/firings"):
         return spark.createDataFrame([], custom_jobs.PROCESS_SCHEMA)
     return spark.read.parquet(f"{root}/firings")
