@@ -20,6 +20,8 @@ by a count per key (partial aggregation, one small shuffle), and at most
 ``max_hot_keys`` of them, the largest, are broadcast; other keys stay in one
 bucket, which is correct for any key and cheap for small ones. A hot key's
 bucket width adapts to its own density: ``span * rows_per_bucket / count``.
+When that count finds no hot key at all (checked eagerly, with one small
+job), a plain per-key window gives the same result and is used instead.
 """
 
 from __future__ import annotations
@@ -80,6 +82,34 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def hot_keys(df: DataFrame, keys: Sequence[str], split_on: str,
+             rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+             max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+    """Keys holding at least ``rows_per_bucket`` rows (the largest ``max_hot_keys``), with bucket widths.
+
+    Found by one count per key with partial aggregation; the result has at
+    most ``max_hot_keys`` rows, which bounds its broadcast.
+    """
+    split = F.col(split_on).cast("long")
+    return (df.groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("__cnt"),
+                 F.min(split).alias("__lo"), F.max(split).alias("__hi"))
+            .where(F.col("__cnt") >= F.lit(rows_per_bucket))
+            .orderBy(F.col("__cnt").desc(), *keys)
+            .limit(max_hot_keys)
+            .select(*keys, "__lo",
+                    F.greatest(F.lit(1).cast("long"),
+                               F.ceil((F.col("__hi") - F.col("__lo") + 1)
+                                      * F.lit(rows_per_bucket) / F.col("__cnt"))
+                               .cast("long")).alias("__width")))
+
+
+def _no_hot_keys(df: DataFrame, keys: Sequence[str], split_on: str, rows_per_bucket: int,
+                 max_hot_keys: int) -> bool:
+    """Whether every key fits one bucket; then a plain per-key window gives the same result."""
+    return bool(keys) and hot_keys(df, keys, split_on, rows_per_bucket, max_hot_keys).isEmpty()
+
+
 def assign_buckets(df: DataFrame, keys: Sequence[str], split_on: str,
                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
                    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
@@ -92,17 +122,7 @@ def assign_buckets(df: DataFrame, keys: Sequence[str], split_on: str,
     split = F.col(split_on).cast("long")
     if not keys:
         return df.withColumn(_B, F.coalesce(F.floor(split / F.lit(rows_per_bucket)), F.lit(0)).cast("long"))
-    stats = (df.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("__cnt"),
-                  F.min(split).alias("__lo"), F.max(split).alias("__hi"))
-             .where(F.col("__cnt") >= F.lit(rows_per_bucket))
-             .orderBy(F.col("__cnt").desc(), *keys)
-             .limit(max_hot_keys)
-             .select(*keys, "__lo",
-                     F.greatest(F.lit(1).cast("long"),
-                                F.ceil((F.col("__hi") - F.col("__lo") + 1)
-                                       * F.lit(rows_per_bucket) / F.col("__cnt"))
-                                .cast("long")).alias("__width")))
+    stats = hot_keys(df, keys, split_on, rows_per_bucket, max_hot_keys)
     d = df.join(F.broadcast(stats), list(keys), "left")
     bucket = F.when(F.col("__width").isNull() | split.isNull(), F.lit(0)).otherwise(
         F.floor((split - F.col("__lo")) / F.col("__width")))
@@ -192,6 +212,10 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     """
     keys = list(keys)
     order = [_col(o) for o in order]
+    if initial is None and _no_hot_keys(df, keys, split_on, rows_per_bucket, max_hot_keys):
+        frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(
+            Window.unboundedPreceding, -1 if exclusive else 0)
+        return df.select("*", *[_local(a.kind, a.column(), frame).alias(n) for n, a in aggs.items()])
     d = assign_buckets(df, keys, split_on, rows_per_bucket, max_hot_keys)
     w = Window.partitionBy(*keys, _B).orderBy(*order)
     frame = w.rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
@@ -259,6 +283,9 @@ def keyed_lookback(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     """
     keys = list(keys)
     order = [_col(o) for o in order]
+    if _no_hot_keys(df, keys, split_on, rows_per_bucket, max_hot_keys):
+        added = columns(Window.partitionBy(*keys).orderBy(*order))
+        return df.select("*", *[c.alias(n) for n, c in added.items()])
     d = assign_buckets(df, keys, split_on, rows_per_bucket, max_hot_keys).withColumn("__halo", F.lit(False))
     payload = list(df.columns)
     row = F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order)],
