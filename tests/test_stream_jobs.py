@@ -217,3 +217,15 @@ def _staged(spark, df, scratch):
     path = os.path.join(scratch, "staged-rows")
     df.write.parquet(path)
     return path
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_tumbling_user_counts_stream(spark, data_dir, scratch, folder):
+    # Files land in time order, so Spark's watermark drops nothing.
+    out = _run_in_pieces(spark, data_dir, folder, scratch, J.tumbling_user_counts_stream,
+                         [("page_clicks", ["ts", "seq"])])
+    batch = C.tumbling_user_counts(spark, os.path.join(data_dir, folder))
+    last = read_table(spark, os.path.join(data_dir, folder), "page_clicks").agg(F.max("ts")).first()[0]
+    # Windows the final watermark has passed are written; the last ones stay open in state.
+    closed = batch.where(F.col("window_end") <= F.timestamp_millis(F.lit(last)))
+    assert_same(out, closed)

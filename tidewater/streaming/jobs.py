@@ -592,3 +592,30 @@ def custom_keyed_process_stream(spark: SparkSession, tables: str, root: str | No
     if not path_exists(spark, f"{root}/firings"):
         return spark.createDataFrame([], custom_jobs.PROCESS_SCHEMA)
     return spark.read.parquet(f"{root}/firings")
+
+
+# --- Spark's own watermark ------------------------------------------------------------------
+
+def tumbling_user_counts_stream(spark: SparkSession, tables: str, root: str | None = None,
+                                files_per_batch: int | None = None, delay_ms: int = 0) -> DataFrame:
+    """Per-user click counts in 10-second windows with Spark's watermark and append output.
+
+    Spark keeps each open window's count in its state store and writes a
+    window once the watermark (largest event time of earlier micro-batches
+    minus ``delay_ms``) passes its end, then drops its state; rows for a
+    window already written are dropped as late. Windows still open when the
+    input ends stay in state until later input moves the watermark.
+    """
+    spark = prepare(spark)
+    root = _root(spark, "tumbling_user_counts_stream", root)
+    clicks = (stream_table(spark, tables, "page_clicks", files_per_batch)
+              .where(F.col("ts").isNotNull() & F.col("user_name").isNotNull())
+              .withColumn("event_time", epoch_to_timestamp("ts"))
+              .withWatermark("event_time", f"{int(delay_ms)} milliseconds"))
+    counts = (clicks.groupBy("user_name", F.window("event_time", "10 seconds").alias("w"))
+              .agg(F.count(F.lit(1)).alias("cnt"))
+              .select("user_name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cnt"))
+    run_to_table(counts, f"{root}/counts", f"{root}/checkpoint")
+    if not path_exists(spark, f"{root}/counts"):
+        return spark.createDataFrame([], "user_name string, window_start timestamp, window_end timestamp, cnt bigint")
+    return spark.read.parquet(f"{root}/counts")
