@@ -1,5 +1,6 @@
 """The bucketed scan and lookback must equal a plain per-key window, whatever the bucket size."""
 
+import os
 import random
 
 import pytest
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.scan import (count_rows, first_of, keyed_lookback, keyed_scan, last_of,
                                       max_of, min_of, scan_totals, sum_of)
+from tidewater.operators.transforms import running_word_counts
+from tidewater.sources import landing
+from tidewater.sources.tables import read_table
 
 
 def _rows(n, seed):
@@ -83,3 +87,14 @@ def test_lookback_matches_window(spark, rows_per_bucket):
     w = Window.partitionBy("k").orderBy("ts", "seq")
     want = df.select("seq", "k", "v", "ts", *[c.alias(n) for n, c in cols(w).items()])
     assert sorted(got.collect(), key=repr) == sorted(want.select(got.columns).collect(), key=repr)
+
+
+def test_running_word_counts_split_by_file_ranges(spark, data_dir):
+    # Tiny buckets make every frequent word hot, so counts cross file-range buckets.
+    lines = landing.lines_under(read_table(spark, os.path.join(data_dir, "sf0.001"), "landing_lines"),
+                                landing.WORDS_PREFIX)
+    cols = ["file_name", "line_no", "pos", "word", "running_count"]
+    split = running_word_counts(lines, rows_per_bucket=3).select(*cols)
+    plain = running_word_counts(lines).select(*cols)
+    assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+    assert plain.count() > 0

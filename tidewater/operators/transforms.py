@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import code_point_length
@@ -89,12 +89,13 @@ def running_word_counts(lines: DataFrame, sep: str = " ", rows_per_bucket: int =
                         initial: DataFrame | None = None) -> DataFrame:
     """Per token occurrence, the count of the same word so far in ``(file_name, line_no, pos)`` order.
 
-    Files are numbered by name, so a frequent word can be split across tasks
-    by ranges of file numbers.
+    Files get numbers that increase with their names (a distributed sort,
+    then ids that grow along the sorted partitions; not consecutive), so a
+    frequent word can be split across tasks by ranges of file numbers.
     """
     tokens = tokens_with_position(lines, sep)
-    files = tokens.select("file_name").distinct().withColumn(
-        "__file", F.dense_rank().over(Window.partitionBy(F.lit(0)).orderBy("file_name")).cast("long"))
+    files = (tokens.select("file_name").distinct().orderBy("file_name")
+             .withColumn("__file", F.monotonically_increasing_id()))
     located = tokens.join(files, "file_name")
     counted = keyed_scan(located, ["word"], ["__file", "line_no", "pos"], {"running_count": count_rows()},
                          split_on="__file", rows_per_bucket=rows_per_bucket, initial=initial)
