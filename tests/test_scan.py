@@ -4,6 +4,8 @@ import os
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -98,3 +100,22 @@ def test_running_word_counts_split_by_file_ranges(spark, data_dir):
     plain = running_word_counts(lines).select(*cols)
     assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
     assert plain.count() > 0
+
+
+rows_strategy = st.lists(
+    st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b", None]),
+              st.one_of(st.none(), st.integers(-5, 5)),
+              st.integers(0, 30)),
+    min_size=0, max_size=60)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=rows_strategy, rows_per_bucket=st.integers(1, 8), exclusive=st.booleans(), parts=st.integers(1, 4))
+def test_scan_equals_window_for_any_rows(spark, rows, rows_per_bucket, exclusive, parts):
+    # Arrival numbers are unique; keys, values and times repeat and may be null.
+    df = spark.createDataFrame([(i, k, v, t) for i, (k, v, t) in enumerate(rows)],
+                               "seq long, k string, v long, ts long").repartition(parts)
+    got = keyed_scan(df, ["k"], ["seq"], AGGS, split_on="seq", exclusive=exclusive,
+                     rows_per_bucket=rows_per_bucket)
+    cols = ["seq", "k", "v", "ts", "c", "s", "mx", "mn", "f", "l"]
+    assert sorted(got.select(cols).collect()) == sorted(_plain(df, exclusive).select(cols).collect())
