@@ -78,3 +78,33 @@ def late_clicks(tmp_path_factory):
 def test_late_click_routes(spark, late_clicks):
     routes = [r["route"] for r in sorted(C.late_click_routing(spark, late_clicks).collect(), key=lambda r: r["seq"])]
     assert routes == ["on_time", "on_time", "on_time", "on_time", "late", "on_time", "too_late"]
+
+
+@pytest.fixture(scope="module")
+def edges(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("edges")
+    # Made-up payments: one answered exactly at the 5 s deadline, one 1 ms past it, one provider-only.
+    _write(folder, "app_payments", [("at", "app", 1000), ("past", "app", 1000)])
+    _write(folder, "provider_payments", [("at", "p", "success", 6000), ("past", "p", "success", 6001),
+                                         ("lonely", "p", "success", 500)])
+    # One user: clicks exactly one session gap (15 s) apart, then a longer pause.
+    times = [0, 15000, 30000, 46000, 47000, 70000]
+    _write(folder, "page_clicks", [(i, "u", "./a", t) for i, t in enumerate(times)])
+    return str(folder)
+
+
+def test_payment_deadlines(spark, edges):
+    out = [(r["order_id"], r["app_ts"], r["provider_ts"], r["status"])
+           for r in P.payment_reconciliation(spark, edges).collect()]
+    assert sorted(out, key=repr) == sorted([("at", 1000, 6000, "matched"), ("lonely", None, 500, "app_missing"),
+                                            ("past", None, 6001, "app_missing"),
+                                            ("past", 1000, None, "provider_missing")], key=repr)
+
+
+def test_sessions_and_periods(spark, edges):
+    sessions = sorted(int(r["window_start"].timestamp() * 1000) for r in C.session_user_counts(spark, edges).collect())
+    counts = sorted(r["cnt"] for r in C.session_user_counts(spark, edges).collect())
+    assert sessions == [0, 46000, 70000] and counts == [1, 2, 3]
+    periods = sorted((r["fire_ts"], r["cnt"]) for r in C.periodic_page_views(spark, edges).collect())
+    # Periods open at 0, 15000 (the first is over at 10000), 30000, 46000 and 70000.
+    assert periods == [(10000, 1), (25000, 2), (40000, 3), (56000, 5), (80000, 6)]
