@@ -20,8 +20,9 @@ by a count per key (partial aggregation, one small shuffle), and at most
 ``max_hot_keys`` of them, the largest, are broadcast; other keys stay in one
 bucket, which is correct for any key and cheap for small ones. A hot key's
 bucket width adapts to its own density: ``span * rows_per_bucket / count``.
-When that count finds no hot key at all (checked eagerly, with one small
-job), a plain per-key window gives the same result and is used instead.
+The hot-key table is computed once, eagerly (it has at most ``max_hot_keys``
+rows); when it is empty a plain per-key window gives the same result and is
+used instead.
 """
 
 from __future__ import annotations
@@ -104,15 +105,21 @@ def hot_keys(df: DataFrame, keys: Sequence[str], split_on: str,
                                .cast("long")).alias("__width")))
 
 
-def _no_hot_keys(df: DataFrame, keys: Sequence[str], split_on: str, rows_per_bucket: int,
-                 max_hot_keys: int) -> bool:
-    """Whether every key fits one bucket; then a plain per-key window gives the same result."""
-    return bool(keys) and hot_keys(df, keys, split_on, rows_per_bucket, max_hot_keys).isEmpty()
+def found_hot_keys(df: DataFrame, keys: Sequence[str], split_on: str, rows_per_bucket: int,
+                   max_hot_keys: int) -> DataFrame | None:
+    """The hot-key table, computed once (at most ``max_hot_keys`` rows), or None when no key is hot.
+
+    With no hot key a plain per-key window gives the same result as the
+    bucketed plan, so callers use it instead.
+    """
+    stats = hot_keys(df, keys, split_on, rows_per_bucket, max_hot_keys)
+    rows = stats.collect()
+    return df.sparkSession.createDataFrame(rows, stats.schema) if rows else None
 
 
 def assign_buckets(df: DataFrame, keys: Sequence[str], split_on: str,
                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                   max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+                   max_hot_keys: int = DEFAULT_MAX_HOT_KEYS, stats: DataFrame | None = None) -> DataFrame:
     """Add ``__bucket``: a long that never decreases along ``split_on`` within a key.
 
     Without keys the whole table is one ordered sequence, cut into fixed
@@ -122,7 +129,8 @@ def assign_buckets(df: DataFrame, keys: Sequence[str], split_on: str,
     split = F.col(split_on).cast("long")
     if not keys:
         return df.withColumn(_B, F.coalesce(F.floor(split / F.lit(rows_per_bucket)), F.lit(0)).cast("long"))
-    stats = hot_keys(df, keys, split_on, rows_per_bucket, max_hot_keys)
+    if stats is None:
+        stats = hot_keys(df, keys, split_on, rows_per_bucket, max_hot_keys)
     d = df.join(F.broadcast(stats), list(keys), "left")
     bucket = F.when(F.col("__width").isNull() | split.isNull(), F.lit(0)).otherwise(
         F.floor((split - F.col("__lo")) / F.col("__width")))
@@ -212,11 +220,14 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     """
     keys = list(keys)
     order = [_col(o) for o in order]
-    if initial is None and _no_hot_keys(df, keys, split_on, rows_per_bucket, max_hot_keys):
-        frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(
-            Window.unboundedPreceding, -1 if exclusive else 0)
-        return df.select("*", *[_local(a.kind, a.column(), frame).alias(n) for n, a in aggs.items()])
-    d = assign_buckets(df, keys, split_on, rows_per_bucket, max_hot_keys)
+    stats = None
+    if keys and initial is None:
+        stats = found_hot_keys(df, keys, split_on, rows_per_bucket, max_hot_keys)
+        if stats is None:
+            frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(
+                Window.unboundedPreceding, -1 if exclusive else 0)
+            return df.select("*", *[_local(a.kind, a.column(), frame).alias(n) for n, a in aggs.items()])
+    d = assign_buckets(df, keys, split_on, rows_per_bucket, max_hot_keys, stats)
     w = Window.partitionBy(*keys, _B).orderBy(*order)
     frame = w.rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
     local = d.select("*", F.count(F.lit(1)).over(frame).alias("__ln"),
@@ -283,10 +294,13 @@ def keyed_lookback(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     """
     keys = list(keys)
     order = [_col(o) for o in order]
-    if _no_hot_keys(df, keys, split_on, rows_per_bucket, max_hot_keys):
-        added = columns(Window.partitionBy(*keys).orderBy(*order))
-        return df.select("*", *[c.alias(n) for n, c in added.items()])
-    d = assign_buckets(df, keys, split_on, rows_per_bucket, max_hot_keys).withColumn("__halo", F.lit(False))
+    stats = None
+    if keys:
+        stats = found_hot_keys(df, keys, split_on, rows_per_bucket, max_hot_keys)
+        if stats is None:
+            added = columns(Window.partitionBy(*keys).orderBy(*order))
+            return df.select("*", *[c.alias(n) for n, c in added.items()])
+    d = assign_buckets(df, keys, split_on, rows_per_bucket, max_hot_keys, stats).withColumn("__halo", F.lit(False))
     payload = list(df.columns)
     row = F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order)],
                    F.struct(*payload).alias("__row"))

@@ -10,7 +10,8 @@ batch jobs). ``MicroBatchJob`` drives the step with ``foreachBatch``:
   to ``state/<name>/v=<b>``, both overwritten on a retry, so a retried or
   restarted batch replaces, never repeats, its rows;
 * the state a batch reads is the newest complete version below its own id,
-  a written table, which also cuts the lineage of every batch.
+  a written table, which also cuts the lineage of every batch; a run keeps
+  the two newest versions it wrote and deletes its older ones.
 
 Because a step sees rows in their arrival order and carries everything a
 later row needs (a high-water mark, a key's last rows, open windows, pending
@@ -73,6 +74,7 @@ class MicroBatchJob:
     finish: Finish | None = None
     partition_by: dict[str, list[str]] = field(default_factory=dict)
     _held: list[DataFrame] = field(default_factory=list, init=False, repr=False)
+    _written: dict[str, list[int]] = field(default_factory=dict, init=False, repr=False)
 
     def _state_dir(self, name: str) -> str:
         return f"{self.root}/state/{name}"
@@ -109,11 +111,26 @@ class MicroBatchJob:
                 current = new_state.get(name, state[name])
                 if current is not None:
                     current.write.mode("overwrite").parquet(f"{self._state_dir(name)}/v={batch_id}")
+                    self._retire(name, batch_id)
         finally:
             for df in self._held:
                 df.unpersist()
             self._held = []
 
+    def _retire(self, name: str, batch_id: int) -> None:
+        """Delete state versions this run wrote, except the newest two.
+
+        A retried batch reads the version below its own, so two are kept;
+        versions left by earlier runs are never touched.
+        """
+        written = self._written.setdefault(name, [])
+        if batch_id not in written:
+            written.append(batch_id)
+        while len(written) > 2:
+            old = written.pop(0)
+            fs, path = _fs(self.spark, f"{self._state_dir(name)}/v={old}")
+            fs.delete(path, True)
+
     def run(self, stream: DataFrame, query_name: str | None = None) -> None:
         """Process everything available now, then run ``finish`` on the final state."""
         writer = (stream.writeStream.foreachBatch(self._run_batch)
