@@ -229,3 +229,9 @@ def test_tumbling_user_counts_stream(spark, data_dir, scratch, folder):
     # Windows the final watermark has passed are written; the last ones stay open in state.
     closed = batch.where(F.col("window_end") <= F.timestamp_millis(F.lit(last)))
     assert_same(out, closed)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_session_user_counts_stream(spark, data_dir, scratch, folder):
+    out = _run_in_pieces(spark, data_dir, folder, scratch, J.session_user_counts_stream, [("page_clicks", ["seq"])])
+    assert_matches(out, duck(os.path.join(data_dir, folder)), J.SESSION_USER_COUNTS_STREAM_SQL)

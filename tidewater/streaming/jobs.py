@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.time import epoch_to_timestamp, window_end_ms
 from tidewater.operators import joins, lateness, ranking, timers, transforms, windows
-from tidewater.operators.scan import count_rows, first_of, keyed_scan, max_of, scan_totals
+from tidewater.operators.scan import count_rows, first_of, keyed_scan, last_of, max_of, scan_totals
 from tidewater.plans import clicks as click_jobs
 from tidewater.plans import custom as custom_jobs
 from tidewater.plans import landing as landing_jobs
@@ -535,6 +535,57 @@ def buffered_click_sink(spark: SparkSession, tables: str, root: str | None = Non
     return spark.read.schema(schema).json(f"{root}/sink")
 
 
+
+# --- session windows --------------------------------------------------------------------------
+
+SESSION_COLUMNS = "user_name string, window_start timestamp, window_end timestamp, cnt bigint"
+
+
+def session_user_counts_stream(spark: SparkSession, tables: str, root: str | None = None,
+                               files_per_batch: int | None = None, gap_ms: int = 15_000) -> DataFrame:
+    """Clicks per user session (a gap of more than 15 s ends one) on the click stream, late clicks dropped.
+
+    Kept clicks arrive in time order, so only a user's last session can still
+    grow. It is carried as one seed row (its last time, first time and count)
+    in front of the next batch's clicks; the same two scans as the batch job
+    cut sessions. A session is written once the high-water mark is more than
+    one gap past its last click, when no later click can join it.
+    """
+    spark = prepare(spark)
+    order = ["ts", "seq"]
+
+    def step(batch, state, batch_id):
+        rows = batch.where(F.col("ts").isNotNull() & F.col("user_name").isNotNull())
+        kept, hwm = _kept_in_order(rows, state["hwm"], 0)
+        hwm = job.hold(hwm)
+        events = kept.select("user_name", "ts", "seq", F.col("ts").alias("__first"), F.lit(1).cast("long").alias("__n"))
+        if state["open"] is not None:
+            events = events.unionByName(state["open"].select(
+                "user_name", F.col("last").alias("ts"), F.lit(-1).cast("long").alias("seq"),
+                F.col("first").alias("__first"), F.col("cnt").alias("__n")))
+        prev = keyed_scan(events, ["user_name"], order, {"__prev": last_of("ts")}, split_on="ts", exclusive=True)
+        starts = prev.withColumn("__start", F.when(F.col("__prev").isNull()
+                                                   | (F.col("ts") - F.col("__prev") > gap_ms), F.col("__first")))
+        cut = keyed_scan(starts, ["user_name"], order, {"__session": max_of("__start")}, split_on="ts")
+        sessions = job.hold(cut.groupBy("user_name", "__session").agg(
+            F.min("__first").alias("first"), F.max("ts").alias("last"), F.sum("__n").alias("cnt")))
+        mark = watermark_value(hwm, 0)
+        closed = F.lit(False) if mark is None else F.lit(mark) - F.col("last") > gap_ms
+        return ({"sessions": as_windows(sessions.where(closed))},
+                {"hwm": hwm, "open": sessions.where(~closed).select("user_name", "first", "last", "cnt")})
+
+    def as_windows(sessions: DataFrame) -> DataFrame:
+        return sessions.select("user_name", epoch_to_timestamp("first").alias("window_start"),
+                               epoch_to_timestamp(F.col("last") + gap_ms).alias("window_end"), "cnt")
+
+    def finish(state):
+        return {"sessions": as_windows(state["open"])} if state["open"] is not None else {}
+
+    job = MicroBatchJob(spark, _root(spark, "session_user_counts_stream", root), step, ["hwm", "open"],
+                        ["sessions"], finish=finish)
+    job.run(stream_table(spark, tables, "page_clicks", files_per_batch))
+    return job.output("sessions", SESSION_COLUMNS)
+
 # --- reference SQL --------------------------------------------------------------------------
 # Each stream job's final output stated over the whole tables: the batch job's SQL over the
 # rows the stream keeps. ``hwm`` is the highest event time among rows that arrived earlier.
@@ -571,6 +622,8 @@ ORDER_CLICK_JOIN_STREAM_SQL = _over_kept("page_clicks", "TRUE", "ts >= hwm",
                                          payment_jobs.ORDER_CLICK_INTERVAL_JOIN_SQL)
 PERIODIC_PAGE_VIEWS_STREAM_SQL = _over_kept("page_clicks", "ts IS NOT NULL AND user_name IS NOT NULL", "ts >= hwm",
                                             click_jobs.PERIODIC_PAGE_VIEWS_SQL)
+SESSION_USER_COUNTS_STREAM_SQL = _over_kept("page_clicks", "ts IS NOT NULL AND user_name IS NOT NULL", "ts >= hwm",
+                                            click_jobs.SESSION_USER_COUNTS_SQL)
 
 
 # --- user keyed process on a stream -----------------------------------------------------------
