@@ -235,3 +235,10 @@ def test_tumbling_user_counts_stream(spark, data_dir, scratch, folder):
 def test_session_user_counts_stream(spark, data_dir, scratch, folder):
     out = _run_in_pieces(spark, data_dir, folder, scratch, J.session_user_counts_stream, [("page_clicks", ["seq"])])
     assert_matches(out, duck(os.path.join(data_dir, folder)), J.SESSION_USER_COUNTS_STREAM_SQL)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_payment_window_cogroup_stream(spark, data_dir, scratch, folder):
+    out = _run_in_pieces(spark, data_dir, folder, scratch, J.payment_window_cogroup_stream,
+                         [("app_payments", ["ts"]), ("provider_payments", ["ts"])])
+    assert_matches(out, duck(os.path.join(data_dir, folder)), J.PAYMENT_WINDOW_COGROUP_STREAM_SQL)

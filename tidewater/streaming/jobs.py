@@ -586,6 +586,52 @@ def session_user_counts_stream(spark: SparkSession, tables: str, root: str | Non
     job.run(stream_table(spark, tables, "page_clicks", files_per_batch))
     return job.output("sessions", SESSION_COLUMNS)
 
+
+COGROUP_COLUMNS = ("order_id string, window_start timestamp, window_end timestamp, app_ts array<bigint>, "
+                   "provider_ts array<bigint>")
+
+
+def payment_window_cogroup_stream(spark: SparkSession, tables: str, root: str | None = None,
+                                  files_per_batch: int | None = None, size_ms: int = 5_000) -> DataFrame:
+    """Both payment streams' record times per order and 5-second window, each window written once.
+
+    Open windows carry their partial time lists as state; a batch's groups
+    are merged into them. Each side arrives in time order, so a window is
+    complete once both sides' high-water marks reach its end; then it is
+    written and dropped from state. Windows still open at the end of input
+    are written too.
+    """
+    spark = prepare(spark)
+    shape = {"order_id": "string", "ts": "bigint", "status": "string"}
+    key = ["order_id", "window_start", "window_end"]
+
+    def step(batch, state, batch_id):
+        apps = batch.where(F.col("side") == "app").select("order_id", "ts")
+        provs = batch.where(F.col("side") == "provider").select("order_id", "ts")
+        groups = joins.window_cogroup(apps, provs, "order_id", "ts", "ts", size_ms, "app_ts", "provider_ts")
+        if state["windows"] is not None:
+            groups = (state["windows"].unionByName(groups).groupBy(*key)
+                      .agg(F.array_sort(F.flatten(F.collect_list("app_ts"))).alias("app_ts"),
+                           F.array_sort(F.flatten(F.collect_list("provider_ts"))).alias("provider_ts")))
+        groups = job.hold(groups)
+        app_mark = job.hold(_max_so_far(apps, "ts", state["app_mark"]))
+        prov_mark = job.hold(_max_so_far(provs, "ts", state["provider_mark"]))
+        am, pm = watermark_value(app_mark, 0), watermark_value(prov_mark, 0)
+        closed = (F.lit(False) if am is None or pm is None
+                  else F.col("window_end") <= epoch_to_timestamp(F.lit(min(am, pm))))
+        return ({"windows": groups.where(closed)},
+                {"windows": groups.where(~closed), "app_mark": app_mark, "provider_mark": prov_mark})
+
+    def finish(state):
+        return {"windows": state["windows"]} if state["windows"] is not None else {}
+
+    stream = _tagged(stream_table(spark, tables, "app_payments", files_per_batch), "app", shape).unionByName(
+        _tagged(stream_table(spark, tables, "provider_payments", files_per_batch), "provider", shape))
+    job = MicroBatchJob(spark, _root(spark, "payment_window_cogroup_stream", root), step,
+                        ["windows", "app_mark", "provider_mark"], ["windows"], finish=finish)
+    job.run(stream)
+    return job.output("windows", COGROUP_COLUMNS)
+
 # --- reference SQL --------------------------------------------------------------------------
 # Each stream job's final output stated over the whole tables: the batch job's SQL over the
 # rows the stream keeps. ``hwm`` is the highest event time among rows that arrived earlier.
@@ -607,6 +653,7 @@ USER_COUNTS_UPSERT_SQL = click_jobs.USER_CLICK_COUNTS_SQL
 CLICK_LANDING_STREAM_INGEST_SQL = landing_jobs.CLICK_CSV_INGEST_SQL
 ACTION_RULE_MATCH_STREAM_SQL = login_jobs.ACTION_RULE_MATCH_SQL
 PAYMENT_RECONCILIATION_STREAM_SQL = payment_jobs.PAYMENT_RECONCILIATION_SQL
+PAYMENT_WINDOW_COGROUP_STREAM_SQL = payment_jobs.PAYMENT_WINDOW_COGROUP_SQL
 SENSOR_TOPIC_INGEST_SQL = "SELECT topic_partition, msg_offset, msg_key, msg_value, publish_ts FROM sensor_messages"
 BUFFERED_CLICK_SINK_SQL = "SELECT seq, user_name, url, ts FROM page_clicks"
 
