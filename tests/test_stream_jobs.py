@@ -242,3 +242,10 @@ def test_payment_window_cogroup_stream(spark, data_dir, scratch, folder):
     out = _run_in_pieces(spark, data_dir, folder, scratch, J.payment_window_cogroup_stream,
                          [("app_payments", ["ts"]), ("provider_payments", ["ts"])])
     assert_matches(out, duck(os.path.join(data_dir, folder)), J.PAYMENT_WINDOW_COGROUP_STREAM_SQL)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_sensor_window_apply_stream(spark, data_dir, scratch, folder):
+    out = _run_in_pieces(spark, data_dir, folder, scratch, J.sensor_window_apply_stream,
+                         [("sensor_readings", ["seq"])])
+    assert_matches(out, duck(os.path.join(data_dir, folder)), J.SENSOR_WINDOW_APPLY_STREAM_SQL)

@@ -632,6 +632,43 @@ def payment_window_cogroup_stream(spark: SparkSession, tables: str, root: str |
     job.run(stream)
     return job.output("windows", COGROUP_COLUMNS)
 
+
+def sensor_window_apply_stream(spark: SparkSession, tables: str, root: str | None = None,
+                               files_per_batch: int | None = None, size_ms: int = 15_000,
+                               fn=sensor_jobs.summarize_window, schema: str = sensor_jobs.WINDOW_SUMMARY_SCHEMA,
+                               delay_ms: int = 0) -> DataFrame:
+    """Apply a user function once to all readings of each sensor and 15-second window, on the stream.
+
+    Readings of windows still open are held as state (a window holds at most
+    its own readings); once the high-water mark minus ``delay_ms`` reaches a
+    window's end it is complete, ``fn`` runs on it and its readings leave
+    the state. Readings for a complete window arrive late and are dropped.
+    """
+    spark = prepare(spark)
+    cols = ["seq", "sensor_id", "ts", "temperature"]
+
+    def step(batch, state, batch_id):
+        rows = batch.where(F.col("ts").isNotNull() & F.col("sensor_id").isNotNull())
+        marked, hwm = mark_and_advance(rows, "seq", "ts", state["hwm"])
+        hwm = job.hold(hwm)
+        kept = not_late(marked, window_end_ms("ts", size_ms), delay_ms).select(*cols)
+        held = kept if state["open"] is None else state["open"].select(*cols).unionByName(kept)
+        held = job.hold(held)
+        mark = watermark_value(hwm, delay_ms)
+        done = F.lit(False) if mark is None else window_end_ms("ts", size_ms) <= F.lit(mark)
+        return ({"windows": windows.window_apply(held.where(done), "sensor_id", "ts", size_ms, fn, schema)},
+                {"hwm": hwm, "open": held.where(~done)})
+
+    def finish(state):
+        if state["open"] is None:
+            return {}
+        return {"windows": windows.window_apply(state["open"], "sensor_id", "ts", size_ms, fn, schema)}
+
+    job = MicroBatchJob(spark, _root(spark, "sensor_window_apply_stream", root), step, ["hwm", "open"],
+                        ["windows"], finish=finish)
+    job.run(stream_table(spark, tables, "sensor_readings", files_per_batch))
+    return job.output("windows", schema)
+
 # --- reference SQL --------------------------------------------------------------------------
 # Each stream job's final output stated over the whole tables: the batch job's SQL over the
 # rows the stream keeps. ``hwm`` is the highest event time among rows that arrived earlier.
@@ -654,6 +691,8 @@ CLICK_LANDING_STREAM_INGEST_SQL = landing_jobs.CLICK_CSV_INGEST_SQL
 ACTION_RULE_MATCH_STREAM_SQL = login_jobs.ACTION_RULE_MATCH_SQL
 PAYMENT_RECONCILIATION_STREAM_SQL = payment_jobs.PAYMENT_RECONCILIATION_SQL
 PAYMENT_WINDOW_COGROUP_STREAM_SQL = payment_jobs.PAYMENT_WINDOW_COGROUP_SQL
+SENSOR_WINDOW_APPLY_STREAM_SQL = _over_kept("sensor_readings", "sensor_id IS NOT NULL AND ts IS NOT NULL",
+                                            "hwm < ts - ts % 15000 + 15000", sensor_jobs.SENSOR_WINDOW_APPLY_SQL)
 SENSOR_TOPIC_INGEST_SQL = "SELECT topic_partition, msg_offset, msg_key, msg_value, publish_ts FROM sensor_messages"
 BUFFERED_CLICK_SINK_SQL = "SELECT seq, user_name, url, ts FROM page_clicks"
 
