@@ -83,10 +83,11 @@ def update_ledger(versions: DataFrame, ledger: str, text_column: str = "text", r
     known = spark.read.schema(LEDGER).parquet(ledger)
     seen = (known.withColumn("rule", F.concat_ws(":", "kind", "version")).filter(
         F.col("rule").isin([f"{r.kind}:{r.version}" for r in rules])).groupBy("blob").agg(F.collect_set("rule").alias("seen")))
-    blobs = (_addressed(versions.select(text_column), text_column).join(seen, "blob", "left")
-             .withColumn("seen", F.coalesce("seen", F.array().cast("array<string>"))).filter(F.size("seen") < len(rules)))
-    scan(blobs.groupBy("blob").agg(F.any_value("text").alias("text"), F.any_value("seen").alias("seen")), rules
-         ).write.mode("append").parquet(ledger)
+    # Copies of a blob shrink to one row per task before they meet.
+    blobs = _addressed(versions.select(text_column), text_column).groupBy("blob").agg(F.any_value("text").alias("text"))
+    unseen = (blobs.join(seen, "blob", "left").withColumn("seen", F.coalesce("seen", F.array().cast("array<string>")))
+              .filter(F.size("seen") < len(rules)))
+    scan(unseen, rules).write.mode("append").parquet(ledger)
     return spark.read.schema(LEDGER).parquet(ledger)
 
 
