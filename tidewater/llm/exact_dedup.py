@@ -4,8 +4,8 @@ Arriving documents are reduced to a digest of their normalised text, their id
 and a locator of the content. The stream keeps one state row per digest on disk
 (RocksDB): the largest id seen, which is the document that stays, and how many
 documents share the digest. Restarted on the same folder, it reads only what has
-arrived since. A hit on the digest alone decides nothing: every document is then
-compared with the full text of the one that stays.
+arrived since. A hit on the digest alone decides nothing: the full texts behind it are
+read again, and only those equal in every byte form a group.
 """
 
 from __future__ import annotations
@@ -69,26 +69,20 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     spark = docs.sparkSession
     folder = run_folder(spark, "exact-dedup")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), normalised(F.col(text_column)).alias("body"))
-    keyed = texts.withColumn("digest", digest(F.col("body")))
-    keyed.select("digest", "id").write.parquet(f"{folder}/arrivals")
-    groups = keep_state(spark, f"{folder}/arrivals", f"{folder}/state")
-
-    # Only texts whose digest was seen before are read again in full.
-    repeated = written(groups.filter("group_size > 1"), "repeated-digests")
-    stays = (keyed.join(repeated, (keyed.digest == repeated.digest) & keyed.id.eqNullSafe(repeated.keep_id))
-             .select(repeated.digest, "keep_id", "group_size", "body")
-             .groupBy("digest", "keep_id", "group_size").agg(F.min("body").alias("kept_body")))
-    judged = written(keyed.join(stays, "digest", "left").select(
-        "id", "digest", "keep_id", "group_size", sha256(F.col("body")).alias("text_sha256"),
-        F.coalesce(F.col("body") == F.col("kept_body"), F.lit(True)).alias("equal")), "judged")
-    if not judged.filter("not equal").isEmpty():
-        # Different texts under one digest: group those digests by the full text.
-        clashing = judged.filter("not equal").select("digest").distinct()
-        bodies = keyed.join(clashing, "digest", "left_semi").withColumn("text_sha256", sha256(F.col("body")))
-        exact = bodies.groupBy("body", "text_sha256").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
-        judged = judged.join(clashing, "digest", "left_anti").select("id", "keep_id", "group_size", "text_sha256").union(
-            bodies.join(exact, ["body", "text_sha256"]).select("id", "keep_id", "group_size", "text_sha256"))
-    size = F.coalesce("group_size", F.lit(1))
-    keep = F.when(size == 1, F.col("id")).otherwise(F.col("keep_id"))
-    return judged.select(F.col("id").alias(id_column), keep.alias("keep_id"), size.cast("long").alias("group_size"),
+    texts.select(digest(F.col("body")).alias("digest"), "id", sha256(F.col("body")).alias("text_sha256")
+                 ).write.parquet(f"{folder}/arrivals")
+    arrived = spark.read.schema("digest string, id long, text_sha256 string").parquet(f"{folder}/arrivals")
+    hits = keep_state(spark, f"{folder}/arrivals", f"{folder}/state").filter("group_size > 1")
+
+    # Texts of hits are fetched by id, which spreads a large group of copies over all tasks; equal
+    # texts then shrink to one row per task before they meet.
+    wanted = arrived.join(hits, "digest", "left_semi").select(F.col("id").alias("hit")).hint("merge")
+    exact = written(
+        texts.join(wanted, F.col("id").eqNullSafe(F.col("hit")), "left_semi")
+        .groupBy("body").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+        .filter("group_size > 1").select(sha256(F.col("body")).alias("text_sha256"), "keep_id", "group_size"), "equal-texts")
+    judged = arrived.join(exact, "text_sha256", "left")
+    keep = F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id"))
+    return judged.select(F.col("id").alias(id_column), keep.alias("keep_id"),
+                         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
                          F.col("id").eqNullSafe(keep).alias("kept"), "text_sha256")
