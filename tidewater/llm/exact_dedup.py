@@ -16,8 +16,12 @@ from pyspark.sql import functions as F
 from tidewater.llm.common import written
 from tidewater.session import run_folder
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+#: State on disk, without the megabytes that RocksDB would reserve for each partition's logs.
+STATE_OPTIONS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -39,8 +43,9 @@ def keep_state(spark: SparkSession, arrivals: str, state: str) -> DataFrame:
     so the row with the largest count is a digest's latest.
     """
     changes = f"{state}/changes"
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_OPTIONS}
+    for key, value in STATE_OPTIONS.items():
+        spark.conf.set(key, value)
     try:
         seen = (spark.readStream.schema("digest string, id long").parquet(arrivals)
                 .groupBy("digest").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")))
@@ -49,10 +54,11 @@ def keep_state(spark: SparkSession, arrivals: str, state: str) -> DataFrame:
          .foreachBatch(lambda batch, number: batch.write.mode("overwrite").parquet(f"{changes}/batch={number}"))
          .start().awaitTermination())
     finally:
-        if before is None:
-            spark.conf.unset(PROVIDER)
-        else:
-            spark.conf.set(PROVIDER, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     changed = spark.read.schema("digest string, keep_id long, group_size long").parquet(changes)
     return changed.groupBy("digest").agg(F.max("keep_id").alias("keep_id"), F.max("group_size").alias("group_size"))
 
