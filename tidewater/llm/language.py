@@ -14,14 +14,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.common import text_bytes
 
 #: Slots that n-grams are hashed to.
 SLOTS = 1 << 14
-#: Training rows taken of each language, and how many of all rows are landmarks.
+#: Training texts taken of each language (up to twice as many), and how many of all are landmarks.
 ROWS_PER_LANGUAGE, LANDMARKS = 400, 192
 RIDGE = 1e-2
 UNKNOWN = "und"
@@ -83,17 +83,19 @@ def _unit(grams: np.ndarray) -> np.ndarray:
 
 def train(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang",
           rows_per_language: int = ROWS_PER_LANGUAGE) -> KernelClassifier | None:
-    """Fit on at most ``rows_per_language`` rows of each language, picked by a hash of the text.
+    """Fit on about ``rows_per_language`` different texts of each language, up to twice as many, picked by their hash.
 
     Rows without a language or a letter are left out; None when nothing is left.
     """
     rows = labelled.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).filter(
         F.col("lang").isNotNull() & F.col("text").rlike("\\p{L}"))
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    picked = rows.withColumn("place", F.row_number().over(by_hash)).filter(F.col("place") <= rows_per_language)
-    found = picked.select("text", "lang").mapInArrow(_presences, "grams binary, lang string").collect()
-    if not found:
+    hashed = rows.withColumn("key", F.xxhash64("text"))
+    counts = hashed.groupBy("lang").agg(F.approx_count_distinct("key").alias("n")).collect()
+    if not counts:
         return None
+    every = F.create_map(*(F.lit(x) for r in counts for x in (r.lang, max(1, r.n // rows_per_language))))
+    picked = hashed.filter(F.pmod("key", every[F.col("lang")]) == 0).dropDuplicates(["lang", "key"])
+    found = picked.select("text", "lang").mapInArrow(_presences, "grams binary, lang string").collect()
     found.sort(key=lambda r: bytes(r.grams[-256:]) + bytes(r.grams[:256]))
     grams = np.unpackbits(np.frombuffer(b"".join(bytes(r.grams) for r in found), np.uint8)).reshape(len(found), SLOTS)
     return KernelClassifier(grams, [r.lang for r in found])
