@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 #: Characters the rolling hash sees, and the mean length of a chunk.
 HASH_WIDTH, CHUNK_LENGTH = 16, 512
 #: Runs, and characters in chunks, that a Python worker remembers before it starts afresh.
-REMEMBERED_RUNS, REMEMBERED_CHARACTERS = 1_200_000, 30_000_000
+REMEMBERED_RUNS, REMEMBERED_CHARACTERS = 1_200_000, 60_000_000
 _BLANK = re.compile(r"[ \n\t]")
 
 
@@ -58,15 +58,10 @@ class ChunkEncoder:
         self.chunks: dict[str, bytes] = {}
         self.held = 0
 
-    def _learn(self, runs: set[str]) -> None:
-        if len(self.runs) + len(runs) > REMEMBERED_RUNS:
-            self.runs = {"": b""}
-        new = list(runs)
-        for run, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.runs[run] = np.array(found.ids, "<u4").tobytes()
-
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
+        if len(self.runs) > REMEMBERED_RUNS or self.held > REMEMBERED_CHARACTERS:
+            self.runs, self.chunks, self.held = {"": b""}, {}, 0
         # A text becomes pieces: (True, inside of a chunk) or (False, run across a cut).
         plans = [list(_pieces(text)) for text in texts]
         split: dict[str, list[str]] = {}
@@ -78,18 +73,9 @@ class ChunkEncoder:
                 elif piece not in self.chunks and piece not in split:
                     split[piece] = _runs(piece)
                     wanted.update(split[piece])
-        known = self.runs
-        self._learn({run for run in wanted if run not in known})
-        if known is not self.runs:  # what was remembered has been dropped
-            self._learn({run for run in wanted if run not in self.runs})
-        if self.held > REMEMBERED_CHARACTERS:
-            # Chunks this batch still needs are encoded from their runs below.
-            self.chunks, self.held = {}, 0
-            for plan in plans:
-                for inside, piece in plan:
-                    if inside and piece not in split:
-                        split[piece] = _runs(piece)
-            self._learn({run for runs in split.values() for run in runs if run not in self.runs})
+        new = [run for run in wanted if run not in self.runs]
+        for run, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.runs[run] = np.array(found.ids, "<u4").tobytes()
         for piece, runs in split.items():
             self.chunks[piece] = b"".join(map(self.runs.__getitem__, runs))
             self.held += len(piece)
