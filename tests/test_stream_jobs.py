@@ -1,5 +1,6 @@
 """Stream jobs equal their batch counterparts however the input is cut, and across restarts."""
 
+import inspect
 import os
 import shutil
 import sys
@@ -16,12 +17,12 @@ from tidewater.plans import landing as LD
 from tidewater.plans import logins as L
 from tidewater.plans import payments as P
 from tidewater.plans import sensors as S
-from tidewater.sinks.buffered import JsonFolderWriter, write_buffered
+from tidewater.sinks.buffered import JsonFolderWriter, committed_rows, write_buffered, write_epoch
 from tidewater.sources import landing
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, stream_table
 from tidewater.streaming import jobs as J
 
-from oracle import assert_matches, assert_same, duck
+from oracle import assert_matches, assert_same, duck, rows_of
 from streams import split_table
 
 FOLDERS = ["sf0.001", "odd"]
@@ -39,7 +40,9 @@ def _run_in_pieces(spark, data_dir, folder, scratch, job, tables_order, pieces=4
     def land(paths):
         # The file source takes files in modification-time order: stamp them in arrival order.
         for i, p in enumerate(paths):
-            target = os.path.join(watched, os.path.basename(p))
+            # Each table is a folder of files; some jobs read tables that stay as they are.
+            target = os.path.join(watched, os.path.basename(p).rsplit("-", 1)[0] + ".parquet", os.path.basename(p))
+            os.makedirs(os.path.dirname(target), exist_ok=True)
             shutil.copy(p, target)
             stamp = 1_700_000_000 + files_index[p]
             os.utime(target, (stamp, stamp))
@@ -47,9 +50,14 @@ def _run_in_pieces(spark, data_dir, folder, scratch, job, tables_order, pieces=4
     files_index = {p: i for paths in files for i, p in enumerate(paths)}
     if restart:
         land([p for paths in files for p in paths[: pieces // 2]])
-        job(spark, watched, root=root, files_per_batch=1)
+        early = job(spark, watched, root=root, files_per_batch=1).toPandas()
     land([p for paths in files for p in paths[(pieces // 2 if restart else 0):]])
-    return job(spark, watched, root=root, files_per_batch=1)
+    if "input_ended" not in inspect.signature(job).parameters:
+        return job(spark, watched, root=root, files_per_batch=1)
+    out = job(spark, watched, root=root, files_per_batch=1, input_ended=True)
+    if restart:  # what was visible at the stop is still there
+        assert not rows_of(early, out.columns) - rows_of(out.toPandas(), out.columns)
+    return out
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
@@ -200,7 +208,7 @@ def test_buffered_writer_groups(spark, scratch):
     clicks = spark.range(0, 95, numPartitions=3).selectExpr("id AS seq")  # three files, 95 rows
     folder = os.path.join(scratch, "sink")
     write_buffered(spark.readStream.schema("seq long").parquet(_staged(spark, clicks, scratch)),
-                   _GroupFiles(folder, 10), os.path.join(scratch, "ckpt"))
+                   _GroupFiles(folder, 10), os.path.join(scratch, "ckpt"), os.path.join(scratch, "commits"))
     sizes = {}
     for name in sorted(os.listdir(folder)):
         if ".g" in name:
@@ -213,6 +221,20 @@ def test_buffered_writer_groups(spark, scratch):
     assert spark.read.json(os.path.join(folder, "part-*.json")).count() == 95
 
 
+def test_retried_epoch_with_fewer_tasks_keeps_each_row_once(spark, scratch):
+    folder, commits = os.path.join(scratch, "sink"), os.path.join(scratch, "commits")
+    writer = JsonFolderWriter(folder, 3)
+    for parts in (4, 2):
+        write_epoch(spark.range(0, 20, numPartitions=parts), 7, writer, commits)
+    write_epoch(spark.range(20, 25, numPartitions=1), 8, writer, commits)
+    assert sorted(r.id for r in committed_rows(spark, folder, commits, "id long").collect()) == list(range(25))
+
+
+def test_stream_of_a_missing_table_is_an_error(spark, scratch):
+    with pytest.raises(FileNotFoundError):
+        stream_table(spark, scratch, "page_clicks")
+
+
 def _staged(spark, df, scratch):
     path = os.path.join(scratch, "staged-rows")
     df.write.parquet(path)

@@ -1,21 +1,25 @@
 """A buffered external sink: rows handed over in groups of at most ``n`` per writing task.
 
-``BufferedWriter`` is a Structured Streaming ``ForeachWriter``: each task of
-each micro-batch (``epoch``) buffers its rows and calls ``write_group`` with
-``n`` of them at a time, and with the remainder when its partition ends, so
-nothing is left unflushed. ``JsonFolderWriter`` is one concrete sink: a task's
-groups are appended to a hidden file named after its epoch and partition,
-which is renamed into place when the task finishes. A retried task or epoch
-rewrites the same file name, so no row lands twice.
+Each task of each micro-batch (``epoch``) buffers its rows and calls
+``write_group`` with ``n`` of them at a time, and with the remainder when its
+partition ends, so nothing is left unflushed. ``JsonFolderWriter`` is one
+concrete sink. Every attempt writes a file of its own, and an epoch's commit
+names the files that count. A retried epoch replaces its commit, so no row
+lands twice, however many tasks the retry has.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame, Row
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 
 class BufferedWriter:
@@ -61,13 +65,16 @@ class BufferedWriter:
     def abort_task(self) -> None:
         """Called when the task failed; its groups must not become visible."""
 
+    def written(self) -> str | None:
+        """The name under which the finished task's rows are committed."""
+        return None
+
 
 class JsonFolderWriter(BufferedWriter):
-    """Appends each group as JSON lines to one file per epoch and partition under ``folder``.
+    """Appends each group as JSON lines to one new file per task attempt under ``folder``.
 
     ``folder`` is a path or URI that every executor can write to (a shared
-    mount, ``s3://``, ``hdfs://``, anything ``pyarrow.fs`` opens). A task's
-    file is written under a hidden name and moved into place when it ends.
+    mount, ``s3://``, ``hdfs://``, anything ``pyarrow.fs`` opens).
     """
 
     def __init__(self, folder: str, group_size: int = 10):
@@ -82,10 +89,9 @@ class JsonFolderWriter(BufferedWriter):
     def start_task(self) -> None:
         self.fs, base = self._fs()
         self.fs.create_dir(base, recursive=True)
-        name = f"part-{self.epoch_id:08d}-{self.partition_id:05d}.json"
-        self.final = f"{base}/{name}"
-        self.tmp = f"{base}/.{name}.tmp"
-        self.handle = self.fs.open_output_stream(self.tmp)
+        self.name = f"part-{self.epoch_id:08d}-{self.partition_id:05d}-{uuid.uuid4().hex[:12]}.json"
+        self.final = f"{base}/{self.name}"
+        self.handle = self.fs.open_output_stream(self.final)
 
     def write_group(self, rows: list[Row]) -> None:
         text = "".join(json.dumps(r.asDict(), ensure_ascii=False) + "\n" for r in rows)
@@ -94,15 +100,41 @@ class JsonFolderWriter(BufferedWriter):
 
     def commit_task(self) -> None:
         self.handle.close()
-        self.fs.move(self.tmp, self.final)
 
     def abort_task(self) -> None:
         self.handle.close()
-        self.fs.delete_file(self.tmp)
+        self.fs.delete_file(self.final)
+
+    def written(self) -> str:
+        return self.name
+
+
+def write_epoch(batch: DataFrame, epoch: int, writer: BufferedWriter, commits: str) -> None:
+    """Hand the rows of one micro-batch to ``writer`` and commit what its tasks wrote."""
+    def write(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        writer.open(TaskContext.get().partitionId(), epoch)
+        error = None
+        try:
+            for frame in frames:
+                for record in frame.to_pylist():
+                    writer.process(Row(**record))
+        except Exception as failed:
+            error = failed
+        writer.close(error)
+        yield pa.RecordBatch.from_pydict({"file": pa.array([writer.written()], pa.string())})
 
+    batch.mapInArrow(write, "file string").write.mode("overwrite").parquet(f"{commits}/epoch={epoch}")
 
-def write_buffered(stream: DataFrame, writer: BufferedWriter, checkpoint: str) -> None:
+
+def write_buffered(stream: DataFrame, writer: BufferedWriter, checkpoint: str, commits: str) -> None:
     """Run ``stream`` into ``writer`` until the available input is consumed."""
-    query = (stream.writeStream.foreach(writer).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    query = (stream.writeStream.foreachBatch(lambda batch, epoch: write_epoch(batch, epoch, writer, commits))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+def committed_rows(spark: SparkSession, folder: str, commits: str, schema: str) -> DataFrame:
+    """The rows of a ``JsonFolderWriter``'s folder that belong to committed epochs."""
+    files = spark.read.schema("file string").parquet(commits).select("file")
+    rows = spark.read.schema(schema).json(folder)
+    return rows.withColumn("file", F.col("_metadata.file_name")).join(files, "file", "left_semi").drop("file")

@@ -7,8 +7,6 @@ changing a result type.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -48,24 +46,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def read_tables(spark: SparkSession, folder: str,
-                names: Iterable[str]) -> dict[str, DataFrame]:
-    return {n: read_table(spark, folder, n) for n in names}
-
-
 def stream_table(spark: SparkSession, folder: str, name: str,
                  files_per_batch: int | None = None) -> DataFrame:
     """Read the parquet files of table ``name`` in ``folder`` as a stream.
 
-    The folder may hold other tables; only files named ``<name>.parquet`` or
-    lying in a ``<name>`` subfolder are picked up. New files arriving later are
-    read in later micro-batches.
+    A table is a folder ``<name>.parquet`` of files, to which later files may be
+    added, or one file of that name. A table that is not there is an error.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option(
-        "pathGlobFilter", f"{name}*.parquet")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        raise FileNotFoundError(f"no table {table_path(folder, name)}")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    if files.getFileStatus(path).isDirectory():
+        return reader.parquet(table_path(folder, name))
+    # A stream can't watch a single file, so it watches the folder for that name.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def literal_table(spark: SparkSession, rows: list[tuple], schema: T.StructType | str) -> DataFrame:

@@ -28,7 +28,7 @@ from tidewater.plans import logins as login_jobs
 from tidewater.plans import payments as payment_jobs
 from tidewater.plans import sensors as sensor_jobs
 from tidewater.session import prepare, run_folder
-from tidewater.sinks.buffered import JsonFolderWriter, write_buffered
+from tidewater.sinks.buffered import JsonFolderWriter, committed_rows, write_buffered
 from tidewater.sinks.tables import path_exists
 from tidewater.sources import landing
 from tidewater.sources.tables import read_table, stream_table
@@ -42,6 +42,11 @@ def _root(spark: SparkSession, job: str, root: str | None) -> str:
     return root or run_folder(spark, job)
 
 
+def _ended(input_ended: bool | None, root: str | None) -> bool:
+    """A job without a root of its own can't go on later, so its input ends with the run."""
+    return root is None if input_ended is None else input_ended
+
+
 def mark_and_advance(batch: DataFrame, seq: str, ts: str, hwm: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """Add ``__hwm`` (highest ``ts`` before each row, earlier batches included) and return the next mark."""
     marked = lateness.high_water_mark(batch, seq, ts, HWM, initial=hwm)
@@ -230,22 +235,24 @@ def _window_ranking_job(spark: SparkSession, root: str, key: str, size_ms: int,
 
 
 def window_top_users_stream(spark: SparkSession, tables: str, root: str | None = None,
-                            files_per_batch: int | None = None) -> DataFrame:
+                            files_per_batch: int | None = None,
+                            input_ended: bool | None = None) -> DataFrame:
     """The two most active users of every 10-second window, emitted once per window (1 s watermark)."""
     spark = prepare(spark)
     job = _window_ranking_job(spark, _root(spark, "window_top_users_stream", root), "user_name", 10_000, 0,
                               1_000, 2, "window_end", "row_num", F.col("url"))
-    job.run(stream_table(spark, tables, "page_clicks", files_per_batch))
+    job.run(stream_table(spark, tables, "page_clicks", files_per_batch), _ended(input_ended, root))
     return job.output("ranking", "user_name string, cnt bigint, row_num bigint, window_end timestamp")
 
 
 def hot_urls_stream(spark: SparkSession, tables: str, root: str | None = None,
-                    files_per_batch: int | None = None) -> DataFrame:
+                    files_per_batch: int | None = None,
+                    input_ended: bool | None = None) -> DataFrame:
     """The two most viewed URLs per 10-second window offset by 5 s, emitted once per window."""
     spark = prepare(spark)
     job = _window_ranking_job(spark, _root(spark, "hot_urls_stream", root), "url", 10_000, 5_000, 0, 2,
                               "window_start", "rank", None)
-    job.run(stream_table(spark, tables, "page_clicks", files_per_batch))
+    job.run(stream_table(spark, tables, "page_clicks", files_per_batch), _ended(input_ended, root))
     return job.output("ranking", "window_start timestamp, window_end timestamp, url string, cnt bigint, rank bigint")
 
 
@@ -258,7 +265,8 @@ def _kept_in_order(batch: DataFrame, hwm: DataFrame | None, delay_ms: int) -> tu
 
 
 def periodic_page_views_stream(spark: SparkSession, tables: str, root: str | None = None,
-                               files_per_batch: int | None = None) -> DataFrame:
+                               files_per_batch: int | None = None,
+                               input_ended: bool | None = None) -> DataFrame:
     """Each user's cumulative click count when their 10-second event-time timer fires.
 
     State per user: the clicks kept so far and the pending timer, if any. A
@@ -303,7 +311,7 @@ def periodic_page_views_stream(spark: SparkSession, tables: str, root: str | Non
 
     job = MicroBatchJob(spark, _root(spark, "periodic_page_views_stream", root), step, ["hwm", "users"],
                         ["firings"], finish=finish)
-    job.run(stream_table(spark, tables, "page_clicks", files_per_batch))
+    job.run(stream_table(spark, tables, "page_clicks", files_per_batch), _ended(input_ended, root))
     return job.output("firings", "user_name string, fire_ts bigint, cnt bigint")
 
 
@@ -440,7 +448,8 @@ RECONCILED = "order_id string, app_ts bigint, provider_ts bigint, provider_statu
 
 
 def payment_reconciliation_stream(spark: SparkSession, tables: str, root: str | None = None,
-                                  files_per_batch: int | None = None, wait_ms: int = 5_000) -> DataFrame:
+                                  files_per_batch: int | None = None, wait_ms: int = 5_000,
+                                  input_ended: bool | None = None) -> DataFrame:
     """Reconcile the app and provider payment streams: matches at once, missing partners at deadline.
 
     A pair (provider time in ``[app ts, app ts + wait]``) is emitted in the
@@ -516,7 +525,7 @@ def payment_reconciliation_stream(spark: SparkSession, tables: str, root: str |
         _tagged(stream_table(spark, tables, "provider_payments", files_per_batch), "provider", shape))
     job = MicroBatchJob(spark, _root(spark, "payment_reconciliation_stream", root), step,
                         ["apps", "providers", "app_mark", "provider_mark"], ["reconciled"], finish=finish)
-    job.run(stream)
+    job.run(stream, _ended(input_ended, root))
     return job.output("reconciled", RECONCILED)
 
 
@@ -528,11 +537,11 @@ def buffered_click_sink(spark: SparkSession, tables: str, root: str | None = Non
     spark = prepare(spark)
     root = _root(spark, "buffered_click_sink", root)
     clicks = stream_table(spark, tables, "page_clicks", files_per_batch).select("seq", "user_name", "url", "ts")
-    write_buffered(clicks, JsonFolderWriter(f"{root}/sink", group_size), f"{root}/checkpoint")
+    write_buffered(clicks, JsonFolderWriter(f"{root}/sink", group_size), f"{root}/checkpoint", f"{root}/commits")
     schema = "seq bigint, user_name string, url string, ts bigint"
     if not path_exists(spark, f"{root}/sink"):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).json(f"{root}/sink")
+    return committed_rows(spark, f"{root}/sink", f"{root}/commits", schema)
 
 
 
@@ -542,7 +551,8 @@ SESSION_COLUMNS = "user_name string, window_start timestamp, window_end timestam
 
 
 def session_user_counts_stream(spark: SparkSession, tables: str, root: str | None = None,
-                               files_per_batch: int | None = None, gap_ms: int = 15_000) -> DataFrame:
+                               files_per_batch: int | None = None, gap_ms: int = 15_000,
+                               input_ended: bool | None = None) -> DataFrame:
     """Clicks per user session (a gap of more than 15 s ends one) on the click stream, late clicks dropped.
 
     Kept clicks arrive in time order, so only a user's last session can still
@@ -583,7 +593,7 @@ def session_user_counts_stream(spark: SparkSession, tables: str, root: str | Non
 
     job = MicroBatchJob(spark, _root(spark, "session_user_counts_stream", root), step, ["hwm", "open"],
                         ["sessions"], finish=finish)
-    job.run(stream_table(spark, tables, "page_clicks", files_per_batch))
+    job.run(stream_table(spark, tables, "page_clicks", files_per_batch), _ended(input_ended, root))
     return job.output("sessions", SESSION_COLUMNS)
 
 
@@ -592,7 +602,8 @@ COGROUP_COLUMNS = ("order_id string, window_start timestamp, window_end timestam
 
 
 def payment_window_cogroup_stream(spark: SparkSession, tables: str, root: str | None = None,
-                                  files_per_batch: int | None = None, size_ms: int = 5_000) -> DataFrame:
+                                  files_per_batch: int | None = None, size_ms: int = 5_000,
+                                  input_ended: bool | None = None) -> DataFrame:
     """Both payment streams' record times per order and 5-second window, each window written once.
 
     Open windows carry their partial time lists as state; a batch's groups
@@ -629,14 +640,15 @@ def payment_window_cogroup_stream(spark: SparkSession, tables: str, root: str |
         _tagged(stream_table(spark, tables, "provider_payments", files_per_batch), "provider", shape))
     job = MicroBatchJob(spark, _root(spark, "payment_window_cogroup_stream", root), step,
                         ["windows", "app_mark", "provider_mark"], ["windows"], finish=finish)
-    job.run(stream)
+    job.run(stream, _ended(input_ended, root))
     return job.output("windows", COGROUP_COLUMNS)
 
 
 def sensor_window_apply_stream(spark: SparkSession, tables: str, root: str | None = None,
                                files_per_batch: int | None = None, size_ms: int = 15_000,
                                fn=sensor_jobs.summarize_window, schema: str = sensor_jobs.WINDOW_SUMMARY_SCHEMA,
-                               delay_ms: int = 0) -> DataFrame:
+                               delay_ms: int = 0,
+                               input_ended: bool | None = None) -> DataFrame:
     """Apply a user function once to all readings of each sensor and 15-second window, on the stream.
 
     Readings of windows still open are held as state (a window holds at most
@@ -666,7 +678,7 @@ def sensor_window_apply_stream(spark: SparkSession, tables: str, root: str | Non
 
     job = MicroBatchJob(spark, _root(spark, "sensor_window_apply_stream", root), step, ["hwm", "open"],
                         ["windows"], finish=finish)
-    job.run(stream_table(spark, tables, "sensor_readings", files_per_batch))
+    job.run(stream_table(spark, tables, "sensor_readings", files_per_batch), _ended(input_ended, root))
     return job.output("windows", schema)
 
 # --- reference SQL --------------------------------------------------------------------------

@@ -16,9 +16,9 @@ batch jobs). ``MicroBatchJob`` drives the step with ``foreachBatch``:
 Because a step sees rows in their arrival order and carries everything a
 later row needs (a high-water mark, a key's last rows, open windows, pending
 timers), the union of all outputs is the same for one large batch or many
-small ones. ``finish`` may emit what is still pending when the input ends
-(open windows, pending timers); it is written as batch ``-1`` and rewritten
-each time the job stops.
+small ones. When the caller says that the input has ended, ``finish`` emits what
+is still pending (open windows, pending timers), written as batch ``-1``. A job
+that only stops for now writes no such rows, so nothing visible changes later.
 """
 
 from __future__ import annotations
@@ -131,18 +131,16 @@ class MicroBatchJob:
             fs, path = _fs(self.spark, f"{self._state_dir(name)}/v={old}")
             fs.delete(path, True)
 
-    def run(self, stream: DataFrame, query_name: str | None = None) -> None:
-        """Process everything available now, then run ``finish`` on the final state."""
+    def run(self, stream: DataFrame, input_ended: bool = True) -> None:
+        """Process everything available now; if the input has ended, run ``finish`` on the final state."""
         writer = (stream.writeStream.foreachBatch(self._run_batch)
                   .option("checkpointLocation", f"{self.root}/checkpoint")
                   .trigger(availableNow=True))
-        if query_name:
-            writer = writer.queryName(query_name)
         query = writer.start()
         query.awaitTermination()
         if query.exception() is not None:
             raise RuntimeError(str(query.exception()))
-        if self.finish is not None:
+        if input_ended and self.finish is not None:
             pending = self.finish(self.load_state())
             for name, df in pending.items():
                 self._write(df, name, PENDING)
