@@ -13,18 +13,11 @@ from pyspark.sql import functions as F
 # Text form of an event time: UTC, millisecond precision.
 TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 
-_UNIT_TO_MS = {"ms": 1, "s": 1000}
-
 
 def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def to_millis(epoch: Column | str, unit: str = "ms") -> Column:
-    """Epoch value in ``unit`` ('ms' or 's') as epoch milliseconds."""
-    return _c(epoch).cast("long") * F.lit(_UNIT_TO_MS[unit])
-
-
 def epoch_to_timestamp(epoch: Column | str, unit: str = "ms") -> Column:
     """Epoch number to a timestamp; null stays null."""
     if unit == "ms":

@@ -19,6 +19,7 @@ through Spark's row-at-a-time UDFs:
 
 from __future__ import annotations
 
+import heapq
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any
@@ -200,8 +201,10 @@ class KeyedProcess:
     """Per-key event logic. Subclass and override ``process`` and, for timers, ``on_timer``.
 
     ``ctx.state`` is a dict private to the current key; ``ctx.register_timer(t)``
-    asks for ``on_timer`` at event time ``t``. Timers fire once the key's event
-    time passes them, and at the end of the key's input.
+    asks for ``on_timer`` at event time ``t``. Timers fire in time order once the
+    key's event time passes them, those set while firing included. At the end of
+    the key's input, time moves to the last timer then pending, so a timer that
+    keeps renewing itself ends there.
     """
 
     def process(self, key: Any, row: dict[str, Any], ctx: Context) -> list[dict[str, Any]]:
@@ -214,10 +217,20 @@ class KeyedProcess:
 class Context:
     def __init__(self) -> None:
         self.state: dict[str, Any] = {}
-        self.timers: set[int] = set()
+        self.timers: list[int] = []  # a heap
 
     def register_timer(self, time: int) -> None:
-        self.timers.add(int(time))
+        """Ask for a firing at ``time``; one firing answers all requests for the same time."""
+        heapq.heappush(self.timers, int(time))
+
+    def due(self, upto: int, inclusive: bool = False) -> Iterator[int]:
+        """Take the pending timers before (or at) ``upto`` in time order, new ones included."""
+        last = None
+        while self.timers and (self.timers[0] < upto or inclusive and self.timers[0] == upto):
+            time = heapq.heappop(self.timers)
+            if time != last:
+                yield time
+            last = time
 
 
 def keyed_process(df: DataFrame, key: str, time: str, order: Sequence[str],
@@ -238,9 +251,8 @@ def keyed_process(df: DataFrame, key: str, time: str, order: Sequence[str],
         current, ctx, pending = None, Context(), []
 
         def fire(upto: int | None) -> None:
-            due = sorted(t for t in ctx.timers if upto is None or t < upto)
-            for t in due:
-                ctx.timers.discard(t)
+            last = max(ctx.timers, default=0) if upto is None else upto
+            for t in ctx.due(last, inclusive=upto is None):
                 pending.extend(proc.on_timer(current, t, ctx))
 
         for batch in batches:

@@ -65,10 +65,6 @@ def _ordinals(n: int) -> list[str]:
     return words[:n] if n <= len(words) else [f"step{i + 1}" for i in range(n)]
 
 
-# Rule tables up to this many rows are broadcast to every task.
-RULE_BROADCAST_LIMIT = 100_000
-
-
 def rules_in_force(rules: DataFrame, valid_from: str = "valid_from", rule_id: str = "rule_id") -> DataFrame:
     """Each rule's interval ``[valid_from, valid_to)`` as the only active rule.
 
@@ -81,32 +77,18 @@ def rules_in_force(rules: DataFrame, valid_from: str = "valid_from", rule_id: st
 
 
 def rule_match(actions: DataFrame, rules: DataFrame, key: str, order: Sequence[str], action: str,
-               ts: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-               broadcast_limit: int = RULE_BROADCAST_LIMIT) -> DataFrame:
+               ts: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Rows whose previous action (per key, in ``order``) and own action equal the rule in force at ``ts``.
 
     ``rules`` has ``rule_id, action1, action2, valid_from``. Output: the action
-    columns plus ``rule_id, action1, action2``. A small rule table (checked
-    against ``broadcast_limit``) is broadcast; a larger one is matched by an
-    as-of scan per action pair.
+    columns plus ``rule_id, action1, action2``. Rules and actions
+    are scanned together in time order per pair of actions, so neither side
+    needs to be small.
     """
     prev = keyed_scan(actions, [key], order, {"__prev": last_of(action)}, split_on=order[0],
                       exclusive=True, rows_per_bucket=rows_per_bucket)
     candidates = prev.where(F.col("__prev").isNotNull() & F.col(action).isNotNull())
     timed = rules_in_force(rules).select("rule_id", "action1", "action2", "valid_from", "valid_to")
-    n_rules = timed.count()
-    if n_rules <= broadcast_limit:
-        cond = ((F.col("__prev") == F.col("action1")) & (F.col(action) == F.col("action2"))
-                & (F.col(ts) >= F.col("valid_from"))
-                & (F.col("valid_to").isNull() | (F.col(ts) < F.col("valid_to"))))
-        matched = candidates.join(F.broadcast(timed), cond, "inner")
-        return matched.drop("__prev", "valid_from", "valid_to")
-    return _rule_match_asof(candidates, timed, action, ts, order, rows_per_bucket)
-
-
-def _rule_match_asof(candidates: DataFrame, timed: DataFrame, action: str, ts: str,
-                     order: Sequence[str], rows_per_bucket: int) -> DataFrame:
-    """Large rule tables: per action pair, the last rule at or before each action's time."""
     acts = candidates.select("*", F.col("__prev").alias("__p1"), F.col(action).alias("__p2"),
                              F.col(ts).alias("__at"), F.lit(1).alias("__kind"))
     rls = timed.select(F.col("action1").alias("__p1"), F.col("action2").alias("__p2"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.scan import (DEFAULT_ROWS_PER_BUCKET, count_rows, first_of, keyed_lookback,
-                                      keyed_scan, last_of, max_of, sum_of)
+                                      keyed_scan, last_of, max_of)
 
 
 def _keys(key: str | Sequence[str]) -> list[str]:
@@ -132,9 +132,3 @@ def first_value(df: DataFrame, key: str, order: Sequence[str], value: str, out:
     """The value of ``value`` at the key's first row in ``order``, on every row."""
     return keyed_scan(df, [key], order, {out: first_of(value)}, split_on=order[0],
                       rows_per_bucket=rows_per_bucket)
-
-
-def running_sum(df: DataFrame, key: str | Sequence[str], order: Sequence[str], value: str, out: str,
-                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    return keyed_scan(df, _keys(key), order, {out: sum_of(value)}, split_on=order[0],
-                      rows_per_bucket=rows_per_bucket)

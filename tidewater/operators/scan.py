@@ -16,12 +16,11 @@ per-bucket summaries:
   see the right rows.
 
 Keys are hot when they hold at least ``rows_per_bucket`` rows. They are found
-by a count per key (partial aggregation, one small shuffle), and at most
-``max_hot_keys`` of them, the largest, are broadcast; other keys stay in one
-bucket, which is correct for any key and cheap for small ones. A hot key's
+by a count per key (partial aggregation, one small shuffle). Other keys stay in
+one bucket, which is correct for any key and cheap for small ones. A hot key's
 bucket width adapts to its own density: ``span * rows_per_bucket / count``.
-The hot-key table is computed once, eagerly (it has at most ``max_hot_keys``
-rows); when it is empty a plain per-key window gives the same result and is
+The hot-key table is computed once, eagerly (it has at most one row for every
+``rows_per_bucket`` rows of the input); when it is empty a plain per-key window gives the same result and is
 used instead.
 """
 
@@ -34,7 +33,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 1 << 22
-DEFAULT_MAX_HOT_KEYS = 10_000
 
 _B = "__bucket"
 _N = "__n"
@@ -84,20 +82,17 @@ def _col(c: Column | str) -> Column:
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], split_on: str,
-             rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-             max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
-    """Keys holding at least ``rows_per_bucket`` rows (the largest ``max_hot_keys``), with bucket widths.
+             rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Keys holding at least ``rows_per_bucket`` rows, with bucket widths.
 
-    Found by one count per key with partial aggregation; the result has at
-    most ``max_hot_keys`` rows, which bounds its broadcast.
+    Found by one count per key with partial aggregation; there are at most as
+    many as the table has times ``rows_per_bucket`` rows.
     """
     split = F.col(split_on).cast("long")
     return (df.groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("__cnt"),
                  F.min(split).alias("__lo"), F.max(split).alias("__hi"))
             .where(F.col("__cnt") >= F.lit(rows_per_bucket))
-            .orderBy(F.col("__cnt").desc(), *keys)
-            .limit(max_hot_keys)
             .select(*keys, "__lo",
                     F.greatest(F.lit(1).cast("long"),
                                F.ceil((F.col("__hi") - F.col("__lo") + 1)
@@ -105,21 +100,19 @@ def hot_keys(df: DataFrame, keys: Sequence[str], split_on: str,
                                .cast("long")).alias("__width")))
 
 
-def found_hot_keys(df: DataFrame, keys: Sequence[str], split_on: str, rows_per_bucket: int,
-                   max_hot_keys: int) -> DataFrame | None:
-    """The hot-key table, computed once (at most ``max_hot_keys`` rows), or None when no key is hot.
+def found_hot_keys(df: DataFrame, keys: Sequence[str], split_on: str, rows_per_bucket: int) -> DataFrame | None:
+    """The hot-key table, computed once (one row per ``rows_per_bucket`` rows of ``df`` at most), or None when no key is hot.
 
     With no hot key a plain per-key window gives the same result as the
     bucketed plan, so callers use it instead.
     """
-    stats = hot_keys(df, keys, split_on, rows_per_bucket, max_hot_keys)
+    stats = hot_keys(df, keys, split_on, rows_per_bucket)
     rows = stats.collect()
     return df.sparkSession.createDataFrame(rows, stats.schema) if rows else None
 
 
 def assign_buckets(df: DataFrame, keys: Sequence[str], split_on: str,
-                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                   max_hot_keys: int = DEFAULT_MAX_HOT_KEYS, stats: DataFrame | None = None) -> DataFrame:
+                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, stats: DataFrame | None = None) -> DataFrame:
     """Add ``__bucket``: a long that never decreases along ``split_on`` within a key.
 
     Without keys the whole table is one ordered sequence, cut into fixed
@@ -130,8 +123,8 @@ def assign_buckets(df: DataFrame, keys: Sequence[str], split_on: str,
     if not keys:
         return df.withColumn(_B, F.coalesce(F.floor(split / F.lit(rows_per_bucket)), F.lit(0)).cast("long"))
     if stats is None:
-        stats = hot_keys(df, keys, split_on, rows_per_bucket, max_hot_keys)
-    d = df.join(F.broadcast(stats), list(keys), "left")
+        stats = hot_keys(df, keys, split_on, rows_per_bucket)
+    d = df.join(stats, list(keys), "left")
     bucket = F.when(F.col("__width").isNull() | split.isNull(), F.lit(0)).otherwise(
         F.floor((split - F.col("__lo")) / F.col("__width")))
     return d.withColumn(_B, bucket.cast("long")).drop("__lo", "__width")
@@ -205,7 +198,6 @@ def _combine(kind: str, local: Column, carried: Column, n_local: Column,
 def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                aggs: dict[str, Agg], *, split_on: str, exclusive: bool = False,
                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-               max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
                initial: DataFrame | None = None) -> DataFrame:
     """Add running aggregates per key in ``order`` (which must be unique per key).
 
@@ -222,12 +214,12 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     order = [_col(o) for o in order]
     stats = None
     if keys and initial is None:
-        stats = found_hot_keys(df, keys, split_on, rows_per_bucket, max_hot_keys)
+        stats = found_hot_keys(df, keys, split_on, rows_per_bucket)
         if stats is None:
             frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(
                 Window.unboundedPreceding, -1 if exclusive else 0)
             return df.select("*", *[_local(a.kind, a.column(), frame).alias(n) for n, a in aggs.items()])
-    d = assign_buckets(df, keys, split_on, rows_per_bucket, max_hot_keys, stats)
+    d = assign_buckets(df, keys, split_on, rows_per_bucket, stats)
     w = Window.partitionBy(*keys, _B).orderBy(*order)
     frame = w.rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
     local = d.select("*", F.count(F.lit(1)).over(frame).alias("__ln"),
@@ -284,8 +276,7 @@ def scan_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
 
 def keyed_lookback(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                    k: int, columns: Callable[[WindowSpec], dict[str, Column]], *,
-                   split_on: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                   max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+                   split_on: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Add window expressions that reach at most ``k`` rows back within a key.
 
     ``columns(w)`` gets the ordered window ``w`` and returns new columns such
@@ -296,11 +287,11 @@ def keyed_lookback(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     order = [_col(o) for o in order]
     stats = None
     if keys:
-        stats = found_hot_keys(df, keys, split_on, rows_per_bucket, max_hot_keys)
+        stats = found_hot_keys(df, keys, split_on, rows_per_bucket)
         if stats is None:
             added = columns(Window.partitionBy(*keys).orderBy(*order))
             return df.select("*", *[c.alias(n) for n, c in added.items()])
-    d = assign_buckets(df, keys, split_on, rows_per_bucket, max_hot_keys, stats).withColumn("__halo", F.lit(False))
+    d = assign_buckets(df, keys, split_on, rows_per_bucket, stats).withColumn("__halo", F.lit(False))
     payload = list(df.columns)
     row = F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order)],
                    F.struct(*payload).alias("__row"))
