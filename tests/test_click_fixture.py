@@ -1,4 +1,4 @@
-"""The click jobs on a twelve-row click file, against results worked out by hand."""
+"""The click jobs on a small click log, against results worked out by hand."""
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -6,11 +6,10 @@ import pytest
 
 from tidewater.plans import clicks as C
 
-# A small click log in arrival order (user, url, epoch ms), three users of uneven activity.
-CLICKS = [("Mary", "./prod?id=2", 1000), ("Bob", "./prod?id=1", 2000), ("Alice", "./cart", 3000),
-          ("Bob", "./prod?id=2", 4000), ("Bob", "./prod?id=3", 5000), ("Mary", "./prod?id=2", 6000),
-          ("Bob", "./prod?id=4", 7000), ("Bob", "./prod?id=5", 8000), ("Bob", "./prod?id=6", 9000),
-          ("Mary", "./prod?id=2", 10000), ("Bob", "./prod?id=7", 11000), ("Bob", "./prod?id=8", 12000)]
+# A made-up click log in arrival order (user, url, epoch ms).
+CLICKS = [("raj", "/news", 1500), ("ana", "/shop/7", 2500), ("raj", "/news", 3000), ("lee", "/help", 4500),
+          ("ana", "/shop/9", 6500), ("raj", "/shop/7", 8000), ("raj", "/news", 9500), ("lee", "/help", 12500),
+          ("raj", "/about", 13000), ("ana", "/shop/7", 14500)]
 
 
 @pytest.fixture(scope="module")
@@ -32,47 +31,56 @@ def _windows(df, *cols):
 
 
 def test_counts_and_top_users(spark, tables):
-    assert sorted(map(tuple, C.user_click_counts(spark, tables).collect())) == [("Alice", 1), ("Bob", 8), ("Mary", 3)]
-    assert sorted(map(tuple, C.global_top_users(spark, tables).collect())) == [("Bob", 8, 1), ("Mary", 3, 2)]
+    assert sorted(map(tuple, C.user_click_counts(spark, tables).collect())) == [("ana", 3), ("lee", 2), ("raj", 5)]
+    assert sorted(map(tuple, C.global_top_users(spark, tables).collect())) == [("ana", 3, 2), ("raj", 5, 1)]
 
 
 def test_tumbling_and_ranked_windows(spark, tables):
-    tumbling = [(0, 10, "Alice", 1), (0, 10, "Bob", 6), (0, 10, "Mary", 2), (10, 20, "Bob", 2), (10, 20, "Mary", 1)]
+    tumbling = [(0, 10, "ana", 2), (0, 10, "lee", 1), (0, 10, "raj", 4), (10, 20, "ana", 1), (10, 20, "lee", 1), (10, 20, "raj", 1)]
     assert _windows(C.tumbling_user_counts(spark, tables), "user_name", "cnt") == tumbling
     top = sorted((_secs(r["window_end"]), r["row_num"], r["user_name"], r["cnt"])
                  for r in C.window_top_users(spark, tables).collect())
-    assert top == [(10, 1, "Bob", 6), (10, 2, "Mary", 2), (20, 1, "Bob", 2), (20, 2, "Mary", 1)]
+    assert top == [(10, 1, "raj", 4), (10, 2, "ana", 2), (20, 1, "ana", 1), (20, 2, "lee", 1)]  # ties go by name
 
 
 def test_offset_windows_and_hot_urls(spark, tables):
     hot = _windows(C.hot_urls(spark, tables), "rank", "url", "cnt")
-    assert hot == [(-5, 5, 1, "./prod?id=2", 2), (-5, 5, 2, "./cart", 1),
-                   (5, 15, 1, "./prod?id=2", 2), (5, 15, 2, "./prod?id=3", 1)]
+    assert hot == [(-5, 5, 1, "/news", 2), (-5, 5, 2, "/help", 1), (5, 15, 1, "/shop/7", 2), (5, 15, 2, "/about", 1)]
 
 
 def test_hopping_cumulating_and_sliding(spark, tables):
-    assert C.hopping_user_counts(spark, tables).count() == 10
+    assert C.hopping_user_counts(spark, tables).count() == 12
     cumulating = _windows(C.cumulating_user_counts(spark, tables), "user_name", "cnt")
-    assert cumulating == sorted([(0, 10, "Alice", 1), (0, 10, "Bob", 6), (0, 10, "Mary", 2), (10, 20, "Bob", 2),
-                                 (10, 20, "Mary", 1), (0, 5, "Bob", 2), (0, 5, "Alice", 1), (0, 5, "Mary", 1),
-                                 (10, 15, "Bob", 2), (10, 15, "Mary", 1)])
+    late = [(10, end, user, 1) for end in (15, 20) for user in ("ana", "lee", "raj")]
+    assert cumulating == sorted([(0, 5, "raj", 2), (0, 5, "ana", 1), (0, 5, "lee", 1),
+                                 (0, 10, "raj", 4), (0, 10, "ana", 2), (0, 10, "lee", 1), *late])
     sliding = _windows(C.sliding_top_users(spark, tables), "rank", "user_name")
-    # Alice wins the tie with Mary in the first window by name.
-    assert sliding == [(-5, 5, 1, "Bob"), (-5, 5, 2, "Alice"), (0, 10, 1, "Bob"), (0, 10, 2, "Mary"),
-                       (5, 15, 1, "Bob"), (5, 15, 2, "Mary"), (10, 20, 1, "Bob"), (10, 20, 2, "Mary")]
+    assert sliding == [(-5, 5, 1, "raj"), (-5, 5, 2, "ana"), (0, 10, 1, "raj"), (0, 10, 2, "ana"),
+                       (5, 15, 1, "raj"), (5, 15, 2, "ana"), (10, 20, 1, "ana"), (10, 20, 2, "lee")]
 
 
 def test_per_user_sequences(spark, tables):
     moving = {}
     for r in sorted(C.moving_average_ts(spark, tables).collect(), key=lambda r: r["seq"]):
         moving.setdefault(r["user_name"], []).append(r["avg_ts"])
-    assert moving == {"Alice": [3000], "Mary": [1000, 3500, 5666],
-                      "Bob": [2000, 3000, 3666, 4500, 6000, 7250, 8750, 10000]}
-    assert [(r["user_name"], r["avg_ts"]) for r in C.every_five_average_ts(spark, tables).collect()] == [("Bob", 5200)]
+    assert moving == {"raj": [1500, 2250, 4166, 5500, 8375], "ana": [2500, 4500, 7833], "lee": [4500, 8500]}
+    assert [(r["user_name"], r["avg_ts"]) for r in C.every_five_average_ts(spark, tables).collect()] == [("raj", 7000)]
     periodic = sorted(map(tuple, C.periodic_page_views(spark, tables).collect()))
-    assert periodic == [("Alice", 13000, 1), ("Bob", 12000, 8), ("Mary", 11000, 3)]
+    assert periodic == [("ana", 12500, 2), ("ana", 24500, 3), ("lee", 14500, 2), ("raj", 11500, 4), ("raj", 23000, 5)]
 
 
 def test_routing_and_filters(spark, tables):
-    assert C.click_fanout(spark, tables, "Mary", "Bob").count() == 19
-    assert C.click_view_sql(spark, tables, "Bob").count() == 8
+    assert C.click_fanout(spark, tables, "ana", "raj").count() == 13  # one line for ana's clicks, two for raj's
+    assert C.click_view_sql(spark, tables, "raj").count() == 5
+    routes = {r["seq"]: r["route"] for r in C.click_split_routes(spark, tables, ("ana", "lee")).collect()}
+    assert routes == {i: c[0] if c[0] in ("ana", "lee") else "main" for i, c in enumerate(CLICKS)}
+
+
+def test_history_links_rebuild_each_users_list(spark, tables):
+    rows = {r["seq"]: r.asDict() for r in C.click_history(spark, tables).collect()}
+    for seq, (user, *_) in enumerate(CLICKS):
+        walked = [seq]
+        while rows[walked[-1]]["prev_seq"] is not None:
+            walked.append(rows[walked[-1]]["prev_seq"])
+        assert walked[::-1] == [i for i, c in enumerate(CLICKS[:seq + 1]) if c[0] == user]
+        assert (rows[seq]["position"], rows[seq]["history_start_seq"]) == (len(walked), walked[-1])

@@ -21,50 +21,48 @@ def _write(folder, name, rows):
 @pytest.fixture(scope="module")
 def tables(tmp_path_factory):
     folder = tmp_path_factory.mktemp("events")
-    # Made-up login attempts: user_1 fails three times; user_2 fails, succeeds, then fails twice.
+    # Made-up events. raj's failures are broken by a success; ana fails four times in a row.
     _write(folder, "login_events", [
-        (0, "user_1", "192.0.2.1", "fail", 2000), (1, "user_1", "192.0.2.2", "fail", 3000),
-        (2, "user_2", "192.0.2.3", "fail", 4000), (3, "user_1", "192.0.2.4", "fail", 5000),
-        (4, "user_2", "192.0.2.5", "success", 6000), (5, "user_2", "192.0.2.6", "fail", 7000),
-        (6, "user_2", "192.0.2.7", "fail", 8000)])
-    _write(folder, "app_payments", [("order-1", "app", 1000), ("order-2", "app", 2000), ("order-3", "app", 3500)])
-    _write(folder, "provider_payments", [("order-1", "third-party", "success", 3000),
-                                         ("order-3", "third-party", "success", 4000)])
-    _write(folder, "shop_orders", [("o1", "Mary", 5000), ("o2", "Alice", 5000), ("o3", "Bob", 20000),
-                                   ("o4", "Alice", 20000), ("o5", "Cary", 51000)])
-    # Clicks out of time order; the last pair lands exactly on the join's upper bound.
-    clicks = [("Bob", 2000), ("Alice", 3000), ("Alice", 3500), ("Bob", 2500), ("Alice", 36000),
-              ("Bob", 30000), ("Bob", 23000), ("Bob", 33000)]
-    _write(folder, "page_clicks", [(i, u, f"./page{i}", t) for i, (u, t) in enumerate(clicks)])
+        (0, "raj", "198.51.100.7", "fail", 100), (1, "ana", "198.51.100.20", "fail", 250),
+        (2, "raj", "198.51.100.7", "fail", 400), (3, "raj", "198.51.100.8", "success", 900),
+        (4, "ana", "203.0.113.5", "fail", 1300), (5, "raj", "198.51.100.9", "fail", 1500),
+        (6, "lee", "203.0.113.77", "success", 1600), (7, "ana", None, "fail", 2100), (8, "ana", "203.0.113.6", "fail", 2600)])
+    _write(folder, "app_payments", [("p-10", "web", 700), ("p-11", "app", 900), ("p-12", "app", 4200)])
+    _write(folder, "provider_payments", [("p-12", "third-party", "success", 3600), ("p-11", "bank-card", "failed", 5100)])
+    _write(folder, "shop_orders", [("s-1", "ana", 30_000), ("s-2", "raj", 41_000), ("s-3", "lee", 90_000)])
+    # ana clicks exactly 5 s before and 10 s after the order, and once 1 ms too early.
+    clicks = [("ana", 25_000), ("raj", 36_500), ("ana", 24_999), ("ana", 40_000), ("raj", 51_001),
+              ("lee", 80_000), ("raj", 45_000)]
+    _write(folder, "page_clicks", [(i, u, f"/item/{i}", t) for i, (u, t) in enumerate(clicks)])
     return folder
 
 
 def test_login_patterns(spark, tables):
     repeated = L.repeated_login_failures(spark, str(tables)).collect()
-    assert len(repeated) == 10
+    assert len(repeated) == 12  # k failures give k single matches and k - 1 pairs
     pairs = sorted((r["user_id"], r["first_ts"], r["second_ts"]) for r in repeated if r["second_ts"] is not None)
-    assert pairs == [("user_1", 2000, 3000), ("user_1", 3000, 5000), ("user_2", 4000, 7000), ("user_2", 7000, 8000)]
-    runs = [tuple(r) for r in L.three_consecutive_failures(spark, str(tables)).collect()]
-    assert runs == [("user_1", 0, 2000, 3000, 5000)]
+    assert pairs == [("ana", 250, 1300), ("ana", 1300, 2100), ("ana", 2100, 2600), ("raj", 100, 400), ("raj", 400, 1500)]
+    runs = sorted(tuple(r) for r in L.three_consecutive_failures(spark, str(tables)).collect())
+    assert runs == [("ana", 1, 250, 1300, 2100), ("ana", 4, 1300, 2100, 2600)]
 
 
 def test_payment_reconciliation(spark, tables):
     out = sorted((r["order_id"], r["status"]) for r in P.payment_reconciliation(spark, str(tables)).collect())
-    assert out == [("order-1", "matched"), ("order-2", "provider_missing"), ("order-3", "matched")]
+    # p-12's provider record comes before the shop's, so neither has a counterpart.
+    assert out == [("p-10", "provider_missing"), ("p-11", "matched"), ("p-12", "app_missing"), ("p-12", "provider_missing")]
 
 
 def test_order_click_interval_join(spark, tables):
     pairs = sorted((r["user_name"], r["order_ts"], r["click_ts"])
                    for r in P.order_click_interval_join(spark, str(tables)).collect())
-    assert pairs == [("Alice", 5000, 3000), ("Alice", 5000, 3500), ("Bob", 20000, 23000), ("Bob", 20000, 30000)]
+    assert pairs == [("ana", 30_000, 25_000), ("ana", 30_000, 40_000), ("raj", 41_000, 36_500), ("raj", 41_000, 45_000)]
 
 
 def test_order_click_join_stream_in_one_batch(spark, tables, tmp_path):
-    # A click below the largest earlier click time is late: Bob's 2500 (after 3500), and Bob's
-    # 30000, 23000 and 33000 (after Alice's 36000) are dropped, so only Alice's pairs remain.
+    # raj's click at 45,000 arrives after lee's at 80,000, so it is late and dropped.
     pairs = sorted((r["user_name"], r["order_ts"], r["click_ts"])
                    for r in J.order_click_join_stream(spark, str(tables), root=str(tmp_path / "job")).collect())
-    assert pairs == [("Alice", 5000, 3000), ("Alice", 5000, 3500)]
+    assert pairs == [("ana", 30_000, 25_000), ("ana", 30_000, 40_000), ("raj", 41_000, 36_500)]
 
 
 @pytest.fixture(scope="module")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import lateness, ranking, rolling, timers, transforms, windows
 from tidewater.operators.scan import count_rows, first_of, keyed_scan, last_of
-from tidewater.session import prepare
+from tidewater.session import prepare, run_folder
+from tidewater.sinks.tables import write_routes
 from tidewater.sources.tables import read_table
 
 TOP_N = 2
@@ -225,9 +226,16 @@ UNION ALL SELECT seq, 2, user_name FROM page_clicks WHERE user_name = 'Marlow'
 
 def click_split_routes(spark: SparkSession, tables: str,
                        users: tuple[str, ...] = ("marlow", "Marlow")) -> DataFrame:
-    """Every click tagged with its route: the first listed user it equals, else 'main'."""
+    """Every click in the output of its route: the first listed user it equals, else 'main'.
+
+    The clicks are read once and written to one folder per route; the result
+    is all of them read back.
+    """
     routed = transforms.route_by_value(_clicks(spark, tables), "user_name", users)
-    return routed.select("seq", "route", "user_name", "url", "ts")
+    routes = f"{run_folder(spark, 'click_split_routes')}/routes"
+    columns = routed.select("seq", "route", "user_name", "url", "ts")
+    write_routes(columns, routes)
+    return spark.read.schema(columns.schema).parquet(routes).select(columns.columns)
 
 
 CLICK_SPLIT_ROUTES_SQL = """
@@ -308,11 +316,11 @@ def click_history(spark: SparkSession, tables: str) -> DataFrame:
     ``prev_seq`` the click before; following ``prev_seq`` walks the whole list.
     """
     clicks = _named_clicks(spark, tables)
-    linked = keyed_scan(clicks, ["user_name"], ["seq"], {"prev_seq": last_of("seq")}, split_on="seq",
-                        exclusive=True)
-    placed = keyed_scan(linked, ["user_name"], ["seq"],
-                        {"position": count_rows(), "history_start_seq": first_of("seq")}, split_on="seq")
-    return placed.select("seq", "user_name", "url", "ts", "position", "history_start_seq", "prev_seq")
+    before = keyed_scan(clicks, ["user_name"], ["seq"],
+                        {"prev_seq": last_of("seq"), "before": count_rows(), "start": first_of("seq")},
+                        split_on="seq", exclusive=True)
+    return before.select("seq", "user_name", "url", "ts", (F.col("before") + 1).alias("position"),
+                         F.coalesce("start", "seq").alias("history_start_seq"), "prev_seq")
 
 
 def user_url_running_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -459,13 +467,13 @@ FROM r
 def late_tolerant_window_counts(spark: SparkSession, tables: str, late_output: str | None = None) -> DataFrame:
     """Per-user 10-second window counts that accept late clicks within the allowed lateness.
 
-    Clicks too late for their window are left out of the counts; with
-    ``late_output`` they are written there unchanged, as the side output.
+    Clicks too late for their window are left out of the counts and written
+    unchanged to the side output, ``late_output`` or a folder of the run.
     """
     clicks = _clicks(spark, tables)
     routed = lateness.route_late_rows(clicks, "seq", "ts", LATE_SIZE_MS, LATE_DELAY_MS, LATE_LATENESS_MS)
-    if late_output:
-        lateness.too_late_rows(routed, clicks.columns).write.mode("overwrite").parquet(late_output)
+    late_output = late_output or f"{run_folder(spark, 'late_tolerant_window_counts')}/too_late"
+    lateness.too_late_rows(routed, clicks.columns).write.mode("append").parquet(late_output)
     return lateness.late_tolerant_counts(routed, "user_name", "ts", LATE_SIZE_MS)
 
 

@@ -69,16 +69,14 @@ def sensor_file_load(spark: SparkSession, tables: str) -> DataFrame:
     return load_sensor_lines(spark, lines, f"{run}/readings", f"{run}/quarantine")
 
 
-CLICK_CSV_FILTER_INSERT_TABLE = "user_clicks_csv"
-
-
 def click_csv_filter_insert(spark: SparkSession, tables: str, user: str = "marlow") -> DataFrame:
     """One user's valid click lines inserted as (user_name, url) into a declared CSV table, read back."""
     run = run_folder(spark, "click_csv_filter_insert")
     valid = landing.parse_click_lines(_lines(spark, tables, landing.CLICKS_PREFIX)).valid
-    declare_csv_table(spark, CLICK_CSV_FILTER_INSERT_TABLE, "user_name STRING, url STRING", f"{run}/table")
-    insert_into(valid.where(F.col("user_name") == user).select("user_name", "url"), CLICK_CSV_FILTER_INSERT_TABLE)
-    return spark.table(CLICK_CSV_FILTER_INSERT_TABLE)
+    table = f"user_clicks_csv_{run[-12:]}"  # unique to the run, so no other table is touched
+    declare_csv_table(spark, table, "user_name STRING, url STRING", f"{run}/table")
+    insert_into(valid.where(F.col("user_name") == user).select("user_name", "url"), table)
+    return spark.table(table)
 
 
 CLICK_CSV_FILTER_INSERT_SQL = f"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import rolling, timers, transforms, windows
-from tidewater.session import prepare
+from tidewater.session import prepare, run_folder
 from tidewater.sources.kafka import parse_sensor_records
 from tidewater.sources.tables import read_table
 
@@ -169,12 +169,11 @@ SELECT 'timer', f.k, f.ft, (SELECT count(*) FROM m WHERE m.k = f.k AND m.t <= f.
 def sensor_topic_rolling_max(spark: SparkSession, tables: str, rejects: str | None = None) -> DataFrame:
     """Decode and parse the sensor topic, then each sensor's running maximum temperature per record.
 
-    Records whose value does not parse are set aside; with ``rejects`` they
-    are written there.
+    Records whose value does not parse are written to ``rejects`` or a folder of the run.
     """
     parsed = parse_sensor_records(_messages(spark, tables))
-    if rejects:
-        parsed.rejected.write.mode("overwrite").parquet(rejects)
+    rejects = rejects or f"{run_folder(spark, 'sensor_topic_rolling_max')}/rejects"
+    parsed.rejected.write.mode("append").parquet(rejects)
     valid = parsed.valid.withColumn("__at", F.unix_micros("publish_ts"))
     out = rolling.rolling_max(valid.withColumn("max_temperature", F.col("temperature")), "sensor_id",
                               ["__at", "topic_partition", "msg_offset"], "max_temperature")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -50,8 +49,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new, unique folder for one run of ``job`` under the checkpoint root."""
-    path = f"{checkpoint_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """The name of a new, unique folder for one run of ``job`` under the checkpoint root."""
+    return f"{checkpoint_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"

@@ -39,7 +39,6 @@ CSV_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "
 def declare_csv_table(spark: SparkSession, name: str, columns: str, location: str) -> None:
     """``CREATE TABLE name (columns) USING csv`` at ``location``, with exact-text options."""
     opts = ", ".join(f"'{k}' '{v}'" for k, v in CSV_OPTIONS.items())
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} ({columns}) USING csv OPTIONS ({opts}) LOCATION '{location}'")
 
 
