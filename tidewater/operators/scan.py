@@ -19,9 +19,11 @@ Keys are hot when they hold at least ``rows_per_bucket`` rows. They are found
 by a count per key (partial aggregation, one small shuffle). Other keys stay in
 one bucket, which is correct for any key and cheap for small ones. A hot key's
 bucket width adapts to its own density: ``span * rows_per_bucket / count``.
-The hot-key table is computed once, eagerly (it has at most one row for every
-``rows_per_bucket`` rows of the input); when it is empty a plain per-key window gives the same result and is
-used instead.
+The hot-key table is computed once (it has at most one row for every
+``rows_per_bucket`` rows of the input) and can be passed on to later scans of
+the same rows. Only hot keys have summaries, so both tables are small enough to
+broadcast and every row is shuffled once. Without hot keys Spark drops the
+empty joins from the plan by itself.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ DEFAULT_ROWS_PER_BUCKET = 1 << 22
 
 _B = "__bucket"
 _N = "__n"
+_HOT = "__hot"
 
 
 @dataclass(frozen=True)
@@ -100,20 +103,17 @@ def hot_keys(df: DataFrame, keys: Sequence[str], split_on: str,
                                .cast("long")).alias("__width")))
 
 
-def found_hot_keys(df: DataFrame, keys: Sequence[str], split_on: str, rows_per_bucket: int) -> DataFrame | None:
-    """The hot-key table, computed once (one row per ``rows_per_bucket`` rows of ``df`` at most), or None when no key is hot.
-
-    With no hot key a plain per-key window gives the same result as the
-    bucketed plan, so callers use it instead.
-    """
+def found_hot_keys(df: DataFrame, keys: Sequence[str], split_on: str, rows_per_bucket: int) -> DataFrame:
+    """The hot-key table, computed now; it has one row per ``rows_per_bucket`` rows of ``df`` at most."""
     stats = hot_keys(df, keys, split_on, rows_per_bucket)
     rows = stats.collect()
-    return df.sparkSession.createDataFrame(rows, stats.schema) if rows else None
+    # The constant filter tells the optimizer when the table is empty.
+    return F.broadcast(df.sparkSession.createDataFrame(rows, stats.schema).where(F.lit(bool(rows))))
 
 
 def assign_buckets(df: DataFrame, keys: Sequence[str], split_on: str,
                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, stats: DataFrame | None = None) -> DataFrame:
-    """Add ``__bucket``: a long that never decreases along ``split_on`` within a key.
+    """Add ``__bucket``: a long that never decreases along ``split_on`` within a key, and ``__hot``.
 
     Without keys the whole table is one ordered sequence, cut into fixed
     ranges of ``rows_per_bucket`` values of ``split_on`` (a unique arrival
@@ -121,13 +121,18 @@ def assign_buckets(df: DataFrame, keys: Sequence[str], split_on: str,
     """
     split = F.col(split_on).cast("long")
     if not keys:
-        return df.withColumn(_B, F.coalesce(F.floor(split / F.lit(rows_per_bucket)), F.lit(0)).cast("long"))
+        return df.withColumns({_B: F.coalesce(F.floor(split / F.lit(rows_per_bucket)), F.lit(0)).cast("long"),
+                               _HOT: F.lit(True)})
     if stats is None:
         stats = hot_keys(df, keys, split_on, rows_per_bucket)
-    d = df.join(stats, list(keys), "left")
+    renamed = stats.select(*[F.col(k).alias(f"__hk{i}") for i, k in enumerate(keys)], "__lo", "__width")
+    same = F.lit(True)
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"__hk{i}"))
     bucket = F.when(F.col("__width").isNull() | split.isNull(), F.lit(0)).otherwise(
         F.floor((split - F.col("__lo")) / F.col("__width")))
-    return d.withColumn(_B, bucket.cast("long")).drop("__lo", "__width")
+    return df.join(renamed, same, "left").select(
+        *[F.col(c) for c in df.columns], bucket.cast("long").alias(_B), F.col("__width").isNotNull().alias(_HOT))
 
 
 def _local(kind: str, e: Column | None, frame: WindowSpec) -> Column:
@@ -198,7 +203,7 @@ def _combine(kind: str, local: Column, carried: Column, n_local: Column,
 def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                aggs: dict[str, Agg], *, split_on: str, exclusive: bool = False,
                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-               initial: DataFrame | None = None) -> DataFrame:
+               initial: DataFrame | None = None, hot: DataFrame | None = None) -> DataFrame:
     """Add running aggregates per key in ``order`` (which must be unique per key).
 
     ``aggs`` maps output column names to aggregates. With ``exclusive`` the
@@ -209,23 +214,22 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     ``initial`` optionally holds state that precedes every row: ``keys`` plus
     one column per aggregate name and ``__n`` (its row count), as produced by
     ``scan_totals``. Streams use it to carry state between micro-batches.
+
+    ``hot`` is the table ``found_hot_keys`` gave for these rows, if a caller
+    scans them more than once.
     """
     keys = list(keys)
     order = [_col(o) for o in order]
-    stats = None
-    if keys and initial is None:
-        stats = found_hot_keys(df, keys, split_on, rows_per_bucket)
-        if stats is None:
-            frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(
-                Window.unboundedPreceding, -1 if exclusive else 0)
-            return df.select("*", *[_local(a.kind, a.column(), frame).alias(n) for n, a in aggs.items()])
-    d = assign_buckets(df, keys, split_on, rows_per_bucket, stats)
+    if keys and initial is None and hot is None:
+        hot = found_hot_keys(df, keys, split_on, rows_per_bucket)
+    d = assign_buckets(df, keys, split_on, rows_per_bucket, hot)
     w = Window.partitionBy(*keys, _B).orderBy(*order)
     frame = w.rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
     local = d.select("*", F.count(F.lit(1)).over(frame).alias("__ln"),
                      *[_local(a.kind, a.column(), frame).alias(f"__l_{n}") for n, a in aggs.items()])
 
-    totals = d.groupBy(*keys, _B).agg(
+    # Only hot keys have earlier buckets; with initial state every key has something to carry.
+    totals = (d.where(_HOT) if initial is None else d).groupBy(*keys, _B).agg(
         F.count(F.lit(1)).alias(_N),
         *[_total(a.kind, a.column(), order).alias(n) for n, a in aggs.items()])
     if initial is not None:
@@ -240,7 +244,7 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     cond = F.col(_B) == F.col("__cb")
     for i, k in enumerate(keys):
         cond = cond & F.col(k).eqNullSafe(F.col(f"__ck{i}"))
-    joined = local.join(carried, cond, "left")
+    joined = local.join(F.broadcast(carried) if keys and initial is None else carried, cond, "left")
     out_cols = [F.col(c) for c in df.columns]
     for n, a in aggs.items():
         out_cols.append(_combine(a.kind, F.col(f"__l_{n}"), F.col(f"__c_{n}"),
@@ -285,19 +289,14 @@ def keyed_lookback(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     """
     keys = list(keys)
     order = [_col(o) for o in order]
-    stats = None
-    if keys:
-        stats = found_hot_keys(df, keys, split_on, rows_per_bucket)
-        if stats is None:
-            added = columns(Window.partitionBy(*keys).orderBy(*order))
-            return df.select("*", *[c.alias(n) for n, c in added.items()])
-    d = assign_buckets(df, keys, split_on, rows_per_bucket, stats).withColumn("__halo", F.lit(False))
+    hot = found_hot_keys(df, keys, split_on, rows_per_bucket) if keys else None
+    d = assign_buckets(df, keys, split_on, rows_per_bucket, hot).withColumn("__halo", F.lit(False))
     payload = list(df.columns)
     row = F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order)],
                    F.struct(*payload).alias("__row"))
 
     last_first = Window.partitionBy(*keys, _B).orderBy(*[o.desc() for o in order])
-    tails = (d.select(*keys, _B, row.alias("__r"), F.row_number().over(last_first).alias("__rn"))
+    tails = (d.where(_HOT).select(*keys, _B, row.alias("__r"), F.row_number().over(last_first).alias("__rn"))
              .where(F.col("__rn") <= k)
              .groupBy(*keys, _B).agg(F.collect_list("__r").alias("__tail")))
     tw = Window.partitionBy(*keys).orderBy(_B).rowsBetween(-k, -1)
@@ -307,7 +306,7 @@ def keyed_lookback(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
              .select(*[F.col(f"__x.__row.{c}").alias(c) for c in payload], _B,
                      F.lit(True).alias("__halo")))
 
-    both = d.unionByName(halos)
+    both = d.drop(_HOT).unionByName(halos)
     w = Window.partitionBy(*keys, _B).orderBy(*order)
     added = columns(w)
     return (both.select(*payload, "__halo", *[c.alias(n) for n, c in added.items()])

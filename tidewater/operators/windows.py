@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tidewater.functions.time import duration, epoch_to_timestamp, window_start_ms
 from tidewater.operators.custom import map_groups
-from tidewater.operators.scan import DEFAULT_ROWS_PER_BUCKET, keyed_scan, last_of, max_of
+from tidewater.operators.scan import DEFAULT_ROWS_PER_BUCKET, found_hot_keys, keyed_scan, last_of, max_of
 
 
 def _keys(key: str | Sequence[str]) -> list[str]:
@@ -75,26 +75,33 @@ def cumulating_counts(df: DataFrame, key: str | Sequence[str], ts_ms: str, step_
                     F.col(cnt).cast("long").alias(cnt)))
 
 
-def session_counts(df: DataFrame, key: str, ts_ms: str, gap_ms: int, tiebreak: str,
-                   cnt: str = "cnt", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Count rows per key and session: a row more than ``gap_ms`` after the previous one starts a session.
+def with_sessions(df: DataFrame, key: str, ts_ms: str, gap_ms: int, tiebreak: str,
+                  session: str = "session_start", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """``df`` with the first event time of every row's session; rows without key or time are left out.
 
-    Rows exactly one gap apart stay together. ``window_start`` is the first
-    event time, ``window_end`` the last plus the gap. Computed as two running
-    scans (previous time, then latest session start), which split hot keys,
-    followed by one aggregation per session.
+    A row more than ``gap_ms`` after the key's previous one starts a session;
+    rows exactly one gap apart stay together. Computed as two running scans
+    (previous time, then latest session start), which split hot keys.
     """
     t = F.col(ts_ms)
-    rows = df.where(t.isNotNull() & F.col(key).isNotNull()).select(key, ts_ms, tiebreak)
+    rows = df.where(t.isNotNull() & F.col(key).isNotNull())
+    hot = found_hot_keys(rows, [key], ts_ms, rows_per_bucket)
     order = [ts_ms, tiebreak]
-    prev = keyed_scan(rows, [key], order, {"__prev": last_of(ts_ms)}, split_on=ts_ms,
-                      exclusive=True, rows_per_bucket=rows_per_bucket)
+    prev = keyed_scan(rows, [key], order, {"__prev": last_of(ts_ms)}, split_on=ts_ms, exclusive=True, hot=hot)
     starts = prev.withColumn("__start", F.when(F.col("__prev").isNull() | (t - F.col("__prev") > gap_ms), t))
-    sessions = keyed_scan(starts, [key], order, {"__session": max_of("__start")}, split_on=ts_ms,
-                          rows_per_bucket=rows_per_bucket)
-    return (sessions.groupBy(key, "__session")
-            .agg(F.min(t).alias("__lo"), F.max(t).alias("__hi"), F.count(F.lit(1)).alias(cnt))
-            .select(key, epoch_to_timestamp("__lo").alias("window_start"),
+    return (keyed_scan(starts, [key], order, {session: max_of("__start")}, split_on=ts_ms, hot=hot)
+            .drop("__prev", "__start"))
+
+
+def session_counts(df: DataFrame, key: str, ts_ms: str, gap_ms: int, tiebreak: str,
+                   cnt: str = "cnt", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Count rows per key and session (see ``with_sessions``).
+
+    ``window_start`` is the first event time, ``window_end`` the last plus the gap.
+    """
+    sessions = with_sessions(df.select(key, ts_ms, tiebreak), key, ts_ms, gap_ms, tiebreak, "__session", rows_per_bucket)
+    return (sessions.groupBy(key, "__session").agg(F.max(ts_ms).alias("__hi"), F.count(F.lit(1)).alias(cnt))
+            .select(key, epoch_to_timestamp("__session").alias("window_start"),
                     epoch_to_timestamp(F.col("__hi") + gap_ms).alias("window_end"), cnt))
 
 
