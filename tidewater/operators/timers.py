@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.custom import map_groups
-from tidewater.operators.scan import (DEFAULT_ROWS_PER_BUCKET, count_rows, keyed_scan, last_of,
-                                      max_of, sum_of)
+from tidewater.operators.scan import DEFAULT_ROWS_PER_BUCKET, keyed_scan, sum_of
 
 
 def event_time_timer_rows(df: DataFrame, key: str, ts: str, seq: str, delay_ms: int) -> DataFrame:
@@ -52,70 +54,108 @@ def processing_time_totals(df: DataFrame, key: str, clock: str, delay_ms: int,
     return arrivals.unionByName(timers)
 
 
-def periodic_counts(df: DataFrame, key: str, ts: str, tiebreak: str, period_ms: int,
-                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Per key, the cumulative row count at the end of each period a row opens.
-
-    In ``(ts, tiebreak)`` order, a row opens a period ending at ``ts + period``
-    when no period is open; rows at or before the end belong to it. Output:
-    ``<key>, fire_ts, cnt`` where ``cnt`` counts the key's rows with
-    ``ts <= fire_ts``.
-
-    A row more than one period after the previous row always opens a period,
-    so such gaps cut a key into independent bursts. Two scans find the bursts
-    and the rows before each; only the chaining inside a burst runs in pandas,
-    over many bursts per Arrow batch, and bursts are partitioned by
-    ``(key, burst)``, so even a hot key is spread over many tasks.
-    """
-    rows = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).select(key, ts, tiebreak)
-    order = [ts, tiebreak]
-    prev = keyed_scan(rows, [key], order, {"__prev": last_of(ts), "__before": count_rows()},
-                      split_on=ts, exclusive=True, rows_per_bucket=rows_per_bucket)
-    opens = prev.withColumn("__open", F.when(F.col("__prev").isNull()
-                                             | (F.col(ts) - F.col("__prev") > period_ms), F.col(ts)))
-    # A row's burst is the latest opener so far; since row counts only grow, the
-    # opener's count of earlier rows is the largest such count seen so far.
-    opener_before = F.when(F.col("__open").isNotNull(), F.col("__before"))
-    bursts = keyed_scan(opens, [key], order, {"__burst": max_of("__open"), "__offset": max_of(opener_before)},
-                        split_on=ts, rows_per_bucket=rows_per_bucket)
-    grouped = bursts.select(key, "__burst", ts, "__offset")
+#: Time ranges of a key that are worked on apart, in periods.
+PERIODS_PER_RANGE = 6
+_NO_PERIOD = -(1 << 62)
 
-    key_type = df.schema[key].dataType.simpleString()
-    schema = f"{key} {key_type}, fire_ts long, cnt long"
-
-    def chains(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _period_chains(pdf, key, ts, period_ms)
-
-    return map_groups(grouped, [key, "__burst"], [ts], chains, schema)
 
+def periodic_counts(df: DataFrame, key: str, ts: str, period_ms: int) -> DataFrame:
+    """Per key, the cumulative row count at the end of each period a row opens.
 
-def _period_chains(pdf: pd.DataFrame, key: str, ts: str, period_ms: int) -> pd.DataFrame:
-    """Period ends and cumulative counts for every burst in ``pdf`` (sorted by key, burst, ts).
+    In time order, a row opens a period ending at ``ts + period`` when no
+    period is open; rows at or before the end belong to it. Output: ``<key>,
+    fire_ts, cnt`` where ``cnt`` counts the key's rows with ``ts <= fire_ts``.
 
-    All bursts advance together: each step finds, per burst, the first row
-    after the open period's end with one ``searchsorted`` over the batch.
+    A key's rows are counted per millisecond and cut into time ranges of a few
+    periods, so a range is small however busy the key is. Each range first
+    works out which period leaves it for every period that could enter it.
+    Only these short tables meet per key, where following them from range to
+    range gives the period that does enter each one. With it, all ranges fire
+    their timers independently.
+    """
+    width = PERIODS_PER_RANGE * period_ms
+    moments = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).groupBy(
+        F.floor(F.col(ts) / width).alias("part"), F.col(key).alias("who"), F.col(ts).alias("at")).agg(F.count("*").alias("n"))
+    ranges = moments.groupBy("who", "part").agg(
+        F.sum("n").alias("total"), F.array_sort(F.collect_list(F.struct("at", "n"))).alias("moments")).select(
+        "who", "part", "total", F.col("moments.at").alias("at"), F.col("moments.n").alias("n"))
+
+    kind = df.schema[key].dataType.simpleString()
+
+    def crossings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            found = [_crossings(at, part * width, period_ms) for at, part in zip(pdf["at"], pdf["part"])]
+            yield pdf[["who", "part", "total"]].assign(until=[u for u, _ in found], leaves=[e for _, e in found])
+
+    steps = ranges.mapInPandas(
+        crossings, f"who {kind}, part long, total long, until array<long>, leaves array<long>")
+    entered = map_groups(steps, ["who"], ["part"], _follow,
+                         f"who {kind}, part long, enters long, before long, followed boolean")
+
+    def fire(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            fired = [_firings(*row, width, period_ms) for row in zip(
+                pdf["at"], pdf["n"], pdf["part"], pdf["enters"], pdf["before"], pdf["followed"])]
+            sizes = [len(times) for times, _ in fired]
+            yield pd.DataFrame({key: pdf["who"].repeat(sizes).to_numpy(),
+                                "fire_ts": [t for times, _ in fired for t in times],
+                                "cnt": [c for _, counts in fired for c in counts]})
+
+    return ranges.join(entered, ["who", "part"]).mapInPandas(fire, f"{key} {kind}, fire_ts long, cnt long")
+
+
+def _crossings(at: np.ndarray, start: int, period_ms: int) -> tuple[list[int], list[int]]:
+    """The period that leaves a range, by the period that enters it.
+
+    A period that ends before ``until[i]``, and not before ``until[i - 1]``,
+    leads to the one that ends at ``leaves[i]``.
     """
-    group = (pdf[[key, "__burst"]] != pdf[[key, "__burst"]].shift()).any(axis=1).cumsum().to_numpy() - 1
-    t = pdf[ts].to_numpy(dtype=np.int64)
-    starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
-    ends = np.r_[starts[1:], len(t)]
-    # Order rows across bursts: burst number in the high bits, time since the burst start below.
-    rel = t - np.repeat(t[starts], ends - starts)
-    comp = group.astype(np.int64) * (1 << 40) + rel
-    base = pdf["__offset"].to_numpy(dtype=np.int64)[starts]
-    keys = pdf[key].to_numpy()[starts]
-    out_g, out_fire, out_cnt = [], [], []
-    at = starts.copy()
-    live = np.arange(len(starts))
-    while len(live):
-        fire_rel = rel[at[live]] + period_ms
-        nxt = np.searchsorted(comp, live.astype(np.int64) * (1 << 40) + fire_rel, side="right")
-        nxt = np.minimum(nxt, ends[live])
-        out_g.append(live)
-        out_fire.append(t[starts[live]] + fire_rel)
-        out_cnt.append(base[live] + (nxt - starts[live]))
-        at[live] = nxt
-        live = live[nxt < ends[live]]
-    g = np.concatenate(out_g)
-    return pd.DataFrame({key: keys[g], "fire_ts": np.concatenate(out_fire).astype(np.int64),
-                         "cnt": np.concatenate(out_cnt).astype(np.int64)})
+    following = np.searchsorted(at, at + period_ms, side="right")
+    last = np.where(following < len(at), following, np.arange(len(at)))
+    while True:  # each step doubles the number of periods skipped
+        further = last[last]
+        if (further == last).all():
+            break
+        last = further
+    # A period that enters ends within one period of the range's start.
+    leaves = at[last[:np.searchsorted(at, start + period_ms) + 1]] + period_ms
+    ends = np.flatnonzero(np.append(leaves[1:] != leaves[:-1], True))
+    return at[ends].tolist(), leaves[ends].tolist()
+
+
+def _follow(pdf: pd.DataFrame) -> pd.DataFrame:
+    """For whole keys with their ranges in order: the period entering each range and the rows before it."""
+    enters, before, followed = [], [], []
+    who, part, end, count = None, None, _NO_PERIOD, 0
+    for key, number, total, until, leaves in zip(pdf["who"], pdf["part"], pdf["total"], pdf["until"], pdf["leaves"]):
+        if key != who:
+            who, part, end, count = key, None, _NO_PERIOD, 0
+        elif number == part + 1:
+            followed[-1] = True
+        else:
+            end = _NO_PERIOD
+        enters.append(end)
+        before.append(count)
+        followed.append(False)
+        at = bisect_right(until, end)
+        end = leaves[at] if at < len(leaves) else _NO_PERIOD
+        part, count = number, count + total
+    return pdf[["who", "part"]].assign(enters=enters, before=before, followed=followed)
+
+
+def _firings(at: np.ndarray, n: np.ndarray, part: int, enters: int, before: int, followed: bool,
+             width: int, period_ms: int) -> tuple[list[int], list[int]]:
+    """End and count of the periods that end in a range, or after it if no range follows."""
+    stop = (part + 1) * width
+    counts = [before, *(before + np.cumsum(n)).tolist()]
+    times, totals = [], []
+    end = enters
+    if end >= part * width:
+        times.append(end)
+        totals.append(counts[np.searchsorted(at, end, side="right")])
+    while (first := np.searchsorted(at, end, side="right")) < len(at):
+        end = int(at[first]) + period_ms
+        if end < stop or not followed:
+            times.append(end)
+            totals.append(counts[np.searchsorted(at, end, side="right")])
+    return times, totals

@@ -408,7 +408,7 @@ WHERE user_name IS NOT NULL AND ts IS NOT NULL
 
 def periodic_page_views(spark: SparkSession, tables: str) -> DataFrame:
     """Each user's cumulative click count at the end of every 10-second period a click opens."""
-    return timers.periodic_counts(_clicks(spark, tables), "user_name", "ts", "seq", 10_000)
+    return timers.periodic_counts(_clicks(spark, tables), "user_name", "ts", 10_000)
 
 
 PERIODIC_PAGE_VIEWS_SQL = """
