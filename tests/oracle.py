@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 from collections import Counter
@@ -37,6 +38,8 @@ def _norm(v):
         if v is pd.NaT:
             return None
         return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):

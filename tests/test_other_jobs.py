@@ -7,6 +7,7 @@ import pytest
 from tidewater.plans import landing as L
 from tidewater.plans import logins as G
 from tidewater.plans import payments as P
+from tidewater.plans import reports as R
 from tidewater.plans import sensors as S
 
 from oracle import assert_matches, duck
@@ -29,6 +30,11 @@ CASES = [
     (P.payment_co_map, P.PAYMENT_CO_MAP_SQL),
     (G.repeated_login_failures, G.REPEATED_LOGIN_FAILURES_SQL),
     (G.three_consecutive_failures, G.THREE_CONSECUTIVE_FAILURES_SQL),
+    (G.login_breach_alerts, G.LOGIN_BREACH_ALERTS_SQL),
+    (R.session_conversion_report, R.SESSION_CONVERSION_REPORT_SQL),
+    (R.also_viewed_urls, R.ALSO_VIEWED_URLS_SQL),
+    (R.click_table_build, R.CLICK_TABLE_BUILD_SQL),
+    (R.sensor_hourly_rollup, R.SENSOR_HOURLY_ROLLUP_SQL),
     (G.action_rule_match, G.ACTION_RULE_MATCH_SQL),
     (L.click_csv_ingest, L.CLICK_CSV_INGEST_SQL),
     (L.click_csv_filter_insert, L.CLICK_CSV_FILTER_INSERT_SQL),

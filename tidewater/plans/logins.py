@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import patterns
+from tidewater.operators.scan import keyed_scan, sum_of
 from tidewater.session import prepare
 from tidewater.sources.tables import read_table
 
-FAILURE = "fail"
+FAILURE, SUCCESS = "fail", "success"
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -56,6 +57,39 @@ WHERE event_type = 'fail' AND e1 = 'fail' AND e2 = 'fail'
 """
 
 
+def breaches(logins: DataFrame, least: int = 3) -> DataFrame:
+    """Successes that directly follow at least ``least`` failures of the same user, by time.
+
+    Every row that is no failure ends a run. Counting such rows so far numbers
+    the runs, each with the row that ends it, so one aggregation judges runs of any length.
+    """
+    failed = F.coalesce(F.col("event_type") == FAILURE, F.lit(False))
+    runs = keyed_scan(logins, ["user_id"], ["ts", "seq"], {"earlier": sum_of((~failed).cast("long"))},
+                      split_on="ts", exclusive=True)
+    success = F.col("event_type") == SUCCESS
+    judged = runs.groupBy("user_id", F.coalesce("earlier", F.lit(0)).alias("run")).agg(
+        F.max(F.when(success, F.col("seq"))).alias("success_seq"), F.max(F.when(success, F.col("ts"))).alias("success_ts"),
+        F.count_if(failed).alias("failures"), F.min(F.when(failed, F.col("ts"))).alias("first_failure_ts"),
+        F.count_distinct(F.when(failed, F.col("ip_address"))).alias("addresses"))
+    return judged.where((F.col("failures") >= least) & F.col("success_seq").isNotNull()).drop("run")
+
+
+def login_breach_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """Logins that succeed right after three or more failures, the sign of a guessed password."""
+    return breaches(_table(spark, tables, "login_events"))
+
+
+LOGIN_BREACH_ALERTS_SQL = """
+WITH r AS (SELECT *, coalesce(sum(CASE WHEN event_type = 'fail' THEN 0 ELSE 1 END) OVER (
+                PARTITION BY user_id ORDER BY ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS run
+           FROM login_events)
+SELECT s.user_id, s.seq AS success_seq, s.ts AS success_ts, count(*) AS failures, min(f.ts) AS first_failure_ts,
+       count(DISTINCT f.ip_address) AS addresses
+FROM r s JOIN r f ON s.user_id = f.user_id AND s.run = f.run AND f.event_type = 'fail'
+WHERE s.event_type = 'success' GROUP BY 1, 2, 3 HAVING count(*) >= 3
+"""
+
+
 def matched_rules(actions: DataFrame, rules: DataFrame) -> DataFrame:
     out = patterns.rule_match(actions, rules, "user_id", ["seq"], "action", "ts")
     return out.select("seq", "user_id", "rule_id", "action1", "action2")
