@@ -21,6 +21,7 @@ from tidewater.sinks.buffered import JsonFolderWriter, committed_rows, write_buf
 from tidewater.sources import landing
 from tidewater.sources.tables import read_table, stream_table
 from tidewater.streaming import jobs as J
+from tidewater.streaming import microbatch
 
 from oracle import assert_matches, assert_same, duck, rows_of
 from streams import split_table
@@ -120,7 +121,7 @@ def test_periodic_page_views_stream(spark, data_dir, scratch, folder):
         F.col("ts").isNotNull() & F.col("user_name").isNotNull())
     marked = lateness.high_water_mark(clicks, "seq", "ts", "hwm")
     kept = marked.where(F.col("hwm").isNull() | (F.col("ts") >= F.col("hwm")))
-    assert_same(out, timers.periodic_counts(kept, "user_name", "ts", "seq", 10_000))
+    assert_same(out, timers.periodic_counts(kept, "user_name", "ts", 10_000))
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
@@ -235,6 +236,36 @@ def test_stream_of_a_missing_table_is_an_error(spark, scratch):
         stream_table(spark, scratch, "page_clicks")
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_sensor_topic_rolling_max_stream(spark, data_dir, scratch, folder):
+    out = _run_in_pieces(spark, data_dir, folder, scratch, J.sensor_topic_rolling_max_stream,
+                         [("sensor_messages", ["publish_ts", "topic_partition", "msg_offset"])])
+    source = os.path.join(data_dir, folder)
+    assert_same(out, S.sensor_topic_rolling_max(spark, source))
+    rejected = spark.read.parquet(os.path.join(scratch, "job", "out", "quarantine"))
+    assert out.count() + rejected.count() == read_table(spark, source, "sensor_messages").count()
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_order_status_upsert(spark, data_dir, scratch, folder, monkeypatch):
+    monkeypatch.setattr(microbatch, "MERGE_EVERY", 2)
+    out = _run_in_pieces(spark, data_dir, folder, scratch, J.order_status_upsert,
+                         [(name, ["ts"]) for name in ("shop_orders", "app_payments", "provider_payments")])
+    assert_matches(out, duck(os.path.join(data_dir, folder)), J.ORDER_STATUS_UPSERT_SQL)
+
+
+def test_small_batch_rewrites_only_its_own_keys(spark, scratch):
+    clicks = os.path.join(scratch, "page_clicks.parquet")
+    schema = "seq long, user_name string, url string, ts long"
+    root = os.path.join(scratch, "job")
+    spark.createDataFrame([(i, f"user{i % 50}", "/", i) for i in range(200)], schema).coalesce(1).write.parquet(clicks)
+    J.user_counts_upsert(spark, scratch, root=root)
+    spark.createDataFrame([(200, "user7", "/", 200), (201, None, "/", 201)], schema).coalesce(1).write.mode("append").parquet(clicks)
+    counts = {r.user_name: r.cnt for r in J.user_counts_upsert(spark, scratch, root=root).collect()}
+    assert counts == {**{f"user{i}": 4 for i in range(50)}, "user7": 5, None: 1}
+    assert spark.read.parquet(f"{root}/state/counts/v=1").count() == 2
+
+
 def _staged(spark, df, scratch):
     path = os.path.join(scratch, "staged-rows")
     df.write.parquet(path)

@@ -15,6 +15,8 @@ dropped.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,7 @@ from tidewater.session import prepare, run_folder
 from tidewater.sinks.buffered import JsonFolderWriter, committed_rows, write_buffered
 from tidewater.sinks.tables import path_exists
 from tidewater.sources import landing
+from tidewater.sources.kafka import parse_sensor_records
 from tidewater.sources.tables import read_table, stream_table
 from tidewater.streaming.keyed import keyed_process_stream, run_to_table
 from tidewater.streaming.microbatch import MicroBatchJob
@@ -65,6 +68,14 @@ def not_late(marked: DataFrame, deadline: F.Column, delay_ms: int) -> DataFrame:
     return marked.where(F.col(HWM).isNull() | (F.col(HWM) - delay_ms < deadline))
 
 
+def of_keys(state: DataFrame | None, key: str, rows: DataFrame) -> DataFrame | None:
+    """The state of the keys that ``rows`` hold (a null key included); all that a batch has to read and rewrite."""
+    if state is None:
+        return None
+    present = rows.select(F.col(key).alias("__key")).distinct()
+    return state.join(present, F.col(key).eqNullSafe(F.col("__key")), "left_semi")
+
+
 # --- late routing -----------------------------------------------------------------------------
 
 ROUTE_COLUMNS = "seq bigint, user_name string, ts bigint, window_end timestamp, route string"
@@ -96,17 +107,44 @@ def rolling_max_temperature_stream(spark: SparkSession, tables: str, root: str |
     aggs = {"__max": max_of("temperature"), "__first_ts": first_of("ts")}
 
     def step(batch, state, batch_id):
-        out = keyed_scan(batch, ["sensor_id"], ["seq"], aggs, split_on="seq", initial=state["sensors"])
+        before = of_keys(state["sensors"], "sensor_id", batch)
+        out = keyed_scan(batch, ["sensor_id"], ["seq"], aggs, split_on="seq", initial=before)
         rows = out.select("seq", "sensor_id", F.col("__first_ts").alias("ts"), F.col("__max").alias("temperature"))
-        return {"readings": rows}, {"sensors": scan_totals(batch, ["sensor_id"], ["seq"], aggs,
-                                                           initial=state["sensors"])}
+        return {"readings": rows}, {"sensors": scan_totals(batch, ["sensor_id"], ["seq"], aggs, initial=before)}
 
     job = MicroBatchJob(spark, _root(spark, "rolling_max_temperature_stream", root), step, ["sensors"],
-                        ["readings"])
+                        ["readings"], keyed={"sensors": "sensor_id"})
     job.run(stream_table(spark, tables, "sensor_readings", files_per_batch))
     return job.output("readings", "seq bigint, sensor_id string, ts bigint, temperature double")
 
 
+def sensor_topic_rolling_max_stream(spark: SparkSession, tables: str, root: str | None = None,
+                                    files_per_batch: int | None = None, records: DataFrame | None = None) -> DataFrame:
+    """Each valid record of the sensor topic with its sensor's running maximum temperature, across batches.
+
+    Records follow broker time, then partition and offset. Those that don't
+    parse go to the job's ``quarantine`` output. ``records`` may be a live topic
+    (``kafka.kafka_stream``); by default the recorded topic table is replayed.
+    """
+    spark = prepare(spark)
+    aggs, order = {"max_temperature": max_of("temperature")}, ["at", "topic_partition", "msg_offset"]
+
+    def step(batch, state, batch_id):
+        parsed = parse_sensor_records(batch)
+        valid = parsed.valid.withColumn("at", F.unix_micros("publish_ts"))
+        before = of_keys(state["sensors"], "sensor_id", valid)
+        rows = keyed_scan(valid, ["sensor_id"], order, aggs, split_on="at", initial=before)
+        return ({"readings": rows.select("topic_partition", "msg_offset", "sensor_id", "ts", "max_temperature"),
+                 "quarantine": parsed.rejected},
+                {"sensors": scan_totals(valid, ["sensor_id"], order, aggs, initial=before)})
+
+    job = MicroBatchJob(spark, _root(spark, "sensor_topic_rolling_max_stream", root), step, ["sensors"],
+                        ["readings", "quarantine"], keyed={"sensors": "sensor_id"})
+    job.run(records if records is not None else stream_table(spark, tables, "sensor_messages", files_per_batch))
+    return job.output("readings", "topic_partition int, msg_offset bigint, sensor_id string, ts bigint, "
+                                  "max_temperature double")
+
+
 def user_counts_upsert(spark: SparkSession, tables: str, root: str | None = None,
                        files_per_batch: int | None = None) -> DataFrame:
     """A per-user click count table, upserted by every micro-batch; returns the table."""
@@ -114,13 +152,13 @@ def user_counts_upsert(spark: SparkSession, tables: str, root: str | None = None
 
     def step(batch, state, batch_id):
         touched = batch.groupBy("user_name").agg(F.count(F.lit(1)).alias("cnt"))
-        table = touched if state["counts"] is None else (
-            state["counts"].unionByName(touched).groupBy("user_name").agg(F.sum("cnt").alias("cnt")))
-        keys = touched.select(F.col("user_name").alias("__u"))
-        changed = table.join(keys, F.col("user_name").eqNullSafe(F.col("__u")), "left_semi")
-        return {"changes": changed}, {"counts": table}
+        before = of_keys(state["counts"], "user_name", batch)
+        changed = touched if before is None else (
+            before.unionByName(touched).groupBy("user_name").agg(F.sum("cnt").alias("cnt")))
+        return {"changes": changed}, {"counts": changed}
 
-    job = MicroBatchJob(spark, _root(spark, "user_counts_upsert", root), step, ["counts"], ["changes"])
+    job = MicroBatchJob(spark, _root(spark, "user_counts_upsert", root), step, ["counts"], ["changes"],
+                        keyed={"counts": "user_name"})
     job.run(stream_table(spark, tables, "page_clicks", files_per_batch))
     table = job.load_state()["counts"]
     return table if table is not None else spark.createDataFrame([], "user_name string, cnt bigint")
@@ -137,13 +175,15 @@ def streaming_word_count(spark: SparkSession, tables: str, root: str | None = No
 
     def step(batch, state, batch_id):
         words = landing.lines_under(batch, landing.WORDS_PREFIX)
-        counted = transforms.running_word_counts(words, initial=state["words"])
         tokens = landing.tokens_with_position(words)
-        totals = scan_totals(tokens, ["word"], ["line_no"], {"running_count": count_rows()}, initial=state["words"])
+        before = of_keys(state["words"], "word", tokens)
+        counted = transforms.running_word_counts(words, initial=before)
+        totals = scan_totals(tokens, ["word"], ["line_no"], {"running_count": count_rows()}, initial=before)
         return ({"tokens": counted.select("file_name", "line_no", "pos", "word", "running_count")},
                 {"words": totals})
 
-    job = MicroBatchJob(spark, _root(spark, "streaming_word_count", root), step, ["words"], ["tokens"])
+    job = MicroBatchJob(spark, _root(spark, "streaming_word_count", root), step, ["words"], ["tokens"],
+                        keyed={"words": "word"})
     job.run(lines if lines is not None else stream_table(spark, tables, "landing_lines", files_per_batch))
     return job.output("tokens", "file_name string, line_no bigint, pos int, word string, running_count bigint")
 
@@ -285,15 +325,19 @@ def periodic_page_views_stream(spark: SparkSession, tables: str, root: str | Non
         users = state["users"]
         if users is None:
             users = spark.createDataFrame([], "user_name string, n bigint, pending bigint")
+        mark = watermark_value(hwm, 0)
+        # Only users with new clicks or a timer that is due change.
+        clicked = kept.select("user_name").distinct().withColumn("__clicked", F.lit(True))
+        due = F.lit(False) if mark is None else F.coalesce(F.col("pending") < mark, F.lit(False))
+        users = job.hold(users.join(clicked, "user_name", "left").where(F.col("__clicked").isNotNull() | due).drop("__clicked"))
         seeds = users.where(F.col("pending").isNotNull()).select(
             "user_name", (F.col("pending") - period).alias("ts"), F.lit(-1).cast("long").alias("seq"))
-        periods = timers.periodic_counts(kept.unionByName(seeds), "user_name", "ts", "seq", period)
+        periods = timers.periodic_counts(kept.unionByName(seeds), "user_name", "ts", period)
         before = users.select("user_name", "n", F.col("pending").isNotNull().cast("long").alias("__seeded"))
         periods = job.hold(periods.join(before, "user_name", "left")
                            .select("user_name", "fire_ts",
                                    (F.col("cnt") + F.coalesce("n", F.lit(0)) - F.coalesce("__seeded", F.lit(0)))
                                    .alias("cnt")))
-        mark = watermark_value(hwm, 0)
         fired = periods.where(F.col("fire_ts") < F.lit(mark)) if mark is not None else periods.limit(0)
         waiting = periods.where(F.col("fire_ts") >= F.lit(mark)) if mark is not None else periods
         added = kept.groupBy("user_name").agg(F.count(F.lit(1)).alias("__added"))
@@ -310,7 +354,7 @@ def periodic_page_views_stream(spark: SparkSession, tables: str, root: str | Non
                 .select("user_name", F.col("pending").alias("fire_ts"), F.col("n").alias("cnt"))}
 
     job = MicroBatchJob(spark, _root(spark, "periodic_page_views_stream", root), step, ["hwm", "users"],
-                        ["firings"], finish=finish)
+                        ["firings"], finish=finish, keyed={"users": "user_name"})
     job.run(stream_table(spark, tables, "page_clicks", files_per_batch), _ended(input_ended, root))
     return job.output("firings", "user_name string, fire_ts bigint, cnt bigint")
 
@@ -350,13 +394,14 @@ def login_alerts_stream(spark: SparkSession, tables: str, root: str | None = Non
         kept, hwm = _kept_in_order(batch, state["hwm"], 0)
         events = kept.select(*cols)
         if state["tail"] is not None:
-            events = events.unionByName(state["tail"].select(*cols))
+            events = events.unionByName(of_keys(state["tail"], "user_id", events).select(*cols))
         events = job.hold(events)
         alerts = login_jobs.consecutive_failures(events)
         tail = last_rows(events, "user_id", ["ts", "seq"], ["event_type"], 2)
         return {"alerts": alerts}, {"hwm": hwm, "tail": tail}
 
-    job = MicroBatchJob(spark, _root(spark, "login_alerts_stream", root), step, ["hwm", "tail"], ["alerts"])
+    job = MicroBatchJob(spark, _root(spark, "login_alerts_stream", root), step, ["hwm", "tail"], ["alerts"],
+                        keyed={"tail": "user_id"})
     job.run(stream_table(spark, tables, "login_events", files_per_batch))
     return job.output("alerts", "user_id string, first_seq bigint, first_ts bigint, second_ts bigint, third_ts bigint")
 
@@ -375,12 +420,13 @@ def action_rule_match_stream(spark: SparkSession, tables: str, root: str | None
         rules = read_table(spark, rules_folder or tables, "action_rules")
         actions = batch.select(*cols)
         if state["last"] is not None:
-            actions = actions.unionByName(state["last"].select(*cols))
+            actions = actions.unionByName(of_keys(state["last"], "user_id", actions).select(*cols))
         matches = login_jobs.matched_rules(actions, rules)
         last = last_rows(actions, "user_id", ["seq"], ["action", "ts"], 1)
         return {"matches": matches}, {"last": last}
 
-    job = MicroBatchJob(spark, _root(spark, "action_rule_match_stream", root), step, ["last"], ["matches"])
+    job = MicroBatchJob(spark, _root(spark, "action_rule_match_stream", root), step, ["last"], ["matches"],
+                        keyed={"last": "user_id"})
     job.run(stream_table(spark, tables, "user_actions", files_per_batch))
     return job.output("matches", "seq bigint, user_id string, rule_id bigint, action1 string, action2 string")
 
@@ -444,6 +490,54 @@ def order_click_join_stream(spark: SparkSession, tables: str, root: str | None =
                                "click_ts bigint")
 
 
+ORDER_STATUS = "order_id string, user_name string, order_ts bigint, app_ts bigint, provider_ts bigint, provider_status string"
+
+
+def order_status_upsert(spark: SparkSession, tables: str, root: str | None = None,
+                        files_per_batch: int | None = None) -> DataFrame:
+    """One row per order from the order and both payment streams: who ordered, and how far the payment has come.
+
+    An order's first record, its first shop payment and its latest provider
+    report count. Smallest and largest values don't depend on the order in
+    which records arrive, and a repeated record changes nothing.
+    """
+    spark = prepare(spark)
+    shape = {"order_id": "string", "user_name": "string", "status": "string", "ts": "bigint"}
+
+    def step(batch, state, batch_id):
+        def of(side: str, value: F.Column) -> F.Column:
+            return F.when(F.col("side") == side, value)
+
+        found = batch.select("order_id", of("order", F.struct("ts", "user_name")).alias("ordered"),
+                             of("app", F.col("ts")).alias("app_ts"), of("provider", F.struct("ts", "status")).alias("reported"))
+        before = of_keys(state["orders"], "order_id", batch)
+        if before is not None:
+            found = found.unionByName(before)
+        merged = found.groupBy("order_id").agg(F.min("ordered").alias("ordered"), F.min("app_ts").alias("app_ts"),
+                                               F.max("reported").alias("reported"))
+        return {}, {"orders": merged}
+
+    sides = {"order": "shop_orders", "app": "app_payments", "provider": "provider_payments"}
+    streams = [_tagged(stream_table(spark, tables, name, files_per_batch), side, shape) for side, name in sides.items()]
+    job = MicroBatchJob(spark, _root(spark, "order_status_upsert", root), step, ["orders"], [], keyed={"orders": "order_id"})
+    job.run(reduce(DataFrame.unionByName, streams))
+    orders = job.load_state()["orders"]
+    if orders is None:
+        return spark.createDataFrame([], ORDER_STATUS)
+    return orders.select("order_id", "ordered.user_name", F.col("ordered.ts").alias("order_ts"), "app_ts",
+                         F.col("reported.ts").alias("provider_ts"), F.col("reported.status").alias("provider_status"))
+
+
+ORDER_STATUS_UPSERT_SQL = """
+WITH ids AS (SELECT order_id FROM shop_orders UNION SELECT order_id FROM app_payments
+             UNION SELECT order_id FROM provider_payments),
+o AS (SELECT * FROM shop_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ts, user_name) = 1),
+a AS (SELECT order_id, min(ts) AS app_ts FROM app_payments GROUP BY 1),
+p AS (SELECT * FROM provider_payments QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ts DESC, status DESC) = 1)
+SELECT order_id, o.user_name, o.ts AS order_ts, app_ts, p.ts AS provider_ts, p.status AS provider_status
+FROM ids LEFT JOIN o USING (order_id) LEFT JOIN a USING (order_id) LEFT JOIN p USING (order_id)
+"""
+
 RECONCILED = "order_id string, app_ts bigint, provider_ts bigint, provider_status string, status string"
 
 

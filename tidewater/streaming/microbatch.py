@@ -11,7 +11,11 @@ batch jobs). ``MicroBatchJob`` drives the step with ``foreachBatch``:
   restarted batch replaces, never repeats, its rows;
 * the state a batch reads is the newest complete version below its own id,
   a written table, which also cuts the lineage of every batch; a run keeps
-  the two newest versions it wrote and deletes its older ones.
+  the two newest versions it wrote and deletes its older ones;
+* state with one entry per key (``keyed``) can be large, so a step returns only
+  the keys it changed and a version holds just those. Reading takes each key's
+  newest version; every ``MERGE_EVERY`` batches all versions are merged into a
+  ``base=<b>`` table from which later reads start.
 
 Because a step sees rows in their arrival order and carries everything a
 later row needs (a high-water mark, a key's last rows, open windows, pending
@@ -25,9 +29,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 Step = Callable[[DataFrame, dict[str, DataFrame | None], int], tuple[dict[str, DataFrame], dict[str, DataFrame]]]
@@ -35,6 +41,8 @@ Finish = Callable[[dict[str, DataFrame | None]], dict[str, DataFrame]]
 
 # Batch number under which ``finish`` writes what was still pending at the end of input.
 PENDING = "-1"
+# Batches after which the changes of keyed state are merged into one table.
+MERGE_EVERY = 10
 
 
 def _fs(spark: SparkSession, path: str):
@@ -43,8 +51,8 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _versions(spark: SparkSession, folder: str) -> list[int]:
-    """Complete versions (``v=<n>`` subfolders holding ``_SUCCESS``) under ``folder``."""
+def _versions(spark: SparkSession, folder: str, kind: str = "v") -> list[int]:
+    """Complete versions (``<kind>=<n>`` subfolders holding ``_SUCCESS``) under ``folder``."""
     fs, root = _fs(spark, folder)
     if not fs.exists(root):
         return []
@@ -52,9 +60,9 @@ def _versions(spark: SparkSession, folder: str) -> list[int]:
     found = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
+        if status.isDirectory() and name.startswith(f"{kind}="):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[2:]))
+                found.append(int(name.split("=")[1]))
     return sorted(found)
 
 
@@ -73,6 +81,7 @@ class MicroBatchJob:
     output_names: list[str]
     finish: Finish | None = None
     partition_by: dict[str, list[str]] = field(default_factory=dict)
+    keyed: dict[str, str] = field(default_factory=dict)
     _held: list[DataFrame] = field(default_factory=list, init=False, repr=False)
     _written: dict[str, list[int]] = field(default_factory=dict, init=False, repr=False)
 
@@ -86,11 +95,29 @@ class MicroBatchJob:
         """The newest complete state below batch ``before`` (or the newest of all)."""
         state: dict[str, DataFrame | None] = {}
         for name in self.state_names:
+            if name in self.keyed:
+                state[name] = self._load_keyed(name, before)
+                continue
             versions = [v for v in _versions(self.spark, self._state_dir(name)) if before is None or v < before]
             state[name] = (self.spark.read.parquet(f"{self._state_dir(name)}/v={versions[-1]}")
                            if versions else None)
         return state
 
+    def _load_keyed(self, name: str, before: int | None) -> DataFrame | None:
+        """Every key's rows from the newest version that has the key."""
+        folder = self._state_dir(name)
+        bases, changes = ([v for v in _versions(self.spark, folder, kind) if before is None or v < before]
+                          for kind in ("base", "v"))
+        start = bases[-1] if bases else -1
+        paths = {start: f"{folder}/base={start}"} if bases else {}
+        paths |= {v: f"{folder}/v={v}" for v in changes if v > start}
+        parts = [self.spark.read.parquet(path).withColumn("__version", F.lit(v)) for v, path in paths.items()]
+        if len(parts) < 2:
+            return parts[0].drop("__version") if parts else None
+        newest = F.max("__version").over(Window.partitionBy(self.keyed[name]))
+        return (reduce(DataFrame.unionByName, parts).withColumn("__newest", newest)
+                .where("__version = __newest").drop("__version", "__newest"))
+
     def hold(self, df: DataFrame) -> DataFrame:
         """Persist ``df`` until the current batch ends; for results a step reads more than once."""
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -109,7 +136,12 @@ class MicroBatchJob:
                     self._write(outputs[name], name, str(batch_id))
             for name in self.state_names:
                 current = new_state.get(name, state[name])
-                if current is not None:
+                if name in self.keyed:
+                    if name in new_state:
+                        current.write.mode("overwrite").parquet(f"{self._state_dir(name)}/v={batch_id}")
+                    if batch_id % MERGE_EVERY == MERGE_EVERY - 1:
+                        self._merge(name, batch_id)
+                elif current is not None:
                     current.write.mode("overwrite").parquet(f"{self._state_dir(name)}/v={batch_id}")
                     self._retire(name, batch_id)
         finally:
@@ -117,6 +149,11 @@ class MicroBatchJob:
                 df.unpersist()
             self._held = []
 
+    def _merge(self, name: str, batch_id: int) -> None:
+        merged = self._load_keyed(name, batch_id + 1)
+        if merged is not None:
+            merged.write.mode("overwrite").parquet(f"{self._state_dir(name)}/base={batch_id}")
+
     def _retire(self, name: str, batch_id: int) -> None:
         """Delete state versions this run wrote, except the newest two.
 
