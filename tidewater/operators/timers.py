@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -110,17 +111,16 @@ def _crossings(at: np.ndarray, start: int, period_ms: int) -> tuple[list[int], l
     A period that ends before ``until[i]``, and not before ``until[i - 1]``,
     leads to the one that ends at ``leaves[i]``.
     """
-    following = np.searchsorted(at, at + period_ms, side="right")
-    last = np.where(following < len(at), following, np.arange(len(at)))
-    while True:  # each step doubles the number of periods skipped
-        further = last[last]
-        if (further == last).all():
-            break
-        last = further
+    at = at.tolist()
+    leaves, following = [0] * len(at), len(at)
+    for i in reversed(range(len(at))):
+        while at[following - 1] > at[i] + period_ms:
+            following -= 1
+        leaves[i] = leaves[following] if following < len(at) else at[i] + period_ms
     # A period that enters ends within one period of the range's start.
-    leaves = at[last[:np.searchsorted(at, start + period_ms) + 1]] + period_ms
-    ends = np.flatnonzero(np.append(leaves[1:] != leaves[:-1], True))
-    return at[ends].tolist(), leaves[ends].tolist()
+    last = min(bisect_left(at, start + period_ms), len(at) - 1)
+    ends = [i for i in range(last + 1) if i == last or leaves[i] != leaves[i + 1]]
+    return [at[i] for i in ends], [leaves[i] for i in ends]
 
 
 def _follow(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -146,16 +146,12 @@ def _follow(pdf: pd.DataFrame) -> pd.DataFrame:
 def _firings(at: np.ndarray, n: np.ndarray, part: int, enters: int, before: int, followed: bool,
              width: int, period_ms: int) -> tuple[list[int], list[int]]:
     """End and count of the periods that end in a range, or after it if no range follows."""
-    stop = (part + 1) * width
-    counts = [before, *(before + np.cumsum(n)).tolist()]
-    times, totals = [], []
+    at, stop = at.tolist(), (part + 1) * width
+    counts = list(accumulate(n.tolist(), initial=before))
+    fired = [enters] if enters >= part * width else []
     end = enters
-    if end >= part * width:
-        times.append(end)
-        totals.append(counts[np.searchsorted(at, end, side="right")])
-    while (first := np.searchsorted(at, end, side="right")) < len(at):
-        end = int(at[first]) + period_ms
+    while (first := bisect_right(at, end)) < len(at):
+        end = at[first] + period_ms
         if end < stop or not followed:
-            times.append(end)
-            totals.append(counts[np.searchsorted(at, end, side="right")])
-    return times, totals
+            fired.append(end)
+    return fired, [counts[bisect_right(at, end)] for end in fired]
