@@ -38,7 +38,7 @@ def token_digests(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def boilerplate_free_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document without the lines that half of all sources carry."""
+    """Every document without the lines that stand on ten sources or more."""
     return line_dedup.without_boilerplate(read_corpus(spark, tables, "documents"))
 
 
