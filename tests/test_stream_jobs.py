@@ -266,6 +266,18 @@ def test_small_batch_rewrites_only_its_own_keys(spark, scratch):
     assert spark.read.parquet(f"{root}/state/counts/v=1").count() == 2
 
 
+def test_merged_state_replaces_old_changes(spark, scratch, monkeypatch):
+    monkeypatch.setattr(microbatch, "MERGE_EVERY", 2)
+    clicks, root = os.path.join(scratch, "page_clicks.parquet"), os.path.join(scratch, "job")
+    for i in range(7):
+        spark.createDataFrame([(i, f"user{i % 3}", "/", i)], "seq long, user_name string, url string, ts long").coalesce(
+            1).write.mode("append").parquet(clicks)
+    counts = J.user_counts_upsert(spark, scratch, root=root, files_per_batch=1)
+    assert {r.user_name: r.cnt for r in counts.collect()} == {"user0": 3, "user1": 2, "user2": 2}
+    kept = {name for name in os.listdir(os.path.join(root, "state", "counts")) if "=" in name}
+    assert kept == {"base=3", "base=5", "v=4", "v=5", "v=6"}
+
+
 def _staged(spark, df, scratch):
     path = os.path.join(scratch, "staged-rows")
     df.write.parquet(path)

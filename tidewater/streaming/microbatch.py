@@ -84,6 +84,7 @@ class MicroBatchJob:
     keyed: dict[str, str] = field(default_factory=dict)
     _held: list[DataFrame] = field(default_factory=list, init=False, repr=False)
     _written: dict[str, list[int]] = field(default_factory=dict, init=False, repr=False)
+    _changes: dict[str, dict[str, int]] = field(default_factory=dict, init=False, repr=False)
 
     def _state_dir(self, name: str) -> str:
         return f"{self.root}/state/{name}"
@@ -139,6 +140,7 @@ class MicroBatchJob:
                 if name in self.keyed:
                     if name in new_state:
                         current.write.mode("overwrite").parquet(f"{self._state_dir(name)}/v={batch_id}")
+                        self._changes.setdefault(name, {})[f"v={batch_id}"] = batch_id
                     if batch_id % MERGE_EVERY == MERGE_EVERY - 1:
                         self._merge(name, batch_id)
                 elif current is not None:
@@ -150,9 +152,21 @@ class MicroBatchJob:
             self._held = []
 
     def _merge(self, name: str, batch_id: int) -> None:
+        """Merge all changes up to this batch, and delete what this run wrote before the last but one merge.
+
+        A retry of this batch still reads the merge before it.
+        """
         merged = self._load_keyed(name, batch_id + 1)
-        if merged is not None:
-            merged.write.mode("overwrite").parquet(f"{self._state_dir(name)}/base={batch_id}")
+        if merged is None:
+            return
+        merged.write.mode("overwrite").parquet(f"{self._state_dir(name)}/base={batch_id}")
+        written = self._changes.setdefault(name, {})
+        bases = _versions(self.spark, self._state_dir(name), "base")
+        for folder in [f for f, v in written.items() if len(bases) > 1 and (v < bases[-2] or f == f"v={bases[-2]}")]:
+            del written[folder]
+            fs, path = _fs(self.spark, f"{self._state_dir(name)}/{folder}")
+            fs.delete(path, True)
+        written[f"base={batch_id}"] = batch_id
 
     def _retire(self, name: str, batch_id: int) -> None:
         """Delete state versions this run wrote, except the newest two.
