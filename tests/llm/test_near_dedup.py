@@ -65,6 +65,27 @@ def test_copies_near_copies_and_strangers(spark, monkeypatch, block):
     assert result(spark, rows) == expected(rows)
 
 
+@pytest.mark.parametrize("copies", [8, 0])
+def test_pages_of_one_template_meet_in_bounded_blocks(spark, monkeypatch, copies):
+    """Pages too different to be linked share bands, and no block may hold them all."""
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCUMENTS", 8)
+    monkeypatch.setattr(near_dedup, "COPIES", copies, raising=False)
+    largest, compare = [], near_dedup._compare
+
+    def watched(members, sets, percent):
+        largest.append(max((r["count"] for r in members.groupBy("cell", "block").count().collect()), default=0))
+        return compare(members, sets, percent)
+
+    monkeypatch.setattr(near_dedup, "_compare", watched)
+    rng = random.Random(8)
+    template = [f"t{i}" for i in range(80)]
+    texts = [" ".join(template + [f"own{i}-{k}" for k in range(rng.choice([22, 26, 30]))]) for i in range(300)]
+    texts += [f"{texts[i]} more words{i}" for i in range(0, 300, 25)] + [" ".join(template)]
+    rows = [(i, t, None) for i, t in enumerate(texts)]
+    assert result(spark, rows) == expected(rows)
+    assert largest[-1] <= 40
+
+
 def test_threshold_is_exact(spark):
     """Fifteen of twenty shingles shared is linked, fourteen of nineteen is not."""
     shared = [f"s{i}" for i in range(19)]

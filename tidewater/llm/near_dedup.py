@@ -11,7 +11,11 @@ Groups of copies can be huge, so pairs are never rows. Documents with equal
 sets count once. The rest meet in blocks of bounded size inside tasks: first
 around the smallest document they share a band with, then, only where a band
 still holds documents of different groups, those outside its largest group
-against all others.
+against all others. For that the band is cut into tiles, and two tiles make a
+block, so each pair meets once. Where a band has so many groups that its tiles
+would be copied often, such as pages that share a template and little else, its
+documents meet by their rarest shingles instead, of which two near copies
+always share one.
 """
 
 from __future__ import annotations
@@ -32,8 +36,10 @@ SHINGLE_WORDS = 5
 BANDS, ROWS = 32, 4
 #: Places of the circulant permutation.
 UNIVERSE = 1 << 20
-#: Documents, and shingles, that one block of a comparison holds.
+#: Documents, and shingles, of one tile; a block of a comparison holds one tile or two.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 128, 1_000_000
+#: Blocks that a band's documents stand in on average before rare shingles narrow the comparison.
+COPIES = 8
 
 
 def shingle_set(text: bytes | None, hashes: WordHashes) -> np.ndarray:
@@ -52,9 +58,13 @@ def _shifted_ranks() -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(np.concatenate([ranks, ranks[:count - 1]]), count)
 
 
+def _places(shingles: np.ndarray) -> np.ndarray:
+    return (mix(shingles) >> np.uint64(44)).astype(np.int64)
+
+
 def signature(shingles: np.ndarray) -> np.ndarray:
     """The smallest rank of a non-empty shingle set under each circular shift."""
-    places = (mix(shingles) >> np.uint64(44)).astype(np.int64)
+    places = _places(shingles)
     ranks = _shifted_ranks()
     return np.minimum.reduce([ranks[places[i:i + 4096]].min(axis=0) for i in range(0, len(places), 4096)])
 
@@ -96,24 +106,35 @@ def _find(parents: list[int], i: int) -> int:
 
 
 def linked_within(ids: list[int], sets: list[np.ndarray], groups: list[int], asks: list[bool],
-                  percent: int) -> list[tuple[int, int]]:
+                  answers: list[bool], percent: int) -> list[tuple[int, int]]:
     """Links among a block's documents, as few as keep its connected documents connected.
 
-    Compares each document that asks with all those of other groups.
+    Compares each document that asks with those of other groups that answer
+    and are neither too small nor too large to be linked with it.
     """
     values, flat = np.unique(np.concatenate(sets), return_inverse=True)
     sizes = np.array([len(s) for s in sets])
-    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    stops = np.cumsum(sizes)
     group = np.array(groups)
+    pool = np.flatnonzero(answers)
+    pool = pool[np.argsort(sizes[pool], kind="stable")]
+    if not len(pool):
+        return []
+    answering = np.concatenate([flat[stops[j] - sizes[j]:stops[j]] for j in pool])
+    starts = np.concatenate([[0], np.cumsum(sizes[pool])])
     present = np.zeros(len(values), np.int32)
     parents, links = list(range(len(ids))), []
     for i in np.flatnonzero(asks):
-        own = flat[starts[i]:starts[i] + sizes[i]]
+        low = np.searchsorted(100 * sizes[pool], percent * sizes[i])
+        high = np.searchsorted(percent * sizes[pool], 100 * sizes[i], side="right")
+        if low >= high:
+            continue
+        own, others = flat[stops[i] - sizes[i]:stops[i]], pool[low:high]
         present[own] = 1
-        shared = np.add.reduceat(present[flat], starts)
+        shared = np.add.reduceat(present[answering[starts[low]:starts[high]]], starts[low:high] - starts[low])
         present[own] = 0
-        close = 100 * shared >= percent * (sizes + sizes[i] - shared)
-        for j in np.flatnonzero(close & (group != group[i])):
+        close = 100 * shared >= percent * (sizes[others] + sizes[i] - shared)
+        for j in others[close & (group[others] != group[i])]:
             a, b = _find(parents, int(i)), _find(parents, int(j))
             if a != b:
                 parents[a] = b
@@ -129,8 +150,8 @@ def _link_blocks(percent: int):
         key, held = None, []
 
         def links() -> pa.RecordBatch:
-            ids, groups, asks, sets = zip(*held)
-            found = linked_within(ids, [np.frombuffer(s, np.uint64) for s in sets], groups, asks, percent)
+            ids, groups, asks, answers, sets = zip(*held)
+            found = linked_within(ids, [np.frombuffer(s, np.uint64) for s in sets], groups, asks, answers, percent)
             return pa.RecordBatch.from_arrays(
                 [pa.array([a for a, _ in found], pa.int64()), pa.array([b for _, b in found], pa.int64())], schema=schema)
 
@@ -149,8 +170,8 @@ def _link_blocks(percent: int):
 
 
 def _compare(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links among the members (cell, block, id, group, asks) of each block."""
-    return (members.join(sets, "id").select("cell", "block", "id", "group", "asks", "shingles")
+    """Links among the members (cell, block, id, group, asks, answers) of each block."""
+    return (members.join(sets, "id").select("cell", "block", "id", "group", "asks", "answers", "shingles")
             .repartition("cell", "block").sortWithinPartitions("cell", "block")
             .mapInArrow(_link_blocks(percent), "a long, b long"))
 
@@ -159,6 +180,92 @@ def _block_count(documents, shingles):
     return F.ceil(F.greatest(documents / BLOCK_DOCUMENTS, shingles / BLOCK_SHINGLES)).cast("int")
 
 
+def _open_bands(members: DataFrame) -> DataFrame:
+    """Bands that hold documents not yet compared, with the number of tiles for those that ask and for the others.
+
+    A pair needs comparing if one of the two ``leads``. So either the leading
+    documents ask or those outside the largest group, whichever are fewer.
+    """
+    groups = members.groupBy("band", "group").agg(
+        F.count("*").alias("n"), F.sum("n_shingles").alias("weight"), F.count_if("leads").alias("leading"),
+        F.sum(F.expr("if(leads, n_shingles, 0)")).alias("leading_weight"),
+        F.min("cell").alias("low"), F.max("cell").alias("high"), F.max("blocks").alias("blocks"),
+        F.sum(F.xxhash64("id", "leads").cast("decimal(20,0)")).alias("print"))
+    bands = (groups.groupBy("band").agg(
+        F.max(F.struct("n", "weight", "group")).alias("largest"), F.sum("n").alias("n"), F.sum("weight").alias("weight"),
+        F.sum("leading").alias("leading"), F.sum("leading_weight").alias("leading_weight"), F.count("*").alias("groups"),
+        F.min("low").alias("low"), F.max("high").alias("high"), F.max("blocks").alias("blocks"), F.sum("print").alias("print"))
+        .filter("groups > 1 and leading > 0 and (low != high or blocks > 1)"))  # else one block has compared them all
+    # Bands with the same members ask the same questions; one of them is enough.
+    once = bands.groupBy("print", "n", "weight").agg(
+        F.min(F.struct("band", "largest", "leading", "leading_weight")).alias("first")).select("n", "weight", "first.*")
+    asking = once.withColumn("by_lead", F.expr("leading <= n - largest.n")).select(
+        "band", "n", "weight", "by_lead", F.col("largest.group").alias("largest"),
+        F.expr("if(by_lead, leading, n - largest.n)").alias("asking"),
+        F.expr("if(by_lead, leading_weight, weight - largest.weight)").alias("asking_weight"))
+    whole = _block_count(F.col("n"), F.col("weight")) == 1
+    return (asking.withColumn("askers", F.when(whole, 1).otherwise(_block_count(F.col("asking"), F.col("asking_weight"))))
+            .withColumn("others", F.when(whole, 0).otherwise(
+                _block_count(F.col("n") - F.col("asking"), F.col("weight") - F.col("asking_weight"))))
+            .withColumn("copies", F.expr("(asking * (askers + others) + (n - asking) * askers) / n"))
+            .select("band", "by_lead", "largest", "askers", "others", "copies"))
+
+
+def _tiled(members: DataFrame, bands: DataFrame) -> DataFrame:
+    """The members of each block; a block is a tile that asks and one that answers, or one tile by itself."""
+    return (members.join(bands, "band").withColumn("asks", F.expr("if(by_lead, leads, `group` != largest)"))
+            .withColumn("tile", F.expr("if(asks or others = 0, pmod(xxhash64(id), askers), "
+                                       "askers + pmod(xxhash64(id), greatest(others, 1)))"))
+            .withColumn("other", F.explode(F.expr("sequence(0, if(asks, askers + others, askers) - 1)")))
+            .select(F.col("band").alias("cell"),
+                    F.expr("least(tile, other) * (askers + others) + greatest(tile, other)").cast("long").alias("block"),
+                    "id", "group", F.expr("asks and tile <= other").alias("asks"), F.expr("tile >= other").alias("answers")))
+
+
+def _place_counts(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(UNIVERSE, np.int64)
+    for batch in stream:
+        for shingles in batch.column(0).to_pylist():
+            np.add.at(counts, _places(np.frombuffer(shingles, np.uint64)), 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["place", "n"])
+
+
+def _rarest(counts: np.ndarray, percent: int):
+    """The rarest shingles of each document, as many as it takes for near copies to share one.
+
+    In any common order of shingles, the first one that two linked documents
+    share stands among the first ``n - least shared + 1`` of each. The smaller
+    document shares more of its own, so fewer of its shingles lead.
+    """
+    def rarest(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in stream:
+            ids, bands, leads = [], [np.empty(0, np.uint64)], [np.empty(0, bool)]
+            for doc, raw in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                shingles = np.frombuffer(raw, np.uint64)
+                n = len(shingles)
+                first = np.lexsort((shingles, counts[_places(shingles)]))[:n + 1 + -percent * n // 100]
+                ids += [doc] * len(first)
+                bands.append(shingles[first])
+                leads.append(np.arange(len(first)) < n + 1 + -2 * percent * n // (100 + percent))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), pa.array(np.concatenate(bands).view(np.int64)), pa.array(np.concatenate(leads))],
+                ["id", "band", "leads"])
+
+    return rarest
+
+
+def _by_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The same documents, with their rarest shingles as bands."""
+    documents = written(members.drop("band", "leads").distinct(), "crowded-documents")
+    theirs = sets.join(documents.select("id").distinct(), "id", "left_semi")
+    found = theirs.select("shingles").mapInArrow(_place_counts, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(UNIVERSE, np.int64)
+    counts[found.column("place").to_numpy()] = found.column("n").to_numpy()
+    rare = theirs.select("id", "shingles").mapInArrow(_rarest(counts, percent), "id long, band long, leads boolean")
+    return written(rare.join(documents, "id"), "rare-shingles")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(id, component)`` for every id in ``links (a, b)``; the component is its smallest id.
 
@@ -210,26 +317,18 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     # Every block of a cell holds its centre, so that blocks of one group meet in it.
     around = cells.withColumn("block", F.explode(F.expr(
         "if(id = cell, sequence(0, blocks - 1), array(cast(pmod(xxhash64(id), blocks) as int)))"))).select(
-        "cell", F.col("block").cast("long").alias("block"), "id", F.col("id").alias("group"), F.lit(True).alias("asks"))
+        "cell", F.col("block").cast("long").alias("block"), "id", F.col("id").alias("group"), F.lit(True).alias("asks"), F.lit(True).alias("answers"))
     links = written(_compare(around, sets, percent), "links")
     groups = connected_components(links)
 
     grouped = written(members.join(groups, "id", "left").join(cells.select("id", "cell", "blocks"), "id").select(
-        "band", "id", "n_shingles", "cell", "blocks", F.coalesce("component", "id").alias("group")), "grouped-members")
-    sizes = grouped.groupBy("band", "group").agg(
-        F.count("*").alias("n"), F.sum("n_shingles").alias("weight"), F.min("cell").alias("low"),
-        F.max("cell").alias("high"), F.max("blocks").alias("blocks"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("print"))
-    open_bands = (sizes.groupBy("band").agg(
-        F.max_by("group", "n").alias("largest"), F.sum("n").alias("n"), F.sum("weight").alias("weight"),
-        F.count("*").alias("groups"), F.min("low").alias("low"), F.max("high").alias("high"), F.max("blocks").alias("blocks"), F.sum("print").alias("print"))
-        .filter("groups > 1 and (low != high or blocks > 1)"))  # else one block has compared them all
-    # Bands with the same members ask the same questions; one of them is enough.
-    asking = (open_bands.groupBy("print", "n", "weight").agg(F.min("band").alias("band"), F.min_by("largest", "band").alias("largest"))
-              .select("band", "largest", _block_count(F.col("n"), F.col("weight")).alias("blocks")))
-    rest = (grouped.drop("blocks").join(asking, "band").withColumn("asks", F.expr("`group` != largest"))
-            .withColumn("block", F.explode(F.expr(
-                "if(asks, sequence(0, blocks - 1), array(cast(pmod(xxhash64(id), blocks) as int)))")))
-            .select(F.col("band").alias("cell"), F.col("block").cast("long").alias("block"), "id", "group", "asks"))
+        "band", "id", "n_shingles", "cell", "blocks", F.coalesce("component", "id").alias("group"), F.lit(True).alias("leads")), "grouped-members")
+    bands = written(_open_bands(grouped), "open-bands")
+    rest = _tiled(grouped, bands.filter(F.col("copies") <= COPIES))
+    crowded = bands.filter(F.col("copies") > COPIES)
+    if not crowded.isEmpty():
+        rare = _by_rare_shingles(grouped.join(crowded, "band", "left_semi"), sets, percent)
+        rest = rest.union(_tiled(rare, _open_bands(rare)))
     late = _compare(rest, sets, percent)
     group_of = groups.select("id", "component")
     late = written(late.join(group_of.toDF("a", "ga"), "a", "left").join(group_of.toDF("b", "gb"), "b", "left")
