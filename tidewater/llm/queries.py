@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import (
-    bpe, decontamination, exact_dedup, language, line_dedup, near_dedup, secrets, substring_dedup, warc)
-from tidewater.llm.common import read_corpus
+    bpe, decontamination, exact_dedup, language, license_scan, line_dedup, near_dedup, secrets, substring_dedup,
+    vector_codes, warc)
+from tidewater.llm.common import read_corpus, written
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -67,3 +68,29 @@ def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     """Credentials and long hexadecimal strings in every document."""
     found = secrets.find_secrets(read_corpus(spark, tables, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("spans", 256).alias("base_sha256"), "spans")
+
+
+def vector_codes_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector as a code of 16 bytes, with the error this makes, for itself and for all vectors of its label."""
+    vectors = read_corpus(spark, tables, "embeddings").select("vec_id", "embedding", "label")
+    books = vector_codes.learn_codebooks(vectors)
+    coded = written(vector_codes.encode_vectors(vectors, books), "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    numbers = "" if books is None else ",".join(map(str, books.entries.ravel().tolist()))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.sha2(F.lit(numbers).cast("binary"), 256).alias("codebooks_sha256"))
+
+
+def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """The licences that every document names or quotes, and where the most common names stand."""
+    found = license_scan.find_licenses(read_corpus(spark, tables, "documents").select("doc_id", "text"))
+    named = F.filter("detections", lambda d: d["priority"] == 0)
+
+    def labels(detections):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(detections, lambda d: d["label"]))), ",")
+
+    starts = F.transform("named", lambda d: d["start"].cast("long"))
+    return found.withColumn("named", named).select(
+        "doc_id", "n_words", F.size("named").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels(F.col("named")).alias("base_labels"), labels(F.col("detections")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("detections", lambda d: d["confidence"])), F.lit(0.0)).alias("score"))
