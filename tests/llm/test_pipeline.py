@@ -25,3 +25,17 @@ def test_each_stage_removes_its_own(spark, scratch):
         left.append(sorted(r.doc_id for r in docs.collect()))
     assert left == [[1, 2, 3, 4, 5], [2, 3, 4, 5], [2, 4, 5], [2, 4]]
     assert sorted(r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()) == [2, 4]
+
+
+def test_repeated_rows_shared_ids_and_missing_labels(spark, scratch):
+    one, two = " ".join(words("k")), " ".join(words("m"))
+    rows = [(1, one), (1, one), (None, two), (None, two), (2, one), (1, "another text under a shared id"), (3, None), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "cast(null as string) lang", "1 judged")
+    spoken = corpus_pipeline.known_language(spark, docs, scratch)
+    assert spoken.count() == 6 and spoken.columns == docs.columns
+    left = corpus_pipeline.without_copies(spark, docs, scratch)
+    assert left.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in left.collect()) == [
+        (0, two), (1, "another text under a shared id"), (2, one), (4, "")]
+    assert corpus_pipeline.without_near_copies(spark, left, scratch).count() == 4
+    assert corpus_pipeline.without_copies(spark, docs.limit(0), scratch).count() == 0

@@ -55,8 +55,7 @@ def test_chunked_encoding_equals_whole_texts(spark, monkeypatch):
         assert row.ids == ids and row.n_tokens == len(ids)
         assert row.ids_sha256 == sha(np.array(ids, "<u4").tobytes())
         assert row.decoded_sha256 == sha(plain.decode(ids, skip_special_tokens=False))
-    monkeypatch.setattr(bpe, "REMEMBERED_RUNS", 5)
-    monkeypatch.setattr(bpe, "REMEMBERED_CHARACTERS", 100)
+    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", 2_000)
     encoder = bpe.ChunkEncoder(path)
     for text in [*texts, *texts]:
         assert np.frombuffer(encoder.encode([text or ""])[0], "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids
@@ -118,6 +117,11 @@ def test_repeated_passages_equal_plain_search(spark, monkeypatch, slab):
         assert (row.n_words, row.n_removed, row.kept_text, row.kept_sha256) == (len(words), len(gone), kept, sha(kept))
 
 
+def test_records_have_the_required_headers():
+    fields, payload = warc.parse(warc.record(3, "http://a/", b"x" * 9, "00", None, "2024-03-01T00:00:00Z"))
+    assert {"WARC-Record-ID", "Content-Length", "WARC-Date", "WARC-Type"} <= fields.keys() and payload == b"x" * 9
+
+
 def test_archives_read_back(spark, scratch, monkeypatch):
     monkeypatch.setattr(warc, "FRAME_BYTES", 400)
     body = "<p>" + "é" * 80
@@ -136,7 +140,8 @@ def test_archives_read_back(spark, scratch, monkeypatch):
 
 # Invented credentials, only shaped like real ones.
 MADE_UP = ["token: abc secret=defghi", "é😀 password = 'abcdef' AKIA" + "B" * 16, "f" * 23, "0" * 24 + "g" + "a" * 30,
-           "secret=token: abcdefgh", "api_key=" + "k" * 9 + " API-KEY:zzzzzzz apikey:q", "AKIA" * 6, None, "", "x" * 200_000]
+           "secret=token: abcdefgh", "api_key=" + "k" * 9 + " API-KEY:zzzzzzz apikey:q", "AKIA" * 6, None, "", "x" * 200_000,
+           " ".join(["0123456789abcdef" * 4, "and"] * 40_000)]
 
 
 def test_secrets_equal_plain_matches_and_blobs_are_scanned_once(spark, scratch):
@@ -182,6 +187,6 @@ def test_preferences_share_their_longest_prefix(spark):
         table(spark, rows, pair_id=int, chosen=bool, turn=int, role=str, text=str, prompt=str)).collect()}
     assert {i: r.shared_turns for i, r in found.items()} == {1: 3, 2: 2, 3: 0, 4: 1}
     assert found[1].prompt == "<|user|>\nHi\n<|assistant|>\nHello\n<|user|>\nMore?\n"
-    assert found[1].chosen == [("<|assistant|>\nYes\n", True)]
-    assert found[1].rejected == [("<|assistant|>\nNo\n", True), ("<|user|>\nOh\n", False)]
-    assert (len(found[2].chosen), found[2].rejected, found[3].rejected) == (1, [], [])
+    assert found[1].chosen == [("<|assistant|>\n", False), ("Yes\n", True)]
+    assert found[1].rejected == [("<|assistant|>\n", False), ("No\n", True), ("<|user|>\n", False), ("Oh\n", False)]
+    assert (len(found[2].chosen), found[2].rejected, found[3].rejected) == (2, [], [])

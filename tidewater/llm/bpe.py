@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 
 #: Characters the rolling hash sees, and the mean length of a chunk.
 HASH_WIDTH, CHUNK_LENGTH = 16, 512
-#: Runs, and characters in chunks, that a Python worker remembers before it starts afresh.
-REMEMBERED_RUNS, REMEMBERED_CHARACTERS = 1_200_000, 60_000_000
+#: Bytes that a task's remembered chunks and runs may take, and what an entry takes beside its text and ids.
+REMEMBERED_BYTES, ENTRY_BYTES = 128_000_000, 200
+#: Slots that tell whether a run has been met before; a run is remembered from its second time on.
+MET_SLOTS = 1 << 22
 _BLANK = re.compile(r"[ \n\t]")
 
 
@@ -54,14 +56,18 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.runs: dict[str, bytes] = {"": b""}
+        self.forget()
+
+    def forget(self) -> None:
+        self.runs: dict[str, bytes] = {}
         self.chunks: dict[str, bytes] = {}
+        self.met = bytearray(MET_SLOTS)
         self.held = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        if len(self.runs) > REMEMBERED_RUNS or self.held > REMEMBERED_CHARACTERS:
-            self.runs, self.chunks, self.held = {"": b""}, {}, 0
+        if self.held > REMEMBERED_BYTES:
+            self.forget()
         # A text becomes pieces: (True, inside of a chunk) or (False, run across a cut).
         plans = [list(_pieces(text)) for text in texts]
         split: dict[str, list[str]] = {}
@@ -77,9 +83,17 @@ class ChunkEncoder:
         for run, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.runs[run] = np.array(found.ids, "<u4").tobytes()
         for piece, runs in split.items():
-            self.chunks[piece] = b"".join(map(self.runs.__getitem__, runs))
-            self.held += len(piece)
-        return [b"".join([self.chunks[p] if inside else self.runs[p] for inside, p in plan]) for plan in plans]
+            ids = self.chunks[piece] = b"".join(map(self.runs.__getitem__, runs))
+            self.held += len(piece) + len(ids) + ENTRY_BYTES
+        encoded = [b"".join([self.chunks[p] if inside else self.runs[p] for inside, p in plan]) for plan in plans]
+        for run in new:
+            slot = hash(run) % MET_SLOTS
+            if self.met[slot]:
+                self.held += len(run) + len(self.runs[run]) + ENTRY_BYTES
+            else:
+                self.met[slot] = 1
+                del self.runs[run]
+        return encoded
 
     def decode(self, ids: bytes) -> str:
         return self.tokenizer.decode(np.frombuffer(ids, "<u4").tolist(), skip_special_tokens=False)
@@ -126,6 +140,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, text_column: str = "text", kee
 
     def encode(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer)
+        encoder.forget()
         for whole in stream:
             for at in range(0, whole.num_rows, 512):
                 batch = whole.slice(at, 512)
@@ -138,6 +153,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, text_column: str = "text", kee
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns[1:], *(pa.array(columns[name], kind) for name, kind, _ in results)],
                     [*batch.schema.names[1:], *names])
+        encoder.forget()  # the worker lives on and serves other work
 
     source = docs.select(F.col(text_column).alias("encoded"), *(F.col(f"`{c}`") for c in kept))
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields[1:]),

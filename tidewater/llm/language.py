@@ -70,7 +70,7 @@ class KernelClassifier:
         self.weights = (to_features @ np.linalg.solve(square, features.T @ (targets * weight))).astype(np.float32)
 
     def predict(self, grams: np.ndarray) -> tuple[list[str], np.ndarray]:
-        """The language of each row, and half its margin over the next one as a score from 0 to 1."""
+        """The language of each row, and its regression value, moved from [-1, 1] to [0, 1], as a score."""
         scores = (_unit(grams) @ self.landmarks.T) @ self.weights
         best = scores.argmax(axis=1)
         return [self.languages[i] for i in best], np.clip((scores[np.arange(len(best)), best] + 1) / 2, 0, 1)

@@ -3,7 +3,7 @@
 The chosen and the rejected conversation of a pair usually share their first
 turns. Their longest common turn prefix is rendered once as the prompt; what
 follows on either side is its completion, cut into segments that say whether a
-model should learn from them. Only assistant turns are learnt.
+model should learn from them. Only the texts of assistant turns are learnt.
 """
 
 from __future__ import annotations
@@ -14,13 +14,20 @@ from pyspark.sql import functions as F
 LEARNT_ROLE = "assistant"
 
 
-def _render(turn: Column) -> Column:
-    return F.concat(F.lit("<|"), turn["role"], F.lit("|>\n"), turn["text"], F.lit("\n"))
+def _header(turn: Column) -> Column:
+    return F.concat(F.lit("<|"), turn["role"], F.lit("|>\n"))
+
+
+def _body(turn: Column) -> Column:
+    return F.concat(turn["text"], F.lit("\n"))
 
 
 def _completion(turns: Column, shared: Column) -> Column:
+    """Two segments a turn: its header, which a model is given, and its text."""
     rest = F.slice(turns, shared + 1, F.greatest(F.size(turns) - shared, F.lit(0)))
-    return F.transform(rest, lambda t: F.struct(_render(t).alias("text"), (t["role"] == LEARNT_ROLE).alias("learn")))
+    return F.flatten(F.transform(rest, lambda t: F.array(
+        F.struct(_header(t).alias("text"), F.lit(False).alias("learn")),
+        F.struct(_body(t).alias("text"), (t["role"] == LEARNT_ROLE).alias("learn")))))
 
 
 def format_preferences(turns: DataFrame) -> DataFrame:
@@ -30,7 +37,7 @@ def format_preferences(turns: DataFrame) -> DataFrame:
     ``chosen`` and ``rejected``, arrays of (text, learn). Turns follow their
     number, equal numbers their role and text; repeated rows count once. Null
     roles and texts are empty, rows whose ``chosen`` is null are left out, and a
-    side without turns has an empty completion. If one conversation continues
+    side without turns has an empty completion. Rows without a pair_id form one pair. If one conversation continues
     the other, the shorter one's completion is empty. Other columns play no part.
     """
     rows = turns.filter("chosen is not null").select(
@@ -45,5 +52,5 @@ def format_preferences(turns: DataFrame) -> DataFrame:
     shared = F.when(differs > 0, differs - 1).otherwise(F.size(same))
     return sides.withColumn("shared", shared).select(
         "pair_id", F.col("shared").cast("long").alias("shared_turns"),
-        F.array_join(F.transform(F.slice("yes", F.lit(1), F.col("shared")), _render), "").alias("prompt"),
+        F.array_join(F.transform(F.slice("yes", F.lit(1), F.col("shared")), lambda t: F.concat(_header(t), _body(t))), "").alias("prompt"),
         _completion(F.col("yes"), F.col("shared")).alias("chosen"), _completion(F.col("no"), F.col("shared")).alias("rejected"))

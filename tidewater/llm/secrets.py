@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.session import run_folder
@@ -31,38 +31,25 @@ RULES = (
     Rule("access", 1, "AKIA[A-Z0-9]{16,}", 0, 20),
     Rule("hex", 1, "[0-9a-f]{24,}", 0, 24),
 )
-SPANS = "array<struct<start:int, end:int>>"
-LEDGER = f"blob string, kind string, version int, spans {SPANS}"
+MATCHES = "array<struct<gap:int, size:int, counts:boolean>>"
+LEDGER = f"blob string, kind string, version int, matches {MATCHES}"
 
 
-def _spans(rule: Rule) -> Column:
-    """The rule's findings in ``text`` as positions in code points, end exclusive.
-
-    The pieces between matches and the matches themselves alternate, so their
-    lengths add up to the matches' places.
-    """
+def _matches(rule: Rule) -> Column:
+    """The rule's matches in ``text``: code points since the match before, their length, and whether they are long enough."""
     pattern = F.lit(rule.pattern)
-    matches = F.regexp_extract_all("text", pattern, F.lit(0))
-    measured = F.arrays_zip(
-        F.transform(F.slice(F.split("text", rule.pattern), F.lit(1), F.size(matches)), F.length).alias("gap"),
-        F.transform(matches, F.length).alias("size"),
-        F.transform(F.regexp_extract_all("text", pattern, F.lit(rule.group)), F.length).alias("part"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("found"))
-
-    def step(done: Column, match: Column) -> Column:
-        begin = done.at + match.gap
-        end = begin + match["size"]
-        span = F.array(F.struct(begin.alias("start"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(match.part >= rule.least, F.concat(done.found, span)).otherwise(done.found).alias("found"))
-
-    return F.aggregate(measured, start, step, lambda done: done.found)
+    whole = F.regexp_extract_all("text", pattern, F.lit(0))
+    gaps = F.slice(F.split("text", rule.pattern), F.lit(1), F.size(whole))
+    parts = F.regexp_extract_all("text", pattern, F.lit(rule.group))
+    return F.transform(F.arrays_zip(gaps.alias("gap"), whole.alias("match"), parts.alias("part")), lambda m: F.struct(
+        F.length(m["gap"]).alias("gap"), F.length(m["match"]).alias("size"), (F.length(m["part"]) >= rule.least).alias("counts")))
 
 
 def scan(blobs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Ledger rows of each blob (blob, text, seen) for the rules not in ``seen``; a clean text has a row without spans."""
+    """Ledger rows of each blob (blob, text, seen) for the rules not in ``seen``; a clean text has a row without matches."""
     found = [F.when(~F.array_contains("seen", f"{r.kind}:{r.version}"), F.struct(
         F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version"),
-        F.when(F.col("text").rlike(r.pattern), _spans(r)).otherwise(F.array().cast(SPANS)).alias("spans"))) for r in rules]
+        F.when(F.col("text").rlike(r.pattern), _matches(r)).otherwise(F.array().cast(MATCHES)).alias("matches"))) for r in rules]
     return (blobs.select("blob", F.explode(F.array(*found)).alias("found")).filter("found is not null")
             .select("blob", "found.*"))
 
@@ -101,11 +88,13 @@ def find_secrets(versions: DataFrame, id_column: str = "doc_id", text_column: st
     get the findings of their own text. Other columns play no part.
     """
     ledger = ledger or f"{run_folder(versions.sparkSession, 'secret-ledger')}/ledger"
-    rows = update_ledger(versions, ledger, text_column, rules).filter(F.size("spans") > 0)
+    rows = update_ledger(versions, ledger, text_column, rules).filter(F.size("matches") > 0)
     current = F.coalesce(*[F.when((F.col("kind") == r.kind) & (F.col("version") == r.version), F.lit(i)) for i, r in enumerate(rules)])
-    per_blob = (rows.withColumn("rule", current).filter("rule is not null").dropDuplicates(["blob", "rule"])
-                .select("blob", F.explode("spans").alias("span"), "rule", "kind").groupBy("blob")
-                .agg(F.array_sort(F.collect_list(F.struct("span.start", "rule", "span.end", "kind"))).alias("findings")))
+    matches = (rows.withColumn("rule", current).filter("rule is not null").dropDuplicates(["blob", "rule"])
+               .select("blob", "rule", "kind", F.posexplode("matches").alias("place", "match")))
+    end = F.sum(F.col("match.gap") + F.col("match.size")).over(Window.partitionBy("blob", "rule").orderBy("place")).cast("int")
+    per_blob = (matches.withColumn("end", end).filter("match.counts").groupBy("blob").agg(F.array_sort(F.collect_list(F.struct(
+        (F.col("end") - F.col("match.size")).alias("start"), "rule", "end", "kind"))).alias("findings")))
     source = versions.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     addressed = _addressed(source, "text").select("id", "blob")
     empty = F.array().cast("array<struct<start:int, rule:int, end:int, kind:string>>")

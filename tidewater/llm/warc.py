@@ -13,6 +13,7 @@ import hashlib
 import struct
 import uuid
 from collections.abc import Iterator
+from datetime import UTC, datetime
 from functools import lru_cache
 
 import pyarrow as pa
@@ -26,6 +27,8 @@ from tidewater.session import run_folder
 
 #: Uncompressed bytes after which a frame is closed, and payload bytes from which equal payloads are stored once.
 FRAME_BYTES, SHARED_BYTES = 1 << 20, 100
+#: Bytes of records that one task reads back.
+TASK_BYTES = 64_000_000
 # Numbers fixed by the Zstandard seekable format: skippable frame, seek table footer.
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 
@@ -55,10 +58,10 @@ def read_seek_table(file) -> list[tuple[int, int]]:
     return list(zip(offsets, sizes))
 
 
-def record(page: int | None, url: str | None, payload: bytes, digest: str, original: int | None) -> bytes:
-    """One WARC record; a revisit of ``original`` carries the payload's digest and size but not the payload."""
+def record(page: int | None, url: str | None, payload: bytes, digest: str, original: int | None, date: str) -> bytes:
+    """One WARC record written at ``date``; a revisit of ``original`` carries the payload's digest and size but not the payload."""
     head = ["WARC/1.1", f"WARC-Type: {'response' if original is None else 'revisit'}",
-            f"WARC-Record-ID: <urn:page:{'' if page is None else page}>",
+            f"WARC-Date: {date}", f"WARC-Record-ID: <urn:page:{'' if page is None else page}>",
             f"WARC-Payload-Digest: sha256:{digest}", f"WARC-Payload-Length: {len(payload)}"]
     if url:
         head.append("WARC-Target-URI: " + " ".join(url.split()))
@@ -77,7 +80,7 @@ def parse(raw: bytes) -> tuple[dict[str, str], bytes]:
     return fields, rest[:int(fields["Content-Length"])]
 
 
-def _write(folder: str):
+def _write(folder: str, date: str):
     def write(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task that runs again writes a new bundle; only the index of the one that succeeded is kept.
         files, root = pafs.FileSystem.from_uri(folder)
@@ -97,7 +100,7 @@ def _write(folder: str):
                        *(batch.column(i).to_pylist() for i in (3, 4))]
             for page, url, html, digest, original in zip(*columns):
                 out = out or files.open_output_stream(f"{root}/{name}", compression=None)
-                raw = record(page, url, html or b"", digest, original)
+                raw = record(page, url, html or b"", digest, original, date)
                 rows.append((page, f"{folder}/{name}", len(sizes), len(frame), len(raw)))
                 frame += raw
                 if len(frame) >= FRAME_BYTES:
@@ -135,7 +138,8 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
               .agg(F.min("page").alias("first"), F.count("*").alias("n")).filter("n > 1 and first is not null").drop("n"))
     planned = digested.join(shared, "digest", "left").select(
         "page", "url", "html", "digest", F.expr("if(page <=> first, null, first)").alias("original"))
-    return written(planned.mapInArrow(_write(folder), INDEX), "warc-index")
+    date = f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"
+    return written(planned.mapInArrow(_write(folder, date), INDEX), "warc-index")
 
 
 @lru_cache(maxsize=4)
@@ -184,7 +188,10 @@ def read_archives(index: DataFrame, keep_payload: bool = True) -> DataFrame:
     """
     schema = ("page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
               + ", payload binary" * keep_payload)
-    ordered = index.repartition("bundle", "frame").sortWithinPartitions("bundle", "frame", "start")
+    # The index is small and says nothing of the work, which is in the records it points at.
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, size // TASK_BYTES)
+    ordered = index.repartition(tasks, "bundle", "frame").sortWithinPartitions("bundle", "frame", "start")
     return ordered.mapInArrow(_read(keep_payload), schema)
 
 
