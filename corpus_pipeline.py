@@ -17,19 +17,29 @@ from tidewater.llm.queries import TOKENIZER
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; texts without a letter go."""
-    judged = language.identify(docs, language.train(docs))
+    """Documents with a language; texts without a letter go. Without any labelled text, all texts with a letter stay."""
+    model = language.train(docs)
+    if model is None:
+        return docs.filter(F.col("text").rlike("\\p{L}"))
+    judged = language.identify(docs, model)
     return judged.filter(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return _only_kept(docs, exact_dedup.exact_duplicates(docs))
+    """One document of each group of equal texts, also of those that share an id or have none."""
+    judged = exact_dedup.exact_duplicates(docs).groupBy("doc_id", "text_sha256").agg(
+        F.bool_or("kept").alias("kept"), F.count("*").alias("n")).filter("not kept or n > 1").select(
+        F.col("doc_id").alias("judged_id"), F.col("text_sha256").alias("judged_text"), F.col("kept").alias("repeated"))
+    text = exact_dedup.sha256(exact_dedup.normalised("text"))
+    marked = docs.join(judged, F.col("doc_id").eqNullSafe(F.col("judged_id")) & (text == F.col("judged_text")), "left")
+    again = marked.filter("repeated").dropDuplicates(["judged_id", "judged_text"])
+    return marked.filter("repeated is null").unionByName(again).select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return _only_kept(docs, near_dedup.near_duplicates(docs))
+    """One document of each group of near copies. Documents without an id can't be told from one another here and stay."""
+    dropped = near_dedup.near_duplicates(docs).filter("not kept and doc_id is not null").select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -42,12 +52,6 @@ def as_tokens(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     return bpe.encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
 
 
-def _only_kept(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """Documents without an id can't be told from one another here and stay."""
-    dropped = judged.filter("not kept and doc_id is not null").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-
-
 STAGES = [
     ("language", known_language),
     ("exact copies", without_copies),
