@@ -1,15 +1,13 @@
 """Stream jobs equal their batch counterparts however the input is cut, and across restarts."""
 
-import inspect
 import os
-import shutil
 import sys
 
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from tidewater.operators import lateness, timers, transforms
+from tidewater.operators import transforms
 from tidewater.operators.custom import keyed_process
 from tidewater.plans import clicks as C
 from tidewater.plans import custom as U
@@ -23,63 +21,25 @@ from tidewater.sources.tables import read_table, stream_table
 from tidewater.streaming import jobs as J
 from tidewater.streaming import microbatch
 
-from oracle import assert_matches, assert_same, duck, rows_of
-from streams import split_table
+from oracle import assert_matches, assert_same, duck
+from streams import run_in_pieces
 
 FOLDERS = ["sf0.001", "odd"]
 
 
-def _run_in_pieces(spark, data_dir, folder, scratch, job, tables_order, pieces=4, restart=True):
-    """Run ``job`` over its tables cut into files; half land, the job stops, the rest land, it resumes."""
-    src = os.path.join(data_dir, folder)
-    staged = os.path.join(scratch, "staged")
-    watched = os.path.join(scratch, "watched")
-    os.makedirs(watched)
-    files = [split_table(src, name, staged, pieces, order) for name, order in tables_order]
-    root = os.path.join(scratch, "job")
-
-    def land(paths):
-        # The file source takes files in modification-time order: stamp them in arrival order.
-        for i, p in enumerate(paths):
-            # Each table is a folder of files; some jobs read tables that stay as they are.
-            target = os.path.join(watched, os.path.basename(p).rsplit("-", 1)[0] + ".parquet", os.path.basename(p))
-            os.makedirs(os.path.dirname(target), exist_ok=True)
-            shutil.copy(p, target)
-            stamp = 1_700_000_000 + files_index[p]
-            os.utime(target, (stamp, stamp))
-
-    files_index = {p: i for paths in files for i, p in enumerate(paths)}
-    if restart:
-        land([p for paths in files for p in paths[: pieces // 2]])
-        early = job(spark, watched, root=root, files_per_batch=1).toPandas()
-    land([p for paths in files for p in paths[(pieces // 2 if restart else 0):]])
-    if "input_ended" not in inspect.signature(job).parameters:
-        return job(spark, watched, root=root, files_per_batch=1)
-    out = job(spark, watched, root=root, files_per_batch=1, input_ended=True)
-    if restart:  # what was visible at the stop is still there
-        assert not rows_of(early, out.columns) - rows_of(out.toPandas(), out.columns)
-    return out
-
-
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_late_click_routing_stream(spark, data_dir, scratch, folder):
-    out = _run_in_pieces(spark, data_dir, folder, scratch, J.late_click_routing_stream, [("page_clicks", ["seq"])])
+    out = run_in_pieces(spark, data_dir, folder, scratch, J.late_click_routing_stream, [("page_clicks", ["seq"])])
     assert_same(out, C.late_click_routing(spark, os.path.join(data_dir, folder)))
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_rolling_max_temperature_stream(spark, data_dir, scratch, folder):
-    out = _run_in_pieces(spark, data_dir, folder, scratch, J.rolling_max_temperature_stream,
+    out = run_in_pieces(spark, data_dir, folder, scratch, J.rolling_max_temperature_stream,
                          [("sensor_readings", ["seq"])])
     assert_same(out, S.rolling_max_temperature(spark, os.path.join(data_dir, folder)))
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_user_counts_upsert(spark, data_dir, scratch, folder):
-    out = _run_in_pieces(spark, data_dir, folder, scratch, J.user_counts_upsert, [("page_clicks", ["seq"])])
-    assert_same(out, C.user_click_counts(spark, os.path.join(data_dir, folder)))
-
-
 def _kept_view(folder, table, filter_sql, key_filter="TRUE"):
     """Tables of ``folder``, with ``table`` cut to the rows a stream keeps: ``filter_sql`` over ``hwm``."""
     con = duck(folder)
@@ -92,7 +52,7 @@ def _kept_view(folder, table, filter_sql, key_filter="TRUE"):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_window_top_users_stream(spark, data_dir, scratch, folder):
-    out = _run_in_pieces(spark, data_dir, folder, scratch, J.window_top_users_stream, [("page_clicks", ["seq"])])
+    out = run_in_pieces(spark, data_dir, folder, scratch, J.window_top_users_stream, [("page_clicks", ["seq"])])
     con = _kept_view(os.path.join(data_dir, folder), "page_clicks", "hwm - 1000 < ts - ts % 10000 + 10000",
                      "ts IS NOT NULL AND user_name IS NOT NULL")
     assert_matches(out, con, C.WINDOW_TOP_USERS_SQL)
@@ -100,7 +60,7 @@ def test_window_top_users_stream(spark, data_dir, scratch, folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_hot_urls_stream(spark, data_dir, scratch, folder):
-    out = _run_in_pieces(spark, data_dir, folder, scratch, J.hot_urls_stream, [("page_clicks", ["seq"])])
+    out = run_in_pieces(spark, data_dir, folder, scratch, J.hot_urls_stream, [("page_clicks", ["seq"])])
     start = "(ts - (((ts - 5000) % 10000) + 10000) % 10000)"
     con = _kept_view(os.path.join(data_dir, folder), "page_clicks", f"hwm < {start} + 10000",
                      "ts IS NOT NULL AND url IS NOT NULL")
@@ -109,48 +69,51 @@ def test_hot_urls_stream(spark, data_dir, scratch, folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_login_alerts_stream(spark, data_dir, scratch, folder):
-    out = _run_in_pieces(spark, data_dir, folder, scratch, J.login_alerts_stream, [("login_events", ["seq"])])
+    out = run_in_pieces(spark, data_dir, folder, scratch, J.login_alerts_stream, [("login_events", ["seq"])])
     con = _kept_view(os.path.join(data_dir, folder), "login_events", "ts >= hwm")
     assert_matches(out, con, L.THREE_CONSECUTIVE_FAILURES_SQL)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_periodic_page_views_stream(spark, data_dir, scratch, folder):
-    out = _run_in_pieces(spark, data_dir, folder, scratch, J.periodic_page_views_stream, [("page_clicks", ["seq"])])
-    clicks = read_table(spark, os.path.join(data_dir, folder), "page_clicks").where(
-        F.col("ts").isNotNull() & F.col("user_name").isNotNull())
-    marked = lateness.high_water_mark(clicks, "seq", "ts", "hwm")
-    kept = marked.where(F.col("hwm").isNull() | (F.col("ts") >= F.col("hwm")))
-    assert_same(out, timers.periodic_counts(kept, "user_name", "ts", 10_000))
+    out = run_in_pieces(spark, data_dir, folder, scratch, J.periodic_page_views_stream, [("page_clicks", ["seq"])])
+    clicks = read_table(spark, os.path.join(data_dir, folder), "page_clicks").orderBy("seq").collect()
+    mark, kept, expected = None, {}, []
+    for click in clicks:
+        if click.ts is None:
+            continue
+        if mark is None or click.ts >= mark:
+            mark = click.ts
+            if click.user_name is not None:
+                kept.setdefault(click.user_name, []).append(click.ts)
+    for user, times in kept.items():
+        fire = None
+        for i, ts in enumerate(times):
+            if fire is None or ts > fire:
+                fire = ts + 10_000
+                expected.append((user, fire, sum(t <= fire for t in times[i:]) + i))
+    assert sorted(map(tuple, out.collect())) == sorted(expected)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_action_rule_match_stream(spark, data_dir, scratch, folder):
-    out = _run_in_pieces(spark, data_dir, folder, scratch,
+    out = run_in_pieces(spark, data_dir, folder, scratch,
                          lambda s, t, **kw: J.action_rule_match_stream(
                              s, t, rules_folder=os.path.join(data_dir, folder), **kw),
                          [("user_actions", ["seq"])])
     assert_matches(out, duck(os.path.join(data_dir, folder)), L.ACTION_RULE_MATCH_SQL)
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_order_click_join_stream(spark, data_dir, scratch, folder):
-    out = _run_in_pieces(spark, data_dir, folder, scratch, J.order_click_join_stream,
-                         [("shop_orders", ["ts"]), ("page_clicks", ["seq"])])
-    con = _kept_view(os.path.join(data_dir, folder), "page_clicks", "ts >= hwm")
-    assert_matches(out, con, P.ORDER_CLICK_INTERVAL_JOIN_SQL)
-
-
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_payment_reconciliation_stream(spark, data_dir, scratch, folder):
-    out = _run_in_pieces(spark, data_dir, folder, scratch, J.payment_reconciliation_stream,
+    out = run_in_pieces(spark, data_dir, folder, scratch, J.payment_reconciliation_stream,
                          [("app_payments", ["ts"]), ("provider_payments", ["ts"])])
     assert_matches(out, duck(os.path.join(data_dir, folder)), P.PAYMENT_RECONCILIATION_SQL)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_streaming_word_count(spark, data_dir, scratch, folder):
-    out = _run_in_pieces(spark, data_dir, folder, scratch, J.streaming_word_count,
+    out = run_in_pieces(spark, data_dir, folder, scratch, J.streaming_word_count,
                          [("landing_lines", ["file_name", "line_no"])])
     lines = landing.lines_under(read_table(spark, os.path.join(data_dir, folder), "landing_lines"),
                                 landing.WORDS_PREFIX)
@@ -163,28 +126,28 @@ def test_streaming_word_count(spark, data_dir, scratch, folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_click_landing_stream_ingest(spark, data_dir, scratch, folder):
-    out = _run_in_pieces(spark, data_dir, folder, scratch, J.click_landing_stream_ingest,
+    out = run_in_pieces(spark, data_dir, folder, scratch, J.click_landing_stream_ingest,
                          [("landing_lines", ["file_name", "line_no"])])
     assert_matches(out, duck(os.path.join(data_dir, folder)), LD.CLICK_CSV_INGEST_SQL)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_sensor_topic_ingest(spark, data_dir, scratch, folder):
-    out = _run_in_pieces(spark, data_dir, folder, scratch, J.sensor_topic_ingest,
+    out = run_in_pieces(spark, data_dir, folder, scratch, J.sensor_topic_ingest,
                          [("sensor_messages", ["topic_partition", "msg_offset"])])
     assert_same(out, read_table(spark, os.path.join(data_dir, folder), "sensor_messages"))
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_buffered_click_sink(spark, data_dir, scratch, folder):
-    out = _run_in_pieces(spark, data_dir, folder, scratch, J.buffered_click_sink, [("page_clicks", ["seq"])])
+    out = run_in_pieces(spark, data_dir, folder, scratch, J.buffered_click_sink, [("page_clicks", ["seq"])])
     assert_same(out, read_table(spark, os.path.join(data_dir, folder), "page_clicks"))
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_custom_keyed_process_stream(spark, data_dir, scratch, folder):
     # Files land in time order, so no click is behind the watermark.
-    out = _run_in_pieces(spark, data_dir, folder, scratch, J.custom_keyed_process_stream,
+    out = run_in_pieces(spark, data_dir, folder, scratch, J.custom_keyed_process_stream,
                          [("page_clicks", ["ts", "seq"])])
     clicks = read_table(spark, os.path.join(data_dir, folder), "page_clicks").select("user_name", "ts", "seq")
     batch = keyed_process(clicks, "user_name", "ts", ["seq"], U.ClickTimers, U.PROCESS_SCHEMA)
@@ -238,7 +201,7 @@ def test_stream_of_a_missing_table_is_an_error(spark, scratch):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_sensor_topic_rolling_max_stream(spark, data_dir, scratch, folder):
-    out = _run_in_pieces(spark, data_dir, folder, scratch, J.sensor_topic_rolling_max_stream,
+    out = run_in_pieces(spark, data_dir, folder, scratch, J.sensor_topic_rolling_max_stream,
                          [("sensor_messages", ["publish_ts", "topic_partition", "msg_offset"])])
     source = os.path.join(data_dir, folder)
     assert_same(out, S.sensor_topic_rolling_max(spark, source))
@@ -246,38 +209,6 @@ def test_sensor_topic_rolling_max_stream(spark, data_dir, scratch, folder):
     assert out.count() + rejected.count() == read_table(spark, source, "sensor_messages").count()
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_order_status_upsert(spark, data_dir, scratch, folder, monkeypatch):
-    monkeypatch.setattr(microbatch, "MERGE_EVERY", 2)
-    out = _run_in_pieces(spark, data_dir, folder, scratch, J.order_status_upsert,
-                         [(name, ["ts"]) for name in ("shop_orders", "app_payments", "provider_payments")])
-    assert_matches(out, duck(os.path.join(data_dir, folder)), J.ORDER_STATUS_UPSERT_SQL)
-
-
-def test_small_batch_rewrites_only_its_own_keys(spark, scratch):
-    clicks = os.path.join(scratch, "page_clicks.parquet")
-    schema = "seq long, user_name string, url string, ts long"
-    root = os.path.join(scratch, "job")
-    spark.createDataFrame([(i, f"user{i % 50}", "/", i) for i in range(200)], schema).coalesce(1).write.parquet(clicks)
-    J.user_counts_upsert(spark, scratch, root=root)
-    spark.createDataFrame([(200, "user7", "/", 200), (201, None, "/", 201)], schema).coalesce(1).write.mode("append").parquet(clicks)
-    counts = {r.user_name: r.cnt for r in J.user_counts_upsert(spark, scratch, root=root).collect()}
-    assert counts == {**{f"user{i}": 4 for i in range(50)}, "user7": 5, None: 1}
-    assert spark.read.parquet(f"{root}/state/counts/v=1").count() == 2
-
-
-def test_merged_state_replaces_old_changes(spark, scratch, monkeypatch):
-    monkeypatch.setattr(microbatch, "MERGE_EVERY", 2)
-    clicks, root = os.path.join(scratch, "page_clicks.parquet"), os.path.join(scratch, "job")
-    for i in range(7):
-        spark.createDataFrame([(i, f"user{i % 3}", "/", i)], "seq long, user_name string, url string, ts long").coalesce(
-            1).write.mode("append").parquet(clicks)
-    counts = J.user_counts_upsert(spark, scratch, root=root, files_per_batch=1)
-    assert {r.user_name: r.cnt for r in counts.collect()} == {"user0": 3, "user1": 2, "user2": 2}
-    kept = {name for name in os.listdir(os.path.join(root, "state", "counts")) if "=" in name}
-    assert kept == {"base=3", "base=5", "v=4", "v=5", "v=6"}
-
-
 def _staged(spark, df, scratch):
     path = os.path.join(scratch, "staged-rows")
     df.write.parquet(path)
@@ -287,7 +218,7 @@ def _staged(spark, df, scratch):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_tumbling_user_counts_stream(spark, data_dir, scratch, folder):
     # Files land in time order, so Spark's watermark drops nothing.
-    out = _run_in_pieces(spark, data_dir, folder, scratch, J.tumbling_user_counts_stream,
+    out = run_in_pieces(spark, data_dir, folder, scratch, J.tumbling_user_counts_stream,
                          [("page_clicks", ["ts", "seq"])])
     batch = C.tumbling_user_counts(spark, os.path.join(data_dir, folder))
     last = read_table(spark, os.path.join(data_dir, folder), "page_clicks").agg(F.max("ts")).first()[0]
@@ -298,19 +229,45 @@ def test_tumbling_user_counts_stream(spark, data_dir, scratch, folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_session_user_counts_stream(spark, data_dir, scratch, folder):
-    out = _run_in_pieces(spark, data_dir, folder, scratch, J.session_user_counts_stream, [("page_clicks", ["seq"])])
+    out = run_in_pieces(spark, data_dir, folder, scratch, J.session_user_counts_stream, [("page_clicks", ["seq"])])
     assert_matches(out, duck(os.path.join(data_dir, folder)), J.SESSION_USER_COUNTS_STREAM_SQL)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_payment_window_cogroup_stream(spark, data_dir, scratch, folder):
-    out = _run_in_pieces(spark, data_dir, folder, scratch, J.payment_window_cogroup_stream,
+    out = run_in_pieces(spark, data_dir, folder, scratch, J.payment_window_cogroup_stream,
                          [("app_payments", ["ts"]), ("provider_payments", ["ts"])])
     assert_matches(out, duck(os.path.join(data_dir, folder)), J.PAYMENT_WINDOW_COGROUP_STREAM_SQL)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_sensor_window_apply_stream(spark, data_dir, scratch, folder):
-    out = _run_in_pieces(spark, data_dir, folder, scratch, J.sensor_window_apply_stream,
+    out = run_in_pieces(spark, data_dir, folder, scratch, J.sensor_window_apply_stream,
                          [("sensor_readings", ["seq"])])
     assert_matches(out, duck(os.path.join(data_dir, folder)), J.SENSOR_WINDOW_APPLY_STREAM_SQL)
+
+
+def _readings(spark, folder, rows):
+    schema = "seq long, sensor_id string, ts long, temperature double"
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(os.path.join(folder, "sensor_readings.parquet"))
+
+
+def test_small_batch_rewrites_only_its_own_keys(spark, scratch):
+    root = os.path.join(scratch, "job")
+    _readings(spark, scratch, [(i, f"s{i % 50}", i, float(i)) for i in range(200)])
+    J.rolling_max_temperature_stream(spark, scratch, root=root)
+    _readings(spark, scratch, [(200, "s7", 200, 1.0), (201, "new", 201, 2.0)])
+    highest = {r.seq: r.temperature for r in J.rolling_max_temperature_stream(spark, scratch, root=root).collect()}
+    assert len(highest) == 202 and highest[200] == 157.0 and highest[201] == 2.0
+    assert spark.read.parquet(f"{root}/state/sensors/v=1").count() == 2
+
+
+def test_merged_state_replaces_old_changes(spark, scratch, monkeypatch):
+    monkeypatch.setattr(microbatch, "MERGE_EVERY", 2)
+    root = os.path.join(scratch, "job")
+    for i in range(7):
+        _readings(spark, scratch, [(i, f"s{i % 3}", i, -float(i))])
+    highest = J.rolling_max_temperature_stream(spark, scratch, root=root, files_per_batch=1)
+    assert {r.seq: r.temperature for r in highest.collect()} == {i: -float(i % 3) for i in range(7)}
+    kept = {name for name in os.listdir(os.path.join(root, "state", "sensors")) if "=" in name}
+    assert kept == {"base=3", "base=5", "v=4", "v=5", "v=6"}

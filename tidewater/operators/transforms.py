@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,6 +81,27 @@ def changelog(df: DataFrame, key: str, order: Sequence[str], cnt: str = "cnt",
             .select(*dict.fromkeys(keep), F.col("__e.op").alias("op"), F.col("__e.v").alias(cnt)))
 
 
+def table_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The changes that turn the keyed table ``old`` into ``new``, which has the same columns.
+
+    A row only in ``new`` gives ``+I``, one only in ``old`` gives ``-D``; a
+    changed row gives ``-U`` with its old and ``+U`` with its new values. Null
+    keys match each other, and ``keys`` must be unique in both tables.
+    """
+    columns = old.columns
+    before = old.select(F.struct(*columns).alias("before"))
+    after = new.select(F.struct(*columns).alias("after"))
+    same_key = reduce(lambda a, b: a & b, [F.col(f"before.{k}").eqNullSafe(F.col(f"after.{k}")) for k in keys])
+
+    def change(op: str, row: str) -> Column:
+        return F.struct(F.lit(op).alias("op"), F.col(row).alias("row"))
+
+    changes = (F.when(F.col("before").isNull(), F.array(change("+I", "after")))
+               .when(F.col("after").isNull(), F.array(change("-D", "before")))
+               .when(~F.col("before").eqNullSafe(F.col("after")), F.array(change("-U", "before"), change("+U", "after"))))
+    return before.join(after, same_key, "full").select(F.explode(changes).alias("change")).select("change.op", "change.row.*")
+
+
 def word_counts(lines: DataFrame, sep: str = " ") -> DataFrame:
     """Occurrences of every token, split like Java's ``String.split`` (see ``java_split``)."""
     return tokens_with_position(lines, sep).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))

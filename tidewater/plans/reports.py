@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import strip_one_quote_pair
-from tidewater.operators import ranking, windows
-from tidewater.operators.scan import keyed_scan, max_of
+from tidewater.functions.time import epoch_to_timestamp
+from tidewater.operators import ranking, transforms, windows
+from tidewater.operators.scan import keyed_scan, last_of, max_of
 from tidewater.plans.landing import CLICK_CSV_INGEST_SQL
 from tidewater.session import prepare, run_folder
 from tidewater.sources import landing
@@ -100,6 +101,62 @@ FROM p QUALIFY rank <= 2
 """
 
 
+def page_moves(clicks: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """How often visitors went from each page to each other one within a session, and each move's share of its page.
+
+    A null ``from_url`` stands for the start of a session, a null ``to_url`` for its end. Repeated deliveries are one view.
+    """
+    session, order = ["user_name", "session_start"], ["ts", "seq"]
+    views = (windows.with_sessions(clicks, "user_name", "ts", gap_ms, "seq").where("url is not null")
+             .groupBy(*session, "url", "ts").agg(F.min("seq").alias("seq")))
+    into = keyed_scan(views, session, order, {"from_url": last_of("url")}, split_on="ts", exclusive=True).select(
+        "from_url", F.col("url").alias("to_url"))
+    out = views.groupBy(*session).agg(F.max_by("url", F.struct(*order)).alias("from_url")).select(
+        "from_url", F.lit(None).cast("string").alias("to_url"))
+    moves = into.unionByName(out).groupBy("from_url", "to_url").agg(F.count("*").alias("moves"))
+    left = moves.groupBy(F.col("from_url").alias("page")).agg(F.sum("moves").alias("all_moves"))
+    return moves.join(left, F.col("from_url").eqNullSafe(F.col("page"))).select(
+        "from_url", "to_url", "moves", (F.col("moves") / F.col("all_moves")).alias("share"))
+
+
+def page_flow_report(spark: SparkSession, tables: str) -> DataFrame:
+    """How visitors move through the shop: which page follows which, where sessions begin and where they end."""
+    return page_moves(_table(spark, tables, "page_clicks"))
+
+
+PAGE_FLOW_REPORT_SQL = _SESSIONS + """,
+v AS (SELECT user_name, sid, url, ts, min(seq) AS seq FROM s WHERE url IS NOT NULL GROUP BY ALL),
+m AS (SELECT lag(url) OVER w AS from_url, url AS to_url FROM v WINDOW w AS (PARTITION BY user_name, sid ORDER BY ts, seq)
+      UNION ALL SELECT last(url ORDER BY ts, seq), NULL FROM v GROUP BY user_name, sid)
+SELECT from_url, to_url, count(*) AS moves, count(*) / sum(count(*)) OVER (PARTITION BY from_url) AS share
+FROM m GROUP BY from_url, to_url
+"""
+
+
+def daily_user_changelog(spark: SparkSession, tables: str) -> DataFrame:
+    """The inserts, updates and deletes that turn each day's table of active users and their clicks into the next day's."""
+    clicks = _table(spark, tables, "page_clicks").where("ts is not null and user_name is not null").select(
+        "user_name", F.to_date(epoch_to_timestamp("ts")).alias("change_day"))
+    daily = clicks.groupBy("change_day", "user_name").agg(F.count("*").alias("clicks"))
+    last_day = clicks.agg(F.max("change_day")).first()[0]
+    day_before = daily.withColumn("change_day", F.date_add("change_day", 1)).where(F.col("change_day") <= F.lit(last_day))
+    return transforms.table_changes(day_before, daily, ["change_day", "user_name"]).select(
+        "change_day", "op", "user_name", "clicks")
+
+
+DAILY_USER_CHANGELOG_SQL = """
+WITH d AS (SELECT CAST(epoch_ms(ts) AS DATE) AS day, user_name, count(*) AS clicks FROM page_clicks
+           WHERE ts IS NOT NULL AND user_name IS NOT NULL GROUP BY ALL),
+b AS (SELECT CAST(coalesce(n.day, o.day + 1) AS DATE) AS change_day, coalesce(n.user_name, o.user_name) AS user_name,
+             o.clicks AS old, n.clicks AS new
+      FROM d n FULL JOIN d o ON n.user_name = o.user_name AND n.day = o.day + 1)
+SELECT change_day, '-U' AS op, user_name, old AS clicks FROM b WHERE old <> new
+UNION ALL SELECT change_day, '+U', user_name, new FROM b WHERE old <> new
+UNION ALL SELECT change_day, '+I', user_name, new FROM b WHERE old IS NULL
+UNION ALL SELECT change_day, '-D', user_name, old FROM b WHERE new IS NULL AND change_day <= (SELECT max(day) FROM d)
+"""
+
+
 def build_click_table(clicks: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
     """Merge the click feed and the landing files' click lines into one table, one row per click.
 

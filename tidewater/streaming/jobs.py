@@ -15,8 +15,6 @@ dropped.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,25 +143,6 @@ def sensor_topic_rolling_max_stream(spark: SparkSession, tables: str, root: str
                                   "max_temperature double")
 
 
-def user_counts_upsert(spark: SparkSession, tables: str, root: str | None = None,
-                       files_per_batch: int | None = None) -> DataFrame:
-    """A per-user click count table, upserted by every micro-batch; returns the table."""
-    spark = prepare(spark)
-
-    def step(batch, state, batch_id):
-        touched = batch.groupBy("user_name").agg(F.count(F.lit(1)).alias("cnt"))
-        before = of_keys(state["counts"], "user_name", batch)
-        changed = touched if before is None else (
-            before.unionByName(touched).groupBy("user_name").agg(F.sum("cnt").alias("cnt")))
-        return {"changes": changed}, {"counts": changed}
-
-    job = MicroBatchJob(spark, _root(spark, "user_counts_upsert", root), step, ["counts"], ["changes"],
-                        keyed={"counts": "user_name"})
-    job.run(stream_table(spark, tables, "page_clicks", files_per_batch))
-    table = job.load_state()["counts"]
-    return table if table is not None else spark.createDataFrame([], "user_name string, cnt bigint")
-
-
 def streaming_word_count(spark: SparkSession, tables: str, root: str | None = None,
                          files_per_batch: int | None = None, lines: DataFrame | None = None) -> DataFrame:
     """Per token occurrence in the word files, the word's running count across micro-batches.
@@ -319,8 +298,9 @@ def periodic_page_views_stream(spark: SparkSession, tables: str, root: str | Non
     period = 10_000
 
     def step(batch, state, batch_id):
-        rows = batch.where(F.col("ts").isNotNull() & F.col("user_name").isNotNull())
-        kept, hwm = _kept_in_order(rows, state["hwm"], 0)
+        # Clicks without a user aren't counted, but other clicks can be late because of them.
+        kept, hwm = _kept_in_order(batch, state["hwm"], 0)
+        kept = kept.where(F.col("ts").isNotNull() & F.col("user_name").isNotNull())
         kept, hwm = job.hold(kept.select("user_name", "ts", "seq")), job.hold(hwm)
         users = state["users"]
         if users is None:
@@ -444,100 +424,6 @@ def _max_so_far(rows: DataFrame, ts: str, previous: DataFrame | None) -> DataFra
     return top if previous is None else top.unionByName(previous).agg(F.max(HWM).alias(HWM))
 
 
-def order_click_join_stream(spark: SparkSession, tables: str, root: str | None = None,
-                            files_per_batch: int | None = None) -> DataFrame:
-    """Orders paired with the same user's clicks 5 s before to 10 s after, on the two streams.
-
-    Late clicks (below the clicks' high-water mark) are dropped. Each batch
-    joins new orders with all held clicks and new clicks with held orders,
-    so every pair is emitted once. Held rows are evicted once no future row
-    can pair with them: orders when the clicks' mark passes ``ts + 10 s``,
-    clicks when the orders' mark (orders arrive in time order) passes
-    ``ts + 5 s``.
-    """
-    spark = prepare(spark)
-    shape = {"order_id": "string", "user_name": "string", "ts": "bigint", "seq": "bigint", "url": "string"}
-    order_cols, click_cols = ["order_id", "user_name", "ts"], ["seq", "user_name", "url", "ts"]
-
-    def step(batch, state, batch_id):
-        new_orders = batch.where(F.col("side") == "order").select(*order_cols)
-        clicks = batch.where(F.col("side") == "click").select(*click_cols)
-        new_clicks, click_mark = _kept_in_order(clicks, state["click_mark"], 0)
-        new_clicks, click_mark = job.hold(new_clicks), job.hold(click_mark)
-        order_mark = _max_so_far(new_orders, "ts", state["order_mark"])
-        held_orders, held_clicks = state["orders"], state["clicks"]
-        pairs = payment_jobs.order_click_pairs(new_orders, new_clicks)
-        if held_clicks is not None:
-            pairs = pairs.unionByName(payment_jobs.order_click_pairs(new_orders, held_clicks))
-        if held_orders is not None:
-            pairs = pairs.unionByName(payment_jobs.order_click_pairs(held_orders, new_clicks))
-        orders = new_orders if held_orders is None else held_orders.unionByName(new_orders)
-        clicks_all = new_clicks if held_clicks is None else held_clicks.unionByName(new_clicks)
-        cm, om = watermark_value(click_mark, 0), watermark_value(order_mark, 0)
-        if cm is not None:
-            orders = orders.where(F.col("ts") + 10_000 >= cm)
-        if om is not None:
-            clicks_all = clicks_all.where(F.col("ts") + 5_000 >= om)
-        return ({"pairs": pairs},
-                {"click_mark": click_mark, "order_mark": order_mark, "orders": orders, "clicks": clicks_all})
-
-    stream = _tagged(stream_table(spark, tables, "shop_orders", files_per_batch), "order", shape).unionByName(
-        _tagged(stream_table(spark, tables, "page_clicks", files_per_batch), "click", shape))
-    job = MicroBatchJob(spark, _root(spark, "order_click_join_stream", root), step,
-                        ["click_mark", "order_mark", "orders", "clicks"], ["pairs"])
-    job.run(stream)
-    return job.output("pairs", "order_id string, user_name string, order_ts bigint, click_seq bigint, url string, "
-                               "click_ts bigint")
-
-
-ORDER_STATUS = "order_id string, user_name string, order_ts bigint, app_ts bigint, provider_ts bigint, provider_status string"
-
-
-def order_status_upsert(spark: SparkSession, tables: str, root: str | None = None,
-                        files_per_batch: int | None = None) -> DataFrame:
-    """One row per order from the order and both payment streams: who ordered, and how far the payment has come.
-
-    An order's first record, its first shop payment and its latest provider
-    report count. Smallest and largest values don't depend on the order in
-    which records arrive, and a repeated record changes nothing.
-    """
-    spark = prepare(spark)
-    shape = {"order_id": "string", "user_name": "string", "status": "string", "ts": "bigint"}
-
-    def step(batch, state, batch_id):
-        def of(side: str, value: F.Column) -> F.Column:
-            return F.when(F.col("side") == side, value)
-
-        found = batch.select("order_id", of("order", F.struct("ts", "user_name")).alias("ordered"),
-                             of("app", F.col("ts")).alias("app_ts"), of("provider", F.struct("ts", "status")).alias("reported"))
-        before = of_keys(state["orders"], "order_id", batch)
-        if before is not None:
-            found = found.unionByName(before)
-        merged = found.groupBy("order_id").agg(F.min("ordered").alias("ordered"), F.min("app_ts").alias("app_ts"),
-                                               F.max("reported").alias("reported"))
-        return {}, {"orders": merged}
-
-    sides = {"order": "shop_orders", "app": "app_payments", "provider": "provider_payments"}
-    streams = [_tagged(stream_table(spark, tables, name, files_per_batch), side, shape) for side, name in sides.items()]
-    job = MicroBatchJob(spark, _root(spark, "order_status_upsert", root), step, ["orders"], [], keyed={"orders": "order_id"})
-    job.run(reduce(DataFrame.unionByName, streams))
-    orders = job.load_state()["orders"]
-    if orders is None:
-        return spark.createDataFrame([], ORDER_STATUS)
-    return orders.select("order_id", "ordered.user_name", F.col("ordered.ts").alias("order_ts"), "app_ts",
-                         F.col("reported.ts").alias("provider_ts"), F.col("reported.status").alias("provider_status"))
-
-
-ORDER_STATUS_UPSERT_SQL = """
-WITH ids AS (SELECT order_id FROM shop_orders UNION SELECT order_id FROM app_payments
-             UNION SELECT order_id FROM provider_payments),
-o AS (SELECT * FROM shop_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ts, user_name) = 1),
-a AS (SELECT order_id, min(ts) AS app_ts FROM app_payments GROUP BY 1),
-p AS (SELECT * FROM provider_payments QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ts DESC, status DESC) = 1)
-SELECT order_id, o.user_name, o.ts AS order_ts, app_ts, p.ts AS provider_ts, p.status AS provider_status
-FROM ids LEFT JOIN o USING (order_id) LEFT JOIN a USING (order_id) LEFT JOIN p USING (order_id)
-"""
-
 RECONCILED = "order_id string, app_ts bigint, provider_ts bigint, provider_status string, status string"
 
 
@@ -780,7 +666,8 @@ def sensor_window_apply_stream(spark: SparkSession, tables: str, root: str | Non
 # rows the stream keeps. ``hwm`` is the highest event time among rows that arrived earlier.
 
 
-def _over_kept(table: str, where: str, keep: str, batch_sql: str) -> str:
+def over_kept(table: str, where: str, keep: str, batch_sql: str) -> str:
+    """``batch_sql`` over the rows of ``table`` for which ``keep`` holds; ``where`` says which rows set the high-water mark."""
     return f"""
 WITH {table} AS (
   SELECT * EXCLUDE (hwm) FROM (
@@ -792,29 +679,26 @@ SELECT * FROM ({batch_sql})
 
 LATE_CLICK_ROUTING_STREAM_SQL = click_jobs.LATE_CLICK_ROUTING_SQL
 ROLLING_MAX_TEMPERATURE_STREAM_SQL = sensor_jobs.ROLLING_MAX_TEMPERATURE_SQL
-USER_COUNTS_UPSERT_SQL = click_jobs.USER_CLICK_COUNTS_SQL
 CLICK_LANDING_STREAM_INGEST_SQL = landing_jobs.CLICK_CSV_INGEST_SQL
 ACTION_RULE_MATCH_STREAM_SQL = login_jobs.ACTION_RULE_MATCH_SQL
 PAYMENT_RECONCILIATION_STREAM_SQL = payment_jobs.PAYMENT_RECONCILIATION_SQL
 PAYMENT_WINDOW_COGROUP_STREAM_SQL = payment_jobs.PAYMENT_WINDOW_COGROUP_SQL
-SENSOR_WINDOW_APPLY_STREAM_SQL = _over_kept("sensor_readings", "sensor_id IS NOT NULL AND ts IS NOT NULL",
+SENSOR_WINDOW_APPLY_STREAM_SQL = over_kept("sensor_readings", "sensor_id IS NOT NULL AND ts IS NOT NULL",
                                             "hwm < ts - ts % 15000 + 15000", sensor_jobs.SENSOR_WINDOW_APPLY_SQL)
 SENSOR_TOPIC_INGEST_SQL = "SELECT topic_partition, msg_offset, msg_key, msg_value, publish_ts FROM sensor_messages"
 BUFFERED_CLICK_SINK_SQL = "SELECT seq, user_name, url, ts FROM page_clicks"
 
-WINDOW_TOP_USERS_STREAM_SQL = _over_kept(
+WINDOW_TOP_USERS_STREAM_SQL = over_kept(
     "page_clicks", "ts IS NOT NULL AND user_name IS NOT NULL", "hwm - 1000 < ts - ts % 10000 + 10000",
     click_jobs.WINDOW_TOP_USERS_SQL)
-HOT_URLS_STREAM_SQL = _over_kept(
+HOT_URLS_STREAM_SQL = over_kept(
     "page_clicks", "ts IS NOT NULL AND url IS NOT NULL",
     "hwm < (ts - (((ts - 5000) % 10000) + 10000) % 10000) + 10000", click_jobs.HOT_URLS_SQL)
-LOGIN_ALERTS_STREAM_SQL = _over_kept("login_events", "TRUE", "ts >= hwm",
+LOGIN_ALERTS_STREAM_SQL = over_kept("login_events", "TRUE", "ts >= hwm",
                                      login_jobs.THREE_CONSECUTIVE_FAILURES_SQL)
-ORDER_CLICK_JOIN_STREAM_SQL = _over_kept("page_clicks", "TRUE", "ts >= hwm",
-                                         payment_jobs.ORDER_CLICK_INTERVAL_JOIN_SQL)
-PERIODIC_PAGE_VIEWS_STREAM_SQL = _over_kept("page_clicks", "ts IS NOT NULL AND user_name IS NOT NULL", "ts >= hwm",
+PERIODIC_PAGE_VIEWS_STREAM_SQL = over_kept("page_clicks", "TRUE", "ts >= hwm",
                                             click_jobs.PERIODIC_PAGE_VIEWS_SQL)
-SESSION_USER_COUNTS_STREAM_SQL = _over_kept("page_clicks", "ts IS NOT NULL AND user_name IS NOT NULL", "ts >= hwm",
+SESSION_USER_COUNTS_STREAM_SQL = over_kept("page_clicks", "ts IS NOT NULL AND user_name IS NOT NULL", "ts >= hwm",
                                             click_jobs.SESSION_USER_COUNTS_SQL)
 
 
