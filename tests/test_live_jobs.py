@@ -24,6 +24,10 @@ BY_SQL = [
     (L.click_union_stream, [("page_clicks", ["seq"]), ("landing_lines", ["file_name", "line_no"])], L.CLICK_UNION_STREAM_SQL),
     (L.order_click_join_stream, [("shop_orders", ["ts"]), ("page_clicks", ["seq"])], L.ORDER_CLICK_JOIN_STREAM_SQL),
     (L.sensor_smoothing_stream, [("sensor_readings", ["seq"])], L.SENSOR_SMOOTHING_STREAM_SQL),
+    (L.window_top_users_stream, [("page_clicks", ["seq"])], L.WINDOW_TOP_USERS_STREAM_SQL),
+    (L.hot_urls_stream, [("page_clicks", ["seq"])], L.HOT_URLS_STREAM_SQL),
+    (L.session_user_counts_stream, [("page_clicks", ["seq"])], L.SESSION_USER_COUNTS_STREAM_SQL),
+    (L.sensor_window_apply_stream, [("sensor_readings", ["seq"])], L.SENSOR_WINDOW_APPLY_STREAM_SQL),
 ]
 
 

@@ -50,23 +50,6 @@ def _kept_view(folder, table, filter_sql, key_filter="TRUE"):
     return con
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_window_top_users_stream(spark, data_dir, scratch, folder):
-    out = run_in_pieces(spark, data_dir, folder, scratch, J.window_top_users_stream, [("page_clicks", ["seq"])])
-    con = _kept_view(os.path.join(data_dir, folder), "page_clicks", "hwm - 1000 < ts - ts % 10000 + 10000",
-                     "ts IS NOT NULL AND user_name IS NOT NULL")
-    assert_matches(out, con, C.WINDOW_TOP_USERS_SQL)
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_hot_urls_stream(spark, data_dir, scratch, folder):
-    out = run_in_pieces(spark, data_dir, folder, scratch, J.hot_urls_stream, [("page_clicks", ["seq"])])
-    start = "(ts - (((ts - 5000) % 10000) + 10000) % 10000)"
-    con = _kept_view(os.path.join(data_dir, folder), "page_clicks", f"hwm < {start} + 10000",
-                     "ts IS NOT NULL AND url IS NOT NULL")
-    assert_matches(out.select("window_start", "window_end", "url", "cnt", "rank"), con, C.HOT_URLS_SQL)
-
-
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_login_alerts_stream(spark, data_dir, scratch, folder):
     out = run_in_pieces(spark, data_dir, folder, scratch, J.login_alerts_stream, [("login_events", ["seq"])])
@@ -227,12 +210,6 @@ def test_tumbling_user_counts_stream(spark, data_dir, scratch, folder):
     assert_same(out, closed)
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_session_user_counts_stream(spark, data_dir, scratch, folder):
-    out = run_in_pieces(spark, data_dir, folder, scratch, J.session_user_counts_stream, [("page_clicks", ["seq"])])
-    assert_matches(out, duck(os.path.join(data_dir, folder)), J.SESSION_USER_COUNTS_STREAM_SQL)
-
-
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_payment_window_cogroup_stream(spark, data_dir, scratch, folder):
     out = run_in_pieces(spark, data_dir, folder, scratch, J.payment_window_cogroup_stream,
@@ -240,13 +217,6 @@ def test_payment_window_cogroup_stream(spark, data_dir, scratch, folder):
     assert_matches(out, duck(os.path.join(data_dir, folder)), J.PAYMENT_WINDOW_COGROUP_STREAM_SQL)
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_sensor_window_apply_stream(spark, data_dir, scratch, folder):
-    out = run_in_pieces(spark, data_dir, folder, scratch, J.sensor_window_apply_stream,
-                         [("sensor_readings", ["seq"])])
-    assert_matches(out, duck(os.path.join(data_dir, folder)), J.SENSOR_WINDOW_APPLY_STREAM_SQL)
-
-
 def _readings(spark, folder, rows):
     schema = "seq long, sensor_id string, ts long, temperature double"
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(os.path.join(folder, "sensor_readings.parquet"))
@@ -271,3 +241,14 @@ def test_merged_state_replaces_old_changes(spark, scratch, monkeypatch):
     assert {r.seq: r.temperature for r in highest.collect()} == {i: -float(i % 3) for i in range(7)}
     kept = {name for name in os.listdir(os.path.join(root, "state", "sensors")) if "=" in name}
     assert kept == {"base=3", "base=5", "v=4", "v=5", "v=6"}
+
+
+def test_login_alert_waits_until_later_events_are_certain(spark, scratch):
+    # Made-up logins.
+    root, seen = os.path.join(scratch, "job"), []
+    for i, part in enumerate([[(0, "ann", 1), (1, "ann", 2), (2, "ann", 3)], [(3, "bob", 3)], [(4, "bob", 4)]]):
+        rows = [(seq, user, "10.0.0.1", "fail", ts) for seq, user, ts in part]
+        spark.createDataFrame(rows, "seq long, user_id string, ip_address string, event_type string, ts long").coalesce(
+            1).write.mode("append").parquet(os.path.join(scratch, "login_events.parquet"))
+        seen.append(J.login_alerts_stream(spark, scratch, root=root).count())
+    assert seen == [0, 0, 1]

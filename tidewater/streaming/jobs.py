@@ -18,9 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.time import epoch_to_timestamp, window_end_ms
-from tidewater.operators import joins, lateness, ranking, timers, transforms, windows
-from tidewater.operators.scan import count_rows, first_of, keyed_scan, last_of, max_of, scan_totals
+from tidewater.functions.time import epoch_to_timestamp
+from tidewater.operators import joins, lateness, timers, transforms, windows
+from tidewater.operators.scan import count_rows, first_of, keyed_scan, max_of, scan_totals
 from tidewater.plans import clicks as click_jobs
 from tidewater.plans import custom as custom_jobs
 from tidewater.plans import landing as landing_jobs
@@ -221,60 +221,6 @@ def click_landing_stream_ingest(spark: SparkSession, tables: str, root: str | No
     return job.output("clicks", "file_name string, line_no bigint, user_name string, url string, ts bigint")
 
 
-# --- event-time windows emitted once ----------------------------------------------------------
-
-def _window_ranking_job(spark: SparkSession, root: str, key: str, size_ms: int, offset_ms: int, delay_ms: int,
-                        n: int, group: str, rank: str, counted: F.Column | None) -> MicroBatchJob:
-    """Top ``n`` keys per tumbling window, each window ranked once, when the watermark passes its end."""
-
-    def ranked(counts: DataFrame) -> DataFrame:
-        return ranking.top_n_per_group(counts, [group], key, n, rank=rank)
-
-    def step(batch, state, batch_id):
-        rows = batch.where(F.col("ts").isNotNull() & F.col(key).isNotNull())
-        marked, hwm = mark_and_advance(rows, "seq", "ts", state["hwm"])
-        hwm = job.hold(hwm)
-        kept = not_late(marked, window_end_ms("ts", size_ms, offset_ms), delay_ms)
-        counts = windows.window_counts(kept, key, "ts", size_ms, offset_ms=offset_ms, counted=counted)
-        if state["windows"] is not None:
-            counts = (state["windows"].unionByName(counts).groupBy(key, "window_start", "window_end")
-                      .agg(F.sum("cnt").alias("cnt")))
-        counts = job.hold(counts)
-        mark = watermark_value(hwm, delay_ms)
-        if mark is None:
-            return {}, {"hwm": hwm, "windows": counts}
-        closed = F.col("window_end") <= epoch_to_timestamp(F.lit(mark))
-        return {"ranking": ranked(counts.where(closed))}, {"hwm": hwm, "windows": counts.where(~closed)}
-
-    def finish(state):
-        return {"ranking": ranked(state["windows"])} if state["windows"] is not None else {}
-
-    job = MicroBatchJob(spark, root, step, ["hwm", "windows"], ["ranking"], finish=finish)
-    return job
-
-
-def window_top_users_stream(spark: SparkSession, tables: str, root: str | None = None,
-                            files_per_batch: int | None = None,
-                            input_ended: bool | None = None) -> DataFrame:
-    """The two most active users of every 10-second window, emitted once per window (1 s watermark)."""
-    spark = prepare(spark)
-    job = _window_ranking_job(spark, _root(spark, "window_top_users_stream", root), "user_name", 10_000, 0,
-                              1_000, 2, "window_end", "row_num", F.col("url"))
-    job.run(stream_table(spark, tables, "page_clicks", files_per_batch), _ended(input_ended, root))
-    return job.output("ranking", "user_name string, cnt bigint, row_num bigint, window_end timestamp")
-
-
-def hot_urls_stream(spark: SparkSession, tables: str, root: str | None = None,
-                    files_per_batch: int | None = None,
-                    input_ended: bool | None = None) -> DataFrame:
-    """The two most viewed URLs per 10-second window offset by 5 s, emitted once per window."""
-    spark = prepare(spark)
-    job = _window_ranking_job(spark, _root(spark, "hot_urls_stream", root), "url", 10_000, 5_000, 0, 2,
-                              "window_start", "rank", None)
-    job.run(stream_table(spark, tables, "page_clicks", files_per_batch), _ended(input_ended, root))
-    return job.output("ranking", "window_start timestamp, window_end timestamp, url string, cnt bigint, rank bigint")
-
-
 # --- per-key timers and sequences -------------------------------------------------------------
 
 def _kept_in_order(batch: DataFrame, hwm: DataFrame | None, delay_ms: int) -> tuple[DataFrame, DataFrame]:
@@ -360,12 +306,13 @@ def last_rows(rows: DataFrame, key: str, order: list[str], columns: list[str], k
 
 
 def login_alerts_stream(spark: SparkSession, tables: str, root: str | None = None,
-                        files_per_batch: int | None = None) -> DataFrame:
+                        files_per_batch: int | None = None, input_ended: bool | None = None) -> DataFrame:
     """Three failures in a row per user, on the login stream, late events dropped.
 
     With no allowed disorder the kept events of a user arrive in time order,
     so a user's last two kept events are all the context a new event needs;
-    they are carried as state and put in front of the next batch's events.
+    they are carried as state and put in front of the next batch's events. An
+    alert is written once the high-water mark is past its third event.
     """
     spark = prepare(spark)
     cols = ["user_id", "seq", "ts", "event_type"]
@@ -377,12 +324,19 @@ def login_alerts_stream(spark: SparkSession, tables: str, root: str | None = Non
             events = events.unionByName(of_keys(state["tail"], "user_id", events).select(*cols))
         events = job.hold(events)
         alerts = login_jobs.consecutive_failures(events)
+        alerts = job.hold(alerts if state["waiting"] is None else alerts.unionByName(state["waiting"]))
+        hwm = job.hold(hwm)
+        mark = watermark_value(hwm, 0)
+        certain = F.lit(False) if mark is None else F.col("third_ts") < mark
         tail = last_rows(events, "user_id", ["ts", "seq"], ["event_type"], 2)
-        return {"alerts": alerts}, {"hwm": hwm, "tail": tail}
+        return {"alerts": alerts.where(certain)}, {"hwm": hwm, "tail": tail, "waiting": alerts.where(~certain)}
 
-    job = MicroBatchJob(spark, _root(spark, "login_alerts_stream", root), step, ["hwm", "tail"], ["alerts"],
-                        keyed={"tail": "user_id"})
-    job.run(stream_table(spark, tables, "login_events", files_per_batch))
+    def finish(state):
+        return {"alerts": state["waiting"]} if state["waiting"] is not None else {}
+
+    job = MicroBatchJob(spark, _root(spark, "login_alerts_stream", root), step, ["hwm", "tail", "waiting"], ["alerts"],
+                        finish=finish, keyed={"tail": "user_id"})
+    job.run(stream_table(spark, tables, "login_events", files_per_batch), _ended(input_ended, root))
     return job.output("alerts", "user_id string, first_seq bigint, first_ts bigint, second_ts bigint, third_ts bigint")
 
 
@@ -525,58 +479,6 @@ def buffered_click_sink(spark: SparkSession, tables: str, root: str | None = Non
 
 
 
-# --- session windows --------------------------------------------------------------------------
-
-SESSION_COLUMNS = "user_name string, window_start timestamp, window_end timestamp, cnt bigint"
-
-
-def session_user_counts_stream(spark: SparkSession, tables: str, root: str | None = None,
-                               files_per_batch: int | None = None, gap_ms: int = 15_000,
-                               input_ended: bool | None = None) -> DataFrame:
-    """Clicks per user session (a gap of more than 15 s ends one) on the click stream, late clicks dropped.
-
-    Kept clicks arrive in time order, so only a user's last session can still
-    grow. It is carried as one seed row (its last time, first time and count)
-    in front of the next batch's clicks; the same two scans as the batch job
-    cut sessions. A session is written once the high-water mark is more than
-    one gap past its last click, when no later click can join it.
-    """
-    spark = prepare(spark)
-    order = ["ts", "seq"]
-
-    def step(batch, state, batch_id):
-        rows = batch.where(F.col("ts").isNotNull() & F.col("user_name").isNotNull())
-        kept, hwm = _kept_in_order(rows, state["hwm"], 0)
-        hwm = job.hold(hwm)
-        events = kept.select("user_name", "ts", "seq", F.col("ts").alias("__first"), F.lit(1).cast("long").alias("__n"))
-        if state["open"] is not None:
-            events = events.unionByName(state["open"].select(
-                "user_name", F.col("last").alias("ts"), F.lit(-1).cast("long").alias("seq"),
-                F.col("first").alias("__first"), F.col("cnt").alias("__n")))
-        prev = keyed_scan(events, ["user_name"], order, {"__prev": last_of("ts")}, split_on="ts", exclusive=True)
-        starts = prev.withColumn("__start", F.when(F.col("__prev").isNull()
-                                                   | (F.col("ts") - F.col("__prev") > gap_ms), F.col("__first")))
-        cut = keyed_scan(starts, ["user_name"], order, {"__session": max_of("__start")}, split_on="ts")
-        sessions = job.hold(cut.groupBy("user_name", "__session").agg(
-            F.min("__first").alias("first"), F.max("ts").alias("last"), F.sum("__n").alias("cnt")))
-        mark = watermark_value(hwm, 0)
-        closed = F.lit(False) if mark is None else F.lit(mark) - F.col("last") > gap_ms
-        return ({"sessions": as_windows(sessions.where(closed))},
-                {"hwm": hwm, "open": sessions.where(~closed).select("user_name", "first", "last", "cnt")})
-
-    def as_windows(sessions: DataFrame) -> DataFrame:
-        return sessions.select("user_name", epoch_to_timestamp("first").alias("window_start"),
-                               epoch_to_timestamp(F.col("last") + gap_ms).alias("window_end"), "cnt")
-
-    def finish(state):
-        return {"sessions": as_windows(state["open"])} if state["open"] is not None else {}
-
-    job = MicroBatchJob(spark, _root(spark, "session_user_counts_stream", root), step, ["hwm", "open"],
-                        ["sessions"], finish=finish)
-    job.run(stream_table(spark, tables, "page_clicks", files_per_batch), _ended(input_ended, root))
-    return job.output("sessions", SESSION_COLUMNS)
-
-
 COGROUP_COLUMNS = ("order_id string, window_start timestamp, window_end timestamp, app_ts array<bigint>, "
                    "provider_ts array<bigint>")
 
@@ -624,43 +526,6 @@ def payment_window_cogroup_stream(spark: SparkSession, tables: str, root: str |
     return job.output("windows", COGROUP_COLUMNS)
 
 
-def sensor_window_apply_stream(spark: SparkSession, tables: str, root: str | None = None,
-                               files_per_batch: int | None = None, size_ms: int = 15_000,
-                               fn=sensor_jobs.summarize_window, schema: str = sensor_jobs.WINDOW_SUMMARY_SCHEMA,
-                               delay_ms: int = 0,
-                               input_ended: bool | None = None) -> DataFrame:
-    """Apply a user function once to all readings of each sensor and 15-second window, on the stream.
-
-    Readings of windows still open are held as state (a window holds at most
-    its own readings); once the high-water mark minus ``delay_ms`` reaches a
-    window's end it is complete, ``fn`` runs on it and its readings leave
-    the state. Readings for a complete window arrive late and are dropped.
-    """
-    spark = prepare(spark)
-    cols = ["seq", "sensor_id", "ts", "temperature"]
-
-    def step(batch, state, batch_id):
-        rows = batch.where(F.col("ts").isNotNull() & F.col("sensor_id").isNotNull())
-        marked, hwm = mark_and_advance(rows, "seq", "ts", state["hwm"])
-        hwm = job.hold(hwm)
-        kept = not_late(marked, window_end_ms("ts", size_ms), delay_ms).select(*cols)
-        held = kept if state["open"] is None else state["open"].select(*cols).unionByName(kept)
-        held = job.hold(held)
-        mark = watermark_value(hwm, delay_ms)
-        done = F.lit(False) if mark is None else window_end_ms("ts", size_ms) <= F.lit(mark)
-        return ({"windows": windows.window_apply(held.where(done), "sensor_id", "ts", size_ms, fn, schema)},
-                {"hwm": hwm, "open": held.where(~done)})
-
-    def finish(state):
-        if state["open"] is None:
-            return {}
-        return {"windows": windows.window_apply(state["open"], "sensor_id", "ts", size_ms, fn, schema)}
-
-    job = MicroBatchJob(spark, _root(spark, "sensor_window_apply_stream", root), step, ["hwm", "open"],
-                        ["windows"], finish=finish)
-    job.run(stream_table(spark, tables, "sensor_readings", files_per_batch), _ended(input_ended, root))
-    return job.output("windows", schema)
-
 # --- reference SQL --------------------------------------------------------------------------
 # Each stream job's final output stated over the whole tables: the batch job's SQL over the
 # rows the stream keeps. ``hwm`` is the highest event time among rows that arrived earlier.
@@ -683,23 +548,13 @@ CLICK_LANDING_STREAM_INGEST_SQL = landing_jobs.CLICK_CSV_INGEST_SQL
 ACTION_RULE_MATCH_STREAM_SQL = login_jobs.ACTION_RULE_MATCH_SQL
 PAYMENT_RECONCILIATION_STREAM_SQL = payment_jobs.PAYMENT_RECONCILIATION_SQL
 PAYMENT_WINDOW_COGROUP_STREAM_SQL = payment_jobs.PAYMENT_WINDOW_COGROUP_SQL
-SENSOR_WINDOW_APPLY_STREAM_SQL = over_kept("sensor_readings", "sensor_id IS NOT NULL AND ts IS NOT NULL",
-                                            "hwm < ts - ts % 15000 + 15000", sensor_jobs.SENSOR_WINDOW_APPLY_SQL)
 SENSOR_TOPIC_INGEST_SQL = "SELECT topic_partition, msg_offset, msg_key, msg_value, publish_ts FROM sensor_messages"
 BUFFERED_CLICK_SINK_SQL = "SELECT seq, user_name, url, ts FROM page_clicks"
 
-WINDOW_TOP_USERS_STREAM_SQL = over_kept(
-    "page_clicks", "ts IS NOT NULL AND user_name IS NOT NULL", "hwm - 1000 < ts - ts % 10000 + 10000",
-    click_jobs.WINDOW_TOP_USERS_SQL)
-HOT_URLS_STREAM_SQL = over_kept(
-    "page_clicks", "ts IS NOT NULL AND url IS NOT NULL",
-    "hwm < (ts - (((ts - 5000) % 10000) + 10000) % 10000) + 10000", click_jobs.HOT_URLS_SQL)
 LOGIN_ALERTS_STREAM_SQL = over_kept("login_events", "TRUE", "ts >= hwm",
                                      login_jobs.THREE_CONSECUTIVE_FAILURES_SQL)
 PERIODIC_PAGE_VIEWS_STREAM_SQL = over_kept("page_clicks", "TRUE", "ts >= hwm",
                                             click_jobs.PERIODIC_PAGE_VIEWS_SQL)
-SESSION_USER_COUNTS_STREAM_SQL = over_kept("page_clicks", "ts IS NOT NULL AND user_name IS NOT NULL", "ts >= hwm",
-                                            click_jobs.SESSION_USER_COUNTS_SQL)
 
 
 # --- user keyed process on a stream -----------------------------------------------------------

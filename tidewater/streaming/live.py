@@ -25,12 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidewater.functions.time import epoch_to_timestamp
+from tidewater.functions.time import epoch_to_timestamp, window_end_ms
+from tidewater.operators import ranking, windows
 from tidewater.operators.lateness import high_water_mark
 from tidewater.operators.scan import max_of, scan_totals
 from tidewater.plans import clicks as click_jobs
 from tidewater.plans import landing as landing_jobs
 from tidewater.plans import payments as payment_jobs
+from tidewater.plans import sensors as sensor_jobs
 from tidewater.session import prepare, run_folder
 from tidewater.sinks.tables import path_exists
 from tidewater.sources import landing
@@ -53,22 +55,31 @@ def _appended(spark: SparkSession, rows: DataFrame, root: str, schema: str) -> D
     return spark.read.schema(schema).parquet(f"{root}/table")
 
 
-def upserted(changes: DataFrame, root: str, keys: Sequence[str]) -> DataFrame:
-    """Keep a table of one row per key up to date with a streaming aggregation, and return it.
+def published(changes: DataFrame, root: str, mode: str, schema: str | T.StructType,
+              finish: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> DataFrame:
+    """Write what each micro-batch of ``changes`` puts out as one version, which a retry replaces; return all versions.
 
-    Every micro-batch appends the keys it changed as one version, which a retry
-    replaces. A key's row is the one of its newest version.
+    ``finish`` is applied to each batch first. The result has the number of its ``version`` beside the columns of ``schema``.
     """
     def publish(batch: DataFrame, number: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/versions/version={number}")
+        finish(batch).write.mode("overwrite").parquet(f"{root}/versions/version={number}")
 
-    (changes.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", f"{root}/checkpoint")
+    (changes.writeStream.outputMode(mode).foreachBatch(publish).option("checkpointLocation", f"{root}/checkpoint")
      .trigger(availableNow=True).start().awaitTermination())
     spark = changes.sparkSession
+    columns = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
+    columns = T.StructType([*columns.fields, T.StructField("version", T.LongType())])
     if not path_exists(spark, f"{root}/versions"):
-        return spark.createDataFrame([], changes.schema)
-    versions = spark.read.schema(T.StructType([*changes.schema.fields, T.StructField("version", T.LongType())])).parquet(
-        f"{root}/versions")
+        return spark.createDataFrame([], columns)
+    return spark.read.schema(columns).parquet(f"{root}/versions")
+
+
+def upserted(changes: DataFrame, root: str, keys: Sequence[str]) -> DataFrame:
+    """Keep a table of one row per key up to date with a streaming aggregation, and return it.
+
+    Every micro-batch writes the keys it changed. A key's row is the one of its newest version.
+    """
+    versions = published(changes, root, "update", changes.schema)
     newest = versions.groupBy(*keys).agg(F.max_by(F.struct(*changes.columns), "version").alias("row"))
     return newest.select("row.*")
 
@@ -194,7 +205,7 @@ def order_click_join_stream(spark: SparkSession, tables: str, root: str | None =
     spark = prepare(spark)
     root = root or run_folder(spark, "order_click_join_stream")
     clicks = clocked(spark, tables, "page_clicks", f"{root}/clicks", files_per_batch).where("ts >= before or before is null").select(
-        F.col("user_name").alias("clicked_by"), F.col("seq").alias("click_seq"), "url", F.col("ts").alias("click_ts"), "clock")
+        F.col("user_name").alias("clicked_by"), F.col("seq").alias("click_seq"), "url", F.col("ts").alias("click_ts"), "clock").withWatermark("clock", BEHIND)
     orders = stream_table(spark, tables, "shop_orders", files_per_batch).select(
         "order_id", "user_name", F.col("ts").alias("order_ts"), epoch_to_timestamp("ts").alias("order_time")).withWatermark("order_time", BEHIND)
     pairs = orders.join(clicks, F.expr("user_name = clicked_by and clock between order_time - interval 5 seconds "
@@ -210,8 +221,8 @@ ORDER_CLICK_JOIN_STREAM_SQL = over_kept("page_clicks", "TRUE", "ts >= hwm", paym
 # --- rows judged by the clock ------------------------------------------------------------------
 
 def clocked(spark: SparkSession, tables: str, name: str, root: str, files_per_batch: int | None,
-            input_ended: bool = False) -> DataFrame:
-    """Table ``name`` as a stream in which every row knows the clock.
+            input_ended: bool = False, only: str = "true") -> DataFrame:
+    """Table ``name``, or ``only`` some of its rows, as a stream in which every row knows the clock.
 
     Adds ``before``, the highest ``ts`` of all rows with a smaller ``seq``, and
     ``clock``, a timestamp that also takes in the row's own ``ts``. ``input_ended``
@@ -228,9 +239,9 @@ def clocked(spark: SparkSession, tables: str, name: str, root: str, files_per_ba
                                               epoch_to_timestamp(F.lit(END_OF_TIME_MS)).alias("clock"))}
 
     job = MicroBatchJob(spark, root, step, ["clock"], ["rows"], finish=close)
-    job.run(stream_table(spark, tables, name, files_per_batch), input_ended)
+    job.run(stream_table(spark, tables, name, files_per_batch).where(only), input_ended)
     schema = T.StructType([*SCHEMAS[name].fields, T.StructField("before", T.LongType()), T.StructField("clock", T.TimestampType())])
-    return spark.readStream.schema(schema).parquet(f"{root}/out/rows").withWatermark("clock", BEHIND)
+    return spark.readStream.schema(schema).parquet(f"{root}/out/rows")
 
 
 def keyed_memory(rows: DataFrame, keys: Sequence[str], state: str, schema: str,
@@ -260,6 +271,90 @@ def keyed_memory(rows: DataFrame, keys: Sequence[str], state: str, schema: str,
         run, schema, state, "append", GroupStateTimeout.EventTimeTimeout)
 
 
+def timely(spark: SparkSession, tables: str, name: str, key: str, root: str, files_per_batch: int | None,
+           input_ended: bool, last_time: F.Column, delay_ms: int) -> DataFrame:
+    """Rows of ``name`` with a key and a time that arrive before the clock is ``delay_ms`` past their ``last_time``.
+
+    They have an ``event_time`` with a watermark. As that never passes a kept row's window, Spark drops none of them.
+    The closing row has no key.
+    """
+    rows = clocked(spark, tables, name, root, files_per_batch, input_ended, f"ts is not null and {key} is not null")
+    in_time = F.col("before").isNull() | (F.col("before") - delay_ms < last_time)
+    event_time = F.when(F.col("seq").isNull(), F.col("clock")).otherwise(epoch_to_timestamp("ts"))
+    return rows.where(F.col("seq").isNull() | in_time).withColumn("event_time", event_time).withWatermark(
+        "event_time", f"{delay_ms} milliseconds")
+
+
+def _ranked_windows(spark: SparkSession, tables: str, job: str, root: str | None, files_per_batch: int | None,
+                    input_ended: bool | None, key: str, offset_ms: int, delay_ms: int, counted: F.Column,
+                    group: str, rank: str, schema: str) -> DataFrame:
+    """The top two keys of every 10-second window, ranked once, when the watermark closes the window."""
+    spark = prepare(spark)
+    ended, root = root is None if input_ended is None else input_ended, root or run_folder(spark, job)
+    rows = timely(spark, tables, "page_clicks", key, f"{root}/clicks", files_per_batch, ended,
+                  window_end_ms("ts", 10_000, offset_ms), delay_ms)
+    counts = rows.groupBy(key, F.window("event_time", "10 seconds", startTime=f"{offset_ms} milliseconds").alias("w")).agg(
+        F.count(counted).alias("cnt")).select(key, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cnt")
+    columns = T._parse_datatype_string(schema).fieldNames()
+    # A window closes for all its keys at once, so a batch holds all of its counts.
+    return published(counts, root, "append", schema, lambda batch: ranking.top_n_per_group(
+        batch, [group], key, 2, rank=rank).select(*columns)).drop("version")
+
+
+def window_top_users_stream(spark: SparkSession, tables: str, root: str | None = None, files_per_batch: int | None = None,
+                            input_ended: bool | None = None) -> DataFrame:
+    """The two most active users of every 10-second window, written once per window (1 s watermark)."""
+    return _ranked_windows(spark, tables, "window_top_users_stream", root, files_per_batch, input_ended, "user_name", 0, 1_000,
+                           F.col("url"), "window_end", "row_num", "user_name string, cnt bigint, row_num bigint, window_end timestamp")
+
+
+def hot_urls_stream(spark: SparkSession, tables: str, root: str | None = None, files_per_batch: int | None = None,
+                    input_ended: bool | None = None) -> DataFrame:
+    """The two most viewed URLs of every 10-second window offset by 5 s, written once per window."""
+    return _ranked_windows(spark, tables, "hot_urls_stream", root, files_per_batch, input_ended, "url", 5_000, 0, F.lit(1),
+                           "window_start", "rank", "window_start timestamp, window_end timestamp, url string, cnt bigint, rank bigint")
+
+
+def session_user_counts_stream(spark: SparkSession, tables: str, root: str | None = None, files_per_batch: int | None = None,
+                               gap_ms: int = 15_000, input_ended: bool | None = None) -> DataFrame:
+    """Clicks per user session (a gap of more than 15 s ends one), late clicks dropped, each session written once."""
+    spark = prepare(spark)
+    ended, root = root is None if input_ended is None else input_ended, root or run_folder(spark, "session_user_counts_stream")
+    clicks = timely(spark, tables, "page_clicks", "user_name", f"{root}/clicks", files_per_batch, ended, F.col("ts") + 1, 0)
+    sessions = clicks.groupBy("user_name", F.session_window("event_time", f"{gap_ms} milliseconds").alias("w")).agg(
+        F.count(F.lit(1)).alias("cnt"))
+    return _appended(spark, sessions.select("user_name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cnt"),
+                     root, "user_name string, window_start timestamp, window_end timestamp, cnt bigint")
+
+
+def sensor_window_apply_stream(spark: SparkSession, tables: str, root: str | None = None, files_per_batch: int | None = None,
+                               size_ms: int = 15_000, fn: Callable = sensor_jobs.summarize_window,
+                               schema: str = sensor_jobs.WINDOW_SUMMARY_SCHEMA, delay_ms: int = 0,
+                               input_ended: bool | None = None) -> DataFrame:
+    """Apply a user function once to all readings of each sensor and 15-second window, when the watermark closes it.
+
+    Spark's state holds the readings of open windows, as the function needs them all.
+    """
+    spark = prepare(spark)
+    ended, root = root is None if input_ended is None else input_ended, root or run_folder(spark, "sensor_window_apply_stream")
+    readings = timely(spark, tables, "sensor_readings", "sensor_id", f"{root}/readings", files_per_batch, ended,
+                      window_end_ms("ts", size_ms), delay_ms)
+    held = readings.groupBy("sensor_id", F.window("event_time", f"{size_ms} milliseconds")).agg(
+        F.collect_list(F.struct("seq", "ts", "temperature")).alias("readings"))
+    return published(held, root, "append", schema, lambda batch: windows.window_apply(
+        batch.select("sensor_id", F.inline("readings")), "sensor_id", "ts", size_ms, fn, schema)).drop("version")
+
+
+WINDOW_TOP_USERS_STREAM_SQL = over_kept("page_clicks", "ts IS NOT NULL AND user_name IS NOT NULL",
+                                        "hwm - 1000 < ts - ts % 10000 + 10000", click_jobs.WINDOW_TOP_USERS_SQL)
+HOT_URLS_STREAM_SQL = over_kept("page_clicks", "ts IS NOT NULL AND url IS NOT NULL",
+                                "hwm < (ts - (((ts - 5000) % 10000) + 10000) % 10000) + 10000", click_jobs.HOT_URLS_SQL)
+SESSION_USER_COUNTS_STREAM_SQL = over_kept("page_clicks", "ts IS NOT NULL AND user_name IS NOT NULL", "ts >= hwm",
+                                           click_jobs.SESSION_USER_COUNTS_SQL)
+SENSOR_WINDOW_APPLY_STREAM_SQL = over_kept("sensor_readings", "sensor_id IS NOT NULL AND ts IS NOT NULL",
+                                           "hwm < ts - ts % 15000 + 15000", sensor_jobs.SENSOR_WINDOW_APPLY_SQL)
+
+
 def click_dedup_stream(spark: SparkSession, tables: str, root: str | None = None, files_per_batch: int | None = None,
                        remember_ms: int = 3_600_000, spread: int = 16) -> DataFrame:
     """The click stream without repeated deliveries; a click is forgotten an hour after its last one.
@@ -271,7 +366,7 @@ def click_dedup_stream(spark: SparkSession, tables: str, root: str | None = None
     spark = prepare(spark)
     root = root or run_folder(spark, "click_dedup_stream")
     click, schema = ["user_name", "url", "ts"], "seq bigint, user_name string, url string, ts bigint"
-    rows = clocked(spark, tables, "page_clicks", f"{root}/clicks", files_per_batch)
+    rows = clocked(spark, tables, "page_clicks", f"{root}/clicks", files_per_batch).withWatermark("clock", BEHIND)
     whole = F.col("user_name").isNotNull() & F.col("url").isNotNull() & F.col("ts").isNotNull()
     spread_out = rows.where(whole).select(
         "seq", *click, "clock", F.unix_millis("clock").alias("now"), F.expr("ts div 3600000").alias("hour"),
@@ -304,7 +399,7 @@ def sensor_smoothing_stream(spark: SparkSession, tables: str, root: str | None =
     spark = prepare(spark)
     ended = root is None if input_ended is None else input_ended
     root = root or run_folder(spark, "sensor_smoothing_stream")
-    readings = clocked(spark, tables, "sensor_readings", f"{root}/readings", files_per_batch, ended)
+    readings = clocked(spark, tables, "sensor_readings", f"{root}/readings", files_per_batch, ended).withWatermark("clock", BEHIND)
     # The closing row has no temperature, but must reach the watermark.
     kept = readings.where(f"sensor_id is null or before is null or ts >= before - {int(disorder_ms)}").select(
         "sensor_id", "seq", "ts", "temperature", "clock", F.unix_millis("clock").alias("now"))
