@@ -118,6 +118,15 @@ def test_reports(spark, data_dir, folder, report, sql):
     assert_matches(report(spark, os.path.join(data_dir, folder)), duck(os.path.join(data_dir, folder)), sql)
 
 
+def test_rebuilt_click_table_has_no_more_rows(spark, data_dir, scratch):
+    clicks, lines = (read_table(spark, os.path.join(data_dir, "odd"), t) for t in ("page_clicks", "landing_lines"))
+    first = R.build_click_table(clicks, lines, scratch).count()
+    assert R.build_click_table(clicks, lines, scratch).count() == R.read_click_table(spark, scratch).count() == first > 0
+    rejected = spark.read.parquet(f"{scratch}/build=1/quarantine").count()
+    delivered = R.read_click_table(spark, scratch).agg(F.sum("deliveries")).first()[0]
+    assert delivered + rejected == clicks.count() + lines.where("file_name like 'clicks/%'").count()
+
+
 def test_daily_changes_rebuild_the_next_day(spark, scratch):
     day = 86_400_000
     _clicks(spark, scratch, [(i, user, "/", d * day + i) for i, (user, d) in enumerate(

@@ -11,6 +11,7 @@ from tidewater.operators import ranking, transforms, windows
 from tidewater.operators.scan import keyed_scan, last_of, max_of
 from tidewater.plans.landing import CLICK_CSV_INGEST_SQL
 from tidewater.session import prepare, run_folder
+from tidewater.sinks.tables import path_exists
 from tidewater.sources import landing
 from tidewater.sources.kafka import parse_sensor_records
 from tidewater.sources.tables import read_table
@@ -157,28 +158,50 @@ UNION ALL SELECT change_day, '-D', user_name, old FROM b WHERE new IS NULL AND c
 """
 
 
-def build_click_table(clicks: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
+def read_click_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest complete build of the click table in ``folder``."""
+    number = _next_build(spark, folder) - 1
+    while number >= 0 and not path_exists(spark, f"{folder}/build={number}/clicks/_SUCCESS"):
+        number -= 1
+    if number < 0:
+        raise FileNotFoundError(f"no click table in {folder}")
+    return (spark.read.schema("user_name string, url string, ts long, deliveries long, click_day date")
+            .parquet(f"{folder}/build={number}/clicks").select("click_day", "user_name", "url", "ts", "deliveries"))
+
+
+def _next_build(spark: SparkSession, folder: str) -> int:
+    number = 0
+    while path_exists(spark, f"{folder}/build={number}"):
+        number += 1
+    return number
+
+
+def build_click_table(clicks: DataFrame, lines: DataFrame, folder: str, files_per_day: int = 16) -> DataFrame:
     """Merge the click feed and the landing files' click lines into one table, one row per click.
 
-    Rows equal in user, URL and time are deliveries of one click. ``folder``
-    must be new: it gets the table (``clicks``, partitioned by day) and the
-    rejected rows (``quarantine``, with a reason). Every build is whole, so a
-    rerun makes an equal table and never adds rows to an earlier one.
+    Rows equal in user, URL and time are deliveries of one click. Every build
+    is whole and gets a numbered folder of its own under ``folder``, with the
+    table (``clicks``, partitioned by day) and the rejected rows
+    (``quarantine``, with a reason). So a rerun replaces the table that
+    ``read_click_table`` finds and adds no rows to it.
     """
+    spark = clicks.sparkSession
+    build = f"{folder}/build={_next_build(spark, folder)}"
     reason = (F.when(F.col("ts").isNull(), "no ts").when(F.coalesce("user_name", F.lit("")) == "", "no user_name")
               .when(F.coalesce("url", F.lit("")) == "", "no url"))
     feed = clicks.select("seq", "user_name", "url", "ts", reason.alias("reason"))
     parsed = landing.parse_click_lines(landing.lines_under(lines, landing.CLICKS_PREFIX))
     feed.where("reason is not null").unionByName(parsed.rejected, allowMissingColumns=True).write.parquet(
-        f"{folder}/quarantine")
+        f"{build}/quarantine")
 
     columns = ["user_name", "url", "ts"]
     day = F.expr("date_from_unix_date(try_cast(floor(ts / 86400000) as int))")
     merged = (feed.where("reason is null").select(*columns).unionByName(parsed.valid.select(*columns))
               .groupBy(*columns).agg(F.count("*").alias("deliveries")).withColumn("click_day", day))
-    merged.write.partitionBy("click_day").parquet(f"{folder}/clicks")
-    return (clicks.sparkSession.read.schema("user_name string, url string, ts long, deliveries long, click_day date")
-            .parquet(f"{folder}/clicks").select("click_day", *columns, "deliveries"))
+    # Otherwise every task would write a file for every day.
+    merged.repartition("click_day", F.pmod(F.hash("url"), F.lit(files_per_day))).write.partitionBy("click_day").parquet(
+        f"{build}/clicks")
+    return read_click_table(spark, folder)
 
 
 CLICK_TABLE_BUILD_SQL = f"""

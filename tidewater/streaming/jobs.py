@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.time import epoch_to_timestamp
-from tidewater.operators import joins, lateness, timers, transforms, windows
+from tidewater.operators import joins, lateness, timers, transforms
 from tidewater.operators.scan import count_rows, first_of, keyed_scan, max_of, scan_totals
 from tidewater.plans import clicks as click_jobs
 from tidewater.plans import custom as custom_jobs
