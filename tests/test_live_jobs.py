@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.plans import clicks as C
 from tidewater.plans import reports as R
 from tidewater.sources.kafka import parse_sensor_records
 from tidewater.sources.tables import read_table
@@ -49,6 +50,19 @@ def test_click_dedup_stream(spark, data_dir, scratch, folder):
     assert sorted(r.seq for r in out.collect()) == passed
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_recent_clicks(spark, data_dir, scratch, folder):
+    """The batch job and the stream, both compared with a plain loop."""
+    source, held, expected = os.path.join(data_dir, folder), {}, {}
+    for r in read_table(spark, source, "page_clicks").where("user_name is not null").orderBy("seq").collect():
+        held[r.user_name] = [*held.get(r.user_name, []), (r.seq, r.url, r.ts)][-5:]
+        expected[r.seq] = held[r.user_name]
+    out = run_in_pieces(spark, data_dir, folder, scratch, L.recent_clicks_stream, [("page_clicks", ["seq"])])
+    for result in (C.recent_clicks(spark, source), out):
+        rows = result.collect()
+        assert len(rows) == len(expected) and {r.seq: [tuple(x) for x in r.recent] for r in rows} == expected
+
+
 def _clicks(spark, folder, rows):
     spark.createDataFrame(rows, "seq long, user_name string, url string, ts long").coalesce(1).write.mode("append").parquet(
         os.path.join(folder, "page_clicks.parquet"))

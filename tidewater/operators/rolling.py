@@ -127,6 +127,13 @@ def moving_integer_mean(df: DataFrame, key: str, order: Sequence[str], value: st
     return framed.withColumn(out, F.expr("__s div __n")).drop("__s", "__n")
 
 
+def recent_rows(df: DataFrame, key: str, order: Sequence[str], columns: Sequence[str], size: int, out: str = "recent",
+                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Add ``out``, the ``columns`` of the key's latest ``size`` rows up to this one, oldest first."""
+    return keyed_lookback(df, [key], order, size - 1, lambda w: {
+        out: F.collect_list(F.struct(*columns)).over(w.rowsBetween(-(size - 1), 0))}, split_on=order[0], rows_per_bucket=rows_per_bucket)
+
+
 def first_value(df: DataFrame, key: str, order: Sequence[str], value: str, out: str,
                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """The value of ``value`` at the key's first row in ``order``, on every row."""

@@ -323,6 +323,12 @@ def click_history(spark: SparkSession, tables: str) -> DataFrame:
                          F.coalesce("start", "seq").alias("history_start_seq"), "prev_seq")
 
 
+def recent_clicks(spark: SparkSession, tables: str, size: int = 5) -> DataFrame:
+    """Each click with its user's latest ``size`` clicks in arrival order, itself included."""
+    recent = rolling.recent_rows(_named_clicks(spark, tables), "user_name", ["seq"], ["seq", "url", "ts"], size)
+    return recent.select("seq", "user_name", "recent")
+
+
 def user_url_running_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Running count of each user's clicks on the same URL."""
     clicks = _named_clicks(spark, tables).where(F.col("url").isNotNull())

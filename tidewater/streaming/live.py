@@ -390,6 +390,30 @@ def click_dedup_stream(spark: SparkSession, tables: str, root: str | None = None
     return _appended(spark, once.unionByName(rows.where(~whole).select("seq", *click)), root, schema)
 
 
+def recent_clicks_stream(spark: SparkSession, tables: str, root: str | None = None, files_per_batch: int | None = None,
+                         size: int = 5) -> DataFrame:
+    """Each click with its user's latest ``size`` clicks in arrival order; Spark's state holds only those a next click needs."""
+    spark = prepare(spark)
+    root = root or run_folder(spark, "recent_clicks_stream")
+    clicks = clocked(spark, tables, "page_clicks", f"{root}/clicks", files_per_batch, only="user_name is not null")
+    columns = ["seq", "url", "ts"]
+
+    def add(key, frame, state):
+        new = frame.sort_values("seq")
+        held = state or ([], [], [])
+        # Whole numbers stay whole beside nulls.
+        rows = [*zip(*held), *((int(s), u, None if pd.isna(t) else int(t)) for s, u, t in zip(*(new[c] for c in columns)))]
+        before = len(held[0])
+        recent = [[dict(zip(columns, row)) for row in rows[max(0, i + 1 - size):i + 1]] for i in range(before, len(rows))]
+        out = pd.DataFrame({"seq": new["seq"].to_numpy(), "user_name": key[0], "recent": recent})
+        return out, tuple(map(list, zip(*rows[max(0, len(rows) - size + 1):]))) or ([], [], []), None
+
+    schema = "seq bigint, user_name string, recent array<struct<seq:bigint,url:string,ts:bigint>>"
+    recent = keyed_memory(clicks.withWatermark("clock", BEHIND), ["user_name"], "seq array<bigint>, url array<string>, ts array<bigint>",
+                          schema, add, add)
+    return _appended(spark, recent, root, schema)
+
+
 def sensor_smoothing_stream(spark: SparkSession, tables: str, root: str | None = None, files_per_batch: int | None = None,
                             disorder_ms: int = 1_000, rows: int = 4, input_ended: bool | None = None) -> DataFrame:
     """Readings in time order with the mean of each sensor's latest four temperatures; late readings are dropped.
