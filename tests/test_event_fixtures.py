@@ -8,7 +8,7 @@ from tidewater.plans import clicks as C
 from tidewater.plans import logins as L
 from tidewater.plans import payments as P
 from tidewater.sources.tables import SCHEMAS
-from tidewater.streaming import jobs as J
+from tidewater.streaming import live
 
 
 def _write(folder, name, rows):
@@ -61,7 +61,7 @@ def test_order_click_interval_join(spark, tables):
 def test_order_click_join_stream_in_one_batch(spark, tables, tmp_path):
     # raj's click at 45,000 arrives after lee's at 80,000, so it is late and dropped.
     pairs = sorted((r["user_name"], r["order_ts"], r["click_ts"])
-                   for r in J.order_click_join_stream(spark, str(tables), root=str(tmp_path / "job")).collect())
+                   for r in live.order_click_join_stream(spark, str(tables), root=str(tmp_path / "job")).collect())
     assert pairs == [("ana", 30_000, 25_000), ("ana", 30_000, 40_000), ("raj", 41_000, 36_500)]
 
 
