@@ -7,6 +7,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import types as T
 
@@ -117,6 +118,36 @@ def test_repeated_passages_equal_plain_search(spark, monkeypatch, slab):
         assert (row.n_words, row.n_removed, row.kept_text, row.kept_sha256) == (len(words), len(gone), kept, sha(kept))
 
 
+def test_common_line_among_different_texts_is_passed_on(spark, monkeypatch):
+    """A made-up licence line stands in every text, so one anchor has more windows than a task compares at a time."""
+    monkeypatch.setattr(substring_dedup, "GROUP_WINDOWS", 100)
+    monkeypatch.setattr(substring_dedup, "SLAB_BYTES", 2_000)
+    rng = random.Random(7)
+    line = "this file may be used under the terms below and comes without any warranty".split()
+    around = [" ".join(rng.choices("abcdefghijklmnop", k=12)) for _ in range(8)]
+    texts = [" ".join([around[rng.randrange(8)], *line, around[rng.randrange(8)]]) for _ in range(120)]
+    docs = documents(spark, texts)
+    found = substring_dedup.without_repeats(docs).orderBy("doc_id").collect()
+    seen = set()
+    for row, text in zip(found, texts):
+        words, gone = text.split(), set()
+        for i in range(len(words) - 19):
+            if tuple(words[i:i + 20]) in seen:
+                gone.update(range(i, i + 20))
+            seen.add(tuple(words[i:i + 20]))
+        assert (row.n_removed, row.kept_text) == (len(gone), " ".join(w for i, w in enumerate(words) if i not in gone))
+
+
+def test_no_more_windows_of_an_anchor_are_held_than_compared_at_a_time(monkeypatch):
+    monkeypatch.setattr(substring_dedup, "GROUP_WINDOWS", 10)
+    rows = [(1, 0, 0)] * 2 + [(2, d, 0) for d in range(40)] + [(3, 7, 0), (3, 8, 0)]
+    runs = [pa.RecordBatch.from_pylist([{"anchor": a, "doc": d, "start": s, "prints": b"sixsix"} for a, d, s in rows[i:i + 4]],
+                                       substring_dedup._RUNS) for i in range(0, len(rows), 4)]
+    out = pa.Table.from_batches(substring_dedup._repeats(20)(iter(runs))).to_pylist()
+    assert [r["doc"] for r in out if r["anchor"] == 2] == list(range(40))
+    assert [(r["doc"], r["start"], r["stop"]) for r in out if r["anchor"] is None] == [(0, 0, 20), (8, 0, 20)]
+
+
 def test_records_have_the_required_headers():
     fields, payload = warc.parse(warc.record(3, "http://a/", b"x" * 9, "00", None, "2024-03-01T00:00:00Z"))
     assert {"WARC-Record-ID", "Content-Length", "WARC-Date", "WARC-Type"} <= fields.keys() and payload == b"x" * 9

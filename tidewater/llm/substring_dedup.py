@@ -8,6 +8,10 @@ hash, each window as a 48-bit fingerprint, so equal windows always meet. Each
 task first settles the repeats within its own documents and sends on only the
 earliest of them, so a passage that stands in a third of all documents brings
 one row for every task, not for every document.
+
+A short line that many documents share, each with other text around it, puts
+many different windows under one hash. The task that reads them passes them on
+as they come, and they are dealt again by their fingerprints.
 """
 
 from __future__ import annotations
@@ -17,17 +21,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.common import WordHashes, text_bytes, window_hashes, written
 
 WINDOW_WORDS, INNER_WORDS = 20, 5
-#: Text bytes whose repeats a task settles at a time, and windows compared at a time.
+#: Text bytes whose repeats a task settles at a time, and windows compared at a time, more than which make an anchor crowded.
 SLAB_BYTES, GROUP_WINDOWS = 16_000_000, 1_000_000
 
 _RUNS = pa.schema([("anchor", pa.int64()), ("doc", pa.int64()), ("start", pa.int32()), ("prints", pa.binary())])
-_SPANS = pa.schema([("doc", pa.int64()), ("start", pa.int32()), ("stop", pa.int32())])
+#: A removed span, or, with an anchor and no stop, a run of windows still to be compared.
+_FOUND = pa.schema([("doc", pa.int64()), ("start", pa.int32()), ("stop", pa.int32()), ("anchor", pa.int64()), ("prints", pa.binary())])
 
 
 def _spans(docs: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -93,6 +98,12 @@ def _runs(window: int):
     return settle
 
 
+def _found(docs, starts, stops, anchors=None, prints=None) -> pa.RecordBatch:
+    columns = [docs, starts, stops, anchors, prints]
+    return pa.RecordBatch.from_arrays(
+        [pa.nulls(len(docs), f.type) if c is None else pa.array(c, f.type) for c, f in zip(columns, _FOUND)], schema=_FOUND)
+
+
 def _later(anchors: np.ndarray, docs: np.ndarray, starts: np.ndarray, prints: pa.Array, window: int) -> pa.RecordBatch:
     """Spans of the windows that are not the earliest of their kind among whole groups of equal anchors."""
     same = anchors[1:] == anchors[:-1]
@@ -113,17 +124,24 @@ def _later(anchors: np.ndarray, docs: np.ndarray, starts: np.ndarray, prints: pa
     doc, start = docs[row[again]], start[again]
     order = np.lexsort((start, doc))
     d, a, b = _spans(doc[order], start[order], window)
-    return pa.RecordBatch.from_arrays([pa.array(d), pa.array(a.astype(np.int32)), pa.array(b.astype(np.int32))], schema=_SPANS)
+    return _found(d, a.astype(np.int32), b.astype(np.int32))
 
 
 def _repeats(window: int):
-    """Rows come ordered by anchor; groups of equal anchors are compared together, many groups at a time."""
+    """Rows come ordered by anchor; groups of equal anchors are compared together, many groups at a time.
+
+    A group of more than ``GROUP_WINDOWS`` windows is passed on instead.
+    """
     def compare(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        size, limit = 0, GROUP_WINDOWS
+        size, crowded = 0, None
+
+        def pass_on(batch: pa.RecordBatch) -> pa.RecordBatch:
+            return _found(batch.column(1), batch.column(2), None, batch.column(0), batch.column(3))
 
-        def flush(whole: bool) -> Iterator[pa.RecordBatch]:
-            nonlocal held, size, limit
+        def settle(whole: bool) -> Iterator[pa.RecordBatch]:
+            """Compare the groups that are complete; of the last one, more may come."""
+            nonlocal held, size, crowded
             table = pa.Table.from_batches(held).combine_chunks()
             anchors = table.column(0).to_numpy()
             upto = len(anchors) if whole else int(np.searchsorted(anchors, anchors[-1]))
@@ -133,25 +151,46 @@ def _repeats(window: int):
                 yield _later(*columns, part.column(3).combine_chunks(), window)
             held = table.slice(upto).to_batches()
             size = sum(b.column(3).nbytes for b in held) // 6
-            limit = max(GROUP_WINDOWS, 2 * size)
+            if size >= GROUP_WINDOWS:
+                crowded = anchors[-1]
+                yield from map(pass_on, held)
+                held, size = [], 0
 
         for batch in stream:
             settled = batch.filter(batch.column(0).is_null())
             if settled.num_rows:
                 stops = np.frombuffer(b"".join(settled.column(3).to_pylist()), "<i4")
-                yield pa.RecordBatch.from_arrays([settled.column(1), settled.column(2), pa.array(stops)], schema=_SPANS)
+                yield _found(settled.column(1), settled.column(2), stops)
             batch = batch.filter(batch.column(0).is_valid())
+            if crowded is not None and batch.num_rows:
+                more = int(np.searchsorted(batch.column(0).to_numpy(), crowded, "right"))
+                if more:
+                    yield pass_on(batch.slice(0, more))
+                batch = batch.slice(more)
             if batch.num_rows:
+                crowded = None
                 held.append(batch)
                 size += batch.column(3).nbytes // 6
-                if size >= limit:
-                    yield from flush(False)
+                if size >= GROUP_WINDOWS:
+                    yield from settle(False)
         if held:
-            yield from flush(True)
+            yield from settle(True)
 
     return compare
 
 
+def _crowded_spans(runs: DataFrame, window: int) -> DataFrame:
+    """Spans of the windows in ``runs`` that are not the earliest of their kind, dealt by anchor and fingerprint."""
+    prints = F.expr("transform(sequence(0, length(prints) div 6 - 1), i -> substring(prints, i * 6 + 1, 6))")
+    windows = runs.select("anchor", "doc", "start", F.posexplode(prints).alias("at", "print")).select(
+        "anchor", "print", "doc", (F.col("start") + F.col("at")).alias("start"))
+    place = F.row_number().over(Window.partitionBy("anchor", "print").orderBy("doc", "start"))
+    later = windows.withColumn("place", place).filter("place > 1")
+    stretch = F.col("start") - F.dense_rank().over(Window.partitionBy("doc").orderBy("start"))
+    return later.withColumn("stretch", stretch).groupBy("doc", "stretch").agg(
+        F.min("start").alias("start"), (F.max("start") + window).alias("stop")).drop("stretch")
+
+
 def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                    window: int = WINDOW_WORDS) -> DataFrame:
     """``(doc, spans)``: for each document with repeated passages, their word ranges [start, stop)."""
@@ -159,7 +198,9 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
         "doc is not null and text is not null")
     runs = texts.mapInArrow(_runs(window), "anchor long, doc long, start int, prints binary")
     met = runs.repartition(F.coalesce("anchor", F.xxhash64("doc", "start"))).sortWithinPartitions("anchor")
-    spans = written(met.mapInArrow(_repeats(window), "doc long, start int, stop int"), "repeated-spans")
+    found = written(met.mapInArrow(_repeats(window), "doc long, start int, stop int, anchor long, prints binary"), "repeated-spans")
+    spans = found.filter("anchor is null").select("doc", "start", "stop").unionByName(
+        _crowded_spans(found.filter("anchor is not null"), window))
     return spans.groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
