@@ -63,6 +63,19 @@ def test_recent_clicks(spark, data_dir, scratch, folder):
         assert len(rows) == len(expected) and {r.seq: [tuple(x) for x in r.recent] for r in rows} == expected
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_leaderboard_changes(spark, data_dir, scratch, folder):
+    counts, board, expected = {}, [None, None], []
+    for r in read_table(spark, os.path.join(data_dir, folder), "page_clicks").where("user_name is not null").orderBy("seq").collect():
+        counts[r.user_name] = counts.get(r.user_name, 0) + (r.url is not None)
+        top = sorted(counts, key=lambda u: (-counts[u], u.encode()))[:2]
+        now = top + [None] * (2 - len(top))
+        expected += [(r.seq, i + 1, now[i], board[i], counts[now[i]]) for i in range(2) if now[i] != board[i]]
+        board = now
+    out = run_in_pieces(spark, data_dir, folder, scratch, L.leaderboard_changes, [("page_clicks", ["seq"])])
+    assert sorted(map(tuple, out.collect())) == expected and len(expected) > 2
+
+
 def _clicks(spark, folder, rows):
     spark.createDataFrame(rows, "seq long, user_name string, url string, ts long").coalesce(1).write.mode("append").parquet(
         os.path.join(folder, "page_clicks.parquet"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.time import format_timestamp
+from tidewater.operators.scan import keyed_lookback, keyed_scan, max_of, min_of
 
 
 def top_n_per_group(counts: DataFrame, group: Sequence[str], item: str, n: int,
@@ -47,3 +48,29 @@ def ranking_report(ranked: DataFrame, group_time: str, item: str, item_label: st
     body = F.array_join(F.transform("lines", lambda x: x["l"]), "\n")
     return per_group.select(group_time, F.concat(F.lit(header), format_timestamp(group_time),
                                                  F.lit("\n"), body).alias("report"))
+
+
+def top_two_changes(counts: DataFrame, order: str, item: str, cnt: str = "cnt") -> DataFrame:
+    """Who took first or second place from whom, for every row that changes one of them.
+
+    Each row of ``counts`` holds an item's count from then on; an item's counts
+    never fall. ``order`` is a unique whole number. Ties go to the smaller item.
+    Only running minima are needed, which ``keyed_scan`` takes in ranges of
+    rows: the leader is the best entry so far. While one item leads, the second
+    is the best of the others' entries since it took the lead and of the leader before it.
+    """
+    entry = F.struct((-F.col(cnt)).alias("rank"), F.col(item).alias("item"))
+    rows = counts.select(F.col(order).alias("at"), entry.alias("entry"))
+    led = keyed_scan(rows, [], ["at"], {"before": min_of("entry")}, split_on="at", exclusive=True).withColumn(
+        "first", F.least("before", "entry"))
+    taken = ~F.col("first.item").eqNullSafe(F.col("before.item"))
+    led = keyed_scan(led.withColumn("taken", taken), [], ["at"], {"since": max_of(F.when(F.col("taken"), F.col("at")))}, split_on="at")
+    other = F.when(F.col("taken"), F.col("before")).when(F.col("entry.item") != F.col("first.item"), F.col("entry"))
+    board = keyed_scan(led, ["since"], ["at"], {"second": min_of(other)}, split_on="at").select("at", "first", "second")
+    both = keyed_lookback(board, [], ["at"], 1, lambda w: {f"{place}_before": F.lag(f"{place}.item").over(w) for place in (
+        "first", "second")}, split_on="at")
+    places = F.array(*(F.struct(F.lit(i).cast("long").alias("row_num"), F.col(f"{place}.item").alias("item"),
+                                F.col(f"{place}_before").alias("previous"), (-F.col(f"{place}.rank")).alias("cnt"))
+                       for i, place in enumerate(("first", "second"), 1)))
+    return both.select("at", F.inline(places)).where("item is not null and not item <=> previous").select(
+        F.col("at").alias(order), "row_num", F.col("item").alias(item), F.col("previous").alias(f"previous_{item}"), F.col("cnt").alias(cnt))

@@ -245,12 +245,13 @@ def clocked(spark: SparkSession, tables: str, name: str, root: str, files_per_ba
 
 
 def keyed_memory(rows: DataFrame, keys: Sequence[str], state: str, schema: str,
-                 on_rows: Callable, on_timeout: Callable) -> DataFrame:
-    """Handle each key's rows, which need a watermark, with a state of its own in Spark's store.
+                 on_rows: Callable, on_timeout: Callable | None = None) -> DataFrame:
+    """Handle each key's rows with a state of its own in Spark's store.
 
     ``on_rows(key, frame, state)`` and ``on_timeout(key, state)`` return a frame
     of output rows, the next state (None forgets the key) and the time in
-    milliseconds at which the key wants to be woken, or None.
+    milliseconds at which the key wants to be woken, or None. With
+    ``on_timeout``, the rows need a watermark; without it, keys are never woken.
     """
     def run(key: tuple, frames: Iterator[pd.DataFrame], held: GroupState) -> Iterator[pd.DataFrame]:
         before = held.get if held.exists else None
@@ -268,7 +269,7 @@ def keyed_memory(rows: DataFrame, keys: Sequence[str], state: str, schema: str,
         yield out
 
     return rows.groupBy(*keys).applyInPandasWithState(
-        run, schema, state, "append", GroupStateTimeout.EventTimeTimeout)
+        run, schema, state, "append", GroupStateTimeout.EventTimeTimeout if on_timeout else GroupStateTimeout.NoTimeout)
 
 
 def timely(spark: SparkSession, tables: str, name: str, key: str, root: str, files_per_batch: int | None,
@@ -414,6 +415,43 @@ def recent_clicks_stream(spark: SparkSession, tables: str, root: str | None = No
     return _appended(spark, recent, root, schema)
 
 
+def leaderboard_changes(spark: SparkSession, tables: str, root: str | None = None,
+                        files_per_batch: int | None = None) -> DataFrame:
+    """Who took first or second place among all users from whom, with which click, and with how many clicks.
+
+    Users rank by their clicks with a URL, ties by name; clicks without a user
+    are left out. One query keeps every user's count in Spark's state and adds
+    it to their clicks. A second follows the ranking, for which it carries just
+    the two places from batch to batch.
+    """
+    spark = prepare(spark)
+    root = root or run_folder(spark, "leaderboard_changes")
+    clicks = stream_table(spark, tables, "page_clicks", files_per_batch).where("user_name is not null").select(
+        "user_name", "seq", F.col("url").isNotNull().cast("long").alias("counted"))
+
+    def count(key, frame, state):
+        new = frame.sort_values("seq")
+        totals = new["counted"].cumsum() + (state[0] if state else 0)
+        return pd.DataFrame({"seq": new["seq"], "user_name": key[0], "cnt": totals}), (int(totals.iloc[-1]),), None
+
+    schema = "seq bigint, user_name string, cnt bigint"
+    _appended(spark, keyed_memory(clicks, ["user_name"], "cnt bigint", schema, count), f"{root}/counts", schema)
+
+    def follow(batch: DataFrame, state: dict[str, DataFrame | None], number: int):
+        # The holders' own last clicks come before all new ones, and bring the ranking back to where it was.
+        known = batch if state["places"] is None else batch.unionByName(state["places"])
+        changes = ranking.top_two_changes(known, "seq", "user_name")
+        if state["places"] is not None:
+            changes = changes.join(F.broadcast(state["places"].select("seq")), "seq", "left_anti")
+        latest = known.groupBy("user_name").agg(F.max("seq").alias("seq"), F.max("cnt").alias("cnt"))
+        return {"changes": changes}, {"places": ranking.global_top_n(latest, "user_name", 2).select("seq", "user_name", "cnt")}
+
+    job = MicroBatchJob(spark, root, follow, ["places"], ["changes"])
+    if path_exists(spark, f"{root}/counts/table"):
+        job.run(spark.readStream.schema(schema).parquet(f"{root}/counts/table"))
+    return job.output("changes", "seq bigint, row_num bigint, user_name string, previous_user_name string, cnt bigint")
+
+
 def sensor_smoothing_stream(spark: SparkSession, tables: str, root: str | None = None, files_per_batch: int | None = None,
                             disorder_ms: int = 1_000, rows: int = 4, input_ended: bool | None = None) -> DataFrame:
     """Readings in time order with the mean of each sensor's latest four temperatures; late readings are dropped.
