@@ -5,7 +5,7 @@ import os
 
 from tidewater.sources.kafka import decode_records, kafka_options, parse_sensor_records
 from tidewater.sources.landing import read_landing_files
-from tidewater.streaming.jobs import streaming_word_count
+from tidewater.streaming.live import streaming_word_count
 
 
 def test_topic_options():

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import transforms
 from tidewater.operators.custom import keyed_process
+from tidewater.operators.scan import keyed_scan, max_of, scan_totals
 from tidewater.plans import clicks as C
 from tidewater.plans import custom as U
 from tidewater.plans import landing as LD
@@ -19,7 +20,7 @@ from tidewater.sinks.buffered import JsonFolderWriter, committed_rows, write_buf
 from tidewater.sources import landing
 from tidewater.sources.tables import read_table, stream_table
 from tidewater.streaming import jobs as J
-from tidewater.streaming import microbatch
+from tidewater.streaming import live, microbatch
 
 from oracle import assert_matches, assert_same, duck
 from streams import run_in_pieces
@@ -35,7 +36,7 @@ def test_late_click_routing_stream(spark, data_dir, scratch, folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_rolling_max_temperature_stream(spark, data_dir, scratch, folder):
-    out = run_in_pieces(spark, data_dir, folder, scratch, J.rolling_max_temperature_stream,
+    out = run_in_pieces(spark, data_dir, folder, scratch, live.rolling_max_temperature_stream,
                          [("sensor_readings", ["seq"])])
     assert_same(out, S.rolling_max_temperature(spark, os.path.join(data_dir, folder)))
 
@@ -96,7 +97,7 @@ def test_payment_reconciliation_stream(spark, data_dir, scratch, folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_streaming_word_count(spark, data_dir, scratch, folder):
-    out = run_in_pieces(spark, data_dir, folder, scratch, J.streaming_word_count,
+    out = run_in_pieces(spark, data_dir, folder, scratch, live.streaming_word_count,
                          [("landing_lines", ["file_name", "line_no"])])
     lines = landing.lines_under(read_table(spark, os.path.join(data_dir, folder), "landing_lines"),
                                 landing.WORDS_PREFIX)
@@ -184,11 +185,11 @@ def test_stream_of_a_missing_table_is_an_error(spark, scratch):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_sensor_topic_rolling_max_stream(spark, data_dir, scratch, folder):
-    out = run_in_pieces(spark, data_dir, folder, scratch, J.sensor_topic_rolling_max_stream,
+    out = run_in_pieces(spark, data_dir, folder, scratch, live.sensor_topic_rolling_max_stream,
                          [("sensor_messages", ["publish_ts", "topic_partition", "msg_offset"])])
     source = os.path.join(data_dir, folder)
     assert_same(out, S.sensor_topic_rolling_max(spark, source))
-    rejected = spark.read.parquet(os.path.join(scratch, "job", "out", "quarantine"))
+    rejected = spark.read.parquet(os.path.join(scratch, "job", "quarantine", "table"))
     assert out.count() + rejected.count() == read_table(spark, source, "sensor_messages").count()
 
 
@@ -222,12 +223,26 @@ def _readings(spark, folder, rows):
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(os.path.join(folder, "sensor_readings.parquet"))
 
 
+def _highest(spark, folder, root, files_per_batch=None):
+    """Running maxima by a job with one state row per sensor."""
+    aggs = {"highest": max_of("temperature")}
+
+    def step(batch, state, number):
+        before = J.of_keys(state["sensors"], "sensor_id", batch)
+        return ({"rows": keyed_scan(batch, ["sensor_id"], ["seq"], aggs, split_on="seq", initial=before)},
+                {"sensors": scan_totals(batch, ["sensor_id"], ["seq"], aggs, initial=before)})
+
+    job = microbatch.MicroBatchJob(spark, root, step, ["sensors"], ["rows"], keyed={"sensors": "sensor_id"})
+    job.run(stream_table(spark, folder, "sensor_readings", files_per_batch))
+    return {r.seq: r.highest for r in job.output("rows", "seq bigint, highest double").collect()}
+
+
 def test_small_batch_rewrites_only_its_own_keys(spark, scratch):
     root = os.path.join(scratch, "job")
     _readings(spark, scratch, [(i, f"s{i % 50}", i, float(i)) for i in range(200)])
-    J.rolling_max_temperature_stream(spark, scratch, root=root)
+    _highest(spark, scratch, root)
     _readings(spark, scratch, [(200, "s7", 200, 1.0), (201, "new", 201, 2.0)])
-    highest = {r.seq: r.temperature for r in J.rolling_max_temperature_stream(spark, scratch, root=root).collect()}
+    highest = _highest(spark, scratch, root)
     assert len(highest) == 202 and highest[200] == 157.0 and highest[201] == 2.0
     assert spark.read.parquet(f"{root}/state/sensors/v=1").count() == 2
 
@@ -237,8 +252,7 @@ def test_merged_state_replaces_old_changes(spark, scratch, monkeypatch):
     root = os.path.join(scratch, "job")
     for i in range(7):
         _readings(spark, scratch, [(i, f"s{i % 3}", i, -float(i))])
-    highest = J.rolling_max_temperature_stream(spark, scratch, root=root, files_per_batch=1)
-    assert {r.seq: r.temperature for r in highest.collect()} == {i: -float(i % 3) for i in range(7)}
+    assert _highest(spark, scratch, root, files_per_batch=1) == {i: -float(i % 3) for i in range(7)}
     kept = {name for name in os.listdir(os.path.join(root, "state", "sensors")) if "=" in name}
     assert kept == {"base=3", "base=5", "v=4", "v=5", "v=6"}
 
@@ -252,3 +266,11 @@ def test_login_alert_waits_until_later_events_are_certain(spark, scratch):
             1).write.mode("append").parquet(os.path.join(scratch, "login_events.parquet"))
         seen.append(J.login_alerts_stream(spark, scratch, root=root).count())
     assert seen == [0, 0, 1]
+
+
+def test_running_maximum_passes_nulls_and_keeps_nan(spark, scratch):
+    root, seen = os.path.join(scratch, "job"), {}
+    for part in ([(0, "a", 5, None), (1, "a", 6, 2.0), (2, "b", 7, 1.0)], [(3, "a", 8, 1.0), (4, "b", 9, float("nan")), (5, "b", 9, 3.0)]):
+        _readings(spark, scratch, part)
+        seen = {r.seq: (r.ts, str(r.temperature)) for r in live.rolling_max_temperature_stream(spark, scratch, root=root).collect()}
+    assert seen == {0: (5, "None"), 1: (5, "2.0"), 2: (7, "1.0"), 3: (5, "2.0"), 4: (7, "nan"), 5: (7, "nan")}

@@ -19,19 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.time import epoch_to_timestamp
-from tidewater.operators import joins, lateness, timers, transforms
-from tidewater.operators.scan import count_rows, first_of, keyed_scan, max_of, scan_totals
+from tidewater.operators import joins, lateness, timers
+from tidewater.operators.scan import max_of, scan_totals
 from tidewater.plans import clicks as click_jobs
 from tidewater.plans import custom as custom_jobs
 from tidewater.plans import landing as landing_jobs
 from tidewater.plans import logins as login_jobs
 from tidewater.plans import payments as payment_jobs
-from tidewater.plans import sensors as sensor_jobs
 from tidewater.session import prepare, run_folder
 from tidewater.sinks.buffered import JsonFolderWriter, committed_rows, write_buffered
 from tidewater.sinks.tables import path_exists
 from tidewater.sources import landing
-from tidewater.sources.kafka import parse_sensor_records
 from tidewater.sources.tables import read_table, stream_table
 from tidewater.streaming.keyed import keyed_process_stream, run_to_table
 from tidewater.streaming.microbatch import MicroBatchJob
@@ -98,75 +96,6 @@ def late_click_routing_stream(spark: SparkSession, tables: str, root: str | None
 
 # --- running per-key state --------------------------------------------------------------------
 
-def rolling_max_temperature_stream(spark: SparkSession, tables: str, root: str | None = None,
-                                   files_per_batch: int | None = None) -> DataFrame:
-    """Each reading with its sensor's running maximum temperature and first ts, across batches."""
-    spark = prepare(spark)
-    aggs = {"__max": max_of("temperature"), "__first_ts": first_of("ts")}
-
-    def step(batch, state, batch_id):
-        before = of_keys(state["sensors"], "sensor_id", batch)
-        out = keyed_scan(batch, ["sensor_id"], ["seq"], aggs, split_on="seq", initial=before)
-        rows = out.select("seq", "sensor_id", F.col("__first_ts").alias("ts"), F.col("__max").alias("temperature"))
-        return {"readings": rows}, {"sensors": scan_totals(batch, ["sensor_id"], ["seq"], aggs, initial=before)}
-
-    job = MicroBatchJob(spark, _root(spark, "rolling_max_temperature_stream", root), step, ["sensors"],
-                        ["readings"], keyed={"sensors": "sensor_id"})
-    job.run(stream_table(spark, tables, "sensor_readings", files_per_batch))
-    return job.output("readings", "seq bigint, sensor_id string, ts bigint, temperature double")
-
-
-def sensor_topic_rolling_max_stream(spark: SparkSession, tables: str, root: str | None = None,
-                                    files_per_batch: int | None = None, records: DataFrame | None = None) -> DataFrame:
-    """Each valid record of the sensor topic with its sensor's running maximum temperature, across batches.
-
-    Records follow broker time, then partition and offset. Those that don't
-    parse go to the job's ``quarantine`` output. ``records`` may be a live topic
-    (``kafka.kafka_stream``); by default the recorded topic table is replayed.
-    """
-    spark = prepare(spark)
-    aggs, order = {"max_temperature": max_of("temperature")}, ["at", "topic_partition", "msg_offset"]
-
-    def step(batch, state, batch_id):
-        parsed = parse_sensor_records(batch)
-        valid = parsed.valid.withColumn("at", F.unix_micros("publish_ts"))
-        before = of_keys(state["sensors"], "sensor_id", valid)
-        rows = keyed_scan(valid, ["sensor_id"], order, aggs, split_on="at", initial=before)
-        return ({"readings": rows.select("topic_partition", "msg_offset", "sensor_id", "ts", "max_temperature"),
-                 "quarantine": parsed.rejected},
-                {"sensors": scan_totals(valid, ["sensor_id"], order, aggs, initial=before)})
-
-    job = MicroBatchJob(spark, _root(spark, "sensor_topic_rolling_max_stream", root), step, ["sensors"],
-                        ["readings", "quarantine"], keyed={"sensors": "sensor_id"})
-    job.run(records if records is not None else stream_table(spark, tables, "sensor_messages", files_per_batch))
-    return job.output("readings", "topic_partition int, msg_offset bigint, sensor_id string, ts bigint, "
-                                  "max_temperature double")
-
-
-def streaming_word_count(spark: SparkSession, tables: str, root: str | None = None,
-                         files_per_batch: int | None = None, lines: DataFrame | None = None) -> DataFrame:
-    """Per token occurrence in the word files, the word's running count across micro-batches.
-
-    ``lines`` may give another stream of ``(file_name, line_no, line)`` rows,
-    such as ``landing.read_landing_files(..., stream=True)`` over a folder.
-    """
-    spark = prepare(spark)
-
-    def step(batch, state, batch_id):
-        words = landing.lines_under(batch, landing.WORDS_PREFIX)
-        tokens = landing.tokens_with_position(words)
-        before = of_keys(state["words"], "word", tokens)
-        counted = transforms.running_word_counts(words, initial=before)
-        totals = scan_totals(tokens, ["word"], ["line_no"], {"running_count": count_rows()}, initial=before)
-        return ({"tokens": counted.select("file_name", "line_no", "pos", "word", "running_count")},
-                {"words": totals})
-
-    job = MicroBatchJob(spark, _root(spark, "streaming_word_count", root), step, ["words"], ["tokens"],
-                        keyed={"words": "word"})
-    job.run(lines if lines is not None else stream_table(spark, tables, "landing_lines", files_per_batch))
-    return job.output("tokens", "file_name string, line_no bigint, pos int, word string, running_count bigint")
-
-
 # --- landing records exactly once -------------------------------------------------------------
 
 TOPIC_COLUMNS = ["topic_partition", "msg_offset", "msg_key", "msg_value", "publish_ts"]
@@ -543,7 +472,6 @@ SELECT * FROM ({batch_sql})
 """
 
 LATE_CLICK_ROUTING_STREAM_SQL = click_jobs.LATE_CLICK_ROUTING_SQL
-ROLLING_MAX_TEMPERATURE_STREAM_SQL = sensor_jobs.ROLLING_MAX_TEMPERATURE_SQL
 CLICK_LANDING_STREAM_INGEST_SQL = landing_jobs.CLICK_CSV_INGEST_SQL
 ACTION_RULE_MATCH_STREAM_SQL = login_jobs.ACTION_RULE_MATCH_SQL
 PAYMENT_RECONCILIATION_STREAM_SQL = payment_jobs.PAYMENT_RECONCILIATION_SQL

@@ -15,6 +15,7 @@ depend on how the input is cut.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
@@ -36,6 +37,7 @@ from tidewater.plans import sensors as sensor_jobs
 from tidewater.session import prepare, run_folder
 from tidewater.sinks.tables import path_exists
 from tidewater.sources import landing
+from tidewater.sources.kafka import parse_sensor_records
 from tidewater.sources.tables import SCHEMAS, stream_table
 from tidewater.streaming.jobs import over_kept
 from tidewater.streaming.keyed import run_to_table
@@ -452,6 +454,79 @@ def leaderboard_changes(spark: SparkSession, tables: str, root: str | None = Non
     return job.output("changes", "seq bigint, row_num bigint, user_name string, previous_user_name string, cnt bigint")
 
 
+def with_running_max(readings: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Each reading, which ``order`` identifies, with its sensor's ``first_ts`` and ``highest`` temperature so far.
+
+    Nulls are passed over, and NaN is above every number. A sensor's readings of
+    one micro-batch are ordered in one task, as a few numbers each.
+    """
+    def update(key, frame, state):
+        new = frame.sort_values(list(order))
+        first, highest, nan = state or (int(new["ts"].iloc[0]), None, False)
+        so_far = np.fmax.accumulate(np.append(np.nan if highest is None else highest, new["temperature"].to_numpy(float)))[1:]
+        nans = np.logical_or.accumulate(np.append(nan, new["is_nan"].to_numpy(bool)))[1:]
+        out = new[[*order, "ts"]].assign(sensor_id=key[0], first_ts=first, highest=so_far, is_nan=nans)
+        return out, (first, None if np.isnan(so_far[-1]) else float(so_far[-1]), bool(nans[-1])), None
+
+    rows = readings.select("sensor_id", *order, "ts", "temperature", F.isnan("temperature").alias("is_nan"))
+    schema = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in (*order, "ts", "sensor_id"))
+    found = keyed_memory(rows, ["sensor_id"], "first_ts bigint, highest double, nan boolean",
+                         f"{schema}, first_ts bigint, highest double, is_nan boolean", update)
+    return found.withColumn("highest", F.when(F.col("is_nan"), F.lit(math.nan)).otherwise(F.col("highest"))).drop("is_nan")
+
+
+def rolling_max_temperature_stream(spark: SparkSession, tables: str, root: str | None = None,
+                                   files_per_batch: int | None = None) -> DataFrame:
+    """Each reading with its sensor's running maximum temperature and first ts, across batches."""
+    spark = prepare(spark)
+    highest = with_running_max(stream_table(spark, tables, "sensor_readings", files_per_batch), ["seq"])
+    return _appended(spark, highest.select("seq", "sensor_id", F.col("first_ts").alias("ts"), F.col("highest").alias("temperature")),
+                     root or run_folder(spark, "rolling_max_temperature_stream"),
+                     "seq bigint, sensor_id string, ts bigint, temperature double")
+
+
+def sensor_topic_rolling_max_stream(spark: SparkSession, tables: str, root: str | None = None,
+                                    files_per_batch: int | None = None, records: DataFrame | None = None) -> DataFrame:
+    """Each valid record of the sensor topic with its sensor's running maximum temperature, across batches.
+
+    Records follow broker time, then partition and offset. A second query puts those that don't
+    parse into the table ``quarantine/table`` under ``root``. ``records`` may be a live topic
+    (``kafka.kafka_stream``); by default the recorded topic table is replayed.
+    """
+    spark = prepare(spark)
+    root = root or run_folder(spark, "sensor_topic_rolling_max_stream")
+    parsed = parse_sensor_records(records if records is not None else stream_table(spark, tables, "sensor_messages", files_per_batch))
+    run_to_table(parsed.rejected, f"{root}/quarantine/table", f"{root}/quarantine/checkpoint")
+    highest = with_running_max(parsed.valid.withColumn("at", F.unix_micros("publish_ts")), ["at", "topic_partition", "msg_offset"])
+    return _appended(spark, highest.select("topic_partition", "msg_offset", "sensor_id", "ts", F.col("highest").alias("max_temperature")),
+                     root, "topic_partition int, msg_offset bigint, sensor_id string, ts bigint, max_temperature double")
+
+
+ROLLING_MAX_TEMPERATURE_STREAM_SQL = sensor_jobs.ROLLING_MAX_TEMPERATURE_SQL
+
+
+def streaming_word_count(spark: SparkSession, tables: str, root: str | None = None,
+                         files_per_batch: int | None = None, lines: DataFrame | None = None) -> DataFrame:
+    """Per token occurrence in the word files, the word's running count across micro-batches.
+
+    ``lines`` may give another stream of ``(file_name, line_no, line)`` rows,
+    such as ``landing.read_landing_files(..., stream=True)`` over a folder.
+    """
+    spark = prepare(spark)
+    source = lines if lines is not None else stream_table(spark, tables, "landing_lines", files_per_batch)
+    place = ["file_name", "line_no", "pos"]
+
+    def count(key, frame, state):
+        before = state[0] if state else 0
+        out = frame.sort_values(place)[place].assign(word=key[0], running_count=np.arange(before + 1, before + 1 + len(frame)))
+        return out, (before + len(frame),), None
+
+    schema = "file_name string, line_no bigint, pos int, word string, running_count bigint"
+    counted = keyed_memory(landing.tokens_with_position(landing.lines_under(source, landing.WORDS_PREFIX)), ["word"],
+                           "running_count bigint", schema, count)
+    return _appended(spark, counted, root or run_folder(spark, "streaming_word_count"), schema)
+
+
 def sensor_smoothing_stream(spark: SparkSession, tables: str, root: str | None = None, files_per_batch: int | None = None,
                             disorder_ms: int = 1_000, rows: int = 4, input_ended: bool | None = None) -> DataFrame:
     """Readings in time order with the mean of each sensor's latest four temperatures; late readings are dropped.
