@@ -8,7 +8,7 @@ into a single top-N pass, so neither sorts whole groups.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,7 +50,8 @@ def ranking_report(ranked: DataFrame, group_time: str, item: str, item_label: st
                                                  F.lit("\n"), body).alias("report"))
 
 
-def top_two_changes(counts: DataFrame, order: str, item: str, cnt: str = "cnt") -> DataFrame:
+def top_two_changes(counts: DataFrame, order: str, item: str, cnt: str = "cnt",
+                    hold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Who took first or second place from whom, for every row that changes one of them.
 
     Each row of ``counts`` holds an item's count from then on; an item's counts
@@ -58,15 +59,17 @@ def top_two_changes(counts: DataFrame, order: str, item: str, cnt: str = "cnt")
     Only running minima are needed, which ``keyed_scan`` takes in ranges of
     rows: the leader is the best entry so far. While one item leads, the second
     is the best of the others' entries since it took the lead and of the leader before it.
+    ``hold`` may persist steps that are read more than once.
     """
     entry = F.struct((-F.col(cnt)).alias("rank"), F.col(item).alias("item"))
     rows = counts.select(F.col(order).alias("at"), entry.alias("entry"))
-    led = keyed_scan(rows, [], ["at"], {"before": min_of("entry")}, split_on="at", exclusive=True).withColumn(
-        "first", F.least("before", "entry"))
+    led = hold(keyed_scan(rows, [], ["at"], {"before": min_of("entry")}, split_on="at", exclusive=True).withColumn(
+        "first", F.least("before", "entry")))
     taken = ~F.col("first.item").eqNullSafe(F.col("before.item"))
-    led = keyed_scan(led.withColumn("taken", taken), [], ["at"], {"since": max_of(F.when(F.col("taken"), F.col("at")))}, split_on="at")
+    led = hold(keyed_scan(led.withColumn("taken", taken), [], ["at"], {"since": max_of(F.when(F.col("taken"), F.col("at")))},
+                          split_on="at"))
     other = F.when(F.col("taken"), F.col("before")).when(F.col("entry.item") != F.col("first.item"), F.col("entry"))
-    board = keyed_scan(led, ["since"], ["at"], {"second": min_of(other)}, split_on="at").select("at", "first", "second")
+    board = hold(keyed_scan(led, ["since"], ["at"], {"second": min_of(other)}, split_on="at").select("at", "first", "second"))
     both = keyed_lookback(board, [], ["at"], 1, lambda w: {f"{place}_before": F.lag(f"{place}.item").over(w) for place in (
         "first", "second")}, split_on="at")
     places = F.array(*(F.struct(F.lit(i).cast("long").alias("row_num"), F.col(f"{place}.item").alias("item"),

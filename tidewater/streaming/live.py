@@ -442,7 +442,7 @@ def leaderboard_changes(spark: SparkSession, tables: str, root: str | None = Non
     def follow(batch: DataFrame, state: dict[str, DataFrame | None], number: int):
         # The holders' own last clicks come before all new ones, and bring the ranking back to where it was.
         known = batch if state["places"] is None else batch.unionByName(state["places"])
-        changes = ranking.top_two_changes(known, "seq", "user_name")
+        changes = ranking.top_two_changes(known, "seq", "user_name", hold=job.hold)
         if state["places"] is not None:
             changes = changes.join(F.broadcast(state["places"].select("seq")), "seq", "left_anti")
         latest = known.groupBy("user_name").agg(F.max("seq").alias("seq"), F.max("cnt").alias("cnt"))
