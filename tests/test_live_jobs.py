@@ -93,6 +93,16 @@ def test_click_is_forgotten_an_hour_after_its_last_delivery(spark, scratch):
     assert [r[0] for r in held.select("key.hour").collect()] == [9]
 
 
+def test_order_meets_only_clicks_near_it(spark, scratch):
+    """A busy user's clicks are held by time span, not all under the user's name."""
+    _clicks(spark, scratch, [(i, "ann", "/", 1_000_000 + i * 1_000) for i in range(40)])
+    spark.createDataFrame([("o1", "ann", 1_005_000)], "order_id string, user_name string, ts long").write.parquet(f"{scratch}/shop_orders.parquet")
+    pairs = L.order_click_join_stream(spark, scratch, root=f"{scratch}/job").collect()
+    assert sorted(r.click_seq for r in pairs) == list(range(16))
+    held = spark.read.format("statestore").option("joinSide", "right").load(f"{scratch}/job/checkpoint")
+    assert held.select("key").distinct().count() > 1
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_silent_sensor_alerts(spark, data_dir, scratch, folder):
     out = run_in_pieces(spark, data_dir, folder, scratch, L.silent_sensor_alerts, [("sensor_messages", ["publish_ts"])])
