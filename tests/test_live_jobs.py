@@ -103,6 +103,17 @@ def test_order_meets_only_clicks_near_it(spark, scratch):
     assert held.select("key").distinct().count() > 1
 
 
+def test_counting_and_remembering_clicks_needs_no_task_per_user(spark, scratch, monkeypatch):
+    """A user's clicks of one batch are handled in ranges by Spark, so no Python function gets them all."""
+    def refuse(*args, **kwargs):
+        raise AssertionError("a user's clicks were handed over as one frame")
+
+    monkeypatch.setattr(L, "keyed_memory", refuse)
+    _clicks(spark, scratch, [(i, "ann", "/", i) for i in range(6)])
+    recent = L.recent_clicks_stream(spark, scratch, root=f"{scratch}/recent").collect()
+    assert {r.seq: len(r.recent) for r in recent} == {0: 1, 1: 2, 2: 3, 3: 4, 4: 5, 5: 5}
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_silent_sensor_alerts(spark, data_dir, scratch, folder):
     out = run_in_pieces(spark, data_dir, folder, scratch, L.silent_sensor_alerts, [("sensor_messages", ["publish_ts"])])

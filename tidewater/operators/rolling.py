@@ -130,7 +130,7 @@ def moving_integer_mean(df: DataFrame, key: str, order: Sequence[str], value: st
 def recent_rows(df: DataFrame, key: str, order: Sequence[str], columns: Sequence[str], size: int, out: str = "recent",
                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Add ``out``, the ``columns`` of the key's latest ``size`` rows up to this one, oldest first."""
-    return keyed_lookback(df, [key], order, size - 1, lambda w: {
+    return keyed_lookback(df, [key], order, max(size - 1, 1), lambda w: {
         out: F.collect_list(F.struct(*columns)).over(w.rowsBetween(-(size - 1), 0))}, split_on=order[0], rows_per_bucket=rows_per_bucket)
 
 
