@@ -5,6 +5,8 @@ import re
 
 from pyspark.sql import functions as F
 
+from tidewater.operators import custom
+from tidewater.operators.custom import map_groups
 from tidewater.plans import custom as U
 
 from oracle import assert_matches, duck
@@ -34,6 +36,17 @@ def test_custom_aggregate_matches_sql(spark, data_dir):
     assert_matches(U.custom_aggregate(spark, path), duck(path), U.CUSTOM_AGGREGATE_SQL)
 
 
+def test_aggregate_passes_on_accumulators_beyond_a_number_of_keys(spark, monkeypatch):
+    """One task sees more keys than it may hold, some of them again later."""
+    packed = []
+    monkeypatch.setattr(custom, "HELD_ACCUMULATORS", 50)
+    monkeypatch.setattr(custom, "map_groups", lambda partials, *rest: packed.append(partials.count()) or map_groups(partials, *rest))
+    rows = spark.range(0, 30_000, 1, 1).selectExpr("cast(id % 100 as string) as k", "cast(id as double) as temperature")
+    out = custom.aggregate_with(rows, ["k"], U.MeanTemperature(), ["temperature"], "k string, readings long, mean_temperature double")
+    assert {r.k: (r.readings, r.mean_temperature) for r in out.collect()} == {str(k): (300, k + 14_950.0) for k in range(100)}
+    assert packed[0] > 100
+
+
 def test_keyed_process_click_timers(spark, data_dir):
     path = os.path.join(data_dir, "sf0.001")
     out = U.custom_keyed_process(spark, path)

@@ -115,6 +115,10 @@ def _start_of_last_group(same) -> int:
     return int(differs[-1]) + 1 if len(differs) else 0
 
 
+#: Accumulators that a task holds before it passes them on to be merged.
+HELD_ACCUMULATORS = 50_000
+
+
 class Accumulator:
     """The four steps of a user aggregate.
 
@@ -152,7 +156,9 @@ def aggregate_with(df: DataFrame, keys: Sequence[str], acc: Accumulator, inputs:
     """Aggregate ``inputs`` per ``keys`` with a user accumulator, partially per task, then merged.
 
     The partial phase keeps one accumulator per key seen by a task, so a hot
-    key sends one row per task to the shuffle, not its rows. Within a batch,
+    key sends few rows per task to the shuffle, not all of its own. Beyond
+    ``HELD_ACCUMULATORS`` keys a task passes on what it has and starts anew, so
+    its memory doesn't grow with the number of keys. Within a batch,
     groups are found with one vectorized coding and handed to ``add`` as
     numpy slices. ``result_schema`` lists the key columns followed by the
     fields ``result`` returns.
@@ -162,6 +168,13 @@ def aggregate_with(df: DataFrame, keys: Sequence[str], acc: Accumulator, inputs:
     key_types = ", ".join(f"{k} {df.schema[k].dataType.simpleString()}" for k in keys)
     partial_schema = f"{key_types}, __acc binary"
 
+    def packed(state: dict[tuple, Any]) -> pd.DataFrame:
+        out = pd.DataFrame([list(k) for k in state], columns=keys)
+        out["__acc"] = [pickle.dumps(v) for v in state.values()]
+        return out
+
+    most = HELD_ACCUMULATORS
+
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         state: dict[tuple, Any] = {}
         for batch in batches:
@@ -173,10 +186,11 @@ def aggregate_with(df: DataFrame, keys: Sequence[str], acc: Accumulator, inputs:
                 lo, hi = bounds[g], bounds[g + 1]
                 state[k] = acc.add(state[k] if k in state else acc.create(),
                                    {c: v[lo:hi] for c, v in values.items()})
+            if len(state) >= most:
+                yield packed(state)
+                state.clear()
         if state:
-            out = pd.DataFrame([list(k) for k in state], columns=keys)
-            out["__acc"] = [pickle.dumps(v) for v in state.values()]
-            yield out
+            yield packed(state)
 
     out_names = [f.name for f in T._parse_datatype_string(result_schema).fields]
 
