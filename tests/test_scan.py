@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidewater.operators.scan import (count_rows, first_of, keyed_lookback, keyed_scan, last_of,
                                       max_of, min_of, scan_totals, sum_of)
 from tidewater.operators.transforms import running_word_counts
+from tidewater.session import prepare
 from tidewater.sources import landing
 from tidewater.sources.tables import read_table
 
@@ -119,3 +120,8 @@ def test_scan_equals_window_for_any_rows(spark, rows, rows_per_bucket, exclusive
                      rows_per_bucket=rows_per_bucket)
     cols = ["seq", "k", "v", "ts", "c", "s", "mx", "mn", "f", "l"]
     assert sorted(got.select(cols).collect()) == sorted(_plain(df, exclusive).select(cols).collect())
+
+
+def test_shuffles_start_with_enough_partitions(spark):
+    """Spark merges small partitions, but never splits large ones."""
+    assert int(prepare(spark).conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) >= 400
