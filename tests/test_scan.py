@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.scan import (count_rows, first_of, keyed_lookback, keyed_scan, last_of,
+from tidewater.operators.scan import (count_rows, first_of, hot_keys, keyed_lookback, keyed_scan, last_of,
                                       max_of, min_of, scan_totals, sum_of)
 from tidewater.operators.transforms import running_word_counts
 from tidewater.session import prepare
@@ -125,3 +125,8 @@ def test_scan_equals_window_for_any_rows(spark, rows, rows_per_bucket, exclusive
 def test_shuffles_start_with_enough_partitions(spark):
     """Spark merges small partitions, but never splits large ones."""
     assert int(prepare(spark).conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) >= 400
+
+
+def test_key_of_two_million_rows_is_split(spark):
+    rows = spark.range(1 << 21).selectExpr("'busy' as k", "id as seq")
+    assert [r.k for r in hot_keys(rows, ["k"], "seq").collect()] == ["busy"]
