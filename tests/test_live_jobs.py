@@ -112,6 +112,8 @@ def test_counting_and_remembering_clicks_needs_no_task_per_user(spark, scratch,
     _clicks(spark, scratch, [(i, "ann", "/", i) for i in range(6)])
     recent = L.recent_clicks_stream(spark, scratch, root=f"{scratch}/recent").collect()
     assert {r.seq: len(r.recent) for r in recent} == {0: 1, 1: 2, 2: 3, 3: 4, 4: 5, 5: 5}
+    changes = L.leaderboard_changes(spark, scratch, root=f"{scratch}/board").collect()
+    assert [tuple(r) for r in changes] == [(0, 1, "ann", None, 1)]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
