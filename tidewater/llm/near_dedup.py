@@ -307,8 +307,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     banded = distinct.select("id", "n_shingles", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("id").alias("centre"), F.count("*").alias("n")).filter("n > 1")
-    members = written(banded.join(shared.drop("n"), "band"), "band-members")
-    nearest = written(members.groupBy("id", "n_shingles").agg(F.min("centre").alias("cell")), "nearest")
+    # A document's bands stay together until they are compared again, so that joins by id pass on one row for it.
+    nearest = written(banded.join(shared.drop("n"), "band").groupBy("id", "n_shingles").agg(
+        F.min("centre").alias("cell"), F.collect_list("band").alias("bands")), "nearest")
     blocks = nearest.groupBy("cell").agg(_block_count(F.count("*"), F.sum("n_shingles")).alias("blocks"))
     cells = written(nearest.join(blocks, "cell"), "cells")
     sets = written(corpus.join(cells.select("id").distinct(), "id", "left_semi")
@@ -321,8 +322,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     links = written(_compare(around, sets, percent), "links")
     groups = connected_components(links)
 
-    grouped = written(members.join(groups, "id", "left").join(cells.select("id", "cell", "blocks"), "id").select(
-        "band", "id", "n_shingles", "cell", "blocks", F.coalesce("component", "id").alias("group"), F.lit(True).alias("leads")), "grouped-members")
+    grouped = written(cells.join(groups, "id", "left").select(
+        F.explode("bands").alias("band"), "id", "n_shingles", "cell", "blocks", F.coalesce("component", "id").alias("group"),
+        F.lit(True).alias("leads")), "grouped-members")
     bands = written(_open_bands(grouped), "open-bands")
     rest = _tiled(grouped, bands.filter(F.col("copies") <= COPIES))
     crowded = bands.filter(F.col("copies") > COPIES)
