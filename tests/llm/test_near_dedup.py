@@ -86,6 +86,25 @@ def test_pages_of_one_template_meet_in_bounded_blocks(spark, monkeypatch, copies
     assert largest[-1] <= 40
 
 
+@pytest.mark.parametrize("copies", [8, 100])
+def test_strangers_meet_a_large_group_once(spark, monkeypatch, copies):
+    """Texts just too different to join a large group share many bands with it, but aren't compared anew for each."""
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCUMENTS", 32)
+    monkeypatch.setattr(near_dedup, "COPIES", copies)
+    compared, compare = [], near_dedup._compare
+
+    def watched(members, sets, percent):
+        compared.append(members.count())
+        return compare(members, sets, percent)
+
+    monkeypatch.setattr(near_dedup, "_compare", watched)
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(120)]
+    rows = [(i, varied(rng, base, rng.choice([0, 1, 2, 5, 6, 7])), None) for i in range(300)]
+    assert result(spark, rows) == expected(rows)
+    assert compared[-1] <= 20 * len(rows)
+
+
 def test_threshold_is_exact(spark):
     """Fifteen of twenty shingles shared is linked, fourteen of nineteen is not."""
     shared = [f"s{i}" for i in range(19)]

@@ -12,10 +12,11 @@ sets count once. The rest meet in blocks of bounded size inside tasks: first
 around the smallest document they share a band with, then, only where a band
 still holds documents of different groups, those outside its largest group
 against all others. For that the band is cut into tiles, and two tiles make a
-block, so each pair meets once. Where a band has so many groups that its tiles
-would be copied often, such as pages that share a template and little else, its
-documents meet by their rarest shingles instead, of which two near copies
-always share one.
+block, so each pair meets once. Bands around one large group hold mostly the
+same documents, so they are compared as one where that takes fewer rows. Where
+there are so many groups that tiles would be copied often, such as pages that
+share a template and little else, documents meet by their rarest shingles
+instead, of which two near copies always share one.
 """
 
 from __future__ import annotations
@@ -180,11 +181,21 @@ def _block_count(documents, shingles):
     return F.ceil(F.greatest(documents / BLOCK_DOCUMENTS, shingles / BLOCK_SHINGLES)).cast("int")
 
 
+def _with_tiles(cells: DataFrame) -> DataFrame:
+    """Adds the number of tiles for documents that ask and for the others, and the blocks each then stands in on average."""
+    whole = _block_count(F.col("n"), F.col("weight")) == 1
+    return (cells.withColumn("askers", F.when(whole, 1).otherwise(_block_count(F.col("asking"), F.col("asking_weight"))))
+            .withColumn("others", F.when(whole, 0).otherwise(
+                _block_count(F.col("n") - F.col("asking"), F.col("weight") - F.col("asking_weight"))))
+            .withColumn("copies", F.expr("(asking * (askers + others) + (n - asking) * askers) / n")))
+
+
 def _open_bands(members: DataFrame) -> DataFrame:
-    """Bands that hold documents not yet compared, with the number of tiles for those that ask and for the others.
+    """Bands that hold documents not yet compared, each with the ``place`` where they meet and its numbers of tiles.
 
     A pair needs comparing if one of the two ``leads``. So either the leading
     documents ask or those outside the largest group, whichever are fewer.
+    Bands with the same largest group share a place if that takes fewer rows.
     """
     groups = members.groupBy("band", "group").agg(
         F.count("*").alias("n"), F.sum("n_shingles").alias("weight"), F.count_if("leads").alias("leading"),
@@ -199,25 +210,31 @@ def _open_bands(members: DataFrame) -> DataFrame:
     # Bands with the same members ask the same questions; one of them is enough.
     once = bands.groupBy("print", "n", "weight").agg(
         F.min(F.struct("band", "largest", "leading", "leading_weight")).alias("first")).select("n", "weight", "first.*")
-    asking = once.withColumn("by_lead", F.expr("leading <= n - largest.n")).select(
+    bands = _with_tiles(written(once.withColumn("by_lead", F.expr("leading <= n - largest.n")).select(
         "band", "n", "weight", "by_lead", F.col("largest.group").alias("largest"),
         F.expr("if(by_lead, leading, n - largest.n)").alias("asking"),
-        F.expr("if(by_lead, leading_weight, weight - largest.weight)").alias("asking_weight"))
-    whole = _block_count(F.col("n"), F.col("weight")) == 1
-    return (asking.withColumn("askers", F.when(whole, 1).otherwise(_block_count(F.col("asking"), F.col("asking_weight"))))
-            .withColumn("others", F.when(whole, 0).otherwise(
-                _block_count(F.col("n") - F.col("asking"), F.col("weight") - F.col("asking_weight"))))
-            .withColumn("copies", F.expr("(asking * (askers + others) + (n - asking) * askers) / n"))
-            .select("band", "by_lead", "largest", "askers", "others", "copies"))
+        F.expr("if(by_lead, leading_weight, weight - largest.weight)").alias("asking_weight")), "asking-bands"))
+    together = _with_tiles(
+        members.join(bands.select("band", "largest"), "band").groupBy("largest", "id", "group")
+        .agg(F.max("n_shingles").alias("size")).withColumn("asks", F.expr("`group` != largest"))
+        .groupBy("largest").agg(F.count("*").alias("n"), F.sum("size").alias("weight"), F.count_if("asks").alias("asking"),
+                                F.sum(F.expr("if(asks, size, 0)")).alias("asking_weight")))
+    shared = (together.join(bands.groupBy("largest").agg(F.sum(F.expr("n * copies")).alias("apart")), "largest")
+              .filter("n * copies < apart").select("largest", F.struct("askers", "others", "copies").alias("shared")))
+    return bands.join(shared, "largest", "left").select(
+        "band", "largest", F.expr("by_lead and shared is null").alias("by_lead"),
+        F.expr("if(shared is null, band, largest)").alias("place"),
+        *[F.coalesce(f"shared.{name}", name).alias(name) for name in ("askers", "others", "copies")])
 
 
 def _tiled(members: DataFrame, bands: DataFrame) -> DataFrame:
     """The members of each block; a block is a tile that asks and one that answers, or one tile by itself."""
-    return (members.join(bands, "band").withColumn("asks", F.expr("if(by_lead, leads, `group` != largest)"))
+    return (members.join(bands, "band")
+            .select("place", "id", "group", "askers", "others", F.expr("if(by_lead, leads, `group` != largest)").alias("asks")).distinct()
             .withColumn("tile", F.expr("if(asks or others = 0, pmod(xxhash64(id), askers), "
                                        "askers + pmod(xxhash64(id), greatest(others, 1)))"))
             .withColumn("other", F.explode(F.expr("sequence(0, if(asks, askers + others, askers) - 1)")))
-            .select(F.col("band").alias("cell"),
+            .select(F.col("place").alias("cell"),
                     F.expr("least(tile, other) * (askers + others) + greatest(tile, other)").cast("long").alias("block"),
                     "id", "group", F.expr("asks and tile <= other").alias("asks"), F.expr("tile >= other").alias("answers")))
 
@@ -232,7 +249,7 @@ def _place_counts(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _rarest(counts: np.ndarray, percent: int):
-    """The rarest shingles of each document, as many as it takes for near copies to share one.
+    """The rarest shingles of each document, as many as it takes for near copies to share one, with its other columns.
 
     In any common order of shingles, the first one that two linked documents
     share stands among the first ``n - least shared + 1`` of each. The smaller
@@ -240,17 +257,18 @@ def _rarest(counts: np.ndarray, percent: int):
     """
     def rarest(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in stream:
-            ids, bands, leads = [], [np.empty(0, np.uint64)], [np.empty(0, bool)]
-            for doc, raw in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            rows, bands, leads = [], [np.empty(0, np.uint64)], [np.empty(0, bool)]
+            for row, raw in enumerate(batch.column(0).to_pylist()):
                 shingles = np.frombuffer(raw, np.uint64)
                 n = len(shingles)
                 first = np.lexsort((shingles, counts[_places(shingles)]))[:n + 1 + -percent * n // 100]
-                ids += [doc] * len(first)
+                rows += [row] * len(first)
                 bands.append(shingles[first])
                 leads.append(np.arange(len(first)) < n + 1 + -2 * percent * n // (100 + percent))
+            about = [column.take(pa.array(rows, pa.int64())) for column in batch.columns[1:]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(np.concatenate(bands).view(np.int64)), pa.array(np.concatenate(leads))],
-                ["id", "band", "leads"])
+                [pa.array(np.concatenate(bands).view(np.int64)), pa.array(np.concatenate(leads)), *about],
+                ["band", "leads", *batch.schema.names[1:]])
 
     return rarest
 
@@ -258,12 +276,12 @@ def _rarest(counts: np.ndarray, percent: int):
 def _by_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The same documents, with their rarest shingles as bands."""
     documents = written(members.drop("band", "leads").distinct(), "crowded-documents")
-    theirs = sets.join(documents.select("id").distinct(), "id", "left_semi")
+    theirs = sets.join(documents, "id").select("shingles", *documents.columns)
     found = theirs.select("shingles").mapInArrow(_place_counts, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(UNIVERSE, np.int64)
     counts[found.column("place").to_numpy()] = found.column("n").to_numpy()
-    rare = theirs.select("id", "shingles").mapInArrow(_rarest(counts, percent), "id long, band long, leads boolean")
-    return written(rare.join(documents, "id"), "rare-shingles")
+    about = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in documents.schema)
+    return written(theirs.mapInArrow(_rarest(counts, percent), f"band long, leads boolean, {about}"), "rare-shingles")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
