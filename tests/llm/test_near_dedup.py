@@ -105,6 +105,26 @@ def test_strangers_meet_a_large_group_once(spark, monkeypatch, copies):
     assert compared[-1] <= 20 * len(rows)
 
 
+def test_few_texts_without_candidates_are_moved(spark, monkeypatch):
+    """Texts are sorted out by id before the join that shuffles them, and none with a listed id is lost."""
+    plans, written = {}, near_dedup.written
+
+    def watched(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return written(df, name)
+
+    monkeypatch.setattr(near_dedup, "written", watched)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert result(spark, [(1, "a b c", None), (2, "a b d", None)])[2] == (1, 2, True)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert 0 < plans["shingle-sets"].index("SortMergeJoin") < plans["shingle-sets"].index("BroadcastHashJoin")
+    corpus = spark.range(20_000).selectExpr("id", "concat('text ', id) text").union(spark.sql("select null, 'no id'"))
+    passed = {r.id for r in near_dedup._likely_among(corpus, spark.range(0, 20_000, 100)).collect()}
+    assert passed >= set(range(0, 20_000, 100)) and len(passed) < 220
+
+
 def test_threshold_is_exact(spark):
     """Fifteen of twenty shingles shared is linked, fourteen of nineteen is not."""
     shared = [f"s{i}" for i in range(19)]

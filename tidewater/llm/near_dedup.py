@@ -41,6 +41,8 @@ UNIVERSE = 1 << 20
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 128, 1_000_000
 #: Blocks that a band's documents stand in on average before rare shingles narrow the comparison.
 COPIES = 8
+#: Rows of 64 bits that note which ids have candidates.
+NOTED = 1 << 19
 
 
 def shingle_set(text: bytes | None, hashes: WordHashes) -> np.ndarray:
@@ -177,6 +179,17 @@ def _compare(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(_link_blocks(percent), "a long, b long"))
 
 
+def _likely_among(corpus: DataFrame, ids: DataFrame) -> DataFrame:
+    """The corpus's rows with one of the ids and a few others, found by a bitmap of hashed ids without moving any text.
+
+    The bitmap's size is bounded, so the more ids there are, the more others pass.
+    """
+    place, bit = F.expr(f"pmod(xxhash64(id), {NOTED})"), F.expr("shiftleft(1L, cast(pmod(xxhash64(id, 1), 64) as int))")
+    noted = ids.groupBy(place.alias("place")).agg(F.bit_or(bit).alias("bits"))
+    return (corpus.withColumn("place", place).join(F.broadcast(noted), "place")
+            .filter(F.col("bits").bitwiseAND(bit) != 0).select(corpus.columns))
+
+
 def _block_count(documents, shingles):
     return F.ceil(F.greatest(documents / BLOCK_DOCUMENTS, shingles / BLOCK_SHINGLES)).cast("int")
 
@@ -330,7 +343,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.min("centre").alias("cell"), F.collect_list("band").alias("bands")), "nearest")
     blocks = nearest.groupBy("cell").agg(_block_count(F.count("*"), F.sum("n_shingles")).alias("blocks"))
     cells = written(nearest.join(blocks, "cell"), "cells")
-    sets = written(corpus.join(cells.select("id").distinct(), "id", "left_semi")
+    having = cells.select("id").distinct()
+    # Not a semi-join: Spark would move that below the bitmap's join and shuffle every text.
+    sets = written(_likely_among(corpus, having).join(having, "id").select("id", "text")
                    .mapInArrow(_sets, "id long, shingles binary").filter("length(shingles) > 0"), "shingle-sets")
 
     # Every block of a cell holds its centre, so that blocks of one group meet in it.
