@@ -116,6 +116,26 @@ def test_counting_and_remembering_clicks_needs_no_task_per_user(spark, scratch,
     assert [tuple(r) for r in changes] == [(0, 1, "ann", None, 1)]
 
 
+def test_only_contenders_for_a_place_are_put_in_order(spark, scratch, monkeypatch):
+    """Clicks are read once, and those of users far behind only counted; also with empty input and nulls."""
+    follow, ordered = L.ranking.top_two_changes, []
+
+    def counted(rows, *args, **kwargs):
+        ordered.append(rows.count())
+        return follow(rows, *args, **kwargs)
+
+    monkeypatch.setattr(L.ranking, "top_two_changes", counted)
+    root, crowd = os.path.join(scratch, "job"), [(i, f"user {i}", "/", i) for i in range(20, 2_000)]
+    batches = [[], [(i, "ann" if i < 10 else "eve", "/", i) for i in range(18)] + [(18, None, "/", 18), (19, "cat", None, 19), *crowd],
+               [(2_000 + i, "eve", "/" if i else None, i) for i in range(4)]]
+    for rows in batches:
+        _clicks(spark, scratch, rows)
+        changes = L.leaderboard_changes(spark, scratch, root=root).collect()
+    assert sorted(map(tuple, changes)) == [(0, 1, "ann", None, 1), (10, 2, "eve", None, 1), (2_003, 1, "eve", "ann", 11), (2_003, 2, "ann", "eve", 10)]
+    assert len(ordered) == 3 and max(ordered) < 100
+    assert os.listdir(f"{root}/board/out") == ["changes"]
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_silent_sensor_alerts(spark, data_dir, scratch, folder):
     out = run_in_pieces(spark, data_dir, folder, scratch, L.silent_sensor_alerts, [("sensor_messages", ["publish_ts"])])

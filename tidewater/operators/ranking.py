leaderboard_changes: follow the ranking in the job that counts clicks

Symptom: 3 million clicks were written with their counts, read again, and put in order four times, to find a few dozen changes of place.
Evidence: 6,062,762 rows read for 3,030,000 clicks, 247 MB shuffled, 2,589 CPU seconds a GB; the longest stages each sorted all clicks in 400 tasks.
Fix: One job counts clicks and follows the places. Only clicks of users who may hold a place are put in order, found with plain maxima per range of clicks. Results held within a batch may merge small partitions. The job keeps its state in a folder of its own, so one that was started with the earlier layout reads its clicks from the start again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1103 -> 516 s, shuffle 2.65 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 1.46 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 638 -> 302 MB; at 6 GB of input CPU 4192 -> 1617 s, shuffle 16.38 -> 2.72 GB, spill 5.95 -> 0.40 GB, read 31.56 -> 8.39 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 1040 -> 805 MB; with hot keys, at 1 GB of input CPU 1134 -> 545 s, shuffle 2.65 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 1.46 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 638 -> 302 MB.

@@ -50,6 +50,31 @@ def ranking_report(ranked: DataFrame, group_time: str, item: str, item_label: st
                                                  F.lit("\n"), body).alias("report"))
 
 
+#: Ranges of rows that contenders are sought in, and groups that items are dealt to for it.
+RANGES, GROUPS = 256, 16
+
+
+def contenders(counts: DataFrame, order: str, item: str, cnt: str = "cnt") -> DataFrame:
+    """The rows of ``counts`` that may put their item among the best two so far, and few others.
+
+    An item whose count is below what two others had in earlier ranges of ``order`` has no place.
+    The highest counts of two groups of items are sure to belong to two items, so one pass of plain
+    maxima finds such a bound. Its table has a row per range, however many rows there are.
+    """
+    low, high = counts.agg(F.min(order), F.max(order)).first()
+    if low is None:
+        return counts
+    part = F.floor((F.col(order) - low) / ((high - low) // RANGES + 1))
+    group = F.pmod(F.xxhash64(item), F.lit(GROUPS))
+    highest = counts.groupBy(part.alias("__part")).agg(
+        *(F.max(F.when(group == i, F.col(cnt))).alias(f"__g{i}") for i in range(GROUPS)))
+    earlier = Window.partitionBy().orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    best = F.sort_array(F.array(*(F.max(f"__g{i}").over(earlier) for i in range(GROUPS))), asc=False)
+    bounds = highest.select("__part", best[1].alias("__bound"))
+    return counts.join(F.broadcast(bounds), part == F.col("__part"), "left").where(
+        F.col("__bound").isNull() | (F.col(cnt) >= F.col("__bound"))).select(counts.columns)
+
+
 def top_two_changes(counts: DataFrame, order: str, item: str, cnt: str = "cnt",
                     hold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Who took first or second place from whom, for every row that changes one of them.

@@ -426,39 +426,36 @@ def leaderboard_changes(spark: SparkSession, tables: str, root: str | None = Non
     """Who took first or second place among all users from whom, with which click, and with how many clicks.
 
     Users rank by their clicks with a URL, ties by name; clicks without a user
-    are left out. One job carries every user's count from batch to batch and
-    adds it to their clicks. A second follows the ranking, for which it carries
-    just the two places.
+    are left out. From batch to batch the job carries every user's count, which
+    it adds to their clicks, and the last clicks of those who hold the two places.
     """
     spark = prepare(spark)
     root = root or run_folder(spark, "leaderboard_changes")
     clicks = stream_table(spark, tables, "page_clicks", files_per_batch).where("user_name is not null").select(
         "user_name", "seq", F.col("url").isNotNull().cast("long").alias("counted"))
 
-    def count(batch: DataFrame, state: dict[str, DataFrame | None], number: int):
+    def follow(batch: DataFrame, state: dict[str, DataFrame | None], number: int):
+        # Without this, even small results that are held keep as many partitions as their shuffle began with.
+        batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         rows = keyed_scan(batch, ["user_name"], ["seq"], {"cnt": sum_of("counted")}, split_on="seq").select("seq", "user_name", "cnt")
         if state["counts"] is not None:
             rows = rows.join(state["counts"].withColumnRenamed("cnt", "earlier"), "user_name", "left").select(
                 "seq", "user_name", (F.col("cnt") + F.coalesce("earlier", F.lit(0))).alias("cnt"))
-        rows = counts.hold(rows)
-        return {"rows": rows}, {"counts": rows.groupBy("user_name").agg(F.max("cnt").alias("cnt"))}
-
-    counts = MicroBatchJob(spark, f"{root}/counts", count, ["counts"], ["rows"], keyed={"counts": "user_name"})
-    counts.run(clicks)
-
-    def follow(batch: DataFrame, state: dict[str, DataFrame | None], number: int):
+        rows = job.hold(rows)
         # The holders' own last clicks come before all new ones, and bring the ranking back to where it was.
-        known = batch if state["places"] is None else batch.unionByName(state["places"])
+        known = rows if state["places"] is None else rows.unionByName(state["places"])
+        # No other click changes a place, so just these are put in order.
+        known = job.hold(ranking.contenders(known, "seq", "user_name"))
         changes = ranking.top_two_changes(known, "seq", "user_name", hold=job.hold)
         if state["places"] is not None:
             changes = changes.join(F.broadcast(state["places"].select("seq")), "seq", "left_anti")
         latest = known.groupBy("user_name").agg(F.max("seq").alias("seq"), F.max("cnt").alias("cnt"))
-        return {"changes": changes}, {"places": ranking.global_top_n(latest, "user_name", 2).select("seq", "user_name", "cnt")}
+        return {"changes": changes}, {
+            "counts": rows.groupBy("user_name").agg(F.max("cnt").alias("cnt")),
+            "places": ranking.global_top_n(latest, "user_name", 2).select("seq", "user_name", "cnt")}
 
-    job = MicroBatchJob(spark, root, follow, ["places"], ["changes"])
-    if path_exists(spark, f"{root}/counts/out/rows"):
-        job.run(spark.readStream.schema("seq bigint, user_name string, cnt bigint").parquet(f"{root}/counts/out/rows").select(
-            "seq", "user_name", "cnt"))
+    job = MicroBatchJob(spark, f"{root}/board", follow, ["counts", "places"], ["changes"], keyed={"counts": "user_name"})
+    job.run(clicks)
     return job.output("changes", "seq bigint, row_num bigint, user_name string, previous_user_name string, cnt bigint")
 
 
