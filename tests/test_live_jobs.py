@@ -93,6 +93,17 @@ def test_click_is_forgotten_an_hour_after_its_last_delivery(spark, scratch):
     assert [r[0] for r in held.select("key.hour").collect()] == [9]
 
 
+def test_click_that_expires_within_its_batch_is_never_stored(spark, scratch):
+    """Only clicks of the batch's last hour need a state; nulls and a late repeat change nothing."""
+    root = os.path.join(scratch, "job")
+    _clicks(spark, scratch, [(i, "ann", "/", i * HOUR) for i in range(1, 12)] + [(12, "ann", "/", 2 * HOUR), (13, None, "/", None), (14, "bob", "/", 11 * HOUR)])
+    assert {r.seq for r in L.click_dedup_stream(spark, scratch, root=root).collect()} == set(range(1, 15))
+    stored = spark.read.format("statestore").option("batchId", 0).load(f"{root}/checkpoint")
+    assert {r[0] for r in stored.select("key.hour").collect()} == {2, 11}
+    _clicks(spark, scratch, [(15, "ann", "/", 2 * HOUR), (16, "ann", "/", 11 * HOUR), (17, "ann", "/", HOUR), (18, None, "/", None)])
+    assert {r.seq for r in L.click_dedup_stream(spark, scratch, root=root).collect()} == {*range(1, 15), 17, 18}
+
+
 def test_order_meets_only_clicks_near_it(spark, scratch):
     """A busy user's clicks are held by time span, not all under the user's name."""
     _clicks(spark, scratch, [(i, "ann", "/", 1_000_000 + i * 1_000) for i in range(40)])
